@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, in code-point order. Spark's `trim` knows only the plain space.
+# Unicode white space, spelt out and for a regex class. Spark's `trim` knows only the plain space.
 WHITESPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITESPACE_RANGES = r"\t-\r\x1c-\x20\x85\p{Z}"
 
 # The texts by which spreadsheets and data-frame tools spell a missing value in CSV.
 MISSING_TOKENS = (
@@ -31,7 +32,7 @@ def single_line(text: Column | str) -> Column:
     """Replace each run of CR and LF by one space. Most values have none and skip the regex."""
     text = as_column(text)
     has_break = text.contains("\n") | text.contains("\r")
-    return F.when(has_break, F.regexp_replace(text, r"[\r\n]+", " ")).otherwise(text)
+    return F.when(has_break, F.concat_ws(" ", F.split(text, r"[\r\n]+"))).otherwise(text)
 
 
 def tidy(text: Column | str) -> Column:
@@ -47,8 +48,8 @@ def null_if_missing(text: Column | str) -> Column:
 
 def folded_items(text: Column | str) -> Column:
     """The tidied, lower-cased, non-empty items of a comma list, repeats included. Null stays null."""
-    items = F.split(F.lower(single_line(text)), ",")
-    return F.array_remove(F.transform(items, strip), "")
+    visible = f"[^,{WHITESPACE_RANGES}]"
+    return F.regexp_extract_all(F.lower(single_line(text)), F.lit(f"{visible}(?:[^,]*{visible})?"), 0)
 
 
 def distinct_items(text: Column | str) -> Column:

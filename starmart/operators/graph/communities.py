@@ -1,16 +1,17 @@
 """Communities of nodes that meet in groups, by label propagation and merging.
 
 Labels travel from nodes to their groups and back (after Raghavan, Albert and Kumara, 2007), so the work
-is linear in the memberships however large a group is. Propagation alone leaves a community in several
+is linear in the memberships, not in the pairs. Propagation alone leaves a community in several
 fragments; merging then joins fragments that are closely tied.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.graph.components import name_by_smallest
 from starmart.operators.graph.edges import both_ways, redirect
 from starmart.operators.joins import join_skewed
-from starmart.runtime.scratch import Workspace, materialize
+from starmart.runtime.scratch import Workspace
 
 # Weights are whole thousandths, so sums and the ties between them do not depend on the order of rows.
 UNIT = 1000
@@ -20,32 +21,36 @@ def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float
     """Each `node` of the stored `group`-`node` rows, with its community's smallest node and `n_nodes`.
 
     Each pass merges fragments and lets every node choose again. A fragment joins a larger one that takes
-    more than `merge_share` of its ties; a lower share gives coarser communities.
+    more than `merge_share` of its ties; a lower share gives coarser communities. A node may be in any
+    number of groups, whereas a group, like the cast of one listing, has to fit a task.
     """
     with Workspace(memberships.sparkSession, "communities") as workspace:
+        # Two nodes with the same 64-bit hash would merely share a community.
+        compact = workspace.save(memberships.select("group", F.xxhash64("node").alias("id")))
 
-        def labelled(labels: DataFrame) -> DataFrame:
-            return join_skewed(memberships, labels, "node", "left")
+        def tally(labels: DataFrame) -> DataFrame:
+            return _tally(join_skewed(compact, labels, "id", "left"))
 
-        def vote(members: DataFrame) -> DataFrame:
-            return workspace.save(_choose_labels(memberships, _majorities(_tally(members))))
+        def vote(tallied: DataFrame) -> DataFrame:
+            return workspace.save(_choose_labels(compact, _majorities(tallied)))
 
-        labels = vote(labelled(vote(memberships.withColumn("label", F.xxhash64("node")))))
+        labels = vote(tally(vote(_tally(compact.withColumn("label", F.col("id"))))))
         for _ in range(passes):
-            merges = workspace.save(_merges(workspace.save(_tally(labelled(labels))), merge_share))
-            labels = vote(redirect(redirect(labelled(labels), "label", merges), "label", merges))
+            merges = workspace.save(_merges(workspace.save(tally(labels)), merge_share))
+            labels = vote(tally(redirect(redirect(labels, "label", merges), "label", merges)))
 
-        sizes = labels.groupBy("label").agg(F.min("node").alias("community"), F.count("*").alias("n_nodes"))
-        return materialize(join_skewed(labels, sizes, "label").select("node", "community", "n_nodes"))
+        nodes = memberships.select("node").distinct().withColumn("id", F.xxhash64("node"))
+        return name_by_smallest(workspace.save(nodes.join(labels, "id")), "label").toDF("node", "community", "n_nodes")
 
 
 def _heaviest(label: str, weight: str) -> Column:
-    return F.max(F.struct(weight, label))[label]
+    """The label with the largest whole weight. Its own value, scaled to less than one, breaks ties."""
+    return F.max_by(label, F.col(weight) + F.col(label) / 2.0**65)
 
 
 def _tally(members: DataFrame) -> DataFrame:
-    """How many members of each group carry each label."""
-    return members.groupBy("group", "label").agg(F.count("*").alias("n"))
+    """How many members of each group carry each label, partitioned so that `_majorities` needs no shuffle."""
+    return members.repartition("group").groupBy("group", "label").agg(F.count("*").alias("n"))
 
 
 def _majorities(tally: DataFrame) -> DataFrame:
@@ -58,16 +63,16 @@ def _majorities(tally: DataFrame) -> DataFrame:
 def _choose_labels(memberships: DataFrame, majorities: DataFrame) -> DataFrame:
     """Each node takes the label that its groups support most. A group counts as much as it is united."""
     support = (
-        join_skewed(memberships, majorities, "group", "left")
-        .groupBy("node", "majority")
+        memberships.join(majorities, "group", "left")
+        .groupBy("id", "majority")
         .agg(F.sum(F.ceil(UNIT * F.col("n_majority") / F.col("size"))).alias("support"))
     )
-    return support.groupBy("node").agg(_heaviest("majority", "support").alias("label"))
+    return support.groupBy("id").agg(_heaviest("majority", "support").alias("label"))
 
 
 def _merges(tally: DataFrame, merge_share: float) -> DataFrame:
     """For each fragment that should dissolve, the larger one to which it is most closely tied."""
-    minorities = join_skewed(tally, _majorities(tally), "group").where("label != majority")
+    minorities = tally.join(_majorities(tally), "group").where("label != majority")
     strength = F.ceil(UNIT * F.col("n") * F.col("n_majority") / (F.col("size") - 1))
     meetings = minorities.select("label", "majority", strength).toDF("src", "dst", "strength")
     ties = both_ways(meetings).groupBy("src", "dst").agg(F.sum("strength").alias("strength"))

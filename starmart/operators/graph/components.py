@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.graph.edges import both_ways, map_edges, number_graph, redirect, translate
+from starmart.operators.graph.edges import both_ways, number_graph, redirect, translate, undirected
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import Workspace, materialize
 
@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes, edges = number_graph(links, workspace)
         merges = []
         while not edges.isEmpty():
-            merges.append(workspace.save(_leaders(edges)))
-            edges = workspace.save(map_edges(edges, merges[-1]))
+            leaders = workspace.save(_leaders(edges))
+            merges.append(leaders)
+            edges = workspace.save(undirected(translate(translate(edges, "src", leaders), "dst", leaders)))
 
         # Composing from the last, smallest step keeps the total work proportional to the nodes.
         members = nodes.toDF("node", "leader")
@@ -29,9 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             for earlier in reversed(merges):
                 roots = redirect(earlier, "leader", roots)
             members = workspace.save(redirect(members, "leader", roots))
+        return name_by_smallest(members, "leader")
 
-        sizes = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
-        return materialize(join_skewed(members, sizes, "leader").select("node", "component", "n_nodes"))
+
+def name_by_smallest(members: DataFrame, label: str) -> DataFrame:
+    """Each `node`, with the smallest node of its label as `component` and that label's `n_nodes`."""
+    sizes = members.groupBy(label).agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
+    return materialize(join_skewed(members, sizes, label, "left").select("node", "component", "n_nodes"))
 
 
 def _leaders(edges: DataFrame) -> DataFrame:

@@ -1,33 +1,75 @@
 """Breadth-first search over groups, such as casts, without linking each group's members in pairs."""
 
-import itertools
-
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_skewed, keep_matching
+from starmart.operators.graph.components import connected_components
+from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import union_all
 from starmart.runtime.scratch import Workspace, materialize
 
 
-def hop_counts(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+def hop_counts(
+    memberships: DataFrame, origins: DataFrame, split_at: int = 12, piece_rows: int = 1_000_000
+) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows with its fewest `hops` from an origin, null if cut off.
 
-    Nodes of one group are one hop apart. The search has no depth limit.
+    Nodes of one group are one hop apart, and there is no limit on depth. A level costs a pass over the
+    graph, which suits its dense core but not long thin chains. So whatever is still unexplored after
+    `split_at` levels is split into its connected pieces, and each piece of at most `piece_rows` rows is
+    finished by one task. Larger pieces go on level by level.
     """
     with Workspace(memberships.sparkSession, "distances") as workspace:
-        levels = [workspace.save(origins.select("node").distinct().withColumn("hops", F.lit(0)))]
-        for hops in itertools.count(1):
-            if levels[-1].isEmpty():
-                break
-            groups = join_skewed(memberships, levels[-1], "node", "left_semi")
-            around = keep_matching(memberships, groups, "group").select("node", F.lit(hops).alias("hops"))
-            # A neighbour of the newest level is new unless it is in that level or the one before.
-            nearest = _nearest([around, *levels[-2:]])
-            levels.append(workspace.save(nearest.where(F.col("hops") == hops)))
-        found = _nearest([memberships.select("node"), *levels])
-        return materialize(found.withColumn("hops", F.col("hops").cast("long")))
-
-
-def _nearest(sightings: list[DataFrame]) -> DataFrame:
-    return union_all(sightings).groupBy("node").agg(F.min("hops").alias("hops"))
+        sightings = [memberships.select("node")]
+        levels = [workspace.save(origins.select("node", F.lit(0).cast("long").alias("hops")).distinct())]
+        while not levels[-1].isEmpty():
+            if len(levels) == split_at + 1:
+                pieces = _unexplored_pieces(memberships, levels, workspace)
+                sightings.append(_walk_pieces(pieces.where(F.col("n_rows") <= piece_rows)))
+                memberships = pieces.where(F.col("n_rows") > piece_rows).select("group", "node")
+            levels.append(workspace.save(_next_level(memberships, levels, workspace)))
+        return materialize(union_all([*sightings, *levels]).groupBy("node").agg(F.min("hops").alias("hops")))
+
+
+def _next_level(memberships: DataFrame, levels: list[DataFrame], workspace: Workspace) -> DataFrame:
+    """The newest level's neighbours, less that level and the one before; no earlier node can be adjacent.
+
+    The groups in between are saved, so that a thin level is broadcast and the graph is not shuffled.
+    """
+    reached = join_skewed(memberships, levels[-1], "node").select("group", (F.col("hops") + 1).alias("hops"))
+    around = join_skewed(memberships, workspace.save(reached.distinct()), "group").select("node", "hops")
+    known = union_all(levels[-2:]).select("node", F.lit(True).alias("known"))
+    nodes = union_all([around, known]).groupBy("node").agg(F.min("hops").alias("hops"), F.max("known").alias("known"))
+    return nodes.where("known IS NULL").drop("known")
+
+
+def _unexplored_pieces(memberships: DataFrame, levels: list[DataFrame], workspace: Workspace) -> DataFrame:
+    """The memberships from the newest level outwards, with their `component`, its `n_rows` and known `hops`."""
+    rest = workspace.save(join_skewed(memberships, union_all(levels[:-1]), "node", "left_anti"))
+    hubs = rest.groupBy("group").agg(F.min("node").alias("src"))
+    components = connected_components(join_skewed(rest, hubs, "group").select("src", F.col("node").alias("dst")))
+    rows = join_skewed(rest, components.join(levels[-1], "node", "left"), "node")
+    pieces = rows.groupBy("component").agg(F.count("*").alias("n_rows"), F.count("hops").alias("n_entrances"))
+    return workspace.save(join_skewed(rows, pieces.where("n_entrances > 0"), "component"))
+
+
+def _walk_pieces(pieces: DataFrame) -> DataFrame:
+    # Being nested, the function is shipped with its task and the workers need not have this package.
+    def walk(piece: pd.DataFrame) -> pd.DataFrame:
+        groups_of, members_of = {}, {}
+        for group, node in zip(piece["group"], piece["node"]):
+            groups_of.setdefault(node, []).append(group)
+            members_of.setdefault(group, []).append(node)
+        entrances = piece.dropna(subset="hops")
+        hops = dict(zip(entrances["node"], entrances["hops"].astype("int64")))
+        queue = list(hops)
+        for node in queue:
+            for group in groups_of[node]:
+                for member in members_of.pop(group, ()):
+                    if member not in hops:
+                        hops[member] = hops[node] + 1
+                        queue.append(member)
+        return pd.DataFrame({"node": list(hops), "hops": list(hops.values())})
+
+    return pieces.groupBy("component").applyInPandas(walk, pieces.select("node", "hops").schema)

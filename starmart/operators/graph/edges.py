@@ -1,18 +1,12 @@
 """Preparing graphs: compact node numbers and undirected edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import Workspace
 
 
-def number_nodes(nodes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Give each distinct `node` a unique bigint `id`, in an order that is unrelated to the graph's shape."""
-    shuffled = nodes.select("node").distinct().sortWithinPartitions(F.xxhash64("node"), "node")
-    return workspace.save(shuffled.withColumn("id", F.monotonically_increasing_id()))
-
-
 def translate(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace a column through a two-column table of old and new values; unlisted values become null."""
     joined = join_skewed(rows, mapping.toDF(column, "_new"), column, "left")
@@ -25,10 +19,9 @@ def redirect(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
 
 
-def map_edges(links: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Translate both ends of each link, and keep every resulting edge once, with `src` below `dst`."""
-    mapped = translate(translate(links, "src", mapping), "dst", mapping)
-    ordered = mapped.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+def undirected(links: DataFrame) -> DataFrame:
+    """Every edge between two different nodes once, with `src` below `dst`."""
+    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return ordered.where("src != dst").distinct()
 
 
@@ -39,7 +32,25 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)), *others)
 
 
+def even_hash(node: str) -> Column:
+    """A node's usual id. Odd ids stay free for nodes whose hash is taken."""
+    return F.xxhash64(node).bitwiseAND(~1)
+
+
 def number_graph(links: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The numbered nodes of `src`-`dst` links, and the distinct edges between their numbers."""
-    nodes = number_nodes(links.select(F.explode(F.array("src", "dst")).alias("node")), workspace)
-    return nodes, workspace.save(map_edges(links, nodes))
+    """Each `node` of the `src`-`dst` links with a unique bigint `id`, and the edges between those ids.
+
+    Ids are hashes, so their order is random and edges need no join with the whole node table. They are
+    joined only with the rare nodes whose hash another node has too.
+    """
+    names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    is_first = F.row_number().over(Window.partitionBy("id").orderBy("node")) == 1
+    spare_id = 2 * F.monotonically_increasing_id() + 1
+    hashed = names.withColumn("id", even_hash("node")).withColumn("is_first", is_first)
+    nodes = workspace.save(hashed.select("node", F.when(F.col("is_first"), F.col("id")).otherwise(spare_id).alias("id")))
+
+    displaced = workspace.save(nodes.where("id % 2 != 0"))
+    for end in ("src", "dst"):
+        links = join_skewed(links, displaced.toDF(end, "id"), end, "left")
+        links = links.withColumn(end, F.coalesce("id", even_hash(end))).drop("id")
+    return nodes, workspace.save(undirected(links))

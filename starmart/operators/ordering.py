@@ -19,10 +19,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     shift each partition past the ones before it.
     """
     ranked = materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
-    partition = F.shiftright("_position", ROW_BITS).cast("int")
-    sizes = dict(ranked.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")[partition]
+    start = F.lit(first)
+    if len(ranked.inputFiles()) > 1:
+        partition = F.shiftright("_position", ROW_BITS).cast("int")
+        sizes = dict(ranked.groupBy(partition).count().collect())
+        starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
+        start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")[partition]
     return ranked.select((start + F.col("_position") % (1 << ROW_BITS)).alias(name), *rows.columns)
 
 

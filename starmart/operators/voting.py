@@ -22,6 +22,9 @@ ANY = ""
 # Scores are whole millionths, so that predictions do not depend on the order of summing.
 UNIT = 1_000_000
 
+# Smaller gains are left out of the model. This limits the labels for which a very common feature votes.
+MIN_GAIN = 0.01
+
 
 @dataclass(frozen=True)
 class VotingModel:
@@ -74,7 +77,9 @@ def train(examples: DataFrame, smoothing: float, min_evidence: float) -> VotingM
     effects = (
         join_skewed(observed.where(F.col("feature") != ANY), rates.drop("n"), ["stratum", "label"])
         .where(surplus > min_evidence * F.sqrt(expected * (1 - F.col("rate")) + 1))
-        .select("stratum", "feature", "label", "rate", (surplus / (F.col("n_rows") + smoothing)).alias("gain"))
+        .withColumn("gain", surplus / (F.col("n_rows") + smoothing))
+        .where(F.col("gain") >= MIN_GAIN)
+        .select("stratum", "feature", "label", "rate", "gain")
     )
     always_running = defaults.select("stratum", F.lit(ANY), "label", "rate", F.lit(0.0))
     votes = effects.union(always_running).select(

@@ -10,29 +10,29 @@ from starmart.plans.exchange.load import load_records
 from starmart.runtime.scratch import scratch_folder, store
 from starmart.sources.csv_tables import read_csv, write_csv
 from starmart.sources.star_files import export_star, load_export
-from starmart.sources.tables import MART_TABLES, read_catalog, read_mart, read_table
+from starmart.sources.tables import MART_TABLES, read_catalog, read_deliveries, read_mart
 
 
 def catalog_csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load job on the deliveries, and count the records of each exported table."""
-    return load_records(read_table(spark, data_dir, "catalog_csv"), scratch_folder(spark, "load"))
+    return load_records(read_deliveries(spark, data_dir), scratch_folder(spark, "load"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deliveries as a typed catalogue, bad records apart, and return that catalogue."""
-    records = read_table(spark, data_dir, "catalog_csv")
+    records = read_deliveries(spark, data_dir)
     return deliveries.ingest(records, scratch_folder(spark, "ingest"))["accepted"]
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cannot be loaded, with place and reason."""
-    judged = deliveries.judge_records(read_table(spark, data_dir, "catalog_csv"))
+    judged = deliveries.judge_records(read_deliveries(spark, data_dir))
     return store(deliveries.rejected_records(judged), scratch_folder(spark, "rejected"))
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, which show where a delivery drifts."""
-    return deliveries.infer_file_schemas(read_table(spark, data_dir, "catalog_csv"))
+    return deliveries.infer_file_schemas(read_deliveries(spark, data_dir))
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

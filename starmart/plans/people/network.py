@@ -1,6 +1,6 @@
 """The network that shared casts and directors make. A cast is never expanded into all pairs of actors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import distinct_items
@@ -13,9 +13,9 @@ from starmart.plans.people.credits import collaborations
 from starmart.runtime.scratch import Workspace
 
 
-def _cast_members(raw: DataFrame) -> DataFrame:
-    """One row per listing and actor as `node`. The cast's digest is its `group`, shared by its copies."""
-    casts = raw.select("show_id", "cast_list", F.unhex(F.md5("cast_list")).alias("group"))
+def _cast_members(raw: DataFrame, group: Column) -> DataFrame:
+    """One row per listing and actor as `node`, with the `group` that stands for the listing's cast."""
+    casts = raw.select("show_id", "cast_list", group.alias("group"))
     return casts.select("show_id", "group", F.explode(distinct_items("cast_list")).alias("node"))
 
 
@@ -29,7 +29,7 @@ def costar_components(raw: DataFrame) -> DataFrame:
 def costar_distances(raw: DataFrame) -> DataFrame:
     """Each actor's degrees of separation from the actor with the most titles; null if there is no chain."""
     with Workspace(raw.sparkSession, "casts") as workspace:
-        members = workspace.save(_cast_members(raw))
+        members = workspace.save(_cast_members(raw, F.monotonically_increasing_id()))
         titles = members.groupBy("node").agg(F.count_distinct("show_id").alias("n"))
         busiest = titles.orderBy(F.desc("n"), "node").limit(1)
         return hop_counts(members.drop("show_id"), busiest).toDF("actor", "hops")
@@ -38,7 +38,8 @@ def costar_distances(raw: DataFrame) -> DataFrame:
 def troupes(raw: DataFrame) -> DataFrame:
     """Each actor with the smallest name and the size of the troupe in which they mostly work."""
     with Workspace(raw.sparkSession, "casts") as workspace:
-        members = workspace.save(_cast_members(raw).drop("show_id").distinct())
+        # A cast that is listed many times is one meeting of its actors, not many.
+        members = workspace.save(_cast_members(raw, F.xxhash64("cast_list")).drop("show_id").distinct())
         return find_communities(members).toDF("actor", "community", "n_actors")
 
 

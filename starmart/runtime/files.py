@@ -24,6 +24,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    jvm = spark._jvm
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime import files
 from starmart.runtime.scratch import store
 
 Result = TypeVar("Result")
@@ -28,12 +29,14 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it is too small to reach them by itself.
+    """Deal a Parquet scan out to all cores if it would leave over half of them idle.
 
-    A few files with one row group each would leave text-heavy work to a few tasks. A table with more
-    files or splits than there are cores is returned as it is, so large inputs are never shuffled here.
+    A row group is read by one task, so a table with few of them would leave text-heavy work to a few
+    cores. A large table has many and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = scan.inputFiles()
+    if 2 * len(paths) >= cores or 2 * sum(files.count_row_groups(spark, path) for path in paths) >= cores:
         return scan
     return scan.repartition(cores)

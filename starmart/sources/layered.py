@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.operators.joins import join_skewed
-from starmart.operators.reshape import empty_table, union_all
+from starmart.operators.reshape import empty_table
 from starmart.runtime import files
 from starmart.runtime.parallel import store_all
 
@@ -53,9 +53,9 @@ class LayeredTables:
         rows = self._layers(name, manifest[name])
         ledger = table.replaced_by or name
         if later := [layer for layer in manifest.get(ledger, []) if layer > manifest[name][0]]:
-            replaced = self._layers(ledger, later).groupBy(*table.key).agg(F.max("_layer").alias("_latest"))
+            replaced = self._layers(ledger, later).groupBy(*table.key).agg(F.max("layer").alias("_latest"))
             rows = join_skewed(rows, replaced, table.key, "left", match_nulls=True)
-            rows = rows.where("_latest IS NULL OR _layer >= _latest")
+            rows = rows.where("_latest IS NULL OR layer >= _latest")
         return rows.select(table.schema.names)
 
     def commit(self, changes: Mapping[str, DataFrame]) -> None:
@@ -72,7 +72,7 @@ class LayeredTables:
         manifest = self._manifest()
         layer = 1 + max((layers[-1] for layers in manifest.values()), default=-1)
         declared = {name: rows.select(self._tables[name].schema.names) for name, rows in tables.items()}
-        store_all(declared, self._layer_folder(layer))
+        store_all({f"{name}/layer={layer}": rows for name, rows in declared.items()}, self._folder)
         for name in tables:
             kept = manifest.get(name, []) if self._tables[name].key and not folded else []
             manifest[name] = [*kept, layer]
@@ -83,12 +83,8 @@ class LayeredTables:
         latest = files.last_match(self.spark, f"{self._folder}/manifests/*.json")
         return json.loads(files.read_text(self.spark, latest)) if latest else {}
 
-    def _layer_folder(self, layer: int) -> str:
-        return f"{self._folder}/layers/{layer:010}"
-
     def _layers(self, name: str, layers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._tables[name].schema)
-        return union_all(
-            reader.parquet(f"{self._layer_folder(layer)}/{name}").withColumn("_layer", F.lit(layer))
-            for layer in layers
-        )
+        folder = f"{self._folder}/{name}"
+        schema = StructType([*self._tables[name].schema, StructField("layer", LongType())])
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/layer={layer}" for layer in layers))

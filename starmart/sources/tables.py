@@ -65,6 +65,11 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "catalog_raw"))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the delivered CSV files, ready for parsing on all cores."""
+    return spread(read_table(spark, data_dir, "catalog_csv"))
+
+
 def read_mart(spark: SparkSession, data_dir: str) -> Star:
     """The published star of a data folder."""
     return Star(lambda name: read_table(spark, data_dir, MART_TABLES[name]))
