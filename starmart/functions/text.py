@@ -23,6 +23,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, which in a foreign file may contain dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))

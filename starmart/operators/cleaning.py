@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart.functions.dates import parse_long_date
-from starmart.functions.text import null_if_missing, strip, tidy
+from starmart.functions.text import named, null_if_missing, strip, tidy
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -37,7 +37,7 @@ def normalize_text(
     Nulls stay null unless `null_text` is given.
     """
     columns = text_columns(table) if columns is None else columns
-    return table.withColumns({name: F.coalesce(tidy(name), F.lit(null_text)) for name in columns})
+    return table.withColumns({name: F.coalesce(tidy(named(name)), F.lit(null_text)) for name in columns})
 
 
 def repair_misplaced(table: DataFrame, source: str, target: str, marker: str, replacement: str) -> DataFrame:
@@ -65,4 +65,4 @@ def forbid_text(table: DataFrame, column: str, marker: str) -> DataFrame:
 
 def blank_missing_tokens(table: DataFrame) -> DataFrame:
     """Make missing-value tokens null in every text column, as a trip through CSV does."""
-    return table.withColumns({name: null_if_missing(name) for name in text_columns(table)})
+    return table.withColumns({name: null_if_missing(named(name)) for name in text_columns(table)})

@@ -1,8 +1,9 @@
 """Communities of nodes that meet in groups, by label propagation and merging.
 
-Labels travel from nodes to their groups and back (after Raghavan, Albert and Kumara, 2007), so the work
-is linear in the memberships, not in the pairs. Propagation alone leaves a community in several
-fragments; merging then joins fragments that are closely tied.
+Labels travel from groups to their nodes and back (after Raghavan, Albert and Kumara, 2007), so the work
+is linear in the memberships, not in the pairs. Two additions cure that method's usual faults. A node
+that is spread over many communities gets a weaker voice, so hubs do not flood the graph with their
+label. And fragments of one community, which propagation leaves apart, are merged.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,11 @@ from starmart.runtime.scratch import Workspace
 # Weights are whole thousandths, so sums and the ties between them do not depend on the order of rows.
 UNIT = 1000
 
+# A node has its full voice if its label has at least this share of the support that reaches it.
+FULL_VOICE_SHARE = 0.125
 
-def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float = 0.15) -> DataFrame:
+
+def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float = 0.12) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows, with its community's smallest node and `n_nodes`.
 
     Each pass merges fragments and lets every node choose again. A fragment joins a larger one that takes
@@ -26,21 +30,21 @@ def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float
     """
     with Workspace(memberships.sparkSession, "communities") as workspace:
         # Two nodes with the same 64-bit hash would merely share a community.
-        compact = workspace.save(memberships.select("group", F.xxhash64("node").alias("id")))
-
-        def tally(labels: DataFrame) -> DataFrame:
-            return _tally(join_skewed(compact, labels, "id", "left"))
+        hashed = memberships.select(F.xxhash64("group").alias("group"), F.xxhash64("node").alias("id"))
+        members = workspace.save(hashed.distinct())
 
-        def vote(tallied: DataFrame) -> DataFrame:
-            return workspace.save(_choose_labels(compact, _majorities(tallied)))
+        def choose_again(labels: DataFrame) -> DataFrame:
+            return workspace.save(_choose_labels(members, _majorities(_tally(members, labels))))
 
-        labels = vote(tally(vote(_tally(compact.withColumn("label", F.col("id"))))))
+        own_groups = members.select("id", F.col("group").alias("label"), F.lit(1).alias("support"))
+        labels = choose_again(workspace.save(_best_supported(own_groups)))
         for _ in range(passes):
-            merges = workspace.save(_merges(workspace.save(tally(labels)), merge_share))
-            labels = vote(tally(redirect(redirect(labels, "label", merges), "label", merges)))
+            merges = workspace.save(_merges(workspace.save(_tally(members, labels)), merge_share))
+            labels = choose_again(redirect(redirect(labels, "label", merges), "label", merges))
 
         nodes = memberships.select("node").distinct().withColumn("id", F.xxhash64("node"))
-        return name_by_smallest(workspace.save(nodes.join(labels, "id")), "label").toDF("node", "community", "n_nodes")
+        named = name_by_smallest(workspace.save(nodes.join(labels, "id")), "label")
+        return named.withColumnRenamed("component", "community")
 
 
 def _heaviest(label: str, weight: str) -> Column:
@@ -48,36 +52,37 @@ def _heaviest(label: str, weight: str) -> Column:
     return F.max_by(label, F.col(weight) + F.col(label) / 2.0**65)
 
 
-def _tally(members: DataFrame) -> DataFrame:
-    """How many members of each group carry each label, partitioned so that `_majorities` needs no shuffle."""
-    return members.repartition("group").groupBy("group", "label").agg(F.count("*").alias("n"))
+def _tally(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `votes` for each label in each group, partitioned so that `_majorities` needs no shuffle."""
+    voters = join_skewed(members, labels, "id", "left").repartition("group")
+    return voters.groupBy("group", "label").agg(F.sum("voice").alias("votes"))
 
 
 def _majorities(tally: DataFrame) -> DataFrame:
-    """Each group's commonest label, how many carry it, and the group's size."""
-    return tally.groupBy("group").agg(
-        _heaviest("label", "n").alias("majority"), F.max("n").alias("n_majority"), F.sum("n").alias("size")
-    )
+    """Each group's leading label and the `share` of the group's votes that it has."""
+    share = F.max("votes") / F.sum("votes")
+    return tally.groupBy("group").agg(_heaviest("label", "votes").alias("majority"), share.alias("share"))
 
 
-def _choose_labels(memberships: DataFrame, majorities: DataFrame) -> DataFrame:
+def _choose_labels(members: DataFrame, majorities: DataFrame) -> DataFrame:
     """Each node takes the label that its groups support most. A group counts as much as it is united."""
-    support = (
-        memberships.join(majorities, "group", "left")
-        .groupBy("id", "majority")
-        .agg(F.sum(F.ceil(UNIT * F.col("n_majority") / F.col("size"))).alias("support"))
-    )
-    return support.groupBy("id").agg(_heaviest("majority", "support").alias("label"))
+    offers = members.join(majorities, "group", "left").groupBy("id", F.col("majority").alias("label"))
+    return _best_supported(offers.agg(F.sum(F.ceil(UNIT * F.col("share"))).alias("support")))
+
+
+def _best_supported(offers: DataFrame) -> DataFrame:
+    voice = F.ceil(UNIT * F.least(F.max("support") / F.sum("support") / FULL_VOICE_SHARE, F.lit(1)))
+    return offers.groupBy("id").agg(_heaviest("label", "support").alias("label"), voice.alias("voice"))
 
 
 def _merges(tally: DataFrame, merge_share: float) -> DataFrame:
     """For each fragment that should dissolve, the larger one to which it is most closely tied."""
     minorities = tally.join(_majorities(tally), "group").where("label != majority")
-    strength = F.ceil(UNIT * F.col("n") * F.col("n_majority") / (F.col("size") - 1))
-    meetings = minorities.select("label", "majority", strength).toDF("src", "dst", "strength")
-    ties = both_ways(meetings).groupBy("src", "dst").agg(F.sum("strength").alias("strength"))
+    meetings = minorities.select("label", "majority", F.ceil(F.col("votes") * F.col("share")))
+    ties = both_ways(meetings.toDF("src", "dst", "strength"))
+    ties = ties.groupBy("src", "dst").agg(F.sum("strength").alias("strength"))
 
-    volumes = tally.groupBy("label").agg(UNIT * F.sum("n"))
+    volumes = tally.groupBy("label").agg(F.sum("votes"))
     close = join_skewed(ties, volumes.toDF("src", "src_volume"), "src").where(
         F.col("strength") > merge_share * F.col("src_volume")
     )

@@ -18,7 +18,7 @@ from starmart.runtime.scratch import Workspace, materialize
 NEIGHBOURS_PER_SLICE = 2048
 
 # Steps between two written states. Within one such query the neighbour lists are shuffled only once.
-STEPS_PER_SAVE = 6
+STEPS_PER_SAVE = 5
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -33,7 +33,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         degrees = workspace.save(both_ways(edges).groupBy("src").agg(F.count("*").alias("degree")))
         slices = workspace.save(_neighbour_slices(edges, degrees))
 
-        state = degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+        guess = 1 - damping + damping * F.col("degree") / degrees.agg(F.avg("degree")).scalar()
+        state = degrees.withColumn("score", guess).withColumn("previous", F.col("score"))
         weights = _chebyshev_weights(damping)
         while True:
             for _ in range(STEPS_PER_SAVE):

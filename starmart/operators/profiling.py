@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import named
 from starmart.operators.reshape import one_row, total, union_all
 
 # HyperLogLog sketches with 2**14 registers have a standard error of 0.8%.
@@ -33,7 +34,7 @@ def _described(table: DataFrame, figures: Callable[[int], list[Column]]) -> Colu
 def measure_columns(table: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
     """One row per column, with its name, place, type and the result of each aggregate over it."""
     aggregates = [
-        measure(table[name]).alias(f"{label}_{place}")
+        measure(named(name)).alias(f"{label}_{place}")
         for place, name in enumerate(table.columns, start=1)
         for label, measure in measures.items()
     ]
@@ -49,7 +50,7 @@ def profile_schema(table: DataFrame) -> DataFrame:
 
 def null_counts(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The nulls in each of the named columns, by default all."""
-    chosen = table.select(*(columns or table.columns))
+    chosen = table.select(*map(named, columns or table.columns))
     counted = measure_columns(chosen, n_null=lambda value: F.count_if(value.isNull()))
     return counted.select("column_name", "n_null")
 
@@ -64,8 +65,8 @@ def approx_cardinality(table: DataFrame) -> DataFrame:
 
 def distinct_values(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every distinct value of the named columns as text, null included, with its number of rows."""
-    as_text = table.select(*(table[name].cast("string") for name in columns or table.columns))
-    cells = as_text.unpivot([], as_text.columns, "column_name", "value_text")
+    as_text = table.select(*(named(name).cast("string").alias(name) for name in columns or table.columns))
+    cells = as_text.unpivot([], None, "column_name", "value_text")
     return cells.groupBy("column_name", "value_text").agg(F.count("*").alias("n_rows"))
 
 

@@ -1,4 +1,4 @@
-"""Finding values that are spelt in several ways. All start from one row per distinct spelling."""
+"""Finding values that are spelt in several ways."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,28 +14,28 @@ def spellings(table: DataFrame, column: str) -> DataFrame:
     return counted.withColumn("folded", F.lower("spelling"))
 
 
-def case_variant_counts(table: DataFrame, column: str) -> DataFrame:
-    """One row: all rows, and the distinct non-null values with and without regard to case."""
-    return spellings(table, column).agg(
+def case_variant_counts(spelt: DataFrame) -> DataFrame:
+    """One row from `spellings`: all rows, and the distinct values with and without regard to case."""
+    return spelt.agg(
         total("n_rows").alias("n_rows"),
         F.count("spelling").alias("n_sensitive"),
         F.count_distinct("folded").alias("n_insensitive"),
     )
 
 
-def case_variants(table: DataFrame, column: str, limit: int) -> DataFrame:
-    """The first spellings, by folded form and then spelling, that collide once case is ignored."""
-    variants = spellings(table, column).withColumn("n", F.count("*").over(Window.partitionBy("folded")))
+def case_variants(spelt: DataFrame, limit: int) -> DataFrame:
+    """The first `spellings`, by folded form and then spelling, that collide once case is ignored."""
+    variants = spelt.withColumn("n", F.count("*").over(Window.partitionBy("folded")))
     return top_k(variants.where("n > 1").select("folded", "spelling"), ["folded", "spelling"], limit)
 
 
-def spelling_corrections(table: DataFrame, column: str) -> DataFrame:
-    """Each `spelling` that has a more frequent case variant, with that `canonical` one and its own rows.
+def spelling_corrections(spelt: DataFrame) -> DataFrame:
+    """The `spellings` that have a more frequent case variant, with that `canonical` one.
 
     Of equally frequent variants the smallest is canonical.
     """
     by_frequency = Window.partitionBy("folded").orderBy(F.desc("n_rows"), "spelling")
-    ranked = spellings(table, column).withColumn("canonical", F.first("spelling").over(by_frequency))
+    ranked = spelt.withColumn("canonical", F.first("spelling").over(by_frequency))
     return ranked.where(F.col("spelling") != F.col("canonical")).select("spelling", "canonical", "n_rows")
 
 
@@ -51,24 +51,20 @@ def one_edit_pairs(values: DataFrame, column: str) -> DataFrame:
 
     The result has the input's columns twice, suffixed `_a` for the smaller text and `_b` for the larger.
 
-    Two texts are one edit apart exactly if they become equal when both lose the character at the same
-    place, or when one loses a character and the other none. Texts meet on a hash of what remains, so a
-    text meets only near neighbours, however common its first name or surname is.
+    Two texts that are one edit apart become equal when each loses at most one character. Texts meet on a
+    hash of what remains, so a text meets only near neighbours, however common its first name or surname.
     """
     values = values.withColumn("_id", F.xxhash64(column))
-    place = F.col("place")
-    remainder = F.when(place == 0, F.col(column)).otherwise(F.overlay(column, F.lit(""), place, 1))
-    variants = values.select("_id", column, F.explode(F.sequence(F.lit(0), F.length(column))).alias("place"))
-    variants = variants.select("_id", "place", F.xxhash64(remainder).alias("remainder"))
-
-    def suffixed(table: DataFrame, suffix: str) -> DataFrame:
-        return table.toDF(*(name if name == "remainder" else name + suffix for name in table.columns))
+    text, place = F.col(column), F.col("place")
+    places = values.select("_id", column, F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("place"))
+    # The place after the end stands for the whole text. In a run of equal characters, one place will do.
+    ends_run = (place > F.length(text)) | (F.substring(text, place, 1) != F.substring(text, place + 1, 1))
+    remainders = places.where(ends_run).select(F.xxhash64(F.overlay(text, F.lit(""), place, 1)), "_id")
 
     # The size of an exploded table is underestimated, so a broadcast has to be ruled out.
-    met = suffixed(variants, "_a").join(suffixed(variants, "_b").hint("merge"), "remainder")
-    candidates = met.where("_id_a != _id_b AND (place_a = place_b OR place_a = 0 OR place_b = 0)")
-    pairs = candidates.select("_id_a", "_id_b").distinct()
+    met = remainders.toDF("rest", "_id_a").join(remainders.toDF("rest", "_id_b").hint("merge"), "rest")
+    pairs = met.where("_id_a != _id_b").select("_id_a", "_id_b").distinct()
     for suffix in ("_a", "_b"):
-        pairs = pairs.join(suffixed(values, suffix), f"_id{suffix}")
+        pairs = pairs.join(values.toDF(*(name + suffix for name in values.columns)), f"_id{suffix}")
     text_a, text_b = F.col(f"{column}_a"), F.col(f"{column}_b")
     return pairs.where((text_a < text_b) & (F.levenshtein(text_a, text_b, 1) == 1)).drop("_id_a", "_id_b")

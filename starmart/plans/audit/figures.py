@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.ordering import number_rows, top_k
 from starmart.operators.reshape import stack, union_all
-from starmart.operators.spelling import case_variant_counts
+from starmart.operators.spelling import case_variant_counts, spellings
+from starmart.plans.audit.spellings import Spellings, bridge_spellings
+from starmart.plans.dashboard.visuals import kpi_cards
 from starmart.star import Star
 
 
@@ -44,14 +46,14 @@ def bridge_stats(star: Star) -> DataFrame:
 
     def stats(name: str) -> DataFrame:
         n_titles = star.bridge(name).agg(F.count_distinct("show_id").alias("n_titles"))
-        both = union_all([n_titles, case_variant_counts(star.bridge(name), name)])
+        both = union_all([n_titles, case_variant_counts(spellings(star.bridge(name), name))])
         return both.agg(*(F.max(n).alias(n) for n in ("n_rows", "n_titles", "n_sensitive", "n_insensitive")))
 
     return stack({name: stats(name) for name in schemas.BRIDGES}, "bridge")
 
 
-def reconciliation_summary(star: Star) -> DataFrame:
-    """The fourteen headline figures, as rows of `metric` and `n`."""
+def reconciliation_summary(star: Star, spelt: Spellings) -> DataFrame:
+    """Rows of `metric` and `n` for the fact and each given bridge: fourteen with all four."""
     figures = [
         star.denormalized("type").agg(
             F.count("*").alias("titles"),
@@ -60,9 +62,19 @@ def reconciliation_summary(star: Star) -> DataFrame:
             F.count_if(F.col("date_key").isNull()).alias("undated"),
         )
     ]
-    for name, plural in schemas.PLURALS.items():
+    for name in spelt:
+        plural = schemas.PLURALS[name]
         metrics = {"n_rows": f"{name}_rows", "n_sensitive": plural}
         if name in schemas.ROLES:
             metrics["n_insensitive"] = f"{plural}_folded"
-        figures.append(case_variant_counts(star.bridge(name), name).select(*metrics).toDF(*metrics.values()))
+        figures.append(case_variant_counts(spelt[name]).select(*metrics).toDF(*metrics.values()))
     return union_all(row.unpivot([], None, "metric", "n") for row in figures)
+
+
+def card_differences(star: Star) -> DataFrame:
+    """Each headline card beside its control figure. The `difference` is the effect of ignoring case."""
+    audited = reconciliation_summary(star, bridge_spellings(star, ["director"])).toDF("card", "n_audit")
+    cards = kpi_cards(star)
+    shown = cards.toDF(*(name.removeprefix("n_") for name in cards.columns))
+    compared = audited.join(shown.unpivot([], None, "card", "n_dashboard"), "card")
+    return compared.withColumn("difference", F.col("n_dashboard") - F.col("n_audit"))

@@ -13,6 +13,10 @@ def _source_and_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sta
     return read_table(spark, data_dir, "mart_source"), read_mart(spark, data_dir)
 
 
+def _name_spellings(spark: SparkSession, data_dir: str) -> spellings.Spellings:
+    return spellings.bridge_spellings(read_mart(spark, data_dir), spellings.NAME_BRIDGES)
+
+
 def verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole audit, store its report and return the ten checks with the verdict."""
     stored = report.audit_mart(spark, data_dir, scratch_folder(spark, "audit"))
@@ -21,8 +25,8 @@ def verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_and_verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of `catalog_raw`, export it as CSV, and check the reloaded files against it."""
-    results = report.publish_and_check(read_catalog(spark, data_dir), scratch_folder(spark, "publish"))
-    return integrity.with_verdict_row(results)
+    stored = report.publish_and_check(read_catalog(spark, data_dir), scratch_folder(spark, "publish"))
+    return integrity.with_verdict_row(stored["checks"])
 
 
 def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +97,12 @@ def source_bridge_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def case_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directors, actors and countries counted with and without regard to case."""
-    return spellings.case_variant_counts(read_mart(spark, data_dir))
+    return spellings.case_variant_counts(_name_spellings(spark, data_dir))
 
 
 def case_variant_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first four colliding spellings of directors, actors and countries."""
-    return spellings.case_variant_examples(read_mart(spark, data_dir))
+    return spellings.case_variant_examples(_name_spellings(spark, data_dir))
 
 
 def canonical_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +142,10 @@ def bridge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen control figures for the dashboard."""
-    return figures.reconciliation_summary(read_mart(spark, data_dir))
+    mart = read_mart(spark, data_dir)
+    return figures.reconciliation_summary(mart, spellings.bridge_spellings(mart))
+
+
+def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four cards beside the audit's figures, and by how much they differ."""
+    return figures.card_differences(read_mart(spark, data_dir))

@@ -7,44 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import integrity
 from starmart.plans.audit import checks, figures, spellings
 from starmart.plans.model.build import star_of
+from starmart.runtime.output import store, store_all
 from starmart.runtime.parallel import for_each
-from starmart.runtime.scratch import store
+from starmart.runtime.scratch import Workspace
 from starmart.sources.star_files import export_star, load_export
 from starmart.sources.tables import MART_TABLES, read_mart, read_table, require_tables
 from starmart.star import Star
 
 log = logging.getLogger(__name__)
 
-# What the report shows besides the checks. None of these can fail the audit.
-SECTIONS = {
-    "orphan_keys": checks.orphan_dimension_keys,
-    "case_variant_counts": spellings.case_variant_counts,
-    "case_variant_examples": spellings.case_variant_examples,
-    "titles_by_year": figures.titles_by_year,
-    "top_genres": lambda star: figures.top_members(star, "genre"),
-    "titles_by_rating": figures.titles_by_rating,
-    "reconciliation": figures.reconciliation_summary,
-}
-
-
-def run_checks(source: DataFrame, star: Star, report_dir: str) -> DataFrame:
-    """Run the ten checks, store them as `checks` below the report folder and log the verdict."""
-    results = store(checks.validate_star(source, star), f"{report_dir}/checks")
-    n_errors, n_warnings, passed = integrity.verdict(results).first()
+
+def _store_report(sections: dict[str, DataFrame], report_dir: str) -> dict[str, DataFrame]:
+    """Store the sections, then the `verdict` that follows from the checks, which is also logged."""
+    report = store_all(sections, report_dir)
+    report["verdict"] = store(integrity.verdict(report["checks"]), report_dir, "verdict")
+    n_errors, n_warnings, passed = report["verdict"].first()
     log.info("Audit %s: %d errors, %d warnings", "passed" if passed else "failed", n_errors, n_warnings)
-    return results
+    return report
 
 
 def audit_star(source: DataFrame, star: Star, report_dir: str) -> dict[str, DataFrame]:
-    """Store the `checks`, each of the `SECTIONS` and the `verdict` as tables, and return them."""
-
-    def section(name: str) -> DataFrame:
-        if name == "checks":
-            return run_checks(source, star, report_dir)
-        return store(SECTIONS[name](star), f"{report_dir}/{name}")
-
-    report = for_each(source.sparkSession, ["checks", *SECTIONS], section)
-    return {**report, "verdict": store(integrity.verdict(report["checks"]), f"{report_dir}/verdict")}
+    """Store the `checks`, the `verdict` and the informative sections as tables, and return them."""
+    spark = source.sparkSession
+    uncounted = spellings.bridge_spellings(star)
+    with Workspace(spark, "audit") as workspace:
+        spelt = for_each(spark, uncounted, lambda name: workspace.save(uncounted[name]))
+        sections = {
+            "checks": checks.validate_star(source, star),
+            "orphan_keys": checks.orphan_dimension_keys(star),
+            "case_variant_counts": spellings.case_variant_counts(spelt),
+            "case_variant_examples": spellings.case_variant_examples(spelt),
+            "titles_by_year": figures.titles_by_year(star),
+            "top_genres": figures.top_members(star, "genre"),
+            "titles_by_rating": figures.titles_by_rating(star),
+            "reconciliation": figures.reconciliation_summary(star, spelt),
+        }
+        return _store_report(sections, report_dir)
 
 
 def audit_mart(spark: SparkSession, data_dir: str, report_dir: str) -> dict[str, DataFrame]:
@@ -53,8 +51,8 @@ def audit_mart(spark: SparkSession, data_dir: str, report_dir: str) -> dict[str,
     return audit_star(read_table(spark, data_dir, "mart_source"), read_mart(spark, data_dir), report_dir)
 
 
-def publish_and_check(raw: DataFrame, output_dir: str) -> DataFrame:
-    """Build a catalogue's star, export it to `star` below the output folder and check the reloaded files."""
-    export_dir = f"{output_dir}/star"
-    export_star(star_of(raw), export_dir)
-    return run_checks(raw, load_export(raw.sparkSession, export_dir), output_dir)
+def publish_and_check(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Export a catalogue's star to `star` in the output folder, and check the files that were written."""
+    export_star(star_of(raw), f"{output_dir}/star")
+    reloaded = load_export(raw.sparkSession, f"{output_dir}/star")
+    return _store_report({"checks": checks.validate_star(raw, reloaded)}, output_dir)

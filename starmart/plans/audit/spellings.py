@@ -1,42 +1,51 @@
 """Spellings in the bridges. BI tools ignore case, so variants make their counts differ from exact ones."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators import spelling
 from starmart.operators.reshape import stack, union_all
+from starmart.runtime.output import store
 from starmart.runtime.parallel import for_each
-from starmart.runtime.scratch import materialize, store
+from starmart.runtime.scratch import materialize
 from starmart.star import Star
 
 # The bridges whose members are typed in freely, unlike genres.
 NAME_BRIDGES = ("director", "actor", "country")
 
+Spellings = Mapping[str, DataFrame]
+
+
+def bridge_spellings(star: Star, names: Iterable[str] = schemas.BRIDGES) -> Spellings:
+    """The distinct spellings of each bridge, from which all figures about its members follow."""
+    return {name: spelling.spellings(star.bridge(name), name) for name in names}
+
 
-def case_variant_counts(star: Star) -> DataFrame:
+def case_variant_counts(spelt: Spellings) -> DataFrame:
     """Distinct members with and without regard to case, and the surplus spellings between the two."""
-    counts = {name: spelling.case_variant_counts(star.bridge(name), name) for name in NAME_BRIDGES}
+    counts = {name: spelling.case_variant_counts(spelt[name]) for name in NAME_BRIDGES}
     surplus = F.col("n_sensitive") - F.col("n_insensitive")
     return stack(counts, "bridge").drop("n_rows").withColumn("n_surplus", surplus)
 
 
-def case_variant_examples(star: Star, limit: int = 4) -> DataFrame:
+def case_variant_examples(spelt: Spellings, limit: int = 4) -> DataFrame:
     """The first colliding spellings of each bridge."""
-    examples = {name: spelling.case_variants(star.bridge(name), name, limit) for name in NAME_BRIDGES}
-    return stack(examples, "bridge")
+    return stack({name: spelling.case_variants(spelt[name], limit) for name in NAME_BRIDGES}, "bridge")
 
 
 def unify_spellings(star: Star, target: str) -> DataFrame:
     """Write the four bridges with each member's commonest spelling, and return the corrections made."""
+    spelt = bridge_spellings(star)
 
     def unify(name: str) -> DataFrame:
-        corrections = materialize(spelling.spelling_corrections(star.bridge(name), name))
-        store(spelling.correct_spellings(star.bridge(name), name, corrections), f"{target}/bridge_{name}")
+        corrections = materialize(spelling.spelling_corrections(spelt[name]))
+        store(spelling.correct_spellings(star.bridge(name), name, corrections), target, f"bridge_{name}")
         return corrections
 
-    spark = star.bridge("genre").sparkSession
-    return stack(for_each(spark, schemas.BRIDGES, unify), "bridge")
+    return stack(for_each(spelt["genre"].sparkSession, spelt, unify), "bridge")
 
 
 def similar_names(star: Star) -> DataFrame:

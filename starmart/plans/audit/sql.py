@@ -1,5 +1,6 @@
 """The audit queries in DuckDB SQL."""
 
+from starmart.plans.dashboard.sql import KPI_CARDS
 from starmart.plans.sql_terms import BRIDGES, MART_ROWS, bridge, cleaned, long_date, present, tidy, union
 
 _DIMENSIONS = ("type", "rating", "date")
@@ -186,3 +187,10 @@ RECONCILIATION_SUMMARY = f"""
     UNION ALL SELECT replace(bridge || 's', 'ys', 'ies'), n_sensitive FROM ({BRIDGE_STATS})
     UNION ALL SELECT bridge || 's_folded', n_insensitive FROM ({BRIDGE_STATS})
         WHERE bridge IN ('director', 'actor')"""
+
+DASHBOARD_RECONCILIATION = union(
+    f"""SELECT metric AS card, n AS n_audit, (SELECT n_{card} FROM ({KPI_CARDS})) AS n_dashboard,
+            (SELECT n_{card} FROM ({KPI_CARDS})) - n AS difference
+        FROM ({RECONCILIATION_SUMMARY}) WHERE metric = '{card}' """
+    for card in ("titles", "movies", "series", "directors")
+)

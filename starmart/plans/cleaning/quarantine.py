@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import null_if_missing, tidy
 from starmart.operators.joins import join_skewed
-from starmart.runtime.parallel import store_all
+from starmart.runtime.output import store_all
 from starmart.runtime.scratch import materialize
 
 

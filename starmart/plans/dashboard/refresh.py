@@ -12,15 +12,15 @@ from starmart.operators.joins import join_skewed
 from starmart.operators.ordering import top_k_per_group
 from starmart.operators.reshape import stack, union_all
 from starmart.plans.dashboard.visuals import TOP_GENRES, is_type
-from starmart.runtime.scratch import store
+from starmart.runtime.output import store
 from starmart.star import Star
 
 SLICE = ["slice_year", "slice_type"]
 
 
 def refresh_dashboard(star: Star, target: str) -> DataFrame:
-    """Replace the table in the target folder by the current `dashboard_figures` and return it."""
-    return store(dashboard_figures(star), target)
+    """Replace the table `figures` in the target folder by the current `dashboard_figures` and return it."""
+    return store(dashboard_figures(star), target, "figures")
 
 
 def dashboard_figures(star: Star) -> DataFrame:

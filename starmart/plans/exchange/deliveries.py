@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import covers_record, is_integer, split_fields, unquote
 from starmart.functions.text import null_if_missing
-from starmart.runtime.parallel import store_all
+from starmart.runtime.output import store_all
 from starmart.schemas import CATALOG, CSV_RECORDS
 
 

@@ -10,16 +10,20 @@ from starmart.operators.reshape import stack
 from starmart.plans.cleaning.rules import with_gaps_after_filling
 from starmart.plans.exchange.deliveries import ingest
 from starmart.plans.model.build import star_of
-from starmart.runtime.scratch import store
+from starmart.runtime.output import store
+from starmart.runtime.scratch import Workspace
 from starmart.sources.csv_records import read_records
 from starmart.sources.star_files import export_star, load_export
+from starmart.sources.tables import require_paths
 
 log = logging.getLogger(__name__)
 
 
 def load_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Run `load_records` on the CSV files of a folder."""
-    return load_records(read_records(spark, input_dir), output_dir)
+    require_paths(spark, {input_dir: input_dir})
+    with Workspace(spark, "deliveries") as workspace:
+        return load_records(workspace.save(read_records(spark, input_dir)), output_dir)
 
 
 def load_records(records: DataFrame, output_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def load_records(records: DataFrame, output_dir: str) -> DataFrame:
     """
     raw = ingest(records, output_dir)["accepted"]
 
-    gaps = store(with_gaps_after_filling(null_counts(raw)), f"{output_dir}/missing_values")
+    gaps = store(with_gaps_after_filling(null_counts(raw)), output_dir, "missing_values")
     for column, before, after in gaps.collect():
         log.info("%s: %d values missing, %d after filling", column, before, after)
 

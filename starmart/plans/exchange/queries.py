@@ -7,7 +7,8 @@ from starmart.operators.profiling import profile_values
 from starmart.operators.reshape import stack
 from starmart.plans.exchange import deliveries
 from starmart.plans.exchange.load import load_records
-from starmart.runtime.scratch import scratch_folder, store
+from starmart.runtime.output import store
+from starmart.runtime.scratch import scratch_folder
 from starmart.sources.csv_tables import read_csv, write_csv
 from starmart.sources.star_files import export_star, load_export
 from starmart.sources.tables import MART_TABLES, read_catalog, read_deliveries, read_mart
@@ -27,7 +28,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cannot be loaded, with place and reason."""
     judged = deliveries.judge_records(read_deliveries(spark, data_dir))
-    return store(deliveries.rejected_records(judged), scratch_folder(spark, "rejected"))
+    return store(deliveries.rejected_records(judged), scratch_folder(spark, "ingest"), "rejected")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.maintenance import changes
 from starmart.plans.maintenance.stored_catalog import StoredCatalog
 from starmart.plans.maintenance.stored_star import StoredStar, extend_published_dimensions, title_overview
-from starmart.runtime.scratch import scratch_folder, store
+from starmart.runtime.output import store
+from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import read_catalog, read_mart, read_table
 
 
@@ -34,7 +35,7 @@ def extend_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the periods of validity of each title's type and rating."""
     history = changes.title_history(read_table(spark, data_dir, "catalog_changes"))
-    return store(history, scratch_folder(spark, "history"))
+    return store(history, scratch_folder(spark, "history"), "title_history")
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-01 00:00") -> DataFrame:

@@ -12,7 +12,8 @@ from starmart.operators.reshape import count_side_by_side, stack
 from starmart.plans.cleaning.rules import clean
 from starmart.plans.maintenance.changes import VERSIONS, effective_changes, new_rows
 from starmart.plans.model.build import build_bridge, build_fact, star_of
-from starmart.runtime.parallel import for_each, store_all
+from starmart.runtime.output import store_all
+from starmart.runtime.parallel import for_each
 from starmart.runtime.scratch import Workspace
 from starmart.sources.layered import LayeredTables, Table
 from starmart.star import Star
@@ -42,9 +43,13 @@ class StoredStar:
     def __init__(self, spark: SparkSession, folder: str):
         self._tables = LayeredTables(spark, folder, TABLES)
 
+    def is_seeded(self) -> bool:
+        """Whether the folder holds a star."""
+        return not self._tables.is_empty()
+
     def seed(self, raw: DataFrame) -> None:
         """Build and store the star of the starting catalogue, unless that has been done."""
-        if self._tables.is_empty():
+        if not self.is_seeded():
             self._tables.commit(star_of(_traced(raw), carry=[SOURCE_ID]).tables())
 
     def merge(self, changes: DataFrame) -> None:

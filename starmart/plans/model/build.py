@@ -16,8 +16,9 @@ from starmart.operators.modeling import (
 )
 from starmart.operators.reshape import stack
 from starmart.plans.cleaning.rules import clean
-from starmart.runtime.parallel import for_each, spread
+from starmart.runtime.parallel import for_each
 from starmart.sources.star_files import read_star, write_star
+from starmart.sources.tables import open_catalog
 from starmart.star import Star
 
 # How each bridge splits its list. Genres and countries keep empty items, so no title loses its last link.
@@ -69,11 +70,11 @@ def star_of(raw: DataFrame, carry: Sequence[str] = ()) -> Star:
 
 
 def rebuild_star(spark: SparkSession, source: str, target: str) -> Star:
-    """Replace the star in the target folder by that of the Parquet catalogue at `source`.
+    """Replace the star in the target folder by that of the raw catalogue at `source`.
 
     The result depends on the source alone, so a run that was stopped is repaired by running it again.
     """
-    write_star(star_of(spread(spark.read.schema(schemas.CATALOG).parquet(source))), target)
+    write_star(star_of(open_catalog(spark, source)), target)
     return read_star(spark, target)
 
 

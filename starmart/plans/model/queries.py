@@ -8,7 +8,8 @@ from starmart.operators import modeling
 from starmart.plans.cleaning.rules import clean
 from starmart.plans.model.build import rebuild_star, star_of, table_sizes
 from starmart.plans.model.serving import wide_titles
-from starmart.runtime.scratch import scratch_folder, store
+from starmart.runtime.output import store
+from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import read_catalog, read_mart, read_table, table_path
 from starmart.star import Star
 
@@ -93,4 +94,4 @@ def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart as one serving table with a list per bridge, and return it."""
-    return store(wide_titles(read_mart(spark, data_dir)), scratch_folder(spark, "wide-titles"))
+    return store(wide_titles(read_mart(spark, data_dir)), scratch_folder(spark, "serving"), "titles")

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches this one path. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -20,7 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         return context.getCheckpointDir()
@@ -31,9 +31,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return the stored copy."""
-    table.write.mode("overwrite").parquet(path)
+def _write_new(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -43,7 +42,7 @@ def materialize(table: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table has a measured size. Spark therefore broadcasts it in later
     joins exactly when it is small enough, and can skip the columns that a reader does not need.
     """
-    return store(table, scratch_folder(table.sparkSession, "table"))
+    return _write_new(table, scratch_folder(table.sparkSession, "table"))
 
 
 class Workspace:
@@ -55,7 +54,7 @@ class Workspace:
 
     def save(self, table: DataFrame) -> DataFrame:
         """As `materialize`, for a table that is not needed after the block."""
-        return store(table, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_new(table, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> "Workspace":
         return self

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from starmart.functions.csv_fields import ends_inside_quotes
-from starmart.runtime.scratch import materialize
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
 
     Records end at LF or CRLF outside quotes. A quote that is never closed draws the following lines
@@ -22,7 +21,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = _scan_lines(spark, path)
     lines = lines.join(_block_entries(lines), ["file_name", "block"])
 
-    ends_record = (~F.when(F.col("entered_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed")))
+    ends_record = ~F.when(F.col("entered_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
     ended = F.count_if(ends_record).over(_up_to_here(["file_name", "block"], "line"))
     record_no = F.col("records_before") + ended - ends_record.cast("long")
     pieces = lines.withColumn("record_no", record_no)
@@ -32,7 +31,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.min("line").alias("record_id"),
         F.regexp_replace(F.array_join(in_order["text"], "\n"), r"\r\z", "").alias("csv_text"),
     )
-    return materialize(records.select("record_id", "file_name", "record_no", "csv_text"))
+    plain_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return records.select("record_id", plain_path.alias("file_name"), "record_no", "csv_text")
 
 
 def _up_to_here(groups: list[str], order: str) -> WindowSpec:
@@ -54,10 +54,11 @@ def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
     def outcome(open_at_start: bool) -> Column:
         return F.coalesce(last_reset, F.lit(open_at_start)) != F.col("flipped")
 
-    return steps.withColumns({"open_if_closed": outcome(False), "open_if_open": outcome(True)}).drop("flipped")
+    outcomes = {"open_if_closed": outcome(False), "open_if_open": outcome(True)}
+    return steps.withColumns(outcomes).drop("flipped")
 
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def _scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line, with the quote state after it for both states in which its block may start."""
     text = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from starmart.functions.csv_fields import is_integer
+from starmart.functions.text import named
 from starmart.operators.cleaning import blank_missing_tokens
+from starmart.runtime.output import replacing
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -37,10 +39,10 @@ def write_csv(
         names[0] = BYTE_ORDER_MARK + names[0]
 
     def cell(field: StructField) -> Column:
-        value = table[field.name]
+        value = named(field.name)
         return F.when(value, "True").when(~value, "False") if field.dataType == BooleanType() else value
 
-    writer = table.select(*map(cell, table.schema)).toDF(*names).write.mode("overwrite")
+    writer = replacing(table.select(*map(cell, table.schema)).toDF(*names), path)
     writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
@@ -61,7 +63,7 @@ def read_csv(
         return infer_types(blank_missing_tokens(reader.csv(path)))
     as_text = StructType([StructField((headers or {}).get(name, name), StringType()) for name in schema.names])
     values = blank_missing_tokens(reader.schema(as_text).csv(path).toDF(*schema.names))
-    return values.select(*(values[field.name].cast(field.dataType) for field in schema))
+    return values.select(*(named(field.name).cast(field.dataType) for field in schema))
 
 
 def infer_types(text: DataFrame) -> DataFrame:
@@ -73,8 +75,8 @@ def infer_types(text: DataFrame) -> DataFrame:
     }
 
     def first_fitting_type(name: str) -> Column:
-        candidates = [F.when(F.bool_and(test(text[name])), data_type) for data_type, test in fits.items()]
+        candidates = [F.when(F.bool_and(test(named(name))), data_type) for data_type, test in fits.items()]
         return F.coalesce(*candidates, F.lit("string"))
 
     types = text.agg(*map(first_fitting_type, text.columns)).first()
-    return text.select(*(text[name].cast(data_type) for name, data_type in zip(text.columns, types)))
+    return text.select(*(named(name).cast(data_type) for name, data_type in zip(text.columns, types)))

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import empty_table
 from starmart.runtime import files
-from starmart.runtime.parallel import store_all
+from starmart.runtime.output import store_all
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,14 @@
 """A whole star in one folder, as Parquet or as a CSV export, with one subfolder per table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.operators.cleaning import blank_missing_tokens
 from starmart.runtime import files
+from starmart.runtime.output import replacing
 from starmart.runtime.parallel import for_each
-from starmart.runtime.scratch import store
 from starmart.sources.csv_tables import read_csv, write_csv
 from starmart.sources.tables import require_paths
 from starmart.star import Star
@@ -30,22 +30,23 @@ def _write_tables(star: Star, folder: str, write: Callable[[DataFrame, str], obj
     files.write_text(spark, f"{folder}/{STATUS_FILE}", COMPLETE)
 
 
-def _require_whole(spark: SparkSession, folder: str) -> None:
+def _table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     status = f"{folder}/{STATUS_FILE}"
     if files.exists(spark, status) and files.read_text(spark, status) != COMPLETE:
         raise UnfinishedStarError(f"The star in {folder} was not written to the end.")
-    require_paths(spark, {name: f"{folder}/{name}" for name in schemas.STAR})
+    return {name: f"{folder}/{name}" for name in schemas.STAR}
 
 
 def write_star(star: Star, folder: str) -> None:
     """Store the star as Parquet, replacing an earlier one. After a stop, simply write it again."""
-    _write_tables(star, folder, store)
+    _write_tables(star, folder, lambda table, path: replacing(table, path).parquet(path))
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """Open a star stored by `write_star`."""
-    _require_whole(spark, folder)
-    return Star(lambda name: spark.read.schema(schemas.STAR[name]).parquet(f"{folder}/{name}"))
+    paths = _table_paths(spark, folder)
+    require_paths(spark, paths)
+    return Star(lambda name: spark.read.schema(schemas.STAR[name]).parquet(paths[name]))
 
 
 def export_star(star: Star, folder: str, bom: bool = True) -> None:
@@ -54,9 +55,14 @@ def export_star(star: Star, folder: str, bom: bool = True) -> None:
 
 
 def load_export(spark: SparkSession, folder: str) -> Star:
-    """Open a CSV export with the tables' schemas. Missing-value tokens come back as nulls."""
-    _require_whole(spark, folder)
-    return Star(lambda name: read_csv(spark, f"{folder}/{name}", schemas.STAR[name], schemas.STAR_HEADERS))
+    """Open a star exported by `export_star`."""
+    return load_csv_star(spark, _table_paths(spark, folder))
+
+
+def load_csv_star(spark: SparkSession, paths: Mapping[str, str]) -> Star:
+    """Open a star from a CSV file or folder per table name. Missing-value tokens come back as nulls."""
+    require_paths(spark, paths)
+    return Star(lambda name: read_csv(spark, paths[name], schemas.STAR[name], schemas.STAR_HEADERS))
 
 
 def as_published(star: Star) -> Star:

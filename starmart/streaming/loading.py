@@ -10,30 +10,55 @@ from starmart.operators.reshape import count_side_by_side
 from starmart.plans.cleaning.rules import clean
 from starmart.plans.exchange.deliveries import accepted_rows, judge_records, rejected_records
 from starmart.plans.model.build import build_bridge
+from starmart.runtime import files
+from starmart.runtime.scratch import Workspace
+from starmart.sources.csv_records import read_records
 from starmart.star import Star
 from starmart.streaming.sinks import append_batch, read_appended, start_batches
 
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 ORPHAN_FLAGS = [f"orphan_{name}" for name in schemas.DIMENSIONS]
 QUARANTINED_FACTS = StructType(
     [*schemas.STAR["fact_title"], *schemas.table_of(**dict.fromkeys(ORPHAN_FLAGS, schemas.FLAG))]
 )
 
 
-def start_csv_load(records: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Load a stream of CSV records into `titles`, the four bridges and `rejected`, listing their `files`."""
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_records(batch)
+def _load_records(records: DataFrame, target: str, batch_id: int) -> None:
+    judged = judge_records(records).persist()
+    try:
         tables = {
             "titles": clean(accepted_rows(judged)),
             "rejected": rejected_records(judged),
-            "files": batch.select("file_name").distinct(),
+            "files": records.select("file_name").distinct(),
         }
         titles = append_batch(tables, target, batch_id)["titles"]
-        bridges = {f"bridge_{name}": build_bridge(titles, name, ["file_name"]) for name in schemas.BRIDGES}
-        append_batch(bridges, target, batch_id)
+    finally:
+        judged.unpersist()
+    bridges = {f"bridge_{name}": build_bridge(titles, name, ["file_name"]) for name in schemas.BRIDGES}
+    append_batch(bridges, target, batch_id)
+
+
+def start_csv_load(records: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+    """Load a stream of CSV records into `titles`, the four bridges and `rejected`, listing their `files`."""
+    return start_batches(records, lambda batch, number: _load_records(batch, target, number), target, every)
+
+
+def start_folder_load(
+    spark: SparkSession, inbox: str, target: str, every: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """As `start_csv_load`, for the CSV files that appear in a folder.
+
+    The stream carries only the files' names, so that each file can still be read by many tasks.
+    """
+    arrivals = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    paths = arrivals.schema(BINARY_FILES).load(inbox, pathGlobFilter="*.csv").select("path")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if names := [files.escape_glob(row.path) for row in batch.collect()]:
+            with Workspace(spark, "deliveries") as workspace:
+                _load_records(workspace.save(read_records(spark, names)), target, batch_id)
 
-    return start_batches(records, load, target, every)
+    return start_batches(paths, load, target, every)
 
 
 def loaded_per_file(spark: SparkSession, target: str) -> DataFrame:

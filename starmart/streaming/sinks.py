@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.reshape import empty_table
 from starmart.runtime import files
-from starmart.runtime.parallel import for_each
-from starmart.runtime.scratch import store
+from starmart.runtime.output import store_all
 from starmart.sources.layered import LayeredTables, Table
 
 
@@ -31,8 +30,8 @@ def start_batches(
 
 def append_batch(tables: Mapping[str, DataFrame], target: str, batch_id: int) -> dict[str, DataFrame]:
     """Append to several tables. Each batch owns one partition of each, so a replay replaces its own rows."""
-    spark = next(iter(tables.values())).sparkSession
-    return for_each(spark, tables, lambda name: store(tables[name], f"{target}/{name}/batch={batch_id}"))
+    stored = store_all({f"{name}/batch={batch_id}": rows for name, rows in tables.items()}, target)
+    return dict(zip(tables, stored.values()))
 
 
 def read_appended(spark: SparkSession, target: str, name: str, schema: StructType) -> DataFrame:

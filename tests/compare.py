@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starmart.sources.tables import TABLE_SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str):
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The Arrow result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -33,15 +34,21 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Names, types and rows must agree; only floating-point values may differ, by rounding."""
-    expected = run_sql(statement, data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
-    actual_rows, expected_rows = in_order(_tuples(result.toArrow())), in_order(_tuples(expected))
-    for actual, wanted in zip(actual_rows, expected_rows):
-        if actual != wanted:
-            assert actual == tuple(pytest.approx(v, 1e-9, 1e-12) if isinstance(v, float) else v for v in wanted)
-    assert len(actual_rows) == len(expected_rows)
+    assert_same_table(result.toArrow(), run_sql(statement, data_dir))
 
 
-def _tuples(table) -> list[tuple]:
+def assert_same_table(result: pa.Table, expected: pa.Table) -> None:
+    """Names, types and rows must agree; only floating-point values may differ, in their last digits."""
+    assert _columns(result) == _columns(expected)
+    for row, wanted in zip(in_order(_tuples(result)), in_order(_tuples(expected))):
+        if row != wanted:
+            assert row == tuple(pytest.approx(v, 1e-9, 1e-12) if isinstance(v, float) else v for v in wanted)
+    assert len(result) == len(expected)
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
