@@ -95,7 +95,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raw = tables.read_table(spark, args.data_dir, "catalog_raw")
         running = cards.start_kpi_cards(raw, rows, args.target, args.every)
     elif args.job == "key-check":
-        running = loading.start_key_check(rows, tables.read_mart(spark, args.data_dir), args.target, args.every)
+        mart = tables.read_mart(spark, args.data_dir)
+        running = loading.start_key_check(rows, mart, args.target, args.every)
     else:
         start = {
             "csv-load": loading.start_csv_load,

@@ -40,7 +40,8 @@ def _next_level(memberships: DataFrame, levels: list[DataFrame], workspace: Work
     reached = join_skewed(memberships, levels[-1], "node").select("group", (F.col("hops") + 1).alias("hops"))
     around = join_skewed(memberships, workspace.save(reached.distinct()), "group").select("node", "hops")
     known = union_all(levels[-2:]).select("node", F.lit(True).alias("known"))
-    nodes = union_all([around, known]).groupBy("node").agg(F.min("hops").alias("hops"), F.max("known").alias("known"))
+    sightings = union_all([around, known]).groupBy("node")
+    nodes = sightings.agg(F.min("hops").alias("hops"), F.max("known").alias("known"))
     return nodes.where("known IS NULL").drop("known")
 
 
@@ -48,7 +49,8 @@ def _unexplored_pieces(memberships: DataFrame, levels: list[DataFrame], workspac
     """The memberships from the newest level outwards, with their `component`, its `n_rows` and known `hops`."""
     rest = workspace.save(join_skewed(memberships, union_all(levels[:-1]), "node", "left_anti"))
     hubs = rest.groupBy("group").agg(F.min("node").alias("src"))
-    components = connected_components(join_skewed(rest, hubs, "group").select("src", F.col("node").alias("dst")))
+    links = join_skewed(rest, hubs, "group").select("src", F.col("node").alias("dst"))
+    components = connected_components(links)
     rows = join_skewed(rest, components.join(levels[-1], "node", "left"), "node")
     pieces = rows.groupBy("component").agg(F.count("*").alias("n_rows"), F.count("hops").alias("n_entrances"))
     return workspace.save(join_skewed(rows, pieces.where("n_entrances > 0"), "component"))

@@ -45,9 +45,9 @@ def number_graph(links: DataFrame, workspace: Workspace) -> tuple[DataFrame, Dat
     """
     names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     is_first = F.row_number().over(Window.partitionBy("id").orderBy("node")) == 1
-    spare_id = 2 * F.monotonically_increasing_id() + 1
     hashed = names.withColumn("id", even_hash("node")).withColumn("is_first", is_first)
-    nodes = workspace.save(hashed.select("node", F.when(F.col("is_first"), F.col("id")).otherwise(spare_id).alias("id")))
+    unique_id = F.when(F.col("is_first"), F.col("id")).otherwise(2 * F.monotonically_increasing_id() + 1)
+    nodes = workspace.save(hashed.select("node", unique_id.alias("id")))
 
     displaced = workspace.save(nodes.where("id % 2 != 0"))
     for end in ("src", "dst"):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,23 @@ def join_skewed(
     return joined.drop(*tags)
 
 
+def join_salted(rows: DataFrame, other: DataFrame, key: str, hot_keys: DataFrame, spread_by: str) -> DataFrame:
+    """An inner join that deals the rows of the given keys out to all cores, by the value of another column.
+
+    It is for keys that cause much work after the join, which Spark cannot tell from the join's input.
+    """
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    hot = hot_keys.select(key, F.lit(salts).alias("_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_skewed(side, hot, key, "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.hash(spread_by), F.col("_salts")))
+    copies = salted(other, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    # Spark does not count the copies when it estimates a size, so a broadcast has to be ruled out.
+    return join_skewed(dealt, copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `other`. The key may be hot on either side."""
     return join_skewed(rows, other.select(key).distinct(), key, "left_semi").select(rows.columns)

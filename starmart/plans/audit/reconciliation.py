@@ -46,7 +46,8 @@ def bridge_differences(source: DataFrame, star: Star) -> DataFrame:
     """The links that the bridges hold more or less often than the source's lists name them."""
 
     def links(of: Star) -> DataFrame:
-        return stack({name: bridge.toDF("show_id", "member") for name, bridge in of.bridges().items()}, "bridge")
+        bridges = {name: bridge.toDF("show_id", "member") for name, bridge in of.bridges().items()}
+        return stack(bridges, "bridge")
 
     sides = {"expected": links(as_published(star_of(source))), "actual": links(star)}
     return count_side_by_side(sides, ["bridge", "show_id", "member"]).where("n_expected != n_actual")

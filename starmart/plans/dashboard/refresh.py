@@ -76,8 +76,10 @@ def _bridge_figures(star: Star) -> DataFrame:
 
     def links_per_member(bridge: str) -> DataFrame:
         links = join_skewed(star.bridge(bridge).dropna(), title_slices, "show_id")
-        sliced = links.select(F.inline_outer("slices"), F.lower(bridge).alias("label"))
-        return sliced.groupBy(*SLICE, "label").agg(F.count("*").alias("n"))
+        # Grouping first spreads the links of a hot id over all tasks before its slices multiply them.
+        counted = links.groupBy("slices", F.lower(bridge).alias("label")).count()
+        sliced = counted.select(F.inline_outer("slices"), "label", "count")
+        return sliced.groupBy(*SLICE, "label").agg(F.sum("count").alias("n"))
 
     directors = links_per_member("director").groupBy(*SLICE).agg(F.count("*").alias("n"))
     genres = top_k_per_group(links_per_member("genre"), SLICE, [F.desc("n"), "label"], TOP_GENRES)

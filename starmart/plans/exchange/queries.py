@@ -48,5 +48,5 @@ def star_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "mart-csv")
     export_star(read_mart(spark, data_dir), folder)
     arrived = load_export(spark, folder).tables()
-    profiles = stack({MART_TABLES[name]: profile_values(table) for name, table in arrived.items()}, "table_name")
-    return profiles.drop("column_no", "n_null")
+    profiles = {MART_TABLES[name]: profile_values(table) for name, table in arrived.items()}
+    return stack(profiles, "table_name").drop("column_no", "n_null")

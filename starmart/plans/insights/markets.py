@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import distinct_items, folded_items
 from starmart.operators.cooccurrence import cooccurrence
-from starmart.operators.joins import join_skewed
+from starmart.operators.joins import join_salted, join_skewed
 from starmart.operators.ordering import top_k_per_group
 from starmart.operators.profiling import distinct_sketch
 from starmart.operators.reshape import one_row, stack, union_all
 from starmart.plans.insights.titles import each_and_all, title_sets
+from starmart.runtime.scratch import materialize
 from starmart.star import Star
 
 UNKNOWN = schemas.UNKNOWN.lower()
 PLACEHOLDERS = [UNKNOWN, schemas.NOT_SPECIFIED.lower()]
+WIDE_TITLE_COUNTRIES = 16
 
 
 def genre_country_matrix(star: Star) -> DataFrame:
@@ -22,7 +24,8 @@ def genre_country_matrix(star: Star) -> DataFrame:
     titles = title_sets(star, "genre", "country").where("size(genre) > 0 AND size(country) > 0")
     cells = titles.withColumn("genre", each_and_all("genre")).withColumn("country", each_and_all("country"))
     grand_total = one_row(titles.sparkSession, F.lit(None).cast("string").alias("show_id"))
-    return union_all([cells, grand_total]).groupBy("genre", "country").agg(F.count("show_id").alias("n_titles"))
+    matrix = union_all([cells, grand_total]).groupBy("genre", "country")
+    return matrix.agg(F.count("show_id").alias("n_titles"))
 
 
 def coproductions(star: Star) -> DataFrame:
@@ -49,8 +52,11 @@ def top_people(star: Star, k: int = 5) -> DataFrame:
         return named.where(~F.col("person").isin(PLACEHOLDERS))
 
     credits = stack({role: people(role) for role in schemas.ROLES}, "credit").distinct()
+    titles = materialize(title_sets(star, "country"))
+    # A title multiplies its people by its countries, so those with many countries are salted.
+    wide = materialize(titles.where(F.size("country") > WIDE_TITLE_COUNTRIES).select("show_id"))
     counts = (
-        join_skewed(credits, title_sets(star, "country"), "show_id")
+        join_salted(credits, titles, "show_id", wide, spread_by="person")
         .withColumn("country", F.explode(F.array_except("country", F.lit(PLACEHOLDERS))))
         .groupBy("country", "credit", "person")
         .agg(F.count("*").alias("n_titles"))

@@ -106,4 +106,5 @@ def _suggest(examples: DataFrame, given: str, suggested: str, settings: dict[str
     held_out = predicted.where("split_name = 'test'")
     scores = held_out.agg(F.count("*"), hit_rate("prediction"), hit_rate("baseline")).first()
     log.info("%s on %d held-out listings: hit rate %s, baseline %s", suggested, *scores)
-    return Suggestions(predicted.select("show_id", "split_name", given, F.col("prediction").alias(suggested)), *scores)
+    suggestions = predicted.select("show_id", "split_name", given, F.col("prediction").alias(suggested))
+    return Suggestions(suggestions, *scores)

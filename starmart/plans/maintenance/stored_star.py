@@ -73,10 +73,11 @@ class StoredStar:
 
     def merge_monthly(self, changes: DataFrame) -> None:
         """Merge a backlog in one batch per month of arrival. After a stop, finished months write nothing."""
-        month = F.trunc(F.col("received_at").cast("date"), "month")
-        for (first_day,) in sorted(changes.select(month).distinct().collect()):
+        received = F.col("received_at")
+        months = changes.select(F.trunc(received.cast("date"), "month")).distinct()
+        for (first_day,) in sorted(months.collect()):
             start = F.lit(first_day)
-            self.merge(changes.where((F.col("received_at") >= start) & (F.col("received_at") < F.add_months(start, 1))))
+            self.merge(changes.where((received >= start) & (received < F.add_months(start, 1))))
 
     def star(self) -> Star:
         """The current star."""
@@ -98,11 +99,13 @@ def extend_published_dimensions(published: Star, raw: DataFrame, target: str) ->
     """Write a published star's type and rating dimensions with a new catalogue's labels, and list them."""
     dimensions = extended_dimensions(published, blank_missing_tokens(clean(raw)))
     store_all({f"dim_{name}": rows.drop("is_new") for name, rows in dimensions.items()}, target)
-    return stack({name: rows.toDF("dim_key", "label", "is_new") for name, rows in dimensions.items()}, "dimension")
+    listed = {name: rows.toDF("dim_key", "label", "is_new") for name, rows in dimensions.items()}
+    return stack(listed, "dimension")
 
 
 def title_overview(star: Star) -> DataFrame:
     """Every fact row with its labels and the number of rows that each bridge has for its id."""
-    links = count_side_by_side({schemas.PLURALS[name]: rows for name, rows in star.bridges().items()}, ["show_id"])
+    bridges = {schemas.PLURALS[name]: rows for name, rows in star.bridges().items()}
+    links = count_side_by_side(bridges, ["show_id"])
     titles = star.denormalized(*schemas.DIMENSIONS).select("show_id", "title", "show_type", "rating", "cal_date")
     return join_skewed(titles, links, "show_id", "left").fillna(0)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import distinct_items, folded_items
 from starmart.operators.ordering import number_rows
-from starmart.operators.reshape import union_all
 
 
 def credits_of(raw: DataFrame, *columns: str) -> DataFrame:
@@ -56,22 +55,21 @@ def careers(raw: DataFrame) -> DataFrame:
     titles = credits.groupBy("person", "show_id").agg(
         *(F.bool_or(F.col("credit") == role).alias(role) for role in schemas.ROLES)
     )
+    workload = titles.groupBy("person").agg(
+        F.count_if("director").alias("n_directed"),
+        F.count_if("actor").alias("n_acted"),
+        F.count("*").alias("n_titles"),
+    )
     # The window sees each of a person's years once, however many credits they have.
-    gap = F.col("release_year") - F.lag("release_year").over(Window.partitionBy("person").orderBy("release_year"))
-    years = credits.select("person", "release_year").dropna().distinct().withColumn("gap", gap)
-    return (
-        union_all([titles, years])
-        .groupBy("person")
-        .agg(
-            F.count_if("director").alias("n_directed"),
-            F.count_if("actor").alias("n_acted"),
-            F.count("show_id").alias("n_titles"),
-            F.count("release_year").alias("n_years"),
-            F.min("release_year").alias("first_year"),
-            F.max("release_year").alias("last_year"),
-            F.max("gap").alias("longest_gap"),
-        )
+    years = credits.select("person", F.col("release_year").alias("year")).dropna().distinct()
+    gaps = years.withColumn("gap", F.col("year") - F.lag("year").over(Window.partitionBy("person").orderBy("year")))
+    spans = gaps.groupBy("person").agg(
+        F.count("*").alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.max("gap").alias("longest_gap"),
     )
+    return workload.join(spans, "person", "left").fillna({"n_years": 0})
 
 
 def frequent_people(raw: DataFrame, share: float = 0.0005) -> DataFrame:

@@ -48,6 +48,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards of `catalog_raw` after all of `catalog_changes`."""
     target = scratch_folder(spark, "kpi-cards")
-    raw, changes = read_table(spark, data_dir, "catalog_raw"), stream_table(spark, data_dir, "catalog_changes")
+    raw = read_table(spark, data_dir, "catalog_raw")
+    changes = stream_table(spark, data_dir, "catalog_changes")
     cards.start_kpi_cards(raw, changes, target).awaitTermination()
     return cards.read_kpi_cards(spark, target)

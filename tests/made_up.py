@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart import schemas
 from starmart.sources.tables import TABLE_SCHEMAS
 
 # Six listings that between them need every cleaning rule.

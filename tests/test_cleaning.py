@@ -72,7 +72,8 @@ def test_a_running_time_left_in_the_rating_stops_the_job(edge_catalog):
 
 
 def test_profiles_take_any_table_and_any_columns(spark):
-    table = frame(spark, [(1.5, "", True), (None, "x", None), (1.5, None, None)], "`a.b` double, `c d` string, e boolean")
+    rows = [(1.5, "", True), (None, "x", None), (1.5, None, None)]
+    table = frame(spark, rows, "`a.b` double, `c d` string, e boolean")
     assert rows_of(profiling.null_counts(table)) == [("a.b", 1), ("c d", 1), ("e", 2)]
     assert rows_of(profiling.distinct_values(table, ["a.b"])) == [("a.b", "1.5", 2), ("a.b", None, 1)]
     assert rows_of(profiling.approx_cardinality(table)) == [("a.b", 2, 1), ("c d", 2, 2), ("e", 1, 1)]

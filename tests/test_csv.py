@@ -83,7 +83,7 @@ def test_files_cut_into_many_blocks_give_the_same_records(spark, settings, tmp_p
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x.y,flag,text,none\r\n1,1,True,1,\r\nNA,2.5,false,x,null\r\n", "utf-8-sig")
     table = read_csv(spark, str(tmp_path))
-    assert table.dtypes == [("n", "bigint"), ("x.y", "double"), ("flag", "boolean"), ("text", "string"), ("none", "string")]
+    assert table.schema.simpleString() == "struct<n:bigint,x.y:double,flag:boolean,text:string,none:string>"
     assert rows_of(table) == [(1, 1.0, True, "1", None), (None, 2.5, False, "x", None)]
 
 

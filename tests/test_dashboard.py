@@ -64,6 +64,7 @@ def test_stored_slice_equals_the_live_selection(spark, sample_dir):
     mart = read_mart(spark, sample_dir)
     stored = dashboard_figures(mart).where("slice_year = 2013 AND slice_type = 'movie'").collect()
     live = filter_star(mart, {"cal_year": [2013], "show_type": ["movie"]})
-    assert {f"n_{row.label}": row.n for row in stored if row.visual == "cards"} == visuals.kpi_cards(live).first().asDict()
+    cards = visuals.kpi_cards(live).first()
+    assert {f"n_{row.label}": row.n for row in stored if row.visual == "cards"} == cards.asDict()
     genres = visuals.breakdowns(live).where("visual = 'genre'").drop("visual")
     assert {row.label: row.n for row in stored if row.visual == "genre"} == dict(genres.collect())

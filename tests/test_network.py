@@ -106,7 +106,7 @@ def test_planted_troupes_are_found_despite_a_star_and_guests(spark):
 
     found = network.troupes(catalog_of(spark, [*casts, *[casts[0]] * 200, ["loner"], []])).collect()
     community = {row.actor: row.community for row in found}
-    homes = [Counter(community[actor] for actor in troupe if actor in community).most_common(1)[0] for troupe in troupes]
+    homes = [Counter(map(community.get, troupe)).most_common(1)[0] for troupe in troupes]
     assert len({name for name, _ in homes}) == len(troupes)
     assert sum(size for _, size in homes) >= 0.95 * len(community)
     assert community["loner"] == "loner"

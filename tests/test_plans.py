@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_skewed
+from starmart.operators.joins import join_salted, join_skewed
 from starmart.operators.ordering import top_k_per_group
 from starmart.plans.cleaning.queries import repair_misplaced_durations
 from starmart.plans.cleaning.rules import clean
@@ -72,6 +72,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, ho
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_salted_key_is_spread_and_no_row_is_lost_or_doubled(spark, hot_rows):
+    counts = hot_rows.groupBy("key").count()
+    joined = join_salted(hot_rows, counts, "key", counts.where("count > 1"), spread_by="text")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("key") == "0")).collect()
+    assert sum(n_rows for _, n_rows, _ in per_task) == 90_000
+    assert max(n_hot for _, _, n_hot in per_task) < 30_000 or spark.sparkContext.defaultParallelism < 4
+
+
 def test_top_k_per_group_cuts_before_the_shuffle(hot_rows):
     plan = plan_of(top_k_per_group(hot_rows, ["key"], ["text"], 5))
     assert "row_number(), 5, Partial" in plan.partition("Exchange")[2]
