@@ -12,7 +12,7 @@ from starmart import schemas
 from starmart.discovery import find_queries
 from starmart.plans.audit.report import audit_mart, audit_star, publish_and_check
 from starmart.plans.dashboard.refresh import refresh_dashboard
-from starmart.plans.exchange.load import load_deliveries
+from starmart.plans.exchange.load import ingest_deliveries, load_deliveries
 from starmart.plans.maintenance.stored_star import StoredStar
 from starmart.plans.model.build import rebuild_star, table_sizes
 from starmart.runtime import files
@@ -44,6 +44,12 @@ ARGUMENTS = {
 }
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Read delivered CSV files into a raw catalogue as Parquet, and set bad records aside."""
+    for name, table in ingest_deliveries(spark, args.deliveries, args.target).items():
+        print(f"{table.count()} records {name}")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Read delivered CSV files, set bad records aside, and export their star as CSV."""
     _show(load_deliveries(spark, args.deliveries, args.target))
@@ -156,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, help=ARGUMENTS[name])
         return command
 
+    add(ingest, "deliveries", "target")
     add(load, "deliveries", "target")
     add(build, "source", "target")
     add(export, "star", "target")

@@ -1,5 +1,7 @@
 """Expressions that tidy text and split lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def tidy(text: Column | str) -> Column:
     return strip(single_line(text))
 
 
-def null_if_missing(text: Column | str) -> Column:
+def null_if_missing(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null where the text is exactly one of the missing-value tokens."""
     text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def folded_items(text: Column | str) -> Column:

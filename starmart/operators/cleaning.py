@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart.functions.dates import parse_long_date
-from starmart.functions.text import named, null_if_missing, strip, tidy
+from starmart.functions.text import MISSING_TOKENS, named, null_if_missing, strip, tidy
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -63,6 +63,6 @@ def forbid_text(table: DataFrame, column: str, marker: str) -> DataFrame:
     return table.withColumn(column, F.when(value.contains(marker), failure).otherwise(value))
 
 
-def blank_missing_tokens(table: DataFrame) -> DataFrame:
+def blank_missing_tokens(table: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Make missing-value tokens null in every text column, as a trip through CSV does."""
-    return table.withColumns({name: null_if_missing(named(name)) for name in text_columns(table)})
+    return table.withColumns({name: null_if_missing(named(name), tokens) for name in text_columns(table)})

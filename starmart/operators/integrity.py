@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import count_side_by_side
+from starmart.runtime.scratch import materialize
 
 ERROR = "error"
 WARNING = "warning"
@@ -60,11 +62,25 @@ def check_foreign_key(
     return _checks(orphans, {name: F.count_if(F.col("child") == name) for name in children})
 
 
+def unsound_keys(table: DataFrame, key: str) -> DataFrame:
+    """The keys that are null or stand on several rows."""
+    counted = table.groupBy(key).agg(F.count("*").alias("_rows"))
+    return counted.where((F.col("_rows") > 1) | F.col(key).isNull()).select(key)
+
+
+def row_versions(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The distinct rows with one of the keys, null included, each with its `n_copies`."""
+    rows = join_skewed(table, keys, key, "left_semi", match_nulls=True)
+    return rows.groupBy(*table.columns).agg(F.count("*").alias("n_copies"))
+
+
 def key_violations(table: DataFrame, key: str) -> DataFrame:
-    """The repeated and null keys, each with its rows `n_rows` and its distinct rows `n_versions`."""
-    versions = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    per_key = versions.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-    return per_key.where((F.col("n_rows") > 1) | F.col(key).isNull())
+    """The `unsound_keys`, each with its rows `n_rows` and its distinct rows `n_versions`.
+
+    They are found in a pass over the key alone, so only their few rows are compared in full.
+    """
+    versions = row_versions(table, key, materialize(unsound_keys(table, key)))
+    return versions.groupBy(key).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
 
 
 def _failed(severity: str) -> Column:

@@ -17,6 +17,9 @@ def join_skewed(
     partitioning of its own. A side that Spark measures to be small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(rows.dtypes), dict(other.dtypes)
+    if mismatched := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"Keys of different types have different hashes; cast {mismatched} first.")
     tags = {"_key_hash": F.xxhash64(*keys)}
     if match_nulls:
         tags["_key"] = F.struct(*keys)

@@ -55,4 +55,8 @@ def publish_and_check(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Export a catalogue's star to `star` in the output folder, and check the files that were written."""
     export_star(star_of(raw), f"{output_dir}/star")
     reloaded = load_export(raw.sparkSession, f"{output_dir}/star")
-    return _store_report({"checks": checks.validate_star(raw, reloaded)}, output_dir)
+    with Workspace(raw.sparkSession, "audit") as workspace:
+        # CSV cannot skip columns, so the fact is parsed once for all the checks of its keys.
+        keys = workspace.save(reloaded.fact.select("show_id", "type_key", "rating_key", "date_key"))
+        results = checks.validate_star(raw, reloaded.with_tables(fact_title=keys))
+        return _store_report({"checks": results}, output_dir)

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import null_if_missing, tidy
+from starmart.operators.integrity import row_versions, unsound_keys
 from starmart.operators.joins import join_skewed
 from starmart.runtime.output import store_all
 from starmart.runtime.scratch import materialize
 
 
-def _doubtful_ids(rows: DataFrame) -> DataFrame:
-    """The ids that are missing or stand on several rows."""
-    return rows.groupBy("id").count().where("count > 1 OR id IS NULL").select("id")
-
-
 def split_by_key(raw: DataFrame) -> dict[str, DataFrame]:
     """Split a catalogue into `accepted` rows with unique ids and `quarantined` rows with a reason.
 
@@ -21,15 +17,11 @@ def split_by_key(raw: DataFrame) -> dict[str, DataFrame]:
     their rows are compared in full.
     """
     rows = raw.withColumn("id", null_if_missing(tidy("show_id")))
-    doubtful = materialize(_doubtful_ids(rows))
+    doubtful = materialize(unsound_keys(rows, "id"))
     sound = join_skewed(rows, doubtful, "id", "left_anti", match_nulls=True)
-    versions = materialize(
-        join_skewed(rows, doubtful, "id", "left_semi", match_nulls=True)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("n_copies"))
-    )
+    versions = materialize(row_versions(rows, "id", doubtful))
     reason = F.when(F.col("id").isNull(), "missing_id").otherwise("conflicting_id")
-    bad_ids = _doubtful_ids(versions).withColumn("reason", reason)
+    bad_ids = unsound_keys(versions, "id").withColumn("reason", reason)
     judged = join_skewed(versions, bad_ids, "id", "left", match_nulls=True)
     return {
         "accepted": sound.select(raw.columns).union(judged.where("reason IS NULL").select(raw.columns)),

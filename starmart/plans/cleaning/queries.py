@@ -25,6 +25,11 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_text(read_catalog(spark, data_dir))
 
 
+def repair_misplaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with running times moved out of the rating and nothing else changed."""
+    return rules.move_durations(read_table(spark, data_dir, "catalog_raw"))
+
+
 def filter_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole raw rows whose rating holds a running time."""
     raw = read_table(spark, data_dir, "catalog_raw")

@@ -36,11 +36,16 @@ def clean(raw: DataFrame) -> DataFrame:
         raw.transform(cleaning.fill_missing, FILL_VALUES)
         .transform(cleaning.parse_dates, "date_added")
         .transform(cleaning.normalize_text, TEXT_COLUMNS, NULL_TEXT)
-        .transform(cleaning.repair_misplaced, "rating", "duration", DURATION_MARKER, NOT_SPECIFIED)
-        .transform(cleaning.forbid_text, "rating", DURATION_MARKER)
+        .transform(move_durations)
     )
 
 
+def move_durations(titles: DataFrame) -> DataFrame:
+    """Move running times from the rating to the duration, and confirm that none is left behind."""
+    repaired = cleaning.repair_misplaced(titles, "rating", "duration", DURATION_MARKER, NOT_SPECIFIED)
+    return cleaning.forbid_text(repaired, "rating", DURATION_MARKER)
+
+
 def rating_is_duration() -> Column:
     """Whether a raw row's rating holds its running time."""
     return F.col("rating").contains(DURATION_MARKER)

@@ -14,6 +14,12 @@ FILL_MISSING = """
 _TIDIED = ", ".join(f"{tidy(name)} AS {name}" for name in CATALOG_COLUMNS if name != "release_year")
 NORMALIZE_TEXT = f"SELECT * REPLACE ({_TIDIED}) FROM catalog_raw"
 
+REPAIR_MISPLACED = """
+    SELECT * REPLACE (
+        if(contains(raw.rating, 'min'), 'Not specified', raw.rating) AS rating,
+        if(contains(raw.rating, 'min'), raw.rating, raw.duration) AS duration)
+    FROM catalog_raw raw"""
+
 FILTER_CONTAINS = "SELECT * FROM catalog_raw WHERE contains(rating, 'min')"
 
 PARSE_DATES = f"""

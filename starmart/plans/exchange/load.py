@@ -1,6 +1,8 @@
 """The whole load job: from delivered CSV files to the star as CSV."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,23 @@ from starmart.sources.tables import require_paths
 log = logging.getLogger(__name__)
 
 
-def load_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Run `load_records` on the CSV files of a folder."""
+@contextmanager
+def _delivered_records(spark: SparkSession, input_dir: str) -> Iterator[DataFrame]:
     require_paths(spark, {input_dir: input_dir})
     with Workspace(spark, "deliveries") as workspace:
-        return load_records(workspace.save(read_records(spark, input_dir)), output_dir)
+        yield workspace.save(read_records(spark, input_dir))
+
+
+def ingest_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Run `ingest` alone on the CSV files of a folder."""
+    with _delivered_records(spark, input_dir) as records:
+        return ingest(records, output_dir)
+
+
+def load_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run `load_records` on the CSV files of a folder."""
+    with _delivered_records(spark, input_dir) as records:
+        return load_records(records, output_dir)
 
 
 def load_records(records: DataFrame, output_dir: str) -> DataFrame:

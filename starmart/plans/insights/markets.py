@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import distinct_items, folded_items
 from starmart.operators.cooccurrence import cooccurrence
-from starmart.operators.joins import join_salted, join_skewed
+from starmart.operators.joins import join_salted
 from starmart.operators.ordering import top_k_per_group
 from starmart.operators.profiling import distinct_sketch
 from starmart.operators.reshape import one_row, stack, union_all

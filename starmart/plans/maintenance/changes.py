@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.history import collapse_runs
-from starmart.operators.joins import join_skewed
+from starmart.operators.joins import join_skewed, keep_matching
 from starmart.operators.ordering import top_k_per_group
 from starmart.sources.layered import Table
 
@@ -29,7 +29,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def effective_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """The winning changes that are newer than what was applied. Late and repeated ones drop out."""
     version = F.struct("changed_at", "change_id")
-    applied = versions.select("show_id", version.alias("applied"))
+    applied = keep_matching(versions, changes, "show_id").select("show_id", version.alias("applied"))
     compared = latest_changes(changes).join(applied, "show_id", "left")
     return compared.where(F.col("applied").isNull() | (version > F.col("applied"))).drop("applied")
 

@@ -32,6 +32,10 @@ class StoredCatalog:
             unidentified = changes.where("show_id IS NULL").distinct()
             self._tables.commit({"versions": winners, "catalog": new_rows(winners), "unidentified": unidentified})
 
+    def compact(self) -> None:
+        """Fold all merges into the tables. After large merges this spares every reader a join."""
+        self._tables.compact()
+
     def rows(self) -> DataFrame:
         """The current catalogue."""
         return self._tables.read("catalog")

@@ -28,8 +28,10 @@ def _by_source_id(schema: StructType) -> Table:
 
 
 TABLES = {
-    name: Table(schema) if name.startswith("dim_") else _by_source_id(schema)
-    for name, schema in {"versions": VERSIONS.schema, **schemas.STAR}.items()
+    "versions": _by_source_id(VERSIONS.schema),
+    "fact_title": _by_source_id(schemas.STAR["fact_title"]),
+    **{f"bridge_{name}": _by_source_id(schemas.STAR[f"bridge_{name}"]) for name in schemas.BRIDGES},
+    **{f"dim_{name}": Table(schemas.STAR[f"dim_{name}"]) for name in schemas.DIMENSIONS},
 }
 
 
@@ -79,6 +81,10 @@ class StoredStar:
             start = F.lit(first_day)
             self.merge(changes.where((received >= start) & (received < F.add_months(start, 1))))
 
+    def compact(self) -> None:
+        """Fold all merges into the tables. After large merges this spares every reader a join."""
+        self._tables.compact()
+
     def star(self) -> Star:
         """The current star."""
         return Star(lambda name: self._tables.read(name).drop(SOURCE_ID))

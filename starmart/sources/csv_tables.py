@@ -1,13 +1,13 @@
 """Whole tables as CSV that spreadsheets and BI tools open correctly, and that reads back unharmed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from starmart.functions.csv_fields import is_integer
-from starmart.functions.text import named
+from starmart.functions.text import MISSING_TOKENS, named
 from starmart.operators.cleaning import blank_missing_tokens
 from starmart.runtime.output import replacing
 
@@ -51,8 +51,9 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     headers: Mapping[str, str] | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read trusted CSV files, in which missing-value tokens mean null. A malformed record fails the job.
+    """Read trusted CSV files, in which the `missing` texts mean null. A malformed record fails the job.
 
     With a schema, each file's header must match it, as respelt by `headers`. Without one, names come
     from the header and types from `infer_types`. For deliveries that may hold bad records or very large
@@ -60,9 +61,9 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if schema is None:
-        return infer_types(blank_missing_tokens(reader.csv(path)))
+        return infer_types(blank_missing_tokens(reader.csv(path), missing))
     as_text = StructType([StructField((headers or {}).get(name, name), StringType()) for name in schema.names])
-    values = blank_missing_tokens(reader.schema(as_text).csv(path).toDF(*schema.names))
+    values = blank_missing_tokens(reader.schema(as_text).csv(path).toDF(*schema.names), missing)
     return values.select(*(named(field.name).cast(field.dataType) for field in schema))
 
 

@@ -39,6 +39,10 @@ class Star:
         """All eight tables by name."""
         return {name: self.table(name) for name in schemas.STAR}
 
+    def with_tables(self, **tables: DataFrame) -> "Star":
+        """The same star with some of its tables exchanged."""
+        return Star(lambda name: tables[name] if name in tables else self.table(name))
+
     def denormalized(self, *dimensions: str) -> DataFrame:
         """The fact with the attributes of the named dimensions, null where a key leads nowhere."""
         rows = self.fact

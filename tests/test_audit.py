@@ -17,7 +17,6 @@ from starmart.plans.audit.spellings import unify_spellings
 from starmart.plans.model.build import star_of
 from starmart.sources.star_files import as_published, read_star, write_star
 from starmart.sources.tables import MissingTablesError, read_mart
-from starmart.star import Star
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import frame, write_file
 
@@ -51,7 +50,7 @@ def test_each_fault_trips_its_own_checks(edge_catalog, star):
         (on_two_titles("date_key", "NULL"), {"missing_date": 4}),
     ]
     for damage, expected in faults:
-        damaged = Star({**star.tables(), "fact_title": damage(star.fact)}.get)
+        damaged = star.with_tables(fact_title=damage(star.fact))
         failed = validate_star(edge_catalog, damaged).where("NOT passed").select("check_name", "violations")
         assert dict(failed.collect()) == {"missing_date": 2, **expected}
 

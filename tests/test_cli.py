@@ -21,8 +21,9 @@ def source(edge_catalog, tmp_path):
     return f"{tmp_path}/titles.csv"
 
 
-def test_build_export_and_audit(source, tmp_path, capsys):
-    assert main(["build", source, f"{tmp_path}/star"]) == 0
+def test_ingest_build_export_and_audit(source, tmp_path, capsys):
+    assert main(["ingest", source, str(tmp_path)]) == 0
+    assert main(["build", f"{tmp_path}/accepted", f"{tmp_path}/star"]) == 0
     assert main(["export", f"{tmp_path}/star", f"{tmp_path}/export"]) == 0
     assert main(["audit", source, f"{tmp_path}/export", f"{tmp_path}/report"]) == 0
     assert "Mei Lin-Wu" in capsys.readouterr().out

@@ -72,6 +72,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations(hot_rows, settings, ho
     assert "skew=true" in plan_of(result)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="cast"):
+        join_skewed(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_salted_key_is_spread_and_no_row_is_lost_or_doubled(spark, hot_rows):
     counts = hot_rows.groupBy("key").count()

@@ -10,7 +10,6 @@ from starmart.plans.model.build import rebuild_star, star_of
 from starmart.plans.model.sql import star_tables
 from starmart.sources.star_files import UnfinishedStarError, read_star, write_star
 from starmart.sources.tables import table_path
-from starmart.star import Star
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import frame
 
@@ -85,7 +84,7 @@ def test_a_stopped_build_is_refused_until_it_is_run_again(spark, star, awkward_d
     write_star(star, target)
     failing = spark.range(1).select(F.raise_error("made-up failure").cast("string").alias("show_id"))
     with pytest.raises(Exception, match="made-up failure"):
-        write_star(Star({**star.tables(), "bridge_actor": failing}.get), target)
+        write_star(star.with_tables(bridge_actor=failing), target)
     with pytest.raises(UnfinishedStarError):
         read_star(spark, target)
 
