@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first k rows in the order, with their `place` as the leading column."""
+    """The first k rows in the order, with their `place` as the leading column. Only they reach the window."""
     place = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

@@ -18,12 +18,12 @@ def daily_growth(star: Star) -> DataFrame:
     """For every calendar day and content type: the titles added that day, lately, and so far."""
     calendar = star.dimension("date")
     dated = star.denormalized("type", "date").dropna(subset=["show_id", "cal_date"])
-    added = dated.groupBy("cal_date", F.lower("show_type").alias("show_type")).agg(F.count("*").alias("n"))
+    added = materialize(dated.groupBy("cal_date", F.lower("show_type").alias("show_type")).count())
 
     # From here on there is one row per day and type of the dimensions, however large the fact is.
     types = added.agg(F.collect_set(F.struct("show_type"))).scalar()
     every_day = calendar.select("cal_date", types.alias("types")).select("cal_date", F.inline("types"))
-    daily = union_all([added, every_day]).groupBy("cal_date", "show_type").agg(total("n").alias("n_added"))
+    daily = union_all([added, every_day]).groupBy("cal_date", "show_type").agg(total("count").alias("n_added"))
     by_day = Window.partitionBy("show_type").orderBy(F.unix_date("cal_date"))
     return daily.withColumns(
         {

@@ -11,6 +11,9 @@ from pyspark.sql.window import WindowSpec
 
 from starmart.functions.csv_fields import ends_inside_quotes
 
+# A block with more lines than this and no end of a record fails the job, before that record fills a task.
+RUNAWAY_LINES = 10_000
+
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
@@ -77,6 +80,7 @@ def _block_entries(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(
         F.count_if(~F.col("open_if_closed")).alias("ends_if_closed"),
         F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
+        F.count("*").alias("n_lines"),
         F.max_by("open_if_closed", "line").alias("open_if_closed"),
         F.max_by("open_if_open", "line").alias("open_if_open"),
     )
@@ -84,5 +88,8 @@ def _block_entries(lines: DataFrame) -> DataFrame:
     entered_open = F.lag("open_if_closed", 1, False).over(Window.partitionBy("file_name").orderBy("block"))
     blocks = _chain(blocks, earlier_blocks).withColumn("entered_open", entered_open)
     ends = F.when(F.col("entered_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    records_before = F.sum(ends).over(earlier_blocks) - ends
+    runaway = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
+    is_swallowed = (ends == 0) & (F.col("n_lines") > RUNAWAY_LINES)
+    blocks = blocks.withColumn("ends", F.when(is_swallowed, runaway).otherwise(ends))
+    records_before = F.sum("ends").over(earlier_blocks) - F.col("ends")
     return blocks.select("file_name", "block", "entered_open", records_before.alias("records_before"))

@@ -18,6 +18,9 @@ from starmart.operators.reshape import empty_table
 from starmart.runtime import files
 from starmart.runtime.output import store_all
 
+# The layers of each table, oldest first.
+Manifest = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,7 +36,7 @@ class Table:
 
 
 class LayeredTables:
-    """A folder of such tables. Past `max_layers`, they are folded into one layer to keep reads cheap."""
+    """A folder of such tables. Past `max_layers`, all layers but the first and largest are folded into one."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table], max_layers: int = 16):
         self.spark = spark
@@ -47,8 +50,22 @@ class LayeredTables:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the latest commit. Later commits do not change the returned DataFrame."""
-        table, manifest = self._tables[name], self._manifest()
-        if name not in manifest:
+        return self._resolve(name, self._manifest())
+
+    def commit(self, changes: Mapping[str, DataFrame]) -> None:
+        """Apply new rows to some of the tables, all at once."""
+        manifest = self._add_layer(changes, self._manifest())
+        if max(map(len, manifest.values())) > self._max_layers:
+            self._fold(after=min(layers[0] for layers in manifest.values()))
+
+    def compact(self) -> None:
+        """Rewrite all tables as one layer. Once running readers finish, older layers may be archived."""
+        self._fold(after=-1)
+
+    def _resolve(self, name: str, manifest: Manifest) -> DataFrame:
+        """The rows of the listed layers that no later one replaces."""
+        table = self._tables[name]
+        if not manifest.get(name):
             return empty_table(self.spark, table.schema)
         rows = self._layers(name, manifest[name])
         ledger = table.replaced_by or name
@@ -58,28 +75,23 @@ class LayeredTables:
             rows = rows.where("_latest IS NULL OR layer >= _latest")
         return rows.select(table.schema.names)
 
-    def commit(self, changes: Mapping[str, DataFrame]) -> None:
-        """Apply new rows to some of the tables, all at once."""
-        manifest = self._add_layer(changes, folded=False)
-        if max(map(len, manifest.values())) > self._max_layers:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite all tables as one layer. Once running readers finish, older layers may be archived."""
-        self._add_layer({name: self.read(name) for name in self._tables}, folded=True)
-
-    def _add_layer(self, tables: Mapping[str, DataFrame], folded: bool) -> dict[str, list[int]]:
+    def _fold(self, after: int) -> None:
         manifest = self._manifest()
-        layer = 1 + max((layers[-1] for layers in manifest.values()), default=-1)
+        older = {name: [layer for layer in layers if layer <= after] for name, layers in manifest.items()}
+        newer = {name: [layer for layer in layers if layer > after] for name, layers in manifest.items()}
+        self._add_layer({name: self._resolve(name, newer) for name in newer if newer[name]}, older)
+
+    def _add_layer(self, tables: Mapping[str, DataFrame], onto: Manifest) -> Manifest:
+        layer = 1 + max((layers[-1] for layers in self._manifest().values()), default=-1)
         declared = {name: rows.select(self._tables[name].schema.names) for name, rows in tables.items()}
         store_all({f"{name}/layer={layer}": rows for name, rows in declared.items()}, self._folder)
+        manifest = dict(onto)
         for name in tables:
-            kept = manifest.get(name, []) if self._tables[name].key and not folded else []
-            manifest[name] = [*kept, layer]
+            manifest[name] = [*onto.get(name, []), layer] if self._tables[name].key else [layer]
         files.publish_text(self.spark, f"{self._folder}/manifests/{layer:010}.json", json.dumps(manifest))
         return manifest
 
-    def _manifest(self) -> dict[str, list[int]]:
+    def _manifest(self) -> Manifest:
         latest = files.last_match(self.spark, f"{self._folder}/manifests/*.json")
         return json.loads(files.read_text(self.spark, latest)) if latest else {}
 

@@ -80,6 +80,13 @@ def test_files_cut_into_many_blocks_give_the_same_records(spark, settings, tmp_p
     ]
 
 
+def test_a_quote_that_swallows_whole_blocks_is_reported(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "64k"})
+    (tmp_path / "a.csv").write_text('header\n"' + "x\n" * 100_000)
+    with pytest.raises(Exception, match="never closed in .*a.csv"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x.y,flag,text,none\r\n1,1,True,1,\r\nNA,2.5,false,x,null\r\n", "utf-8-sig")
     table = read_csv(spark, str(tmp_path))

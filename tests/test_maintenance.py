@@ -98,4 +98,7 @@ def test_layers_are_folded_without_changing_a_row(spark, tmp_path):
         expected[key] = [(key, n)] * copies
         assert sorted(rows_of(tables.read("rows")), key=str) == sorted(sum(expected.values(), []), key=str)
         assert rows_of(tables.read("last")) == [(key, n)]
-    assert len({path.split("layer=")[1][0] for path in tables.read("rows").inputFiles()}) <= 2
+    assert len({path.split("layer=")[1].split("/")[0] for path in tables.read("rows").inputFiles()}) <= 2
+    tables.compact()
+    assert len({path.rpartition("/")[0] for path in tables.read("rows").inputFiles()}) == 1
+    assert rows_of(tables.read("rows")) == [(None, 4)] * 2
