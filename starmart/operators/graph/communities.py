@@ -17,13 +17,15 @@ from starmart.runtime.scratch import Workspace
 # Weights are whole thousandths, so sums and the ties between them do not depend on the order of rows.
 UNIT = 1000
 
-# A node has its full voice if its label has at least this share of the support that reaches it.
-FULL_VOICE_SHARE = 0.125
+# Below this loyalty a node's voice weakens in proportion.
+FULL_VOICE_LOYALTY = 0.125
 
 
 def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float = 0.12) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows, with its community's smallest node and `n_nodes`.
 
+    A node's `loyalty` is the weighted share of its groups that its own community leads.
+
     Each pass merges fragments and lets every node choose again. A fragment joins a larger one that takes
     more than `merge_share` of its ties; a lower share gives coarser communities. A node may be in any
     number of groups, whereas a group, like the cast of one listing, has to fit a task.
@@ -43,7 +45,7 @@ def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float
             labels = choose_again(redirect(redirect(labels, "label", merges), "label", merges))
 
         nodes = memberships.select("node").distinct().withColumn("id", F.xxhash64("node"))
-        named = name_by_smallest(workspace.save(nodes.join(labels, "id")), "label")
+        named = name_by_smallest(workspace.save(nodes.join(labels, "id").drop("id")), "label")
         return named.withColumnRenamed("component", "community")
 
 
@@ -55,7 +57,8 @@ def _heaviest(label: str, weight: str) -> Column:
 def _tally(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The `votes` for each label in each group, partitioned so that `_majorities` needs no shuffle."""
     voters = join_skewed(members, labels, "id", "left").repartition("group")
-    return voters.groupBy("group", "label").agg(F.sum("voice").alias("votes"))
+    voice = F.ceil(UNIT * F.least(F.col("loyalty") / FULL_VOICE_LOYALTY, F.lit(1)))
+    return voters.groupBy("group", "label").agg(F.sum(voice).alias("votes"))
 
 
 def _majorities(tally: DataFrame) -> DataFrame:
@@ -71,8 +74,8 @@ def _choose_labels(members: DataFrame, majorities: DataFrame) -> DataFrame:
 
 
 def _best_supported(offers: DataFrame) -> DataFrame:
-    voice = F.ceil(UNIT * F.least(F.max("support") / F.sum("support") / FULL_VOICE_SHARE, F.lit(1)))
-    return offers.groupBy("id").agg(_heaviest("label", "support").alias("label"), voice.alias("voice"))
+    loyalty = F.max("support") / F.sum("support")
+    return offers.groupBy("id").agg(_heaviest("label", "support").alias("label"), loyalty.alias("loyalty"))
 
 
 def _merges(tally: DataFrame, merge_share: float) -> DataFrame:

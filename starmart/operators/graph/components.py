@@ -34,9 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def name_by_smallest(members: DataFrame, label: str) -> DataFrame:
-    """Each `node`, with the smallest node of its label as `component` and that label's `n_nodes`."""
+    """Replace the label of each `node` by that label's smallest node, as `component`, and its `n_nodes`."""
     sizes = members.groupBy(label).agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
-    return materialize(join_skewed(members, sizes, label, "left").select("node", "component", "n_nodes"))
+    others = [name for name in members.columns if name not in ("node", label)]
+    return materialize(join_skewed(members, sizes, label, "left").select("node", "component", "n_nodes", *others))
 
 
 def _leaders(edges: DataFrame) -> DataFrame:

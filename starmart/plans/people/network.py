@@ -36,11 +36,11 @@ def costar_distances(raw: DataFrame) -> DataFrame:
 
 
 def troupes(raw: DataFrame) -> DataFrame:
-    """Each actor with the smallest name and the size of the troupe in which they mostly work."""
+    """Each actor with the smallest name and the size of their troupe, and how much of their work is in it."""
     with Workspace(raw.sparkSession, "casts") as workspace:
-        # A cast that is listed many times is one meeting of its actors, not many.
-        members = workspace.save(_cast_members(raw, F.xxhash64("cast_list")).drop("show_id").distinct())
-        return find_communities(members).toDF("actor", "community", "n_actors")
+        # Equal casts share one group, so a cast that is listed many times is one meeting of its actors.
+        members = workspace.save(_cast_members(raw, F.xxhash64("cast_list")).drop("show_id"))
+        return find_communities(members).toDF("actor", "community", "n_actors", "loyalty")
 
 
 def influence(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starmart.runtime import files
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
+MAX_TASKS_PER_ROW_GROUP = 32
 
 
 def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
@@ -22,7 +23,7 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Res
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a Parquet scan out to all cores if it would leave over half of them idle.
+    """Deal a Parquet scan out to more tasks if it would leave three quarters of the cores idle.
 
     A row group is read by one task, so a table with few of them would leave text-heavy work to a few
     cores. A large table has many and is returned as it is, without a shuffle.
@@ -30,6 +31,7 @@ def spread(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = scan.inputFiles()
-    if 2 * len(paths) >= cores or 2 * sum(files.count_row_groups(spark, path) for path in paths) >= cores:
+    row_groups = len(paths) * files.count_row_groups(spark, paths[0]) if paths else 0
+    if not 0 < row_groups <= cores / 4:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(min(cores, row_groups * MAX_TASKS_PER_ROW_GROUP))

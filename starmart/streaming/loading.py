@@ -41,7 +41,7 @@ def _load_records(records: DataFrame, target: str, batch_id: int) -> None:
 def start_csv_load(records: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Load a stream of CSV records into `titles`, the four bridges and `rejected`, listing their `files`."""
     # A batch is often a single delivery, which would otherwise be parsed by a single task.
-    dealt = records.repartition(records.sparkSession.sparkContext.defaultParallelism, "record_id")
+    dealt = records.repartition("record_id")
     return start_batches(dealt, lambda batch, number: _load_records(batch, target, number), target, every)
 
 

@@ -94,4 +94,4 @@ def test_top_k_per_group_cuts_before_the_shuffle(hot_rows):
 def test_only_scans_that_would_idle_most_cores_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(materialize(spark.range(0, 1000, 1, cores))))
-    assert ("Exchange" in plan_of(spread(materialize(spark.range(0, 1000, 1, 1))))) == (cores > 2)
+    assert ("Exchange" in plan_of(spread(materialize(spark.range(0, 1000, 1, 1))))) == (cores >= 4)
