@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.discovery import find_queries
+from starmart.plans.audit.repair import repair_star
 from starmart.plans.audit.report import audit_mart, audit_star, publish_and_check
 from starmart.plans.dashboard.refresh import refresh_dashboard
 from starmart.plans.exchange.load import ingest_deliveries, load_deliveries
@@ -81,6 +82,11 @@ def verify(spark: SparkSession, args: Namespace) -> int:
     return _conclude(audit_mart(spark, args.data_dir, args.target))
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of a damaged star that passes every key check."""
+    _show(repair_star(_open_star(spark, args.star), args.target))
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store every card and chart for every setting of the slicers."""
     _show(refresh_dashboard(_open_star(spark, args.star), args.target))
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, "source", "target")
     add(audit, "source", "star", "target")
     add(verify, "data_dir", "target")
+    add(repair, "star", "target")
     add(dashboard, "star", "target")
     add(refresh, "source", "changes", "target")
     for streaming in (add(stream, "data_dir", "target", job=list(STREAMS)), add(watch, "deliveries", "target")):

@@ -53,6 +53,11 @@ def null_if_missing(text: Column | str, tokens: Sequence[str] = MISSING_TOKENS)
     return F.when(~text.isin(*tokens), text)
 
 
+def same_text(text: Column | str, wanted: str) -> Column:
+    """Whether the text is the wanted one, regardless of case."""
+    return F.lower(text) == wanted.lower()
+
+
 def folded_items(text: Column | str) -> Column:
     """The tidied, lower-cased, non-empty items of a comma list, repeats included. Null stays null."""
     visible = f"[^,{WHITESPACE_RANGES}]"

@@ -87,3 +87,14 @@ def profile_values(table: DataFrame) -> DataFrame:
         .withColumn("data_type", F.lit([data_type for _, data_type in table.dtypes])[F.col("column_no") - 1])
         .select("column_name", "column_no", "data_type", "n_rows", "n_filled", "n_null", "n_distinct")
     )
+
+
+def value_patterns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The shapes of each column's values, such as "9 a" for "74 min", with their rows and an example.
+
+    A run of letters becomes "a" and a run of digits "9". All else stays, so padding shows.
+    """
+    pattern = F.regexp_replace(F.regexp_replace("value_text", r"[\p{L}\p{M}]+", "a"), r"[0-9]+", "9")
+    return distinct_values(table, columns).groupBy("column_name", pattern.alias("pattern")).agg(
+        F.sum("n_rows").alias("n_rows"), F.min("value_text").alias("example")
+    )

@@ -35,7 +35,8 @@ class VotingModel:
 
     def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add the best `prediction` and, to compare it with, the stratum's commonest label as `baseline`."""
-        features = rows.select(row_id, "stratum", _with_any("features").alias("feature"))
+        # If the model is small enough to be broadcast, all of a row's votes are then added up in place.
+        features = rows.repartition(row_id).select(row_id, "stratum", _with_any("features").alias("feature"))
         scores = (
             join_skewed(features, self.votes, ["stratum", "feature"])
             .groupBy(row_id, "label")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import integrity
-from starmart.plans.audit import checks, figures, reconciliation, report, spellings
+from starmart.plans.audit import checks, figures, reconciliation, repair, report, spellings
 from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import MART_TABLES, read_catalog, read_mart, read_table
 from starmart.star import Star
@@ -29,6 +29,11 @@ def build_and_verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.with_verdict_row(stored["checks"])
 
 
+def repair_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the mart that passes every key check, and count the rows that each table keeps."""
+    return repair.repair_star(read_mart(spark, data_dir), scratch_folder(spark, "repaired"))
+
+
 def validation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of errors and warnings, and whether the mart may be published."""
     return integrity.verdict(checks.validate_star(*_source_and_mart(spark, data_dir)))

@@ -194,3 +194,14 @@ DASHBOARD_RECONCILIATION = union(
         FROM ({RECONCILIATION_SUMMARY}) WHERE metric = '{card}' """
     for card in ("titles", "movies", "series", "directors")
 )
+
+REPAIR_STAR = f"""
+    WITH kept AS (
+        SELECT show_id FROM (SELECT DISTINCT *, {present(tidy("show_id"))} AS id FROM mart_fact)
+        WHERE id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY id) = 1)
+    SELECT 'fact_title' AS table_name, count(*) AS n_before, (SELECT count(*) FROM kept) AS n_after FROM mart_fact
+    UNION ALL """ + union(
+    f"""SELECT 'bridge_{name}', (SELECT count(*) FROM mart_{name}), count(DISTINCT (show_id, {name}))
+        FROM mart_{name} SEMI JOIN kept USING (show_id) WHERE {name} IS NOT NULL"""
+    for name in BRIDGES
+)

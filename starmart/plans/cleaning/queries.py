@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import cleaning
-from starmart.plans.cleaning import rules
+from starmart.plans.cleaning import plausibility, rules
 from starmart.plans.cleaning.quarantine import quarantine_bad_keys
 from starmart.plans.cleaning.relistings import relisted_works
 from starmart.runtime.scratch import scratch_folder
@@ -55,3 +55,8 @@ def catalog_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def relisted_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works listed under several ids, which pass the key check yet inflate the title count."""
     return relisted_works(read_catalog(spark, data_dir))
+
+
+def implausible_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning cannot mend: impossible years, and lengths that are unreadable or of the wrong kind."""
+    return plausibility.implausible_listings(read_table(spark, data_dir, "catalog_raw"))

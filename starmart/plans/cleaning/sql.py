@@ -1,6 +1,6 @@
 """The cleaning queries in DuckDB SQL."""
 
-from starmart.plans.sql_terms import CATALOG_COLUMNS, CATALOG_LIST, cleaned, long_date, present, strip, tidy
+from starmart.plans.sql_terms import CATALOG_COLUMNS, CATALOG_LIST, cleaned, long_date, present, strip, tidy, union
 
 CLEAN_CATALOG = cleaned("catalog_raw")
 
@@ -52,3 +52,16 @@ RELISTED_TITLE_GROUPS = f"""
     reach(src, dst) AS (
         FROM links UNION SELECT reach.src, links.dst FROM reach JOIN links ON reach.dst = links.src)
     SELECT src AS show_id, min(dst) AS work_id, count(*) AS n_ids FROM reach GROUP BY src HAVING n_ids > 1"""
+
+_BROKEN_RULES = {
+    "implausible_year": "release_year < 1888 OR release_year > 2100",
+    "added_before_release": "release_year BETWEEN 1888 AND 2100 AND year(date_added) < release_year",
+    "film_in_seasons": "lower(show_type) = 'movie' AND regexp_full_match(duration, '[0-9]{1,6} Seasons?')",
+    "series_in_minutes": "lower(show_type) = 'tv show' AND regexp_full_match(duration, '[0-9]{1,6} min')",
+    "unreadable_duration": "NOT regexp_full_match(duration, '[0-9]{1,6} (min|Seasons?)|Not specified')",
+}
+IMPLAUSIBLE_LISTINGS = union(
+    f"""SELECT show_id, '{rule}' AS rule, show_type, date_added, release_year, duration
+        FROM ({CLEAN_CATALOG}) WHERE {is_broken}"""
+    for rule, is_broken in _BROKEN_RULES.items()
+)

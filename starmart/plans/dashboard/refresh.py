@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.text import same_text
 from starmart.operators.joins import join_skewed
 from starmart.operators.ordering import top_k_per_group
 from starmart.operators.reshape import stack, union_all
-from starmart.plans.dashboard.visuals import TOP_GENRES, is_type
+from starmart.plans.dashboard.visuals import TOP_GENRES
 from starmart.runtime.output import store
 from starmart.star import Star
 
@@ -50,7 +51,7 @@ def _fact_figures(facts: DataFrame) -> DataFrame:
         return F.struct(F.lit(visual).alias("visual"), label.alias("label"), n.cast("long").alias("n"))
 
     def rows_of(show_type: str) -> Column:
-        return F.when(is_type("show_type", show_type), F.col("n_rows")).otherwise(0)
+        return F.when(same_text("show_type", show_type), F.col("n_rows")).otherwise(0)
 
     figures = F.array(
         figure("cards", F.lit("titles"), F.col("n_rows")),

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.text import same_text
 from starmart.operators.ordering import number_rows, top_k
 from starmart.operators.reshape import stack
 from starmart.star import Star
@@ -14,18 +15,13 @@ GRAINS = ("year", "quarter", "month", "week")
 TOP_GENRES = 10
 
 
-def is_type(show_type: Column | str, wanted: str) -> Column:
-    """Whether a content type is the wanted one, regardless of case."""
-    return F.lower(show_type) == wanted.lower()
-
-
 def kpi_cards(star: Star) -> DataFrame:
     """One row with the numbers of titles, films, series and directors."""
     directors = star.bridge("director").agg(F.count_distinct(F.lower("director")))
     titles = star.denormalized("type").agg(
         F.count("*").alias("n_titles"),
-        F.count_if(is_type("show_type", schemas.MOVIE)).alias("n_movies"),
-        F.count_if(is_type("show_type", schemas.SERIES)).alias("n_series"),
+        F.count_if(same_text("show_type", schemas.MOVIE)).alias("n_movies"),
+        F.count_if(same_text("show_type", schemas.SERIES)).alias("n_series"),
     )
     return titles.withColumn("n_directors", directors.scalar())
 

@@ -28,6 +28,16 @@ def genre_country_matrix(star: Star) -> DataFrame:
     return matrix.agg(F.count("show_id").alias("n_titles"))
 
 
+def allocated_titles(star: Star) -> DataFrame:
+    """Each genre's and country's titles, and its `allocated` titles if every title is shared out equally.
+
+    Unlike the plain counts, the allocated ones add up to the number of titles, as a pie chart needs.
+    """
+    lists = title_sets(star, "genre", "country").unpivot([], ["genre", "country"], "bridge", "members")
+    shares = lists.select("bridge", F.explode("members").alias("member"), (1 / F.size("members")).alias("share"))
+    return shares.groupBy("bridge", "member").agg(F.count("*").alias("n_titles"), F.sum("share").alias("allocated"))
+
+
 def coproductions(star: Star) -> DataFrame:
     """The pairs of countries that share titles, with those titles as a share of either's."""
     titles = title_sets(star, "country").withColumn("country", F.array_remove("country", UNKNOWN))

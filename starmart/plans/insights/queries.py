@@ -36,6 +36,11 @@ def genre_country_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.genre_country_matrix(read_mart(spark, data_dir))
 
 
+def allocated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per genre and country in fractions that add up, although a title has several of each."""
+    return markets.allocated_titles(read_mart(spark, data_dir))
+
+
 def top_people_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest directors and actors of every country."""
     return markets.top_people(read_mart(spark, data_dir))

@@ -1,6 +1,6 @@
 """The analytical queries in DuckDB SQL. For the estimates, it states the exact values that they estimate."""
 
-from starmart.plans.sql_terms import MART_ROWS, names, strip, title_members
+from starmart.plans.sql_terms import MART_ROWS, names, strip, title_members, union
 
 CATALOG_GROWTH_DAILY = f"""
     WITH added AS (
@@ -65,6 +65,12 @@ GENRE_COUNTRY_MATRIX = f"""
     FROM ({title_members("genre")}) JOIN ({title_members("country")}) USING (show_id)
     GROUP BY CUBE (genre, country)"""
 
+ALLOCATED_TITLES = union(
+    f"""SELECT '{name}' AS bridge, {name} AS member, count(*) AS n_titles, sum(1 / n) AS allocated
+        FROM (SELECT *, count(*) OVER (PARTITION BY show_id) AS n FROM ({title_members(name)})) GROUP BY {name}"""
+    for name in ("genre", "country")
+)
+
 TOP_PEOPLE_PER_COUNTRY = f"""
     WITH people AS (
         SELECT show_id, 'director' AS credit, director AS person FROM ({title_members("director")})

@@ -1,6 +1,6 @@
 """What a feed of changes means. A title's changes take effect in the order made, not the order received."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -51,6 +51,21 @@ def title_history(changes: DataFrame) -> DataFrame:
     return periods.where(F.col("state").isNotNull()).select("show_id", "valid_from", "valid_to", "state.*")
 
 
+def daily_mix(history: DataFrame) -> DataFrame:
+    """From `title_history`: the titles of each type and rating at the end of each day that changed their number.
+
+    Every period counts plus one on its first day and minus one on its last, so it is never expanded into days.
+    """
+    ends = F.array(
+        F.struct(F.col("valid_from").cast("date").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.col("valid_to").cast("date").alias("day"), F.lit(-1).alias("step")),
+    )
+    steps = history.select("show_type", "rating", F.inline(ends)).dropna(subset="day")
+    daily = steps.groupBy("day", "show_type", "rating").agg(F.sum("step").alias("net_change"))
+    so_far = Window.partitionBy("show_type", "rating").orderBy("day")
+    return daily.where("net_change != 0").withColumn("n_titles", F.sum("net_change").over(so_far))
+
+
 def snapshot_diff(raw: DataFrame, changes: DataFrame, cutoff: str) -> DataFrame:
     """The titles added, removed or changed by the changes made before a time such as "2026-03-01 00:00"."""
     values = [name for name in schemas.CATALOG.names if name != "show_id"]

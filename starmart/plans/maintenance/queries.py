@@ -38,6 +38,11 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(history, scratch_folder(spark, "history"), "title_history")
 
 
+def titles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many edited titles had each type and rating as of any day, given for the days on which that changed."""
+    return changes.daily_mix(changes.title_history(read_table(spark, data_dir, "catalog_changes")))
+
+
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-01 00:00") -> DataFrame:
     """The titles added, removed or changed between the loaded catalogue and the cut-off."""
     raw, feed = (read_table(spark, data_dir, name) for name in ("catalog_raw", "catalog_changes"))

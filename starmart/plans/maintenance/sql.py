@@ -43,6 +43,16 @@ TITLE_HISTORY = """
         lead(changed_at) OVER (PARTITION BY show_id ORDER BY changed_at) AS valid_to, show_type, rating
     FROM turns QUALIFY NOT deleted"""
 
+TITLES_AS_OF = f"""
+    WITH periods AS MATERIALIZED ({TITLE_HISTORY}),
+    turns AS (SELECT DISTINCT unnest([valid_from, valid_to])::DATE AS day, show_type, rating FROM periods)
+    SELECT day, turns.show_type, turns.rating,
+        count(*) FILTER (valid_from::DATE = day) - count(*) FILTER (valid_to::DATE = day) AS net_change,
+        count(*) FILTER (valid_from::DATE <= day AND coalesce(valid_to::DATE > day, true)) AS n_titles
+    FROM turns JOIN periods
+        ON turns.show_type IS NOT DISTINCT FROM periods.show_type AND turns.rating IS NOT DISTINCT FROM periods.rating
+    GROUP BY 1, 2, 3 HAVING net_change <> 0"""
+
 _DIFFERING = ", ".join(
     f"CASE WHEN bool_or(raw.{name} IS DISTINCT FROM change.{name}) THEN '{name}' END"
     for name in CATALOG_COLUMNS[1:]

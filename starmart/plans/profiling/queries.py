@@ -7,6 +7,9 @@ from starmart.operators.cleaning import fill_missing
 from starmart.plans.cleaning.rules import FILL_VALUES, with_gaps_after_filling
 from starmart.sources.tables import read_catalog, read_table
 
+# The columns that should follow a format, unlike free text and lists.
+FORMATTED_COLUMNS = ("show_id", "show_type", "date_added", "rating", "duration")
+
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, gaps and exact variety of every raw column, and the gaps left after filling."""
@@ -31,3 +34,8 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of values and estimated numbers of distinct values, for very large deliveries."""
     return profiling.approx_cardinality(read_table(spark, data_dir, "catalog_raw"))
+
+
+def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats found in each formatted column, which expose padded dates and shifted values."""
+    return profiling.value_patterns(read_table(spark, data_dir, "catalog_raw"), FORMATTED_COLUMNS)

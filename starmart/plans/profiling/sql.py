@@ -21,3 +21,11 @@ DISTINCT_VALUES = union(
         FROM ({FILL_MISSING}) GROUP BY {name}"""
     for name in CATALOG_COLUMNS
 )
+
+VALUE_PATTERNS = union(
+    rf"""SELECT '{name}' AS column_name,
+            regexp_replace(regexp_replace({name}, '[0-9]+', '9', 'g'), '[\pL\pM]+', 'a', 'g') AS pattern,
+            count(*) AS n_rows, min({name}) AS example
+        FROM catalog_raw GROUP BY 2"""
+    for name in ("show_id", "show_type", "date_added", "rating", "duration")
+)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from starmart.functions.text import distinct_items, tidy
+from starmart.functions.text import distinct_items, same_text, tidy
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import total, union_all
-from starmart.plans.dashboard.visuals import is_type
 from starmart.plans.maintenance.changes import VERSIONS, effective_changes, new_rows
 from starmart.runtime.scratch import Workspace
 from starmart.schemas import INTEGER, MOVIE, SERIES, TEXT, UNKNOWN, table_of
@@ -74,8 +73,8 @@ def _moved_totals(tables: LayeredTables, moves: DataFrame, workspace: Workspace)
     differences = [
         moves.agg(
             F.sum(sign).alias("n_titles"),
-            F.sum(F.when(is_type("show_type", MOVIE), sign)).alias("n_movies"),
-            F.sum(F.when(is_type("show_type", SERIES), sign)).alias("n_series"),
+            F.sum(F.when(same_text("show_type", MOVIE), sign)).alias("n_movies"),
+            F.sum(F.when(same_text("show_type", SERIES), sign)).alias("n_series"),
         ),
         directors.agg(F.expr("count_if(n_listings > 0) - count_if(n_before > 0)").alias("n_directors")),
     ]

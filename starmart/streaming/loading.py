@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.operators.reshape import count_side_by_side
+from starmart.plans.audit.checks import ORPHAN_FLAGS, flag_orphans
 from starmart.plans.cleaning.rules import clean
 from starmart.plans.exchange.deliveries import accepted_rows, judge_records, rejected_records
 from starmart.plans.model.build import build_bridge
@@ -17,7 +18,6 @@ from starmart.star import Star
 from starmart.streaming.sinks import append_batch, read_appended, start_batches
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-ORPHAN_FLAGS = [f"orphan_{name}" for name in schemas.DIMENSIONS]
 QUARANTINED_FACTS = StructType(
     [*schemas.STAR["fact_title"], *schemas.table_of(**dict.fromkeys(ORPHAN_FLAGS, schemas.FLAG))]
 )
@@ -79,16 +79,6 @@ def loaded_per_file(spark: SparkSession, target: str) -> DataFrame:
     return count_side_by_side(tables, ["file_name"]).drop("n_batches")
 
 
-def flag_orphans(facts: DataFrame, star: Star) -> DataFrame:
-    """Fact rows with one flag per dimension, set where the row's key is not null and leads nowhere."""
-    flagged = facts
-    for name, flag in zip(schemas.DIMENSIONS, ORPHAN_FLAGS):
-        key = f"{name}_key"
-        known = star.dimension(name).select(key, F.lit(False).alias(flag))
-        flagged = flagged.join(known, key, "left").withColumn(flag, F.coalesce(flag, F.isnotnull(key)))
-    return flagged.select(*facts.columns, *ORPHAN_FLAGS)
-
-
 def start_key_check(facts: DataFrame, star: Star, target: str, every: str | None = None) -> StreamingQuery:
     """Pass a stream of fact rows on to `fact_title`, or to `quarantine` if the star lacks one of their keys."""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.audit.checks import ORPHAN_FLAGS
 from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import read_mart, read_table, stream_table
 from starmart.streaming import cards, loading, monitors
@@ -21,7 +22,7 @@ def stream_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = stream_table(spark, data_dir, "mart_fact")
     loading.start_key_check(facts, read_mart(spark, data_dir), target).awaitTermination()
     held_back = loading.quarantined_facts(spark, target)
-    return held_back.select("show_id", "type_key", "rating_key", "date_key", *loading.ORPHAN_FLAGS)
+    return held_back.select("show_id", "type_key", "rating_key", "date_key", *ORPHAN_FLAGS)
 
 
 def stream_catalog_state(spark: SparkSession, data_dir: str) -> DataFrame:

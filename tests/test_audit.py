@@ -12,6 +12,7 @@ from starmart.operators.spelling import case_variant_counts, one_edit_pairs, spe
 from starmart.plans.audit import figures, sql
 from starmart.plans.audit.checks import validate_star
 from starmart.plans.audit.reconciliation import bridge_differences, fact_differences
+from starmart.plans.audit.repair import repair_star
 from starmart.plans.audit.report import audit_mart
 from starmart.plans.audit.spellings import unify_spellings
 from starmart.plans.model.build import star_of
@@ -84,6 +85,15 @@ def test_audit_stops_at_once_and_names_all_missing_inputs(spark, tmp_path):
     assert not (tmp_path / "report").exists()
 
 
+def test_a_repaired_star_passes_every_key_check(spark, awkward_dir, tmp_path):
+    mart = read_mart(spark, awkward_dir)
+    assert verdict(validate_star(mart.fact, mart)).first()["n_errors"] == 8
+    repair_star(mart, str(tmp_path))
+    repaired = read_star(spark, f"{tmp_path}/star")
+    assert verdict(validate_star(repaired.fact, repaired)).first()["passed"]
+    assert not repaired.fact.isEmpty() and not spark.read.parquet(f"{tmp_path}/quarantined").isEmpty()
+
+
 def test_unified_bridges_keep_their_rows_and_have_one_spelling_each(spark, awkward_dir, tmp_path):
     mart = read_mart(spark, awkward_dir)
     assert not unify_spellings(mart, str(tmp_path)).isEmpty()
