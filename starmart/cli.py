@@ -25,14 +25,14 @@ from starmart.streaming import cards, loading, monitors
 AUDIT_FAILED, INPUT_MISSING = 1, 2
 SHOWN_ROWS = 50
 
-# Each streaming job, with the table of the data folder that it follows.
+# Each streaming job: how it starts, the table that it follows, and the readers of any fixed inputs.
 STREAMS = {
-    "csv-load": "catalog_csv",
-    "key-check": "mart_fact",
-    "catalog-state": "catalog_changes",
-    "genre-trend": "catalog_raw",
-    "quality-monitor": "catalog_changes",
-    "kpi-cards": "catalog_changes",
+    "csv-load": (loading.start_csv_load, "catalog_csv"),
+    "key-check": (loading.start_key_check, "mart_fact", tables.read_mart),
+    "catalog-state": (monitors.start_catalog_state, "catalog_changes"),
+    "genre-trend": (monitors.start_genre_trend, "catalog_raw"),
+    "quality-monitor": (monitors.start_quality_monitor, "catalog_changes"),
+    "kpi-cards": (cards.start_kpi_cards, "catalog_changes", tables.read_catalog),
 }
 
 ARGUMENTS = {
@@ -102,22 +102,10 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job."""
-    rows = tables.stream_table(spark, args.data_dir, STREAMS[args.job])
-    if args.job == "kpi-cards":
-        raw = tables.read_table(spark, args.data_dir, "catalog_raw")
-        running = cards.start_kpi_cards(raw, rows, args.target, args.every)
-    elif args.job == "key-check":
-        mart = tables.read_mart(spark, args.data_dir)
-        running = loading.start_key_check(rows, mart, args.target, args.every)
-    else:
-        start = {
-            "csv-load": loading.start_csv_load,
-            "catalog-state": monitors.start_catalog_state,
-            "genre-trend": monitors.start_genre_trend,
-            "quality-monitor": monitors.start_quality_monitor,
-        }[args.job]
-        running = start(rows, args.target, args.every)
-    running.awaitTermination()
+    start, followed, *readers = STREAMS[args.job]
+    rows = tables.stream_table(spark, args.data_dir, followed)
+    fixed_inputs = [read(spark, args.data_dir) for read in readers]
+    start(rows, *fixed_inputs, args.target, args.every).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_skewed
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import Workspace, materialize
 
 # Stands for "any feature" and "any label" in the counts.
 ANY = ""
@@ -56,12 +56,17 @@ def train(examples: DataFrame, smoothing: float, min_evidence: float) -> VotingM
     A feature's effect is shrunk as if it had been seen on `smoothing` more rows without any effect, and
     is kept only if it exceeds chance by `min_evidence` standard deviations.
     """
-    counts = materialize(
+    counts = (
         examples.select("stratum", "labels", _with_any("features").alias("feature"))
         .withColumn("label", _with_any("labels"))
         .groupBy("stratum", "feature", "label")
         .agg(F.count("*").alias("n"))
     )
+    with Workspace(examples.sparkSession, "training") as workspace:
+        return _fit(workspace.save(counts), smoothing, min_evidence)
+
+
+def _fit(counts: DataFrame, smoothing: float, min_evidence: float) -> VotingModel:
     totals = counts.where(F.col("label") == ANY).select("stratum", "feature", F.col("n").alias("n_rows"))
     observed = join_skewed(counts.where(F.col("label") != ANY), totals, ["stratum", "feature"])
 

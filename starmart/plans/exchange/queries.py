@@ -11,7 +11,7 @@ from starmart.runtime.output import store
 from starmart.runtime.scratch import scratch_folder
 from starmart.sources.csv_tables import read_csv, write_csv
 from starmart.sources.star_files import export_star, load_export
-from starmart.sources.tables import MART_TABLES, read_catalog, read_deliveries, read_mart
+from starmart.sources.tables import MART_TABLES, read_catalog, read_deliveries, read_mart, require_tables
 
 
 def catalog_csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,7 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mart as CSV, load it again and profile every column that arrived."""
+    require_tables(spark, data_dir, MART_TABLES.values())
     folder = scratch_folder(spark, "mart-csv")
     export_star(read_mart(spark, data_dir), folder)
     arrived = load_export(spark, folder).tables()

@@ -1,4 +1,4 @@
-"""Learning queries over the `catalog_raw` table of a data folder. Hit rates go to the log."""
+"""Learning queries over the `catalog_raw` table of a data folder. Hit rates are stored and logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +9,17 @@ from starmart.sources.tables import read_catalog
 
 def predict_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """An age rating for every listing, including those that cleaning can only call not specified."""
-    return suggestions.suggest_ratings(read_catalog(spark, data_dir)).rows
+    return suggestions.suggest_ratings(read_catalog(spark, data_dir), scratch_folder(spark, "ratings")).rows
 
 
 def predict_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every listing, including those listed under none."""
-    return suggestions.suggest_genres(read_catalog(spark, data_dir)).rows
+    return suggestions.suggest_genres(read_catalog(spark, data_dir), scratch_folder(spark, "genres")).rows
 
 
 def predict_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A country for every listing, which puts the unknown ones on the map."""
-    return suggestions.suggest_countries(read_catalog(spark, data_dir)).rows
+    return suggestions.suggest_countries(read_catalog(spark, data_dir), scratch_folder(spark, "countries")).rows
 
 
 def title_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Suggesting the rating, genre or country of a listing from the listings that have one.
 
 Listings released from `TEST_FROM_YEAR` on are held out, so the reported hit rate is that on titles newer
-than anything the model has seen.
+than anything the model has seen. Each job writes `suggestions` and `scores` to its target folder.
 """
 
 import logging
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starmart.functions.text import distinct_items, null_if_missing, strip, tidy, words
 from starmart.operators import voting
 from starmart.plans.cleaning.rules import rating_is_duration
-from starmart.runtime.scratch import materialize
+from starmart.runtime.output import store
+from starmart.runtime.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ class Suggestions:
     baseline_hit_rate: float | None
 
 
-def suggest_ratings(raw: DataFrame) -> Suggestions:
+def suggest_ratings(raw: DataFrame, target: str) -> Suggestions:
     """Age ratings from type, title, genres and synopsis."""
     known = F.when(~rating_is_duration(), null_if_missing(strip("rating")))
     examples = raw.withColumn("known_rating", known).select(
@@ -45,10 +46,10 @@ def suggest_ratings(raw: DataFrame) -> Suggestions:
         F.concat(_story_words(), _tagged_items("listed_in")).alias("features"),
         F.array_compact(F.array("known_rating")).alias("labels"),
     )
-    return _suggest(examples, "known_rating", "predicted_rating", FROM_WORDS)
+    return _suggest(examples, "known_rating", "predicted_rating", FROM_WORDS, target)
 
 
-def suggest_genres(raw: DataFrame) -> Suggestions:
+def suggest_genres(raw: DataFrame, target: str) -> Suggestions:
     """Genres from type, title and synopsis."""
     examples = raw.select(
         "show_id",
@@ -58,10 +59,10 @@ def suggest_genres(raw: DataFrame) -> Suggestions:
         _story_words().alias("features"),
         _items("listed_in").alias("labels"),
     )
-    return _suggest(examples, "listed_in", "predicted_genre", FROM_WORDS)
+    return _suggest(examples, "listed_in", "predicted_genre", FROM_WORDS, target)
 
 
-def suggest_countries(raw: DataFrame) -> Suggestions:
+def suggest_countries(raw: DataFrame, target: str) -> Suggestions:
     """Countries from directors and cast."""
     examples = raw.select(
         "show_id",
@@ -71,7 +72,7 @@ def suggest_countries(raw: DataFrame) -> Suggestions:
         _items(F.concat_ws(",", "director", "cast_list")).alias("features"),
         _items("country").alias("labels"),
     )
-    return _suggest(examples, "country", "predicted_country", FROM_PEOPLE)
+    return _suggest(examples, "country", "predicted_country", FROM_PEOPLE, target)
 
 
 def _content_type() -> Column:
@@ -90,21 +91,30 @@ def _tagged_items(column: str) -> Column:
     return F.transform(_items(column), lambda item: F.concat(F.lit(f"{column}:"), item))
 
 
-def _suggest(examples: DataFrame, given: str, suggested: str, settings: dict[str, float]) -> Suggestions:
+def _suggest(examples: DataFrame, given: str, suggested: str, settings: dict[str, float], target: str) -> Suggestions:
     split = (
         F.when(F.size("labels") == 0, "unlabelled")
         .when(F.col("release_year") >= TEST_FROM_YEAR, "test")
         .otherwise("train")
     )
-    rows = materialize(examples.withColumns({"split_name": split, "row_id": F.monotonically_increasing_id()}))
-    model = voting.train(rows.where("split_name = 'train'"), **settings)
-    predicted = materialize(model.predict(rows, "row_id").drop("features"))
-
-    def hit_rate(guess: str) -> Column:
-        return F.avg(F.array_contains("labels", F.col(guess)).cast("double"))
-
-    held_out = predicted.where("split_name = 'test'")
-    scores = held_out.agg(F.count("*"), hit_rate("prediction"), hit_rate("baseline")).first()
+    with Workspace(examples.sparkSession, "learning") as workspace:
+        rows = workspace.save(examples.withColumns({"split_name": split, "row_id": F.monotonically_increasing_id()}))
+        model = voting.train(rows.where("split_name = 'train'"), **settings)
+        predicted = model.predict(rows, "row_id").select(
+            "show_id",
+            "split_name",
+            given,
+            F.col("prediction").alias(suggested),
+            F.array_contains("labels", F.col("prediction")).alias("is_hit"),
+            F.array_contains("labels", F.col("baseline")).alias("is_baseline_hit"),
+        )
+        stored = store(predicted, target, "suggestions")
+
+    held_out = stored.where("split_name = 'test'").agg(
+        F.count("*").alias("n_test"),
+        F.avg(F.col("is_hit").cast("double")).alias("hit_rate"),
+        F.avg(F.col("is_baseline_hit").cast("double")).alias("baseline_hit_rate"),
+    )
+    scores = store(held_out, target, "scores").first()
     log.info("%s on %d held-out listings: hit rate %s, baseline %s", suggested, *scores)
-    suggestions = predicted.select("show_id", "split_name", given, F.col("prediction").alias(suggested))
-    return Suggestions(suggestions, *scores)
+    return Suggestions(stored.drop("is_hit", "is_baseline_hit"), *scores)

@@ -28,7 +28,7 @@ TABLES = {
 }
 
 
-def start_kpi_cards(raw: DataFrame, changes: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def start_kpi_cards(changes: DataFrame, raw: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Publish the cards of a catalogue, then again after every batch of a stream of changes."""
     tables = LayeredTables(raw.sparkSession, target, TABLES)
     if tables.is_empty():

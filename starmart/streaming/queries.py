@@ -51,5 +51,5 @@ def stream_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "kpi-cards")
     raw = read_table(spark, data_dir, "catalog_raw")
     changes = stream_table(spark, data_dir, "catalog_changes")
-    cards.start_kpi_cards(raw, changes, target).awaitTermination()
+    cards.start_kpi_cards(changes, raw, target).awaitTermination()
     return cards.read_kpi_cards(spark, target)

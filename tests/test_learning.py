@@ -24,21 +24,23 @@ def labels_in(column: str, text: str | None) -> set[str]:
 
 
 @pytest.mark.parametrize(("suggest", "column", "lead"), MODELS)
-def test_model_beats_its_baseline_without_seeing_held_out_labels(spark, sample_dir, suggest, column, lead):
+def test_model_beats_its_baseline_without_seeing_held_out_labels(spark, sample_dir, tmp_path, suggest, column, lead):
     raw = read_catalog(spark, sample_dir)
-    result = suggest(raw)
+    result = suggest(raw, str(tmp_path))
     hits = [guess in labels_in(column, given) for _, split, given, guess in result.rows.collect() if split == "test"]
     assert (result.n_test, result.hit_rate) == (len(hits), pytest.approx(sum(hits) / len(hits)))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores")) == [(len(hits), result.hit_rate, result.baseline_hit_rate)]
     assert result.hit_rate >= result.baseline_hit_rate + lead
 
     hidden = raw.withColumn(column, F.when(F.col("release_year") >= 2024, "hidden").otherwise(F.col(column)))
     guesses = [result.rows.columns[0], result.rows.columns[3]]
-    assert rows_of(suggest(hidden.repartition(3)).rows.select(guesses)) == rows_of(result.rows.select(guesses))
+    blind = suggest(hidden.repartition(3), f"{tmp_path}/blind")
+    assert rows_of(blind.rows.select(guesses)) == rows_of(result.rows.select(guesses))
 
 
 @pytest.mark.parametrize(("suggest", "column"), [model[:2] for model in MODELS])
-def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, suggest, column):
-    rows = suggest(read_catalog(spark, awkward_dir)).rows.collect()
+def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, tmp_path, suggest, column):
+    rows = suggest(read_catalog(spark, awkward_dir), str(tmp_path)).rows.collect()
     assert Counter(row.show_id for row in rows) == Counter(row[0] for row in awkward_tables["catalog_raw"])
     seen = set().union(*(labels_in(column, given) for _, split, given, _ in rows if split == "train"))
     for _, split, given, guess in rows:
@@ -46,16 +48,16 @@ def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awk
         assert (split == "unlabelled") == (not labels_in(column, given))
 
 
-def test_a_new_type_falls_back_on_the_commonest_rating_and_no_training_gives_none(spark):
+def test_a_new_type_falls_back_on_the_commonest_rating_and_no_training_gives_none(spark, tmp_path):
     listings = [
         {"show_id": "s1", "show_type": "Movie", "rating": " PG"},
         {"show_id": "s2", "show_type": "Podcast", "rating": "R", "release_year": 2024},
         {"show_id": "s3", "rating": "74 min"},
     ]
-    assert rows_of(suggest_ratings(frame(spark, listings, CATALOG)).rows) == [
+    assert rows_of(suggest_ratings(frame(spark, listings, CATALOG), str(tmp_path)).rows) == [
         ("s1", "train", "PG", "PG"), ("s2", "test", "R", "PG"), ("s3", "unlabelled", None, "PG"),
     ]
-    untrained = suggest_ratings(frame(spark, listings[1:], CATALOG))
+    untrained = suggest_ratings(frame(spark, listings[1:], CATALOG), str(tmp_path))
     assert [row.predicted_rating for row in untrained.rows.collect()] == [None, None]
 
 

@@ -88,5 +88,5 @@ def test_stored_aggregate_equals_the_batch_result(spark, run_with_crash, awkward
 
 def test_cards_take_back_what_changes_undo(spark, run_with_crash, awkward_dir):
     raw = read_table(spark, awkward_dir, "catalog_raw")
-    target = run_with_crash("catalog_changes", lambda feed, folder: cards.start_kpi_cards(raw, feed, folder))
+    target = run_with_crash("catalog_changes", lambda feed, folder: cards.start_kpi_cards(feed, raw, folder))
     assert_matches_sql(cards.read_kpi_cards(spark, target), sql.STREAM_KPI_CARDS, awkward_dir)
