@@ -145,6 +145,7 @@ def _conclude(report: dict[str, DataFrame]) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run, *arguments: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
@@ -183,8 +184,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
+    settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
     try:
-        return args.run(build_session(), args) or 0
+        return args.run(build_session(settings=settings), args) or 0
     except (tables.MissingTablesError, star_files.UnfinishedStarError) as problem:
         print(problem, file=sys.stderr)
         return INPUT_MISSING

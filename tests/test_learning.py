@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.plans.learning import queries
 from starmart.plans.learning.segments import content_segments
 from starmart.plans.learning.suggestions import suggest_countries, suggest_genres, suggest_ratings
 from starmart.schemas import CATALOG
@@ -38,9 +39,12 @@ def test_model_beats_its_baseline_without_seeing_held_out_labels(spark, sample_d
     assert rows_of(blind.rows.select(guesses)) == rows_of(result.rows.select(guesses))
 
 
-@pytest.mark.parametrize(("suggest", "column"), [model[:2] for model in MODELS])
-def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, tmp_path, suggest, column):
-    rows = suggest(read_catalog(spark, awkward_dir), str(tmp_path)).rows.collect()
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(queries.predict_rating, "rating"), (queries.predict_genre, "listed_in"), (queries.predict_country, "country")],
+)
+def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, query, column):
+    rows = query(spark, awkward_dir).collect()
     assert Counter(row.show_id for row in rows) == Counter(row[0] for row in awkward_tables["catalog_raw"])
     seen = set().union(*(labels_in(column, given) for _, split, given, _ in rows if split == "train"))
     for _, split, given, guess in rows:
@@ -81,6 +85,13 @@ def test_planted_segments_are_found_and_described(spark):
     assert found[0][2].startswith("horror films | F-18 | 1 to 2 hours | ")
 
 
+def test_every_odd_listing_gets_a_segment_and_segments_are_numbered_by_size(spark, awkward_dir, awkward_tables):
+    rows = queries.title_segments(spark, awkward_dir).collect()
+    assert Counter(row.show_id for row in rows) == Counter(row[0] for row in awkward_tables["catalog_raw"])
+    sizes = [size for _, size in sorted(Counter(row.segment for row in rows).items())]
+    assert len(sizes) > 1 and sizes == sorted(sizes, reverse=True)
+
+
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_segments_cope_with_fewer_kinds_of_listing_than_segments(spark, count):
     assert [row.segment for row in content_segments(frame(spark, [{}] * count, CATALOG)).collect()] == [1] * count

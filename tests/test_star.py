@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators.modeling import keyed_dimension, lookup_key, new_dimension_rows
 from starmart.operators.ordering import number_rows
+from starmart.plans.audit.checks import validate_star
 from starmart.plans.model.build import rebuild_star, star_of
 from starmart.plans.model.sql import star_tables
 from starmart.sources.star_files import UnfinishedStarError, read_star, write_star
 from starmart.sources.tables import table_path
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import frame
+from tests.made_up import awkward_tables, frame
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,16 @@ def test_numbering_is_dense_and_sorted_across_partitions(spark):
     assert rows_of(number_rows(names, ["name"], "key", first=7)) == expected
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_fresh_star_is_sound_however_its_source_is_partitioned(spark, tmp_path):
+    raw = frame(spark, awkward_tables(seed=2)["catalog_raw"], schemas.CATALOG)
+    write_star(star_of(raw.repartition(5)), str(tmp_path))
+    stored = read_star(spark, str(tmp_path))
+    assert rows_of(stored.fact) == rows_of(star_of(raw.coalesce(1)).fact)
+    failed = validate_star(raw, stored).where("NOT passed").select("check_name")
+    assert rows_of(failed) == [("missing_date",), ("primary_key",)]
+
+
 def test_null_is_a_label_like_any_other(spark):
     table = frame(spark, [(1, "b"), (2, None), (3, "a"), (4, "b")], "id long, label string")
     dimension = keyed_dimension(table, "label", "key")
