@@ -11,7 +11,7 @@ from starmart.runtime.scratch import Workspace, materialize
 
 
 def hop_counts(
-    memberships: DataFrame, origins: DataFrame, split_at: int = 12, piece_rows: int = 1_000_000
+    memberships: DataFrame, origins: DataFrame, split_at: int = 16, piece_rows: int = 1_000_000
 ) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows with its fewest `hops` from an origin, null if cut off.
 

@@ -12,7 +12,7 @@ from starmart.runtime import files
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
-MAX_TASKS_PER_ROW_GROUP = 32
+MAX_SPREAD = 32
 
 
 def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
@@ -25,13 +25,15 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Res
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a Parquet scan out to more tasks if it would leave three quarters of the cores idle.
 
-    A row group is read by one task, so a table with few of them would leave text-heavy work to a few
-    cores. A large table has many and is returned as it is, without a shuffle.
+    A table with few row groups or few splits would leave text-heavy work to as few cores.
+    A large table has many and is returned as it is, without a shuffle.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = scan.inputFiles()
-    row_groups = len(paths) * files.count_row_groups(spark, paths[0]) if paths else 0
-    if not 0 < row_groups <= cores / 4:
+    if not 0 < len(paths) <= cores / 4:
         return scan
-    return scan.repartition(min(cores, row_groups * MAX_TASKS_PER_ROW_GROUP))
+    busy = len(paths) * files.count_row_groups(spark, paths[0])
+    if busy > cores / 4:
+        busy = scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, busy * MAX_SPREAD)) if 0 < busy <= cores / 4 else scan
