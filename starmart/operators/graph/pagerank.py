@@ -61,7 +61,7 @@ def _neighbour_slices(edges: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """The weight of each step. At three decimals they soon repeat, and Spark reuses its compiled code."""
+    """The weight of each step. At three decimals the weights soon repeat, and Spark reuses its compiled code."""
     yield 1.0
     weight = 2.0
     while True:

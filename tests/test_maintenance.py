@@ -49,6 +49,8 @@ def test_catalogue_does_not_depend_on_order_repeats_or_stops(spark, raw, feed, a
         catalog.seed(raw)
         catalog.merge(batch)
     assert_matches_sql(catalog.rows(), sql.CATALOG_UPSERT, awkward_dir)
+    catalog.compact()
+    assert_matches_sql(catalog.rows(), sql.CATALOG_UPSERT, awkward_dir)
     assert rows_of(catalog.unidentified_changes()) == rows_of(feed.where("show_id IS NULL").distinct()) != []
 
 
@@ -62,13 +64,16 @@ def test_star_follows_the_changes_and_keeps_its_keys(spark, edge_catalog, feed,
     star = stored.star()
     data_dir = write_folder(tmp_path, catalog_raw=EDGE_CATALOG, catalog_changes=awkward_tables["catalog_changes"])
     assert_matches_sql(title_overview(star), sql.STAR_INCREMENTAL_REFRESH, data_dir)
+    assert len(list((tmp_path / "star" / "fact_title").iterdir())) == 3
+
+    stored.compact()
+    star = stored.star()
     for name, links in star.bridges().items():
         assert_matches_sql(links, bridge(name, f"({sql.CATALOG_UPSERT})"), data_dir)
     for name, rows in before.items():
         assert set(rows) < set(rows_of(star.dimension(name)))
     days = [row[0] for row in rows_of(star.dimension("date"))]
     assert len(set(days)) == len(days) == (days[-1] - days[0]).days + 1
-    assert len(list((tmp_path / "star" / "fact_title").iterdir())) == 3
 
 
 def test_extending_dimensions_a_second_time_adds_nothing(spark, raw, awkward_dir, tmp_path):
