@@ -8,9 +8,10 @@ Items are *rare* or *common*, and an owner's common items form its *signature*.
   k + 1 smallest owners of each combination of common items can be anybody's best match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.sets import set_signature
 from starmart.operators.graph.edges import both_ways
 from starmart.operators.joins import join_skewed
 from starmart.operators.ordering import top_k_per_group
@@ -32,7 +33,7 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, short_up_
         rare = join_skewed(memberships, common_items, "item", "left_anti")
         common = join_skewed(memberships, common_items, "item", "left_semi")
 
-        signatures = workspace.save(common.groupBy("owner").agg(_signature().alias("signature")))
+        signatures = workspace.save(common.groupBy("owner").agg(set_signature("item").alias("signature")))
         contents = workspace.save(join_skewed(common, signatures, "owner").drop("owner").distinct())
 
         rare_pairs = workspace.save(_rare_pairs(rare, signatures))
@@ -46,12 +47,6 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, short_up_
         return materialize(top_k_per_group(counted, ["owner"], [F.desc("n_shared"), "other"], k))
 
 
-def _signature() -> Column:
-    """Identifies a set of any size by that size and a 128-bit digest that ignores order."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
-    return F.struct(F.count("*").alias("size"), *digests)
-
-
 def _rare_pairs(rare: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs that share rare items and may reach the minimum, with the shorter and longer signature."""
     holders = join_skewed(rare, signatures, "owner", "left")

@@ -1,4 +1,4 @@
-"""Genres, countries and the people behind each country's titles."""
+"""Genres and countries: their sizes, and how they go together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.text import distinct_items, folded_items
 from starmart.operators.cooccurrence import cooccurrence
-from starmart.operators.joins import join_salted
-from starmart.operators.ordering import top_k_per_group
 from starmart.operators.profiling import distinct_sketch
-from starmart.operators.reshape import one_row, stack, union_all
+from starmart.operators.reshape import one_row, union_all
 from starmart.plans.insights.titles import each_and_all, title_sets
-from starmart.runtime.scratch import materialize
 from starmart.star import Star
 
 UNKNOWN = schemas.UNKNOWN.lower()
-PLACEHOLDERS = [UNKNOWN, schemas.NOT_SPECIFIED.lower()]
-WIDE_TITLE_COUNTRIES = 16
 
 
 def genre_country_matrix(star: Star) -> DataFrame:
@@ -54,26 +49,6 @@ def genre_rules(star: Star) -> DataFrame:
     return rules.toDF("genre", "other_genre", "n_titles", "confidence", "lift")
 
 
-def top_people(star: Star, k: int = 5) -> DataFrame:
-    """The directors and the actors with the most titles in each country, placeholders left out."""
-
-    def people(role: str) -> DataFrame:
-        named = star.bridge(role).dropna().select("show_id", F.lower(role).alias("person"))
-        return named.where(~F.col("person").isin(PLACEHOLDERS))
-
-    credits = stack({role: people(role) for role in schemas.ROLES}, "credit").distinct()
-    titles = materialize(title_sets(star, "country"))
-    # A title multiplies its people by its countries, so those with many countries are salted.
-    wide = materialize(titles.where(F.size("country") > WIDE_TITLE_COUNTRIES).select("show_id"))
-    counts = (
-        join_salted(credits, titles, "show_id", wide, spread_by="person")
-        .withColumn("country", F.explode(F.array_except("country", F.lit(PLACEHOLDERS))))
-        .groupBy("country", "credit", "person")
-        .agg(F.count("*").alias("n_titles"))
-    )
-    return top_k_per_group(counts, ["country", "credit"], [F.desc("n_titles"), "person"], k)
-
-
 def actor_rollup(raw: DataFrame) -> DataFrame:
     """Estimated distinct actors per country and release year, with all subtotals.
 

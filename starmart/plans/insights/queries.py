@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.insights import growth, lengths, markets
+from starmart.plans.insights import growth, leaders, lengths, markets
 from starmart.sources.tables import read_catalog, read_mart, read_table
 
 
@@ -43,7 +43,7 @@ def allocated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_people_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest directors and actors of every country."""
-    return markets.top_people(read_mart(spark, data_dir))
+    return leaders.top_people(read_mart(spark, data_dir))
 
 
 def coproduction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
