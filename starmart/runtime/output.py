@@ -14,7 +14,7 @@ _FOREIGN_NAMES = "{[^p_.]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
 def replacing(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the table at the path, and refuses a path that holds anything else."""
     spark = table.sparkSession
-    if files.is_file(spark, path) or files.last_match(spark, f"{path}/{_FOREIGN_NAMES}"):
+    if files.is_file(spark, path) or files.last_match(spark, f"{files.escape_glob(path)}/{_FOREIGN_NAMES}"):
         raise FileExistsError(f"{path} holds something other than a table written by Spark.")
     return table.write.mode("overwrite")
 

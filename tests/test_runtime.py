@@ -31,12 +31,12 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert result.count() == 3
 
 
-@pytest.mark.parametrize("existing", ["out", "out/notes.txt", "out/party.csv", "out/photos/1.png"])
+@pytest.mark.parametrize("existing", ["out", "out/notes.txt", "out/party.csv", "out [1]/photos/1.png"])
 def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, existing):
     (tmp_path / existing).parent.mkdir(parents=True, exist_ok=True)
     (tmp_path / existing).write_text("keep")
     with pytest.raises(FileExistsError):
-        store(spark.range(3), str(tmp_path), "out")
+        store(spark.range(3), str(tmp_path), existing.partition("/")[0])
     assert (tmp_path / existing).read_text() == "keep"
 
 
