@@ -1,6 +1,7 @@
 """The models: accuracy on held-out listings, and planted answers in made-up ones."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -21,7 +22,7 @@ MODELS = [(suggest_ratings, "rating", 0.2), (suggest_genres, "listed_in", 0.3),
 def labels_in(column: str, text: str | None) -> set[str]:
     if column == "rating":
         return {text} - {None}
-    return {" ".join(item.splitlines()).strip().lower() for item in (text or "").split(",")} - {""}
+    return {re.sub(r"[\r\n]+", " ", item).strip().lower() for item in (text or "").split(",")} - {""}
 
 
 @pytest.mark.parametrize(("suggest", "column", "lead"), MODELS)
