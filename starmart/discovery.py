@@ -4,18 +4,20 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import starmart
+from starmart import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """The public functions of every `queries` module, by name."""
+    """The public functions of every `queries` module of the batch and streaming plans, by name."""
     found = {}
-    for module_info in pkgutil.walk_packages(starmart.__path__, f"{starmart.__name__}."):
+    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    for module_info in chain.from_iterable(packages):
         if module_info.name.endswith(".queries"):
             module = importlib.import_module(module_info.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
