@@ -64,3 +64,15 @@ def sample_table(sample_dir, name):
 def unordered(rows):
     """Rows in a form that compares equal whatever their order."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def smallest_reachable(ids, linked):
+    """For each row, the smallest id that a square matrix of links leads to; null if all those ids are."""
+    groups = list(range(len(ids)))
+    for one, other in zip(*linked.nonzero()):
+        if (old := groups[other]) != (new := groups[one]):
+            groups = [new if group == old else group for group in groups]
+    smallest = {}
+    for row_id, group in sorted((row_id, group) for row_id, group in zip(ids, groups) if row_id is not None):
+        smallest.setdefault(group, row_id)
+    return [smallest.get(group) for group in groups]
