@@ -1,21 +1,31 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontamination import flag_contaminated
+from starmart.llm.embeddings import group_similar_vectors
+from starmart.llm.mixing import plan_mix
+from starmart.llm.near_duplicates import group_near_duplicates
 from starmart.llm.perplexity.model import score_documents
 from starmart.llm.perplexity.training import train_language_model
+from starmart.llm.pii.detection import personal_data
+from starmart.llm.pii.patterns import KINDS
+from starmart.llm.presets import MIXTURE, held_out_from_language_model, held_out_from_toxicity, toxicity_classifier
 from starmart.llm.repeats.removal import remove_repeats
-from starmart.llm.tables import in_fold, read_corpus_table
+from starmart.llm.tables import read_corpus_table
+from starmart.llm.warc.pages import archive_pages, restore_pages
+from starmart.llm.weak.quality import train_quality_classifier
+from starmart.runtime.scratch import scratch_folder
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model of six sevenths of the corpus."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, of=7)
-    model = train_language_model(docs.where(~held_out))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out_from_language_model()))
     return score_documents(docs, model).select(
         "doc_id",
-        held_out.alias("held_out"),
+        held_out_from_language_model().alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
@@ -25,6 +35,58 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be usable prose, learned from heuristics without any label."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", train_quality_classifier(docs).score().alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from voters and four fifths of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_classifier(docs, data_dir).score()
+    scored = docs.select("doc_id", held_out_from_toxicity().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), MIXTURE)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of what the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def n_matches(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = read_corpus_table(spark, data_dir, "documents").select("doc_id", personal_data().alias("found"))
+    by_pattern = F.filter("found", lambda span: span.by_pattern)
+    digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(n_matches, KINDS), digest, listed(F.col("found")).alias("spans"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all passages of 400 bytes that occur twice are cut out."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
@@ -34,3 +96,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, and report each page's record and payload as read back from them."""
+    folder = scratch_folder(spark, "archive")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    payload = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    return restore_pages(spark, folder, **payload).select("page_id", *payload, "record_type", "refers_to")
