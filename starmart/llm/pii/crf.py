@@ -19,9 +19,11 @@ Example = tuple[bytes, list[tuple[str, int, int]]]
 
 # Messages are passed until no belief moves by more than the tolerance. Loops can oscillate, hence the limit.
 BELIEF_TOLERANCE, MAX_SWEEPS = 0.005, 30
+# Nearly all texts have settled after this many sweeps, and the others go on without them.
+FIRST_SWEEPS = 4
 MIN_TEXTS_PER_WORD = 5
-PENALTY = 0.1
-LOSS_TOLERANCE = 2e-3
+PENALTY = 0.2
+LOSS_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,11 @@ class Tagger:
 
     def label(self, tokens: Tokens) -> np.ndarray:
         """The most probable label of each token."""
-        return Beliefs(self, Graph(tokens, self.vocabulary), np.float32).nodes.argmax(axis=0)
+        beliefs = Beliefs(self, Graph(tokens, self.vocabulary), np.float32, FIRST_SWEEPS)
+        labels, unsettled = beliefs.nodes.argmax(axis=0), np.unique(tokens.text[beliefs.moving])
+        rest = Graph(Tokens([tokens.texts[number] for number in unsettled]), self.vocabulary)
+        labels[np.isin(tokens.text, unsettled)] = Beliefs(self, rest, np.float32).nodes.argmax(axis=0)
+        return labels
 
 
 class Graph:
@@ -52,7 +58,7 @@ class Graph:
 class Beliefs:
     """Sum-product messages on all edges at once. Arrays have a row per label and a column per token or edge."""
 
-    def __init__(self, tagger: Tagger, graph: Graph, dtype: type = np.float64):
+    def __init__(self, tagger: Tagger, graph: Graph, dtype: type = np.float64, max_sweeps: int = MAX_SWEEPS):
         self._graph = graph
         self._chain, self._skip = np.exp(tagger.chain_weights, dtype=dtype), np.exp(tagger.skip_weights, dtype=dtype)
         weights = (table.astype(dtype) for table in tagger.feature_weights)
@@ -63,10 +69,11 @@ class Beliefs:
         self._from_left, self._from_right = np.ones((2, *self._scores.shape), dtype)
         self._to_first, self._to_later = np.ones((2, len(self._skip), len(graph.firsts)), dtype)
         self.nodes = _normalized(self._local)
-        for _ in range(MAX_SWEEPS):
+        for _ in range(max_sweeps):
             before = self.nodes
             self._sweep()
-            if np.abs(self.nodes - before).max(initial=0) < BELIEF_TOLERANCE:
+            self.moving = np.abs(self.nodes - before).max(axis=0) > BELIEF_TOLERANCE
+            if not self.moving.any():
                 break
 
     def _sweep(self) -> None:
@@ -127,6 +134,8 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
     observed = feature_counts(truth, *(truth[:, one] @ truth[:, other].T for one, other in edges))
     # Frequent features take smaller steps, which leaves the optimum as it is and reaches it sooner.
     scale = np.tile(1 + observed.reshape(n_labels, -1).sum(axis=0), n_labels) ** -0.25
+    # Skip edges only weigh disagreement. A reward for agreeing would make a name of any often repeated word.
+    np.fill_diagonal(tagger_of(scale).skip_weights, 0)
 
     def objective(steps: np.ndarray) -> tuple[float, np.ndarray]:
         weights = scale * steps

@@ -41,6 +41,9 @@ DECOYS = [
     "commit {checksum}", "sha256 {checksum}", "{THING} {THING}-{THING} {small}.{small}", "{thing}{small}",
     "https://{thing}.org/{thing}/{amount}", "{thing}.{small}@{thing}{small}.example.com", "{thing}-{thing}",
     "{small}.{small}.{small}.{small}", "dear", "name is", "password is", "token", "account", "call", "patient",
+    *(mark.join(["{Place}"] * 5) for mark in (" ", ", ", ". ")),
+    *(mark.join(["{THING}"] * 5) for mark in (" ", "! ")),
+    *(" ".join([word] * 25) for word in ("{Thing}", "{Place}")),
 ]
 KIND_OF_FIELD = {
     **dict.fromkeys(["given", "common", "surname"], "name"),
@@ -58,7 +61,7 @@ def made_up_examples(count: int, seed: int = 0) -> list[Example]:
 
 
 def _example(rng: random.Random) -> Example:
-    phrases = rng.choices(DECOYS, k=rng.randint(1, 4)) + ["{Place}"] * rng.choice([0, 0, 2, 4])
+    phrases = [*rng.choices(DECOYS, k=rng.randint(1, 3)), "{Thing}", *["{Place}"] * rng.choice([0, 0, 0, 2])]
     for again in rng.choices(list(INTRODUCTIONS), weights=[5, 2, 2, 1], k=rng.randint(0, 2)):
         phrases += [rng.choice(INTRODUCTIONS[again])]
         phrases += [again] * (rng.randint(0, 3) if again in phrases[-1] else 0)
@@ -89,7 +92,7 @@ def _embed(phrases: list[str], rng: random.Random) -> Iterator[str]:
 
 
 def _word(rng: random.Random) -> str:
-    return "".join(rng.choices("aaeeiioouéübcdfghklmnprstvw", k=rng.choice([2, 3, 4, 5, 6, 7, 8, 9, 12, 16, 22])))
+    return "".join(rng.choices("aaeeiioouéübcdfghklmnprstvw", k=rng.choice([3, 4, 5, 6, 7, 8, 9, 12, 16, 22])))
 
 
 def _value(field: str, rng: random.Random) -> str:
@@ -102,12 +105,10 @@ def _value(field: str, rng: random.Random) -> str:
     match field:
         case "common":
             return rng.choice(GIVEN_NAMES)
-        case "given" | "surname":
-            return (_word(rng)[:9] + drawn("aeinrs", 1, 2)).capitalize()
-        case "Thing" | "Place":
+        case "given" | "surname" | "Thing" | "Place":
             return _word(rng).capitalize()
         case "THING":
-            return _word(rng)[:4].upper()
+            return _word(rng).upper()
         case "secret":
             return drawn(rng.choice([string.hexdigits[:16], string.ascii_letters + string.digits]), 24, 32, 40, 64)
         case "checksum":

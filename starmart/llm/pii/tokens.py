@@ -10,7 +10,7 @@ from starmart.llm.core.words import ALPHANUMERIC, concatenate, find_sorted, hash
 JOINERS = b"-._/@"
 SEPARATORS = bytes(byte for byte in range(256) if not ALPHANUMERIC[byte])
 
-SMALL, CAPITAL, DIGIT, JOINER = 1, 2, 4, 8
+SMALL, CAPITAL, DIGIT, JOINER, LEADS = 1, 2, 4, 8, 16
 BYTE_KINDS = bytes(
     SMALL * (byte >= 0x80 or text.islower()) + CAPITAL * text.isupper() + DIGIT * text.isdigit() + JOINER * (text in JOINERS)
     for byte, text in ((byte, bytes([byte])) for byte in range(256))
@@ -35,6 +35,7 @@ class Tokens:
     """Runs of letters and digits: their `starts` and `ends` in `data`, `hashes`, and the number of their `text`."""
 
     def __init__(self, texts: Sequence[bytes]):
+        self.texts = texts
         self.data, self.offsets = concatenate(texts)
         self._bytes = np.frombuffer(self.data, np.uint8)
         kinds = np.frombuffer(self.data.translate(BYTE_KINDS), np.uint8)
@@ -49,7 +50,7 @@ class Tokens:
         # A form says which kinds of byte a token has, and whether it begins with a capital.
         first_two = self._bytes[self.starts].astype(int) << 8 | self._bytes[self.starts + 1]
         self._capitalised = (kinds[self.starts] == CAPITAL) | np.isin(first_two, WIDE_CAPITALS, kind="table")
-        self._forms = np.bitwise_or.reduceat(kinds * inside, self.starts) + N_FORMS // 2 * self._capitalised
+        self._forms = np.bitwise_or.reduceat(kinds * inside, self.starts) | (CAPITAL | LEADS) * self._capitalised
 
     def features(self, vocabulary: np.ndarray) -> list[np.ndarray]:
         """Each token's shape, the forms of its neighbours, the marks before it, and the words around it."""
