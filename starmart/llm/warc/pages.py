@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.core.rows import stepwise, utf8
 from starmart.llm.core.shared_files import full_uri
-from starmart.llm.warc.source import HEADER_SCHEMA, SCHEMA, register
+from starmart.llm.warc.source import HEADER_SCHEMA, read_warc, register
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import materialize
 
@@ -57,17 +57,15 @@ def restore_pages(spark: SparkSession, folder: str, **from_payload: Column) -> D
     Keyword arguments ask for other values of `payload` instead of the html. They are computed once for each
     response and passed to its revisits; a revisit whose response is missing gets nulls.
     """
-    register(spark)
     from_payload = from_payload or {"html": F.col("payload").cast("string")}
-    page = F.col("headers")[PAGE_ID_FIELD].cast("long").alias("page_id"), F.col("target_uri").alias("url"), "record_type"
+    page_id = F.col("headers")[PAGE_ID_FIELD].cast("long").alias("page_id")
+    page = page_id, F.col("target_uri").alias("url"), "record_type"
 
-    def read(record_type: str, schema: str) -> DataFrame:
-        records = spark.read.format("warc").schema(schema).load(full_uri(spark, folder))
-        return records.where(F.col("record_type") == record_type)
-
-    responses = materialize(read("response", SCHEMA).withColumns(from_payload).select(*page, "record_id", *from_payload))
+    responses = read_warc(spark, folder, "record_type = 'response'").withColumns(from_payload)
+    responses = materialize(responses.select(*page, "record_id", *from_payload))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *from_payload)
-    revisits = read("revisit", HEADER_SCHEMA).select(*page, F.col("refers_to").alias("record_id"))
+    revisits = read_warc(spark, folder, "record_type = 'revisit'", HEADER_SCHEMA)
+    revisits = revisits.select(*page, F.col("refers_to").alias("record_id"))
     resolved = join_skewed(revisits, originals.dropDuplicates(["record_id"]), "record_id", "left")
     restored = resolved.unionByName(responses, allowMissingColumns=True)
     return restored.select("page_id", "url", "record_type", "refers_to", *from_payload)

@@ -1,14 +1,13 @@
 """The `warc` data source.
 
-    register(spark)
-    records = spark.read.format("warc").load("crawl/").where("record_type = 'response'")
+    records = read_warc(spark, "crawl/", where="record_type = 'response'")
     records.write.format("warc").mode("append").save("copy/")
 
-Reading takes a file, or all `.warc` and `.warc.gz` files below a folder. Predicates on the columns of header
-fields are decided from the header alone, and the content of other records is skipped. With a schema that lacks
-`http_header` and `payload`, no content is read at all. A damaged file fails the job, with its name.
+Reading takes a file, or all `.warc` and `.warc.gz` files below a folder. With a schema that lacks `http_header`
+and `payload`, no content is read at all. A damaged file fails the job, with its name.
 
-Options: `partitionBytes` for reading; `compressionLevel` (0 for plain files) and `splitBytes` for writing.
+Options for reading are `partitionBytes` and `pushFilters`; for writing, `splitBytes` and `compressionLevel`,
+of which 0 gives plain files.
 """
 
 import io
@@ -21,10 +20,12 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.llm.core.shared_files import full_uri
 from starmart.llm.warc.format import END_OF_HEADER, DamagedArchiveError, Records, encode_record, gzip_member, split_http
 
 # The header fields that have a column. All others are in the map `headers`, by lower-case name.
@@ -64,6 +65,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", schema: str = SCHEMA) -> DataFrame:
+    """The records that meet a condition. What it says of header fields is decided before any content is read.
+
+    Spark 4.1 keeps one set of pushed filters for each loaded Python source, so that two queries on one table
+    would get each other's filters. The source therefore accepts filters only if asked to. This function asks,
+    for a table of its own, and ends with a condition that Spark moves no later filter past.
+    """
+    register(spark)
+    records = spark.read.format("warc").schema(schema).option("pushFilters", True).load(full_uri(spark, path))
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
 class WarcSource(datasource.DataSource):
     """One row per record."""
 
@@ -75,7 +88,8 @@ class WarcSource(datasource.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", DEFAULT_PIECE_BYTES)))
+        partition_bytes = int(self.options.get("partitionBytes", DEFAULT_PIECE_BYTES))
+        return WarcReader(self.options["path"], schema, partition_bytes, self.options.get("pushFilters") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -87,13 +101,14 @@ class WarcSource(datasource.DataSource):
 class WarcReader(datasource.DataSourceReader):
     """A partition is a list of byte ranges: several small files, or a part of a large one."""
 
-    def __init__(self, uri: str, schema: StructType, partition_bytes: int):
+    def __init__(self, uri: str, schema: StructType, partition_bytes: int, takes_filters: bool):
         self._uri, self._schema, self._partition_bytes = uri, schema, partition_bytes
+        self._takes_filters = takes_filters
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        self._filters = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
+        self._filters = [condition for condition in filters if self._takes_filters and _is_on_header(condition)]
+        return [condition for condition in filters if condition not in self._filters]
 
     def partitions(self) -> list[datasource.InputPartition]:
         groups, held = [[]], 0

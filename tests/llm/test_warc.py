@@ -10,7 +10,7 @@ from pyspark.sql import datasource
 from starmart.llm import queries
 from starmart.llm.warc.format import DamagedArchiveError, Records, encode_record, gzip_member, split_http
 from starmart.llm.warc.pages import archive_pages, restore_pages
-from starmart.llm.warc.source import WarcReader, register
+from starmart.llm.warc.source import WarcReader, read_warc, register
 from tests.llm.corpus import prose, sample_table, unordered, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -57,10 +57,9 @@ def test_filters_reach_the_reader_and_unwanted_payloads_are_never_inflated(spark
     members = [gzip_member(record, 1) for record in RECORDS]
     members[3] = members[3][:5000] + bytes(100) + members[3][5100:]
     (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
-    register(spark)
 
     def payloads(condition):
-        return [row.payload for row in spark.read.format("warc").load(str(tmp_path)).where(condition).collect()]
+        return [row.payload for row in read_warc(spark, str(tmp_path), condition).collect()]
 
     assert payloads("record_type IN ('type1', 'type4') AND length(payload) = 5") == [b"short"]
     assert payloads("content_length < 100 AND record_type NOT LIKE '%0' AND target_uri IS NULL") == [*BLOCKS[1:3], BLOCKS[4]]
@@ -71,8 +70,7 @@ def test_filters_reach_the_reader_and_unwanted_payloads_are_never_inflated(spark
 
 def test_a_filter_does_not_stick_to_later_uses_of_the_same_table(spark, tmp_path):
     (tmp_path / "all.warc").write_bytes(LAYOUTS["plain"])
-    register(spark)
-    records = spark.read.format("warc").load(str(tmp_path))
+    records = read_warc(spark, str(tmp_path), "record_type LIKE 'type%'")
     one, other = records.where("record_type = 'type1'"), records.where("record_type = 'type2'")
     assert sorted(row.record_type for row in one.union(other).collect()) == ["type1", "type2"]
     assert one.count() == 1
@@ -81,7 +79,8 @@ def test_a_filter_does_not_stick_to_later_uses_of_the_same_table(spark, tmp_path
 
 def test_filters_on_content_are_left_to_spark():
     on_content = datasource.IsNotNull(("payload",))
-    assert WarcReader("", None, 1).pushFilters([datasource.EqualTo(("record_type",), "x"), on_content]) == [on_content]
+    reader = WarcReader("", None, 1, takes_filters=True)
+    assert reader.pushFilters([datasource.EqualTo(("record_type",), "x"), on_content]) == [on_content]
 
 
 @pytest.mark.parametrize("level", [0, 6])
