@@ -42,7 +42,7 @@ def double_prefixes(ranked: DataFrame, head: int, workspace: Workspace) -> DataF
         if growing.isEmpty():
             return finished.select("position", "length", "is_copy")
         pairs = workspace.save(_pair_up(growing, growing.unionByName(finished)))
-        longer = workspace.save(rerank(pairs, ["own_rank", "later_rank"], number * RANKS_PER_PASS))
+        longer = workspace.save(rerank(pairs, ["own_rank", "own_offset", "later_rank"], number * RANKS_PER_PASS))
         growing, finished = longer.where("length < goal"), finished.unionByName(longer.where("length >= goal"))
 
 
@@ -56,6 +56,7 @@ def _pair_up(growing: DataFrame, repeated: DataFrame) -> DataFrame:
             "own.position",
             "own.goal",
             "own.rank AS own_rank",
+            "own.offset AS own_offset",
             "later.rank AS later_rank",
             "own.hop + later.hop AS hop",
             "own.offset + later.offset AS offset",

@@ -33,15 +33,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    with stepwise(texts.sparkSession, "repeats") as workspace:
-        suffixes = workspace.save(sample_suffixes(texts, sampling))
-        # One of several equal rows stands for them all from here on.
-        origins = workspace.save(suffixes.where("position = origin").groupBy("key").agg(F.min("origin").alias("origin")))
-        ranked = workspace.save(rerank(suffixes.drop("key"), ["head"]))
-        shared = double_prefixes(ranked, sampling.head, workspace)
-        suspects = workspace.save(_cover(ranked, shared, origins, sampling.window))
-        unique = workspace.save(_unique_windows(suspects, origins, texts, sampling.window))
-        return materialize(_merge_spans(suspects, unique, sampling.window).join(origins, "origin").drop("origin"))
+    spark, window = texts.sparkSession, sampling.window
+    with stepwise(spark, "repeats") as workspace:
+        with stepwise(spark, "suffixes") as ranking:
+            suffixes = ranking.save(sample_suffixes(texts, sampling))
+            # One of several equal rows stands for them all from here on.
+            by_key = suffixes.where("position = origin").groupBy("key")
+            origins = workspace.save(by_key.agg(F.min("origin").alias("origin")))
+            ranked = ranking.save(rerank(suffixes.drop("key"), ["head"]))
+            suspects = workspace.save(_cover(ranked, double_prefixes(ranked, sampling.head, ranking), origins, window))
+        stretches = workspace.save(_stretches_to_check(suspects, origins, texts, window))
+        unique = workspace.save(_unique_windows(stretches, window))
+        return materialize(_merge_spans(suspects, unique, window).join(origins, "origin").drop("origin"))
 
 
 def _cover(ranked: DataFrame, shared: DataFrame, origins: DataFrame, window: int) -> DataFrame:
@@ -57,21 +60,31 @@ def _cover(ranked: DataFrame, shared: DataFrame, origins: DataFrame, window: int
     return rows.withColumns(marks).where("first <= last").select("origin", "position", "rank", "first", "last", *marks)
 
 
-def _unique_windows(suspects: DataFrame, origins: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """For each unsettled `position`, the starts of its `unique` windows.
+def _stretches_to_check(suspects: DataFrame, origins: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The `bytes` under the windows of each unsettled `position`, and under the windows that could equal them.
 
     An equal window belongs to a suffix of the same rank. Of the settled ones, the first copy is enough.
     """
     compared = keep_matching(suspects.where("NOT copied"), suspects.where("NOT settled"), "rank")
-    stretch = F.struct(F.when(~F.col("settled"), F.col("position")).alias("position"), "rank", "first", "last")
+    position = F.when(~F.col("settled"), F.col("position")).alias("position")
+    stretch = F.struct(position, "origin", "rank", "first", "last")
     per_text = compared.groupBy("origin").agg(F.collect_list(stretch).alias("stretches")).join(origins, "origin")
 
     def with_bytes(stretch: Column) -> Column:
         size = stretch["last"] - stretch["first"] + window
         return stretch.withField("bytes", F.substring("text", stretch["first"] + 1, size))
 
-    stretches = join_skewed(texts, per_text, "key").select(F.inline(F.transform("stretches", with_bytes)))
-    windows = stretches.withColumn("start", F.explode(F.sequence("first", "last")))
+    return join_skewed(texts, per_text, "key").select(F.inline(F.transform("stretches", with_bytes)))
+
+
+def _unique_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """For each `position`, the starts of its `unique` windows.
+
+    Ranges of ranks let most equal windows be counted within one task, and still split a frequent rank.
+    """
+    n_tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side_by_side = stretches.repartitionByRange(n_tasks, "rank", "position", "origin")
+    windows = side_by_side.withColumn("start", F.explode(F.sequence("first", "last")))
     content = F.xxhash64(F.substring("bytes", F.col("start") - F.col("first") + 1, window))
     counted = windows.groupBy("rank", content).agg(
         F.count("*").alias("n"), F.min("position").alias("position"), F.min("start").alias("start")
@@ -81,13 +94,13 @@ def _unique_windows(suspects: DataFrame, origins: DataFrame, texts: DataFrame, w
 
 
 def _merge_spans(suspects: DataFrame, unique: DataFrame, window: int) -> DataFrame:
-    """The `removed` spans of each `origin`. All windows of one suffix overlap, so they give one span."""
-    all_but_unique = F.array_except(F.sequence("first", "last"), "unique")
-    repeated = F.when(F.col("unique").isNull(), F.array("first", "last")).otherwise(all_but_unique)
-    starts = suspects.join(unique, "position", "left").select("origin", repeated.alias("starts"))
-    pieces = starts.where(F.size("starts") > 0).select(
-        "origin", F.array_min("starts").alias("start"), (F.array_max("starts") + window).alias("end")
-    )
+    """The `removed` spans of each `origin`. Windows that start close together overlap and give one piece."""
+    all_but_unique = F.array_except(F.sequence("first", "last"), F.coalesce("unique", F.array()))
+    checked = suspects.where("NOT settled").join(unique, "position", "left").withColumn("starts", all_but_unique)
+    checked = checked.select("origin", F.array_min("starts").alias("first"), F.array_max("starts").alias("last"))
+    repeated = suspects.where("settled").select(checked.columns).union(checked)
+    nearby = repeated.groupBy("origin", F.floor(F.col("first") / window))
+    pieces = nearby.agg(F.min("first").alias("start"), (F.max("last") + window).alias("end")).where("start IS NOT NULL")
     in_order = Window.partitionBy("origin").orderBy("start")
     pieces = pieces.withColumn("after_gap", F.col("start") > F.lag("end").over(in_order))
     pieces = pieces.withColumn("span", F.count_if("after_gap").over(in_order))

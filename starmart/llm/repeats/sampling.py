@@ -42,10 +42,10 @@ class Sampling:
 def sample_suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
     """One row for each sampled suffix of the binary `text` of each `key`. Store it before use, to fix positions.
 
-    - `position` numbers the suffixes; those of a text are consecutive from its `origin`.
+    - `position` numbers the suffixes; those of a text are consecutive from its `origin`, which has the key.
     - `start` is the offset in the text and `head` a hash of the first bytes.
     - The windows that begin from `first` to `last` have this suffix as their first sampled one.
-    - `hop` positions and `offset` bytes further lies the last sampled suffix that the head decides.
+    - `hop` positions and `offset` bytes further lies the last sampled suffix that leaves no gap after the head.
     - `goal` is the length at which a prefix holds all windows of the next sampled suffix.
     """
     key_type = texts.schema["key"].dataType.simpleString()
@@ -84,7 +84,7 @@ def _sample_chunk(keys: pa.Array, texts: list[bytes], sampling: Sampling) -> pa.
     starts, owners = sampled[rows], owners[rows]
     text_starts, text_ends = bounds[owners], bounds[owners + 1] - 1
 
-    jumps = np.searchsorted(sampled, starts + sampling.head - sampling.gap - sampling.gram, side="right") - 1
+    jumps = np.searchsorted(sampled, starts + sampling.head, side="right") - 1
     numbers = {
         "index": rows - np.searchsorted(sampled, text_starts),
         "start": starts - text_starts,
@@ -96,4 +96,4 @@ def _sample_chunk(keys: pa.Array, texts: list[bytes], sampling: Sampling) -> pa.
     }
     heads = hash_spans(data, starts, np.full(len(starts), sampling.head)).view(np.int64)
     columns = {name: pa.array(values.astype(np.int32)) for name, values in numbers.items()}
-    return pa.record_batch({"key": keys.take(owners), **columns, "head": heads})
+    return pa.record_batch({"key": keys.take(pa.array(owners, mask=numbers["index"] > 0)), **columns, "head": heads})
