@@ -6,6 +6,8 @@ that is spread over many communities gets a weaker voice, so hubs do not flood t
 label. And fragments of one community, which propagation leaves apart, are merged.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,36 +21,58 @@ UNIT = 1000
 
 # Below this loyalty a node's voice weakens in proportion.
 FULL_VOICE_LOYALTY = 0.125
+MERGE_SHARE = 0.12
 
 
-def find_communities(memberships: DataFrame, passes: int = 2, merge_share: float = 0.12) -> DataFrame:
+def find_communities(memberships: DataFrame, merge_share: float = MERGE_SHARE) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows, with its community's smallest node and `n_nodes`.
 
     A node's `loyalty` is the weighted share of its groups that its own community leads.
 
-    Each pass merges fragments and lets every node choose again. A fragment joins a larger one that takes
-    more than `merge_share` of its ties; a lower share gives coarser communities. A node may be in any
-    number of groups, whereas a group, like the cast of one listing, has to fit a task.
+    A fragment joins a larger one that takes more than `merge_share` of its ties; a lower share gives coarser
+    communities. A node may be in any number of groups, whereas a group, like one cast, has to fit a task.
     """
     with Workspace(memberships.sparkSession, "communities") as workspace:
         # Two nodes with the same 64-bit hash would merely share a community.
         hashed = memberships.select(F.xxhash64("group").alias("group"), F.xxhash64("node").alias("id"))
-        members = workspace.save(hashed.distinct())
-
-        def choose_again(labels: DataFrame) -> DataFrame:
-            return workspace.save(_choose_labels(members, _majorities(_tally(members, labels))))
-
-        own_groups = members.select("id", F.col("group").alias("label"), F.lit(1).alias("support"))
-        labels = choose_again(workspace.save(_best_supported(own_groups)))
-        for _ in range(passes):
-            merges = workspace.save(_merges(workspace.save(_tally(members, labels)), merge_share))
-            labels = choose_again(redirect(redirect(labels, "label", merges), "label", merges))
-
+        labels = settle(workspace.save(hashed.distinct()), merge_share, workspace)
         nodes = memberships.select("node").distinct().withColumn("id", F.xxhash64("node"))
         named = name_by_smallest(workspace.save(nodes.join(labels, "id").drop("id")), "label")
         return named.withColumnRenamed("component", "community")
 
 
+def settle(members: DataFrame, merge_share: float, workspace: Workspace) -> DataFrame:
+    """The `label` and `loyalty` of each `id` of the `group`-`id` rows, once a further pass gains nothing.
+
+    That is when nothing is left to merge, and no node moves except those that only swing back and forth.
+    Every merge removes a label, and between merges the moves must get fewer, so the passes always end.
+    """
+    own_groups = members.select("id", F.col("group").alias("label"), F.lit(1).alias("support"))
+    labels, fewest_moves = _choose_again(members, workspace.save(_best_supported(own_groups)), workspace), math.inf
+    while True:
+        refined, n_merged = refine(members, labels, merge_share, workspace)
+        n_moved = math.inf if n_merged else refined.join(labels, ["id", "label"], "left_anti").count()
+        if not n_merged and not 0 < n_moved < fewest_moves:
+            return labels
+        labels, fewest_moves = refined, n_moved
+
+
+def refine(members: DataFrame, labels: DataFrame, merge_share: float, workspace: Workspace) -> tuple[DataFrame, int]:
+    """One pass: merge fragments, then let every node choose again. Also gives the number of merged fragments."""
+    tally = workspace.save(_tally(members, labels))
+    merges = workspace.save(_merges(tally, merge_share))
+    if not (n_merged := merges.count()):
+        return workspace.save(_choose_labels(members, _majorities(tally))), 0
+    # A fragment's target may dissolve too. Merges lead upwards, so doubling the pointers reaches the ends.
+    while not join_skewed(merges, merges.select(F.col("src").alias("dst")), "dst", "left_semi").isEmpty():
+        merges = workspace.save(redirect(merges, "dst", merges))
+    return _choose_again(members, redirect(labels, "label", merges), workspace), n_merged
+
+
+def _choose_again(members: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
+    return workspace.save(_choose_labels(members, _majorities(_tally(members, labels))))
+
+
 def _heaviest(label: str, weight: str) -> Column:
     """The label with the largest whole weight. Its own value, scaled to less than one, breaks ties."""
     return F.max_by(label, F.col(weight) + F.col(label) / 2.0**65)

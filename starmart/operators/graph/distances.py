@@ -1,77 +1,87 @@
-"""Breadth-first search over groups, such as casts, without linking each group's members in pairs."""
+"""Shortest chains of groups, such as casts, without linking each group's members in pairs."""
+
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.graph.components import connected_components
+from starmart.operators.graph.edges import both_ways
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import union_all
+from starmart.runtime.parallel import for_each
 from starmart.runtime.scratch import Workspace, materialize
 
 
-def hop_counts(
-    memberships: DataFrame, origins: DataFrame, split_at: int = 16, piece_rows: int = 1_000_000
-) -> DataFrame:
-    """Each `node` of the stored `group`-`node` rows with its fewest `hops` from an origin, null if cut off.
+def hop_counts(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each `node` of the stored, distinct `group`-`node` rows with its fewest `hops` from an origin, or null.
 
-    Nodes of one group are one hop apart, and there is no limit on depth. A level costs a pass over the
-    graph, which suits its dense core but not long thin chains. So whatever is still unexplored after
-    `split_at` levels is split into its connected pieces, and each piece of at most `piece_rows` rows is
-    finished by one task. Larger pieces go on level by level.
+    Nodes of one group are one hop apart, and there is no limit on depth. In each pass the nodes that have just
+    come closer offer their distance to their groups, and along shortcuts to whole chains at once. Groups whose
+    distance is final leave the graph, so a pass costs only as much as is still unexplored.
     """
-    with Workspace(memberships.sparkSession, "distances") as workspace:
-        sightings = [memberships.select("node")]
-        levels = [workspace.save(origins.select("node", F.lit(0).cast("long").alias("hops")).distinct())]
-        while not levels[-1].isEmpty():
-            if len(levels) == split_at + 1:
-                pieces = _unexplored_pieces(memberships, levels, workspace)
-                sightings.append(_walk_pieces(pieces.where(F.col("n_rows") <= piece_rows)))
-                memberships = pieces.where(F.col("n_rows") > piece_rows).select("group", "node")
-            levels.append(workspace.save(_next_level(memberships, levels, workspace)))
-        return materialize(union_all([*sightings, *levels]).groupBy("node").agg(F.min("hops").alias("hops")))
+    spark = memberships.sparkSession
+    with Workspace(spark, "distances") as workspace:
+        improvements = [workspace.save(origins.select("node", F.lit(0).cast("long").alias("hops")).distinct())]
+        shortcuts, unexplored = _chain_shortcuts(memberships, improvements[0], workspace), memberships
+        for number in count(1):
+            closer = improvements[-1]
+            if closer.isEmpty():
+                break
+            offered = join_skewed(unexplored, closer, "node").groupBy("group").agg((F.min("hops") + 1).alias("hops"))
+            reached = workspace.save(offered)
+            through_groups = join_skewed(unexplored, reached, "group").select("node", "hops")
+            along_chains = join_skewed(shortcuts, closer, "node").selectExpr("dst AS node", "hops + length AS hops")
+            steps = {
+                "closer": _improved(through_groups.union(along_chains), union_all(improvements)),
+                # After n passes, every distance of up to n hops is final.
+                "unexplored": join_skewed(unexplored, reached.where(F.col("hops") <= number), "group", "left_anti"),
+            }
+            saved = for_each(spark, steps, lambda name: workspace.save(steps[name]))
+            improvements.append(saved["closer"])
+            unexplored = saved["unexplored"]
+        sightings = union_all([memberships.select("node"), *improvements])
+        return materialize(sightings.groupBy("node").agg(F.min("hops").alias("hops")))
 
 
-def _next_level(memberships: DataFrame, levels: list[DataFrame], workspace: Workspace) -> DataFrame:
-    """The newest level's neighbours, less that level and the one before; no earlier node can be adjacent.
+def _improved(offers: DataFrame, known: DataFrame) -> DataFrame:
+    both = union_all([offers, known.withColumnRenamed("hops", "known")]).groupBy("node")
+    best = both.agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
+    return best.where("known IS NULL OR hops < known").drop("known")
 
-    The groups in between are saved, so that a thin level is broadcast and the graph is not shuffled.
-    """
-    reached = join_skewed(memberships, levels[-1], "node").select("group", (F.col("hops") + 1).alias("hops"))
-    around = join_skewed(memberships, workspace.save(reached.distinct()), "group").select("node", "hops")
-    known = union_all(levels[-2:]).select("node", F.lit(True).alias("known"))
-    sightings = union_all([around, known]).groupBy("node")
-    nodes = sightings.agg(F.min("hops").alias("hops"), F.max("known").alias("known"))
-    return nodes.where("known IS NULL").drop("known")
 
+def _chain_shortcuts(memberships: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
+    """From the `node` at each end of a chain to every `dst` on it, with the `length` between them.
 
-def _unexplored_pieces(memberships: DataFrame, levels: list[DataFrame], workspace: Workspace) -> DataFrame:
-    """The memberships from the newest level outwards, with their `component`, its `n_rows` and known `hops`."""
-    rest = workspace.save(join_skewed(memberships, union_all(levels[:-1]), "node", "left_anti"))
-    hubs = rest.groupBy("group").agg(F.min("node").alias("src"))
-    links = join_skewed(rest, hubs, "group").select("src", F.col("node").alias("dst"))
-    components = connected_components(links)
-    rows = join_skewed(rest, components.join(levels[-1], "node", "left"), "node")
-    pieces = rows.groupBy("component").agg(F.count("*").alias("n_rows"), F.count("hops").alias("n_entrances"))
-    return workspace.save(join_skewed(rows, pieces.where("n_entrances > 0"), "component"))
+    Every node of a chain points onwards in both directions. Each round replaces a pointer by its target's
+    pointer, so a chain of n nodes takes log n rounds.
+    """
+    pointers = workspace.save(_chain_steps(memberships, origins, workspace))
+    n_arrived, before = pointers.where("onward IS NULL").count(), 0
+    # Only pointers that circle a ring without an end are left once no further one arrives.
+    while n_arrived > before:
+        ahead = pointers.toDF("dst", "onward", "next_dst", "next_onward", "next_length")
+        doubled = pointers.where("onward IS NOT NULL").join(ahead, ["dst", "onward"])
+        doubled = doubled.selectExpr("src", "group", "next_dst", "next_onward", "length + next_length")
+        pointers = workspace.save(pointers.where("onward IS NULL").union(doubled))
+        n_arrived, before = pointers.where("onward IS NULL").count(), n_arrived
+    return pointers.where("onward IS NULL AND length > 1").selectExpr("dst AS node", "src AS dst", "length")
 
 
-def _walk_pieces(pieces: DataFrame) -> DataFrame:
-    # Being nested, the function is shipped with its task and the workers need not have this package.
-    def walk(piece: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = {}, {}
-        for group, node in zip(piece["group"], piece["node"]):
-            groups_of.setdefault(node, []).append(group)
-            members_of.setdefault(group, []).append(node)
-        entrances = piece.dropna(subset="hops")
-        hops = dict(zip(entrances["node"], entrances["hops"].astype("int64")))
-        queue = list(hops)
-        for node in queue:
-            for group in groups_of[node]:
-                for member in members_of.pop(group, ()):
-                    if member not in hops:
-                        hops[member] = hops[node] + 1
-                        queue.append(member)
-        return pd.DataFrame({"node": list(hops), "hops": list(hops.values())})
+def _chain_steps(memberships: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
+    """Steps from `src` through a `group` to `dst`, with the `onward` group if the chain goes on there.
+
+    A node of only one group leads nowhere. A group with two other members is a link, and a chain runs through
+    the nodes that are in just two links.
+    """
+    ends = F.min("group").alias("one"), F.max("group").alias("other")
+    tallies = union_all([memberships, origins]).groupBy("node").agg(F.count("*").alias("n"), *ends)
+    junctions = workspace.save(tallies.where("n > 1"))
+    pairs = join_skewed(memberships, junctions, "node", "left_semi").groupBy("group")
+    pairs = pairs.agg(F.min("node").alias("src"), F.max("node").alias("dst"), F.count("*").alias("n"))
+    steps = both_ways(workspace.save(pairs.where("n = 2").drop("n")))
 
-    return pieces.groupBy("component").applyInPandas(walk, pieces.select("node", "hops").schema)
+    twice_linked = steps.groupBy(F.col("src").alias("node")).count().where("count = 2")
+    inner = junctions.where("n = 2").join(twice_linked, "node").select(F.col("node").alias("dst"), "one", "other")
+    onward = F.when(F.col("group") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("onward")
+    length = F.lit(1).cast("long").alias("length")
+    return join_skewed(steps, inner, "dst", "left").select("src", "group", "dst", onward, length)

@@ -4,8 +4,10 @@ up all of its owners.
 Items are *rare* or *common*, and an owner's common items form its *signature*.
 
 * Owners that share a rare item are paired directly; an item's rarity bounds those pairs.
-* All other overlaps depend on the two signatures alone. Since ties go to the smaller owner, only the
-  k + 1 smallest owners of each combination of common items can be anybody's best match.
+* All other overlaps depend on the two signatures alone. The commonest few items of a signature are its
+  *stars*, and nothing is ever paired on them. Since ties go to the smaller owner, only the k + 1 smallest
+  owners of each combination of stars can be anybody's best match.
+* Distinct signatures meet on their other items, and these candidates are verified by looking up the stars.
 """
 
 from pyspark.sql import DataFrame
@@ -21,25 +23,25 @@ from starmart.runtime.scratch import Workspace, materialize
 MIN_SHARED = 2
 
 
-def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, short_up_to: int = 6) -> DataFrame:
+def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars: int = 6) -> DataFrame:
     """For each `owner` of the `owner`-`item` rows: `place`, the `other` owner and `n_shared`, at least 2.
 
-    Items with up to `rare_up_to` owners are rare. Signatures of up to `short_up_to` items are matched
-    through their subsets, longer ones item by item. Both settings affect only the speed.
+    Items with up to `rare_up_to` owners are rare. Each signature has up to `n_stars` stars. Both
+    settings affect only the speed.
     """
     with Workspace(memberships.sparkSession, "overlaps") as workspace:
         memberships = workspace.save(memberships.select("owner", "item").distinct())
         common_items = workspace.save(memberships.groupBy("item").count().where(F.col("count") > rare_up_to))
         rare = join_skewed(memberships, common_items, "item", "left_anti")
-        common = join_skewed(memberships, common_items, "item", "left_semi")
+        common = join_skewed(memberships, common_items, "item")
 
         signatures = workspace.save(common.groupBy("owner").agg(set_signature("item").alias("signature")))
         contents = workspace.save(join_skewed(common, signatures, "owner").drop("owner").distinct())
 
         rare_pairs = workspace.save(_rare_pairs(rare, signatures))
         matches = [
-            _add_common_items(rare_pairs, contents),
-            _best_by_signature(signatures, contents, k + 1, short_up_to),
+            _add_common_items(rare_pairs, contents.drop("count")),
+            _best_by_signature(signatures, contents, k + 1, n_stars, workspace),
         ]
         # The second kind of match ignores rare items, so the larger count of a pair is the true one.
         pairs = union_all(matches).where("owner != other").groupBy("owner", "other")
@@ -75,25 +77,26 @@ def _add_common_items(rare_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return both_ways(counted.where(F.col("n") >= MIN_SHARED)).toDF("owner", "other", "n_shared")
 
 
-def _best_by_signature(signatures: DataFrame, contents: DataFrame, keep: int, short_up_to: int) -> DataFrame:
+def _best_by_signature(
+    signatures: DataFrame, contents: DataFrame, keep: int, n_stars: int, workspace: Workspace
+) -> DataFrame:
     """For each owner, the `keep` best matches by common items alone, possibly including itself."""
     size = F.col("signature.size")
     contents = contents.where(size >= MIN_SHARED)
     smallest = top_k_per_group(signatures.where(size >= MIN_SHARED), ["signature"], ["owner"], keep)
     delegates = smallest.select("signature", F.col("owner").alias("other"))
 
-    matches = [
-        _match_subsets(contents.where(size <= short_up_to), delegates, keep),
-        _match_items(contents.where(size > short_up_to), contents, delegates),
-    ]
+    stars = workspace.save(top_k_per_group(contents, ["signature"], [F.desc("count"), "item"], n_stars))
+    stars, contents = stars.select("signature", "item"), contents.select("signature", "item")
+    matches = [_match_subsets(stars, delegates, keep), _match_items(stars, contents, delegates, workspace)]
     counted = union_all(matches).groupBy("signature", "other").agg(F.max("n_shared").alias("n_shared"))
     best = top_k_per_group(counted, ["signature"], [F.desc("n_shared"), "other"], keep)
     return join_skewed(signatures, best, "signature").select("owner", "other", "n_shared")
 
 
-def _match_subsets(short: DataFrame, delegates: DataFrame, keep: int) -> DataFrame:
-    """Match short signatures with the smallest owners of each of their subsets."""
-    listed = short.groupBy("signature").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _match_subsets(stars: DataFrame, delegates: DataFrame, keep: int) -> DataFrame:
+    """Match signatures with the smallest owners of each subset of their stars."""
+    listed = stars.groupBy("signature").agg(F.sort_array(F.collect_list("item")).alias("items"))
     masks = listed.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 1)")))
     subsets = masks.where(F.bit_count("mask") >= MIN_SHARED).select(
         "signature", F.filter("items", lambda _, place: F.bit_get("mask", place) == 1).alias("subset")
@@ -104,12 +107,17 @@ def _match_subsets(short: DataFrame, delegates: DataFrame, keep: int) -> DataFra
     return matches.select("signature", "other", F.size("subset").cast("long").alias("n_shared"))
 
 
-def _match_items(long: DataFrame, contents: DataFrame, delegates: DataFrame) -> DataFrame:
-    """Match the few signatures with too many subsets against all distinct signatures, item by item."""
-    met = join_skewed(
-        contents.withColumnRenamed("signature", "src"), long.withColumnRenamed("signature", "dst"), "item"
-    )
-    counted = met.groupBy("src", "dst").agg(F.count("*").alias("n_shared"))
+def _match_items(stars: DataFrame, contents: DataFrame, delegates: DataFrame, workspace: Workspace) -> DataFrame:
+    """Match the signatures that share an item which is not a star of both, with their whole overlap."""
+    lesser = workspace.save(contents.join(stars, ["signature", "item"], "left_anti")).select("signature", "item")
+    with_stars = join_skewed(lesser.toDF("a", "item"), stars.toDF("b", "item"), "item")
+    with_lesser = join_skewed(lesser.toDF("a", "item"), lesser.toDF("b", "item"), "item").where("a <= b")
+    met = with_stars.union(with_lesser).groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+    candidates = workspace.save(met.agg(F.count("*").alias("n")))
+
+    probes = join_skewed(candidates, stars.toDF("src", "item"), "src")
+    shared_stars = join_skewed(probes, stars.toDF("dst", "item"), ["dst", "item"]).withColumn("n", F.lit(1))
+    counted = union_all([candidates, shared_stars]).groupBy("src", "dst").agg(F.sum("n").alias("n_shared"))
     pairs = both_ways(counted.where(F.col("n_shared") >= MIN_SHARED))
     matches = join_skewed(pairs, delegates.withColumnRenamed("signature", "dst"), "dst")
     return matches.select(F.col("src").alias("signature"), "other", "n_shared")

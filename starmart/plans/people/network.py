@@ -29,10 +29,11 @@ def costar_components(raw: DataFrame) -> DataFrame:
 def costar_distances(raw: DataFrame) -> DataFrame:
     """Each actor's degrees of separation from the actor with the most titles; null if there is no chain."""
     with Workspace(raw.sparkSession, "casts") as workspace:
-        members = workspace.save(_cast_members(raw, F.monotonically_increasing_id()))
+        # Equal casts share one group, so that repeated listings do not hide a chain.
+        members = workspace.save(_cast_members(raw, F.unhex(F.md5("cast_list"))))
         titles = members.groupBy("node").agg(F.count_distinct("show_id").alias("n"))
         busiest = titles.orderBy(F.desc("n"), "node").limit(1)
-        return hop_counts(members.drop("show_id"), busiest).toDF("actor", "hops")
+        return hop_counts(workspace.save(members.drop("show_id").distinct()), busiest).toDF("actor", "hops")
 
 
 def troupes(raw: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.graph import edges, pagerank
+from starmart.operators.graph import communities, edges, pagerank
 from starmart.operators.graph.components import connected_components
 from starmart.operators.graph.distances import hop_counts
 from starmart.operators.overlap import top_overlaps
 from starmart.plans.people import network, queries, sql
+from starmart.runtime.scratch import Workspace
 from starmart.schemas import CATALOG
 from tests.compare import rows_of, sql_rows
 from tests.made_up import frame
+from tests.work import counting_rows, recording_plans
 
 
 def catalog_of(spark, casts):
@@ -33,17 +35,25 @@ def test_components_follow_a_chain_of_any_length(long_chain):
     assert found == [*chain, ("loner", "loner", 1), ("x", "x", 2), ("y", "x", 2)]
 
 
-def test_distances_follow_a_chain_of_any_length(long_chain):
-    found = dict(network.costar_distances(long_chain).collect())
+def test_distances_follow_a_chain_of_any_length_in_few_steps(spark, long_chain):
+    with recording_plans(spark) as plans:
+        found = dict(network.costar_distances(long_chain).collect())
     assert found == {**{f"a{n:04}": n for n in range(1501)}, "loner": None, "x": None, "y": None}
+    assert len(plans) < 60
 
 
-def test_small_and_large_pieces_are_both_finished(spark):
-    ring = [(f"r{n}", f"r{(n + 1) % 12}") for n in range(12)]
-    pairs = [*ring, ("r0", "t1"), ("t1", "t2"), ("t2", "t3"), ("t3", "t4")]
-    members = frame(spark, [(n, node) for n, pair in enumerate(pairs) for node in pair], "group long, node string")
-    found = hop_counts(members, members.where("node = 'r0'"), split_at=2, piece_rows=6)
-    assert dict(found.collect()) == {f"r{n}": min(n, 12 - n) for n in range(12)} | {f"t{n}": n for n in range(1, 5)}
+def test_distances_through_rings_branches_and_detours_equal_a_plain_search(spark):
+    dice = random.Random(7)
+    groups = [{n, n + 1} for n in range(150) if n % 50 != 49] + [{200 + n, 200 + (n + 1) % 8} for n in range(8)]
+    groups += [set(dice.sample(range(150), dice.choice([2, 2, 3]))) for _ in range(8)] + [{7, 8}, {0, 49}]
+    for extra, group in enumerate(dice.sample(groups, 30), start=300):
+        group.add(extra)
+    expected, level = dict.fromkeys(set().union(*groups)), {20}
+    for hops in range(len(expected)):
+        expected |= dict.fromkeys(level, hops)
+        level = {node for group in groups if group & level for node in group if expected[node] is None}
+    members = frame(spark, [(n, node) for n, group in enumerate(groups) for node in group], "group long, node long")
+    assert dict(hop_counts(members, members.where("node = 20")).collect()) == expected
 
 
 def test_nodes_with_the_same_hash_stay_apart(spark, monkeypatch):
@@ -79,8 +89,8 @@ def test_a_hub_that_is_cut_into_slices_keeps_its_score(spark, monkeypatch):
     assert_solves_pagerank(pagerank.pagerank(frame(spark, links, "src string, dst string")), links)
 
 
-@pytest.mark.parametrize(("rare_up_to", "short_up_to"), [(32, 6), (4, 3), (0, 0)])
-def test_top_overlaps_equal_a_comparison_of_all_pairs(spark, rare_up_to, short_up_to):
+@pytest.mark.parametrize(("rare_up_to", "n_stars"), [(32, 6), (4, 3), (0, 0)])
+def test_top_overlaps_equal_a_comparison_of_all_pairs(spark, rare_up_to, n_stars):
     dice = random.Random(4)
     crowd, troupe = [f"p{n}" for n in range(150)], {f"t{n}" for n in range(9)}
     cores = [set(), {"star"}, {"star", "partner"}, troupe, troupe, {"star", "t0", "t1"}]
@@ -92,7 +102,29 @@ def test_top_overlaps_equal_a_comparison_of_all_pairs(spark, rare_up_to, short_u
         ranked = sorted((-len(items & theirs), other) for other, theirs in sets.items() if other != owner)
         expected += [(owner, place, other, -n) for place, (n, other) in enumerate(ranked[:5], 1) if n <= -2]
     memberships = frame(spark, [(o, item) for o, items in sets.items() for item in items], "owner string, item string")
-    assert rows_of(top_overlaps(memberships, 5, rare_up_to, short_up_to)) == sorted(expected)
+    assert rows_of(top_overlaps(memberships, 5, rare_up_to, n_stars)) == sorted(expected)
+
+
+def test_long_casts_around_stars_cost_in_proportion_to_their_number(spark, many_partitions):
+    def shuffled(n_titles):
+        dice = random.Random(8)
+        casts = [["star", "partner", *map(str, dice.sample(range(n_titles // 6), 7))] for _ in range(n_titles)]
+        with counting_rows(spark) as rows:
+            network.related_titles(catalog_of(spark, casts))
+        return rows["shuffled"]
+
+    assert shuffled(1600) < 2.5 * shuffled(800)
+
+
+def test_one_more_pass_changes_no_community(spark):
+    dice = random.Random(9)
+    rows = [(group, 40 * (group % 6) + n) for group in range(420) for n in dice.sample(range(40), 4)]
+    with Workspace(spark, "test") as workspace:
+        members = workspace.save(frame(spark, rows, "group long, id long").withColumn("group", F.xxhash64("group")))
+        settled = communities.settle(members, communities.MERGE_SHARE, workspace)
+        again, n_merged = communities.refine(members, settled, communities.MERGE_SHARE, workspace)
+        assert n_merged == 0 and rows_of(again.drop("loyalty")) == rows_of(settled.drop("loyalty"))
+        assert settled.select("label").distinct().count() == 6
 
 
 def test_planted_troupes_are_found_despite_a_star_and_guests(spark):
