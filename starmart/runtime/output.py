@@ -19,14 +19,16 @@ def replacing(table: DataFrame, path: str) -> DataFrameWriter:
     return table.write.mode("overwrite")
 
 
-def store(table: DataFrame, folder: str, name: str) -> DataFrame:
+def store(table: DataFrame, folder: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write a Parquet table to the subfolder of that name, and return the stored copy."""
     path = f"{folder}/{name}"
-    replacing(table, path).parquet(path)
+    replacing(table, path).options(**options or {}).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def store_all(
+    tables: Mapping[str, DataFrame], folder: str, options: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """`store` several tables at the same time."""
     spark = next(iter(tables.values())).sparkSession
-    return for_each(spark, tables, lambda name: store(tables[name], folder, name))
+    return for_each(spark, tables, lambda name: store(tables[name], folder, name, options))

@@ -9,9 +9,9 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import empty_table
@@ -21,6 +21,9 @@ from starmart.runtime.output import store_all
 # The layers of each table, oldest first.
 Manifest = dict[str, list[int]]
 
+N_BUCKETS = 4096
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -28,11 +31,17 @@ class Table:
 
     Without a `key` it replaces the table. With one it replaces the rows of the keys that it brings, or,
     given `replaced_by`, of the keys that it brings for that other table; this also expresses deletes.
+    A `bucketed` table is stored in the order of a hash of its key, so that Parquet can skip to given keys.
     """
 
     schema: StructType
     key: tuple[str, ...] = ()
     replaced_by: str | None = None
+    bucketed: bool = False
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(*self.key), N_BUCKETS).cast("int").alias("bucket")
 
 
 class LayeredTables:
@@ -52,6 +61,11 @@ class LayeredTables:
         """The table as of the latest commit. Later commits do not change the returned DataFrame."""
         return self._resolve(name, self._manifest())
 
+    def read_near(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The part of a bucketed table that holds the keys of the wanted rows. Few other rows are read."""
+        buckets = wanted.select(self._tables[name].bucket()).distinct().collect()
+        return self._resolve(name, self._manifest(), [bucket for (bucket,) in buckets])
+
     def commit(self, changes: Mapping[str, DataFrame]) -> None:
         """Apply new rows to some of the tables, all at once."""
         manifest = self._add_layer(changes, self._manifest())
@@ -62,15 +76,15 @@ class LayeredTables:
         """Rewrite all tables as one layer. Once running readers finish, older layers may be archived."""
         self._fold(after=-1)
 
-    def _resolve(self, name: str, manifest: Manifest) -> DataFrame:
+    def _resolve(self, name: str, manifest: Manifest, buckets: list[int] | None = None) -> DataFrame:
         """The rows of the listed layers that no later one replaces."""
         table = self._tables[name]
-        if not manifest.get(name):
+        if not manifest.get(name) or buckets == []:
             return empty_table(self.spark, table.schema)
-        rows = self._layers(name, manifest[name])
+        rows = self._layers(name, manifest[name], buckets)
         ledger = table.replaced_by or name
         if later := [layer for layer in manifest.get(ledger, []) if layer > manifest[name][0]]:
-            replaced = self._layers(ledger, later).groupBy(*table.key).agg(F.max("layer").alias("_latest"))
+            replaced = self._layers(ledger, later, buckets).groupBy(*table.key).agg(F.max("layer").alias("_latest"))
             rows = join_skewed(rows, replaced, table.key, "left", match_nulls=True)
             rows = rows.where("_latest IS NULL OR layer >= _latest")
         return rows.select(table.schema.names)
@@ -83,20 +97,27 @@ class LayeredTables:
 
     def _add_layer(self, tables: Mapping[str, DataFrame], onto: Manifest) -> Manifest:
         layer = 1 + max((layers[-1] for layers in self._manifest().values()), default=-1)
-        declared = {name: rows.select(self._tables[name].schema.names) for name, rows in tables.items()}
-        store_all({f"{name}/layer={layer}": rows for name, rows in declared.items()}, self._folder)
+        arranged = {f"{name}/layer={layer}": self._arrange(name, rows) for name, rows in tables.items()}
+        store_all(arranged, self._folder, SMALL_PAGES if any(self._tables[name].bucketed for name in tables) else None)
         manifest = dict(onto)
         for name in tables:
             manifest[name] = [*onto.get(name, []), layer] if self._tables[name].key else [layer]
         files.publish_text(self.spark, f"{self._folder}/manifests/{layer:010}.json", json.dumps(manifest))
         return manifest
 
+    def _arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        if not table.bucketed:
+            return rows.select(table.schema.names)
+        return rows.select(*table.schema.names, table.bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
     def _manifest(self) -> Manifest:
         latest = files.last_match(self.spark, f"{self._folder}/manifests/*.json")
         return json.loads(files.read_text(self.spark, latest)) if latest else {}
 
-    def _layers(self, name: str, layers: list[int]) -> DataFrame:
+    def _layers(self, name: str, layers: list[int], buckets: list[int] | None) -> DataFrame:
         folder = f"{self._folder}/{name}"
-        schema = StructType([*self._tables[name].schema, StructField("layer", LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/layer={layer}" for layer in layers))
+        places = [StructField("bucket", IntegerType()), StructField("layer", LongType())]
+        reader = self.spark.read.schema(StructType([*self._tables[name].schema, *places])).option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/layer={layer}" for layer in layers))
+        return rows if buckets is None else rows.where(f"bucket IN ({', '.join(map(str, buckets))})")

@@ -2,16 +2,18 @@
 
 A streaming aggregate can only add. Here each batch takes back what its titles counted for so far and
 adds what they count for now. Each director has a count of listings, and leaves the card when it falls
-to zero. The cards are never recounted from the whole catalogue.
+to zero. The state is stored by hash bucket, and a batch reads only the buckets of its titles and directors.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from starmart.functions.text import distinct_items, same_text, tidy
-from starmart.operators.joins import join_skewed
+from starmart.operators.joins import join_skewed, keep_matching
 from starmart.operators.reshape import total, union_all
 from starmart.plans.maintenance.changes import VERSIONS, effective_changes, new_rows
 from starmart.runtime.scratch import Workspace
@@ -20,10 +22,11 @@ from starmart.sources.layered import LayeredTables, Table
 from starmart.streaming.sinks import start_batches
 
 CARDS = table_of(n_titles=INTEGER, n_movies=INTEGER, n_series=INTEGER, n_directors=INTEGER)
+LISTINGS = table_of(show_id=TEXT, show_type=TEXT, directors=ArrayType(TEXT))
 TABLES = {
-    "versions": VERSIONS,
-    "listings": Table(table_of(show_id=TEXT, show_type=TEXT, directors=ArrayType(TEXT)), ("show_id",), "versions"),
-    "directors": Table(table_of(director=TEXT, n_listings=INTEGER), ("director",)),
+    "versions": replace(VERSIONS, bucketed=True),
+    "listings": Table(LISTINGS, ("show_id",), "versions", bucketed=True),
+    "directors": Table(table_of(director=TEXT, n_listings=INTEGER), ("director",), bucketed=True),
     "cards": Table(CARDS),
 }
 
@@ -38,9 +41,9 @@ def start_kpi_cards(changes: DataFrame, raw: DataFrame, target: str, every: str
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with Workspace(tables.spark, "cards") as workspace:
-            winners = workspace.save(effective_changes(batch, tables.read("versions")))
+            winners = workspace.save(effective_changes(batch, tables.read_near("versions", batch)))
             gained = _listings(new_rows(winners))
-            lost = join_skewed(tables.read("listings"), winners, "show_id", "left_semi")
+            lost = join_skewed(tables.read_near("listings", winners), winners, "show_id", "left_semi")
             moves = workspace.save(union_all([gained, lost.withColumn("sign", F.lit(-1))]))
             tables.commit({"versions": winners, "listings": gained, **_moved_totals(tables, moves, workspace)})
 
@@ -63,7 +66,7 @@ def _listings(raw: DataFrame) -> DataFrame:
 def _moved_totals(tables: LayeredTables, moves: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """The counts of the affected directors, and the cards, once the signed listings are applied."""
     credits = moves.select(F.explode("directors").alias("director"), "sign")
-    affected = tables.read("directors").join(credits.select("director").distinct(), "director", "left_semi")
+    affected = keep_matching(tables.read_near("directors", credits), credits, "director")
     directors = workspace.save(
         union_all([credits, affected])
         .groupBy("director")
