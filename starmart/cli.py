@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.discovery import find_queries
+from starmart.functions.dates import DEFAULT_DATE_FORMATS
+from starmart.plans.audit.handover import audit_handover, csv_star_paths, open_csv_star
 from starmart.plans.audit.repair import repair_star
 from starmart.plans.audit.report import audit_mart, audit_star, publish_and_check
+from starmart.plans.dashboard.drillthrough import refresh_drillthrough
 from starmart.plans.dashboard.refresh import refresh_dashboard
+from starmart.plans.exchange.inputs import UnreadableCsvError, open_catalog
 from starmart.plans.exchange.load import ingest_deliveries, load_deliveries
 from starmart.plans.maintenance.stored_star import StoredStar
 from starmart.plans.model.build import rebuild_star, table_sizes
@@ -39,7 +43,8 @@ ARGUMENTS = {
     "deliveries": "a CSV file or a folder of them",
     "source": "the raw catalogue: Parquet, or CSV if the path ends in .csv",
     "changes": "the feed of changes, as Parquet",
-    "star": "a folder written by build, export or refresh, or a data folder with the mart tables",
+    "star": "a folder written by build, export or refresh, one of eight <table>.csv files, or a data folder",
+    "folder": "a folder with mart_source.csv and one CSV file per table of the star",
     "data_dir": "a folder of tables, each at <name>.parquet",
     "target": "the folder to write to",
 }
@@ -47,18 +52,22 @@ ARGUMENTS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Read delivered CSV files into a raw catalogue as Parquet, and set bad records aside."""
-    for name, table in ingest_deliveries(spark, args.deliveries, args.target).items():
-        print(f"{table.count()} records {name}")
+    stored = ingest_deliveries(spark, args.deliveries, args.target)
+    for name in ("accepted", "rejected"):
+        print(f"{stored[name].count()} records {name}")
+    unusual = stored["files"].where("size(unknown_columns) + size(missing_columns) > 0")
+    if not unusual.isEmpty():
+        unusual.select("file_name", "unknown_columns", "missing_columns").show(SHOWN_ROWS, truncate=False)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Read delivered CSV files, set bad records aside, and export their star as CSV."""
-    _show(load_deliveries(spark, args.deliveries, args.target))
+    _show(load_deliveries(spark, args.deliveries, args.target, args.date_formats))
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build a catalogue's star as Parquet."""
-    _show(table_sizes(rebuild_star(spark, args.source, args.target)))
+    _show(table_sizes(rebuild_star(spark, args.source, args.target, args.date_formats)))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -68,13 +77,27 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> int:
     """Build a catalogue's star, export it as CSV and check the exported files."""
-    return _conclude(publish_and_check(tables.open_catalog(spark, args.source), args.target))
+    return _conclude(publish_and_check(open_catalog(spark, args.source), args.target, args.date_formats))
 
 
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Audit any star against its source and store the report."""
-    source = tables.open_catalog(spark, args.source)
-    return _conclude(audit_star(source, _open_star(spark, args.star), args.target))
+    missing = [] if files.exists(spark, args.source) else [args.source]
+    try:
+        star = _open_star(spark, args.star)
+    except tables.MissingTablesError as problem:
+        missing += problem.names
+    if missing:
+        raise tables.MissingTablesError(missing)
+    return _conclude(audit_star(open_catalog(spark, args.source), star, args.target))
+
+
+def handover(spark: SparkSession, args: Namespace) -> int:
+    """Audit a folder of nine plain CSV files, with a stored check for the presence of each."""
+    checks = audit_handover(spark, args.folder, args.target)
+    _show(checks)
+    verdict = checks.where("check_name = 'verdict'").first()
+    return INPUT_MISSING if verdict is None else 0 if verdict["passed"] else AUDIT_FAILED
 
 
 def verify(spark: SparkSession, args: Namespace) -> int:
@@ -92,10 +115,15 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(refresh_dashboard(_open_star(spark, args.star), args.target))
 
 
+def drillthrough(spark: SparkSession, args: Namespace) -> None:
+    """Store the figures that a click on any genre, country, director or actor shows."""
+    _show(refresh_drillthrough(_open_star(spark, args.star), args.target))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge changes into a stored star, building it from the source on the first run."""
-    stored = StoredStar(spark, args.target)
-    stored.seed(tables.open_catalog(spark, args.source))
+    stored = StoredStar(spark, args.target, date_formats=args.date_formats)
+    stored.seed(open_catalog(spark, args.source))
     stored.merge_monthly(spark.read.schema(schemas.CHANGES).parquet(args.changes))
     _show(table_sizes(stored.star()))
 
@@ -110,7 +138,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load each CSV file that appears in a folder exactly once."""
-    loading.start_folder_load(spark, args.deliveries, args.target, args.every).awaitTermination()
+    running = loading.start_folder_load(spark, args.deliveries, args.target, args.every, date_formats=args.date_formats)
+    running.awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +158,8 @@ def _open_star(spark: SparkSession, folder: str) -> Star:
         return stored.star()
     if files.last_match(spark, f"{folder}/dim_*/*.csv"):
         return star_files.load_export(spark, folder)
+    if any(files.exists(spark, path) for path in csv_star_paths(spark, folder).values()):
+        return open_csv_star(spark, csv_star_paths(spark, folder))
     return star_files.read_star(spark, folder)
 
 
@@ -155,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, choices=values, metavar=name, help=", ".join(values))
         for name in arguments:
             command.add_argument(name, help=ARGUMENTS[name])
+        if run in (load, build, publish, refresh, watch):
+            accepted = 'the accepted formats of date_added, such as "MMMM d, yyyy" yyyy-MM-dd d/M/yyyy'
+            command.add_argument("--date-formats", nargs="+", default=DEFAULT_DATE_FORMATS, help=accepted)
         return command
 
     add(ingest, "deliveries", "target")
@@ -163,9 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     add(export, "star", "target")
     add(publish, "source", "target")
     add(audit, "source", "star", "target")
+    add(handover, "folder", "target")
     add(verify, "data_dir", "target")
     add(repair, "star", "target")
     add(dashboard, "star", "target")
+    add(drillthrough, "star", "target")
     add(refresh, "source", "changes", "target")
     for streaming in (add(stream, "data_dir", "target", job=list(STREAMS)), add(watch, "deliveries", "target")):
         streaming.add_argument("--every", help='keep running at an interval such as "1 minute"')
@@ -176,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for a failed audit and 2 for missing or unfinished input."""
+    """Run one command. The exit status is 1 for a failed audit and 2 for missing or unreadable input."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, function in find_queries().items():
@@ -187,6 +223,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
     try:
         return args.run(build_session(settings=settings), args) or 0
-    except (tables.MissingTablesError, star_files.UnfinishedStarError) as problem:
+    except (tables.MissingTablesError, star_files.UnfinishedStarError, UnreadableCsvError) as problem:
         print(problem, file=sys.stderr)
         return INPUT_MISSING

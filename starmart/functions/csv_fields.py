@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _QUOTED_FIELD = _OPEN_FIELD + '"'
 _PLAIN_FIELD = r'(?!")[^,]*+'
+_FIELD = rf"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
+_FIELD_WITHOUT_STRAY_QUOTE = rf'(?:{_QUOTED_FIELD}|[^,"]*+)'
 
 
 def split_fields(record: Column | str) -> Column:
@@ -31,9 +33,22 @@ def unquote(field: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column) -> Column:
-    """Whether a text that starts a record stops in the middle of a quoted field."""
-    earlier_field = rf"(?:{_QUOTED_FIELD}[^,]*+|{_PLAIN_FIELD}),"
-    return text.rlike(rf"\A(?:{earlier_field})*+{_OPEN_FIELD}\z")
+    """Whether a text that starts a record is sound so far and stops in the middle of a quoted field."""
+    return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
+def completes_record(line: Column) -> Column:
+    """Whether a line that starts inside quotes closes them and soundly ends the record.
+
+    A line that would need a stray quote for that, and is a flawless record by itself, does not.
+    """
+
+    def consists_of(text: Column, field: str) -> Column:
+        return text.rlike(rf"\A(?:{field},)*+{field}\z")
+
+    continued = F.concat(F.lit('"'), line)
+    is_likelier = consists_of(continued, _FIELD_WITHOUT_STRAY_QUOTE) | ~consists_of(line, _FIELD_WITHOUT_STRAY_QUOTE)
+    return consists_of(continued, _FIELD) & is_likelier
 
 
 def is_integer(value: Column) -> Column:

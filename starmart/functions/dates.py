@@ -1,22 +1,45 @@
 """Expressions that read dates and describe calendar days."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmart.functions.text import strip
 
-# Dates such as "March 7, 2021". The shape shuts out what the format alone would let in:
-# three-digit days, signed years and the year 0000.
+# Dates such as "March 7, 2021".
 LONG_DATE_FORMAT = "MMMM d, yyyy"
-LONG_DATE_SHAPE = (
-    r"\A(?i:January|February|March|April|May|June|July|August|September|October|November|December)"
-    r" [0-9]{1,2}, (?!0000)[0-9]{4}\z"
-)
+DEFAULT_DATE_FORMATS = (LONG_DATE_FORMAT,)
+
+MONTHS = "January February March April May June July August September October November December".split()
+
+# What each part of a format may look like. This shuts out what Spark's parser alone would let in:
+# three-digit days, signed years and the year 0000.
+PART_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMMM": f"(?i:{'|'.join(MONTHS)})",
+    "MMM": f"(?i:{'|'.join(month[:3] for month in MONTHS)})",
+    **dict.fromkeys(["MM", "dd"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d"], "[0-9]{1,2}"),
+}
+
+
+def date_shape(date_format: str) -> str:
+    """The regex for whole texts in a format that consists of the parts in `PART_SHAPES` and punctuation."""
+    parts = [run[0] for run in re.finditer(r"(.)\1*", date_format)]
+    if unknown := [part for part in parts if part.isalpha() and part not in PART_SHAPES]:
+        raise ValueError(f"A date format may hold {', '.join(PART_SHAPES)}, but not {', '.join(unknown)}.")
+    return r"\A" + "".join(PART_SHAPES.get(part, re.escape(part)) for part in parts) + r"\z"
+
+
+def parse_date(text: Column | str, date_format: str) -> Column:
+    """The day written in that format, in any case and with any padding; otherwise null."""
+    return F.try_to_date(F.regexp_substr(strip(text), F.lit(date_shape(date_format))), date_format)
 
 
 def parse_long_date(text: Column | str) -> Column:
-    """The day written like "March 7, 2021" in any case and with any padding; otherwise null."""
-    return F.try_to_date(F.regexp_substr(strip(text), F.lit(LONG_DATE_SHAPE)), LONG_DATE_FORMAT)
+    """The day written like "March 7, 2021"; otherwise null."""
+    return parse_date(text, LONG_DATE_FORMAT)
 
 
 def date_key(day: Column | str) -> Column:

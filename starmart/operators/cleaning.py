@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starmart.functions.dates import parse_long_date
-from starmart.functions.text import MISSING_TOKENS, named, null_if_missing, strip, tidy
+from starmart.functions.dates import DEFAULT_DATE_FORMATS, parse_date
+from starmart.functions.text import MISSING_TOKENS, named, null_if_missing, tidy
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -20,13 +20,9 @@ def fill_missing(table: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     return table.fillna(dict(defaults))
 
 
-def parse_dates(table: DataFrame, column: str, other_formats: Sequence[str] = ()) -> DataFrame:
-    """Turn a column of texts like "March 7, 2021" into dates, null where that fails.
-
-    `other_formats` are Spark date patterns to try, in order, on the texts that remain.
-    """
-    fallbacks = [F.try_to_date(strip(column), pattern) for pattern in other_formats]
-    return table.withColumn(column, F.coalesce(parse_long_date(column), *fallbacks))
+def parse_dates(table: DataFrame, column: str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    """Turn a column of texts into dates by the first of the formats that fits, null where none does."""
+    return table.withColumn(column, F.coalesce(*(parse_date(column, date_format) for date_format in formats)))
 
 
 def normalize_text(

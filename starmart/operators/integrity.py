@@ -1,12 +1,12 @@
 """Integrity checks. Each gives rows of `check_name`, `severity`, `violations` and `passed`."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_skewed
-from starmart.operators.reshape import count_side_by_side
+from starmart.operators.reshape import count_side_by_side, total
 from starmart.runtime.scratch import materialize
 
 ERROR = "error"
@@ -35,9 +35,20 @@ def check_primary_key(table: DataFrame, key: str, name: str = "primary_key") ->
     return _checks(table, {name: F.count("*") - F.count_distinct(key)})
 
 
-def check_not_null(table: DataFrame, column: str, name: str, severity: str = WARNING) -> DataFrame:
-    """The column should be filled; its nulls are the violations."""
-    return _checks(table, {name: F.count_if(F.col(column).isNull())}, severity)
+def check_not_null(
+    table: DataFrame, column: str, name: str, severity: str = WARNING, n_rows: str | None = None
+) -> DataFrame:
+    """The column should be filled; its nulls are the violations. Each row may stand for `n_rows` rows."""
+    weight = F.col(n_rows) if n_rows else F.lit(1)
+    return _checks(table, {name: total(F.when(F.col(column).isNull(), weight))}, severity)
+
+
+def check_key_and_references(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+    """`check_primary_key` of the parent, and `check_foreign_key` with null as a key, in one shuffle."""
+    in_parent = F.col("n__parent")
+    surplus = total(in_parent) - F.count_if((in_parent > 0) & F.col(key).isNotNull())
+    orphans = {name: F.count_if((in_parent == 0) & (F.col(f"n_{name}") > 0)) for name in children}
+    return _checks(count_side_by_side({**children, "_parent": parent}, [key]), {"primary_key": surplus, **orphans})
 
 
 def orphan_keys(
@@ -58,8 +69,12 @@ def check_foreign_key(
     children: Mapping[str, DataFrame], parent: DataFrame, key: str, ignore_null: bool = True
 ) -> DataFrame:
     """One check per child table, under its name; its distinct orphan keys are the violations."""
-    orphans = orphan_keys(children, parent, key, ignore_null)
-    return _checks(orphans, {name: F.count_if(F.col("child") == name) for name in children})
+    return check_listed(orphan_keys(children, parent, key, ignore_null), "child", children)
+
+
+def check_listed(violations: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """One check per name; the rows that have it in the column are its violations."""
+    return _checks(violations, {name: F.count_if(F.col(column) == name) for name in names})
 
 
 def unsound_keys(table: DataFrame, key: str) -> DataFrame:

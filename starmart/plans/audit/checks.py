@@ -8,33 +8,35 @@ from starmart.operators import integrity
 from starmart.operators.reshape import count_side_by_side, stack, total, union_all
 from starmart.star import Star
 
+DIMENSION_KEYS = [f"{name}_key" for name in schemas.DIMENSIONS]
 ORPHAN_FLAGS = [f"orphan_{name}" for name in schemas.DIMENSIONS]
 
 
 def validate_star(source: DataFrame, star: Star) -> DataFrame:
     """All ten checks of a star against the catalogue that it was built from."""
+    return all_checks(source, star, star.counted(), orphan_dimension_keys(star))
+
+
+def all_checks(source: DataFrame, star: Star, counted: Star, orphans: DataFrame) -> DataFrame:
+    """As `validate_star`, for a job that has stored the `Star.counted` and the `orphan_dimension_keys`."""
     return union_all(
         [
             integrity.check_row_count(source, star.fact),
-            integrity.check_primary_key(star.fact, "show_id"),
-            check_dimension_keys(star),
-            check_dates_present(star),
-            check_bridge_titles(star),
+            integrity.check_key_and_references(star.bridges(), star.fact, "show_id"),
+            integrity.check_listed(orphans, "key_name", DIMENSION_KEYS),
+            check_dates_present(counted),
         ]
     )
 
 
 def check_dimension_keys(star: Star) -> DataFrame:
     """One check per key column of the fact: its non-null values must be in their dimension."""
-    return union_all(
-        integrity.check_foreign_key({f"{name}_key": star.fact}, star.dimension(name), f"{name}_key")
-        for name in schemas.DIMENSIONS
-    )
+    return integrity.check_listed(orphan_dimension_keys(star), "key_name", DIMENSION_KEYS)
 
 
 def check_dates_present(star: Star) -> DataFrame:
     """A warning about undated titles. They are no error, as the source itself may lack the date."""
-    return integrity.check_not_null(star.fact, "date_key", "missing_date")
+    return integrity.check_not_null(star.counted().fact, "date_key", "missing_date", n_rows="n_rows")
 
 
 def check_bridge_titles(star: Star) -> DataFrame:
@@ -44,12 +46,10 @@ def check_bridge_titles(star: Star) -> DataFrame:
 
 def orphan_dimension_keys(star: Star) -> DataFrame:
     """The keys that fail `check_dimension_keys`, each with its fact rows."""
-    return union_all(
-        integrity.orphan_keys({f"{name}_key": star.fact}, star.dimension(name), f"{name}_key").toDF(
-            "key_name", "key_value", "n_rows"
-        )
-        for name in schemas.DIMENSIONS
-    )
+    used = star.counted().fact.unpivot("n_rows", DIMENSION_KEYS, "key_name", "key_value").dropna(subset="key_value")
+    keys = {f"{name}_key": star.dimension(name).selectExpr(f"{name}_key AS key_value") for name in schemas.DIMENSIONS}
+    both = union_all([used, stack(keys, "key_name").withColumn("known", F.lit(True))]).groupBy("key_name", "key_value")
+    return both.agg(F.sum("n_rows").alias("n_rows"), F.max("known").alias("known")).where("known IS NULL").drop("known")
 
 
 def flag_orphans(facts: DataFrame, star: Star) -> DataFrame:

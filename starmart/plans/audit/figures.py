@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.ordering import number_rows, top_k
-from starmart.operators.reshape import stack, union_all
+from starmart.operators.reshape import stack, total, union_all
 from starmart.operators.spelling import case_variant_counts, spellings
 from starmart.plans.audit.spellings import Spellings, bridge_spellings
 from starmart.plans.dashboard.visuals import kpi_cards
@@ -14,7 +14,7 @@ from starmart.star import Star
 
 def titles_by(star: Star, dimension: str, attribute: str) -> DataFrame:
     """The fact rows with an id per value of a dimension's attribute. Unmatched rows form the null group."""
-    return star.denormalized(dimension).groupBy(attribute).agg(F.count("show_id").alias("n_titles"))
+    return star.counted().denormalized(dimension).groupBy(attribute).agg(F.sum("n_titles").alias("n_titles"))
 
 
 def titles_by_year(star: Star) -> DataFrame:
@@ -54,12 +54,13 @@ def bridge_stats(star: Star) -> DataFrame:
 
 def reconciliation_summary(star: Star, spelt: Spellings) -> DataFrame:
     """Rows of `metric` and `n` for the fact and each given bridge: fourteen with all four."""
+    n_rows = F.col("n_rows")
     figures = [
-        star.denormalized("type").agg(
-            F.count("*").alias("titles"),
-            F.count_if(F.col("show_type") == schemas.MOVIE).alias("movies"),
-            F.count_if(F.col("show_type") == schemas.SERIES).alias("series"),
-            F.count_if(F.col("date_key").isNull()).alias("undated"),
+        star.counted().denormalized("type").agg(
+            total(n_rows).alias("titles"),
+            total(F.when(F.col("show_type") == schemas.MOVIE, n_rows)).alias("movies"),
+            total(F.when(F.col("show_type") == schemas.SERIES, n_rows)).alias("series"),
+            total(F.when(F.col("date_key").isNull(), n_rows)).alias("undated"),
         )
     ]
     for name in spelt:

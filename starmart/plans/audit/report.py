@@ -1,9 +1,11 @@
 """The whole audit job."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.dates import DEFAULT_DATE_FORMATS
 from starmart.operators import integrity
 from starmart.plans.audit import checks, figures, spellings
 from starmart.plans.model.build import star_of
@@ -27,20 +29,25 @@ def _store_report(sections: dict[str, DataFrame], report_dir: str) -> dict[str,
 
 
 def audit_star(source: DataFrame, star: Star, report_dir: str) -> dict[str, DataFrame]:
-    """Store the `checks`, the `verdict` and the informative sections as tables, and return them."""
+    """Store the `checks`, the `verdict` and the informative sections as tables, and return them.
+
+    The fact is read three times: for its size, for its ids, and for its dimension keys.
+    """
     spark = source.sparkSession
     uncounted = spellings.bridge_spellings(star)
     with Workspace(spark, "audit") as workspace:
         spelt = for_each(spark, uncounted, lambda name: workspace.save(uncounted[name]))
+        counted = star.counted(workspace.save)
+        orphans = workspace.save(checks.orphan_dimension_keys(counted))
         sections = {
-            "checks": checks.validate_star(source, star),
-            "orphan_keys": checks.orphan_dimension_keys(star),
+            "checks": checks.all_checks(source, star, counted, orphans),
+            "orphan_keys": orphans,
             "case_variant_counts": spellings.case_variant_counts(spelt),
             "case_variant_examples": spellings.case_variant_examples(spelt),
-            "titles_by_year": figures.titles_by_year(star),
+            "titles_by_year": figures.titles_by_year(counted),
             "top_genres": figures.top_members(star, "genre"),
-            "titles_by_rating": figures.titles_by_rating(star),
-            "reconciliation": figures.reconciliation_summary(star, spelt),
+            "titles_by_rating": figures.titles_by_rating(counted),
+            "reconciliation": figures.reconciliation_summary(counted, spelt),
         }
         return _store_report(sections, report_dir)
 
@@ -51,9 +58,11 @@ def audit_mart(spark: SparkSession, data_dir: str, report_dir: str) -> dict[str,
     return audit_star(read_table(spark, data_dir, "mart_source"), read_mart(spark, data_dir), report_dir)
 
 
-def publish_and_check(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def publish_and_check(
+    raw: DataFrame, output_dir: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> dict[str, DataFrame]:
     """Export a catalogue's star to `star` in the output folder, and check the files that were written."""
-    export_star(star_of(raw), f"{output_dir}/star")
+    export_star(star_of(raw, date_formats=date_formats), f"{output_dir}/star")
     reloaded = load_export(raw.sparkSession, f"{output_dir}/star")
     with Workspace(raw.sparkSession, "audit") as workspace:
         # CSV cannot skip columns, so the fact is parsed once for all the checks of its keys.

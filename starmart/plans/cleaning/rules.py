@@ -1,11 +1,15 @@
 """The cleaning rules of the title catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_long_date
+from starmart.functions.dates import DEFAULT_DATE_FORMATS, parse_long_date
 from starmart.functions.text import strip, tidy
 from starmart.operators import cleaning
+from starmart.operators.profiling import null_counts
+from starmart.operators.reshape import union_all
 from starmart.schemas import CATALOG, NOT_SPECIFIED, UNKNOWN
 
 # The placeholder for a gap in each column that is expected to have gaps.
@@ -27,14 +31,14 @@ DURATION_MARKER = "min"
 TEXT_COLUMNS = [name for name in CATALOG.names if name not in ("date_added", "release_year")]
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Fill gaps, parse dates, tidy text and move running times out of the rating.
 
     Every row stays, columns beyond the catalogue's pass through, and nothing is shuffled.
     """
     return (
         raw.transform(cleaning.fill_missing, FILL_VALUES)
-        .transform(cleaning.parse_dates, "date_added")
+        .transform(cleaning.parse_dates, "date_added", date_formats)
         .transform(cleaning.normalize_text, TEXT_COLUMNS, NULL_TEXT)
         .transform(move_durations)
     )
@@ -56,10 +60,16 @@ def length_text() -> Column:
     return strip(F.when(rating_is_duration(), F.col("rating")).otherwise(F.col("duration")))
 
 
-def with_gaps_after_filling(profile: DataFrame) -> DataFrame:
-    """Add `n_null_after` to a profile of the raw catalogue: the nulls that no placeholder replaces."""
-    is_filled = F.col("column_name").isin(*FILL_VALUES)
-    return profile.withColumn("n_null_after", F.when(is_filled, 0).otherwise(F.col("n_null")))
+def gaps_after_filling(raw: DataFrame) -> DataFrame:
+    """The nulls `n_null_after` that are really left in each column once the placeholders are in."""
+    filled = cleaning.fill_missing(raw, FILL_VALUES)
+    return null_counts(filled, CATALOG.names).withColumnRenamed("n_null", "n_null_after")
+
+
+def gaps_before_and_after_filling(raw: DataFrame) -> DataFrame:
+    """Each column's `n_null` beside its `n_null_after`, which shows a fill that did not work."""
+    counts = union_all([null_counts(raw, CATALOG.names), gaps_after_filling(raw)]).groupBy("column_name")
+    return counts.agg(*(F.max(name).alias(name) for name in ("n_null", "n_null_after")))
 
 
 def date_outcomes(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.dashboard import visuals
+from starmart.plans.dashboard.drillthrough import refresh_drillthrough
 from starmart.plans.dashboard.refresh import refresh_dashboard
 from starmart.plans.dashboard.selection import Selection, filter_star
 from starmart.runtime.scratch import scratch_folder
@@ -22,6 +23,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(read_mart(spark, data_dir), scratch_folder(spark, "dashboard"))
 
 
+def member_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the figures that a click on any genre, country, director or actor shows, and return them."""
+    return refresh_drillthrough(read_mart(spark, data_dir), scratch_folder(spark, "dashboard"))
+
+
 def slice_star(spark: SparkSession, data_dir: str, selection: Selection = SLICERS) -> DataFrame:
     """The fact rows that are left by the year and type slicers."""
     return filter_star(read_mart(spark, data_dir), selection).fact

@@ -1,6 +1,6 @@
 """The dashboard queries in DuckDB SQL."""
 
-from starmart.plans.sql_terms import MART_ROWS, union
+from starmart.plans.sql_terms import BRIDGES, MART_ROWS, title_members, union
 
 _FACTS = f"SELECT show_id, cal_year, lower(show_type) AS show_type, lower(rating) AS rating FROM {MART_ROWS}"
 
@@ -65,3 +65,19 @@ TOP_COUNTRIES = """
     SELECT row_number() OVER (ORDER BY n_titles DESC, folded) AS place, *
     FROM (SELECT lower(country) AS folded, min(country) AS country, count(*) AS n_titles
         FROM mart_country link WHERE link.country IS NOT NULL AND show_id IS NOT NULL GROUP BY folded)"""
+
+_LINKS = union(f"SELECT '{name}' AS bridge, show_id, {name} AS member FROM ({title_members(name)})" for name in BRIDGES)
+_OTHERS = ", ".join(
+    f"if(clicked.bridge = '{name}', 1, count(DISTINCT seen.member) FILTER (seen.bridge = '{name}')) AS n_{plural}"
+    for name, plural in zip(BRIDGES, ("genres", "countries", "directors", "actors"))
+)
+MEMBER_DRILLTHROUGH = f"""
+    WITH links AS MATERIALIZED ({_LINKS}),
+    facts AS (
+        SELECT bridge, member, count(*) AS n_titles, count(*) FILTER (lower(show_type) = 'movie') AS n_movies,
+            count(*) FILTER (lower(show_type) = 'tv show') AS n_series
+        FROM links JOIN mart_fact USING (show_id) LEFT JOIN mart_type USING (type_key) GROUP BY ALL),
+    members AS (
+        SELECT clicked.bridge, clicked.member, {_OTHERS}
+        FROM links clicked JOIN links seen USING (show_id) GROUP BY 1, 2)
+    FROM facts JOIN members USING (bridge, member)"""

@@ -1,41 +1,34 @@
 """Turning the records of delivered CSV files into catalogue rows.
 
-A record is judged by its own text alone, so one large file is spread over as many tasks as many
-small ones.
+A record is judged by its own text and its file's header alone, so one large file is spread over as many
+tasks as many small ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import covers_record, is_integer, split_fields, unquote
-from starmart.functions.text import null_if_missing
-from starmart.runtime.output import store_all
-from starmart.schemas import CATALOG, CSV_RECORDS
+from starmart.functions.csv_fields import is_integer
+from starmart.runtime.output import store, store_all
+from starmart.runtime.scratch import Workspace
+from starmart.schemas import CATALOG, CATALOG_HEADERS, CSV_RECORDS
+from starmart.sources.csv_columns import file_layouts, split_columns
 
 
-def _is_data() -> Column:
+def is_data() -> Column:
+    """Whether a record is neither a header nor an empty line."""
     return (F.col("record_no") != 0) & (F.col("csv_text") != "")
 
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Add the catalogue's columns as text, and the `reason` why the record cannot be split, if any."""
-    # Coming from a generator, the fields are matched once and not again by every filter on them.
-    split = records.withColumn("fields", F.explode(F.array(split_fields("csv_text"))))
-    reason = F.when(~covers_record("fields", "csv_text"), "bad_quoting").when(
-        F.size("fields") > len(CATALOG), "too_many_fields"
-    )
-    values = {name: unquote(F.get("fields", place)) for place, name in enumerate(CATALOG.names)}
-    return (
-        split.withColumns({"reason": reason, **values})
-        .withColumns({name: null_if_missing(name) for name in CATALOG.names})
-        .drop("fields")
-    )
+def judge_records(records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """The data records, split as by `split_columns`, with a `reason` wherever they cannot be loaded."""
+    bad_year = F.when(~is_integer(F.col("release_year")), "bad_year")
+    split = split_columns(records.where(is_data()), CATALOG.names, layouts)
+    return split.withColumn("reason", F.coalesce("reason", bad_year))
 
 
-def judge_records(records: DataFrame) -> DataFrame:
-    """The data records, split, with a `reason` wherever they cannot be loaded."""
-    bad_year = F.when(~is_integer(F.col("release_year")), "bad_year")
-    return split_records(records.where(_is_data())).withColumn("reason", F.coalesce("reason", bad_year))
+def catalog_layouts(records: DataFrame) -> DataFrame:
+    """Where each file has the catalogue's columns, and which it lacks or has besides."""
+    return file_layouts(records, CATALOG.names, CATALOG_HEADERS)
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
@@ -49,16 +42,23 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*CSV_RECORDS.names, "reason")
 
 
-def ingest(records: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Store the `accepted` rows and the `rejected` records below the target folder and return them."""
-    judged = judge_records(records)
-    tables = {"accepted": accepted_rows(judged).drop("file_name"), "rejected": rejected_records(judged)}
-    return store_all(tables, target)
+def ingest(records: DataFrame, target: str, by_header: bool = False) -> dict[str, DataFrame]:
+    """Store the `accepted` rows and the `rejected` records below the target folder and return them.
+
+    With `by_header`, fields are placed by name and accepted rows keep their `file_name`. The table `files`
+    then reports each file's unknown and missing columns; all records of a file that lacks one are rejected.
+    """
+    report = {"files": store(catalog_layouts(records), target, "files")} if by_header else {}
+    judged = judge_records(records, report.get("files")).select(*CSV_RECORDS.names, "reason", *CATALOG.names)
+    with Workspace(records.sparkSession, "ingest") as workspace:
+        judged = workspace.save(judged.withColumn("csv_text", F.when(F.isnotnull("reason"), F.col("csv_text"))))
+        accepted = accepted_rows(judged) if by_header else accepted_rows(judged).drop("file_name")
+        return store_all({"accepted": accepted, "rejected": rejected_records(judged)}, target) | report
 
 
 def infer_file_schemas(records: DataFrame) -> DataFrame:
     """For each file and column: its values, how many are integers, and the type that fits them all."""
-    counts = _is_data() & F.col("reason").isNull()
+    counts = is_data() & F.col("reason").isNull()
     columns = [
         F.struct(
             F.lit(place).cast("long").alias("column_no"),
@@ -67,7 +67,7 @@ def infer_file_schemas(records: DataFrame) -> DataFrame:
         )
         for place, name in enumerate(CATALOG.names, start=1)
     ]
-    per_file = split_records(records).groupBy("file_name").agg(F.array(*columns).alias("columns"))
+    per_file = split_columns(records, CATALOG.names).groupBy("file_name").agg(F.array(*columns).alias("columns"))
     all_integers = (F.col("n_values") > 0) & (F.col("n_values") == F.col("n_integers"))
     return per_file.select("file_name", F.inline("columns")).withColumn(
         "inferred_type", F.when(all_integers, "bigint").otherwise("string")

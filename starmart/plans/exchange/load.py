@@ -1,15 +1,14 @@
 """The whole load job: from delivered CSV files to the star as CSV."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.profiling import null_counts
+from starmart.functions.dates import DEFAULT_DATE_FORMATS
 from starmart.operators.reshape import stack
-from starmart.plans.cleaning.rules import with_gaps_after_filling
+from starmart.plans.cleaning.rules import gaps_before_and_after_filling
 from starmart.plans.exchange.deliveries import ingest
 from starmart.plans.model.build import star_of
 from starmart.runtime.output import store
@@ -21,39 +20,35 @@ from starmart.sources.tables import require_paths
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def _delivered_records(spark: SparkSession, input_dir: str) -> Iterator[DataFrame]:
+def ingest_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Run `ingest` on the CSV files of a folder, whatever the order and number of their columns."""
     require_paths(spark, {input_dir: input_dir})
     with Workspace(spark, "deliveries") as workspace:
-        yield workspace.save(read_records(spark, input_dir))
-
+        return ingest(read_records(spark, input_dir, workspace.save), output_dir, by_header=True)
 
-def ingest_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Run `ingest` alone on the CSV files of a folder."""
-    with _delivered_records(spark, input_dir) as records:
-        return ingest(records, output_dir)
 
+def load_deliveries(
+    spark: SparkSession, input_dir: str, output_dir: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> DataFrame:
+    """Load, profile, clean, model and export CSV files, and count the records of each exported table.
 
-def load_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Run `load_records` on the CSV files of a folder."""
-    with _delivered_records(spark, input_dir) as records:
-        return load_records(records, output_dir)
+    Below the output folder it replaces the tables of `ingest`, `missing_values` with the gaps before and
+    after filling, and `star` with the eight CSV tables. The export fails if a rating still holds a running time.
+    """
+    return _profile_and_export(ingest_deliveries(spark, input_dir, output_dir)["accepted"], output_dir, date_formats)
 
 
 def load_records(records: DataFrame, output_dir: str) -> DataFrame:
-    """Load, profile, clean, model and export CSV records, and count the records of each exported table.
+    """As `load_deliveries`, for a table of records whose fields are in the catalogue's order."""
+    return _profile_and_export(ingest(records, output_dir)["accepted"], output_dir, DEFAULT_DATE_FORMATS)
 
-    Below the output folder it replaces `accepted` and `rejected` (see `ingest`), `missing_values` with
-    the gaps before and after filling, and `star` with the eight CSV tables. The export fails if a
-    rating still holds a running time.
-    """
-    raw = ingest(records, output_dir)["accepted"]
 
-    gaps = store(with_gaps_after_filling(null_counts(raw)), output_dir, "missing_values")
+def _profile_and_export(raw: DataFrame, output_dir: str, date_formats: Sequence[str]) -> DataFrame:
+    gaps = store(gaps_before_and_after_filling(raw), output_dir, "missing_values")
     for column, before, after in gaps.collect():
         log.info("%s: %d values missing, %d after filling", column, before, after)
 
-    export_star(star_of(raw), f"{output_dir}/star")
-    exported = load_export(records.sparkSession, f"{output_dir}/star").tables()
+    export_star(star_of(raw, date_formats=date_formats), f"{output_dir}/star")
+    exported = load_export(raw.sparkSession, f"{output_dir}/star").tables()
     sizes = {name: table.agg(F.count("*").alias("n_rows")) for name, table in exported.items()}
     return stack(sizes, "table_name")

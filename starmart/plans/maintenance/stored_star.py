@@ -1,10 +1,13 @@
 """A stored star that is kept current batch by batch, without rebuilding it or renumbering a key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart import schemas
+from starmart.functions.dates import DEFAULT_DATE_FORMATS
 from starmart.operators.cleaning import blank_missing_tokens
 from starmart.operators.joins import join_skewed
 from starmart.operators.modeling import calendar_dimension, new_dimension_rows
@@ -42,8 +45,9 @@ def _traced(rows: DataFrame) -> DataFrame:
 class StoredStar:
     """The star in a folder. Each batch changes all tables at once, and can be applied twice without harm."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS):
         self._tables = LayeredTables(spark, folder, TABLES)
+        self._date_formats = date_formats
 
     def is_seeded(self) -> bool:
         """Whether the folder holds a star."""
@@ -52,7 +56,7 @@ class StoredStar:
     def seed(self, raw: DataFrame) -> None:
         """Build and store the star of the starting catalogue, unless that has been done."""
         if not self.is_seeded():
-            self._tables.commit(star_of(_traced(raw), carry=[SOURCE_ID]).tables())
+            self._tables.commit(star_of(_traced(raw), [SOURCE_ID], self._date_formats).tables())
 
     def merge(self, changes: DataFrame) -> None:
         """Replace the fact and bridge rows of the changed titles, and extend the dimensions for them."""
@@ -60,7 +64,7 @@ class StoredStar:
             winners = workspace.save(effective_changes(changes, self._tables.read("versions")))
             if winners.isEmpty():
                 return
-            star, titles = self.star(), clean(_traced(new_rows(winners)))
+            star, titles = self.star(), clean(_traced(new_rows(winners)), self._date_formats)
             dimensions = extended_dimensions(star, titles)
             days = star.dimension("date").select("cal_date").union(titles.select("date_added"))
             self._tables.commit(

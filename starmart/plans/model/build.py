@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import date_key
+from starmart.functions.dates import DEFAULT_DATE_FORMATS, date_key
+from starmart.operators.cleaning import blank_missing_tokens
 from starmart.operators.modeling import (
     ListRule,
     calendar_dimension,
@@ -16,9 +17,9 @@ from starmart.operators.modeling import (
 )
 from starmart.operators.reshape import stack
 from starmart.plans.cleaning.rules import clean
+from starmart.plans.exchange.inputs import open_catalog
 from starmart.runtime.parallel import for_each
 from starmart.sources.star_files import read_star, write_star
-from starmart.sources.tables import open_catalog
 from starmart.star import Star
 
 # How each bridge splits its list. Genres and countries keep empty items, so no title loses its last link.
@@ -46,13 +47,25 @@ def build_fact(titles: DataFrame, dimensions: Mapping[str, DataFrame], carry: Se
     return rows.select(*carry, *schemas.STAR["fact_title"].names)
 
 
-def star_of(raw: DataFrame, carry: Sequence[str] = ()) -> Star:
+def published_keys(raw: DataFrame, published: Star) -> DataFrame:
+    """Each listing's `show_id` with its keys in a published star, null where a dimension lacks its label.
+
+    Labels are compared as they come back from an export, so a missing one finds the row whose label is null.
+    """
+    titles = blank_missing_tokens(clean(raw))
+    for name, label in schemas.DIMENSION_LABELS.items():
+        key = f"{name}_key"
+        titles = lookup_key(titles, published.dimension(name).groupBy(label).agg(F.min(key).alias(key)), label, key)
+    return titles.select("show_id", "type_key", "rating_key")
+
+
+def star_of(raw: DataFrame, carry: Sequence[str] = (), date_formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Star:
     """Clean a raw catalogue and model it. Columns in `carry` are kept on fact and bridge rows.
 
     Each table reads only the source columns that it needs, which costs less than caching the cleaned
     catalogue for all eight.
     """
-    titles = clean(raw)
+    titles = clean(raw, date_formats)
 
     def build(table: str) -> DataFrame:
         kind, name = table.split("_")
@@ -69,12 +82,14 @@ def star_of(raw: DataFrame, carry: Sequence[str] = ()) -> Star:
     return star
 
 
-def rebuild_star(spark: SparkSession, source: str, target: str) -> Star:
+def rebuild_star(
+    spark: SparkSession, source: str, target: str, date_formats: Sequence[str] = DEFAULT_DATE_FORMATS
+) -> Star:
     """Replace the star in the target folder by that of the raw catalogue at `source`.
 
     The result depends on the source alone, so a run that was stopped is repaired by running it again.
     """
-    write_star(star_of(open_catalog(spark, source)), target)
+    write_star(star_of(open_catalog(spark, source), date_formats=date_formats), target)
     return read_star(spark, target)
 
 

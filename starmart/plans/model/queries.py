@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.dates import LONG_DATE_FORMAT
 from starmart.operators import modeling
 from starmart.plans.cleaning.rules import clean
-from starmart.plans.model.build import rebuild_star, star_of, table_sizes
+from starmart.plans.model.build import published_keys, rebuild_star, star_of, table_sizes
 from starmart.plans.model.serving import wide_titles
 from starmart.runtime.output import store
 from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import read_catalog, read_mart, read_table, table_path
 from starmart.star import Star
 
+MIXED_DATE_FORMATS = (LONG_DATE_FORMAT, "MMM d, yyyy", "yyyy-MM-dd", "d/M/yyyy")
+
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
     return star_of(read_table(spark, data_dir, "catalog_raw"))
@@ -23,6 +26,12 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(rebuild_star(spark, table_path(data_dir, "catalog_raw"), scratch_folder(spark, "star")))
 
 
+def mixed_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the star with four date formats accepted, and give each fact row's day in its calendar."""
+    star = rebuild_star(spark, table_path(data_dir, "catalog_raw"), scratch_folder(spark, "star"), MIXED_DATE_FORMATS)
+    return star.denormalized("date").select("show_id", "title", "date_key", "cal_date")
+
+
 def fact_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per listing, with keys in place of type, rating and date."""
     return star_of(read_catalog(spark, data_dir)).fact
@@ -70,13 +79,7 @@ def bridge_actor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the cleaned listings against the published dimensions. A label that they lack gets no key."""
-    titles = clean(read_table(spark, data_dir, "catalog_raw"))
-    mart = read_mart(spark, data_dir)
-    for name, label in schemas.DIMENSION_LABELS.items():
-        key = f"{name}_key"
-        first_keys = mart.dimension(name).groupBy(label).agg(F.min(key).alias(key))
-        titles = modeling.lookup_key(titles, first_keys, label, key)
-    return titles.select("show_id", "type_key", "rating_key")
+    return published_keys(read_table(spark, data_dir, "catalog_raw"), read_mart(spark, data_dir))
 
 
 def lookup_date_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The modelling queries in DuckDB SQL."""
 
-from starmart.plans.sql_terms import BRIDGES, MART_ROWS, bridge, cleaned, union
+from starmart.plans.sql_terms import BRIDGES, MART_ROWS, bridge, cleaned, long_date, present, strip, tidy, union
 
 
 def star_tables(raw: str) -> dict[str, str]:
@@ -49,10 +49,25 @@ BUILD_STAR = union(
 
 DATE_SPINE = f"SELECT cal_date FROM ({DIM_DATE})"
 
+MIXED_DATE_LOAD = f"""
+    WITH texts AS (SELECT *, {strip("date_added")} AS text FROM catalog_raw),
+    days AS (
+        SELECT *, CASE
+            WHEN regexp_full_match(text, '[A-Za-z]{{3}} [0-9][0-9]?, [0-9]{{4}}') THEN try_strptime(text, '%b %d, %Y')
+            WHEN regexp_full_match(text, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') THEN try_strptime(text, '%Y-%m-%d')
+            WHEN regexp_full_match(text, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}') THEN try_strptime(text, '%d/%m/%Y')
+            ELSE {long_date("text")} END::DATE AS day
+        FROM texts)
+    SELECT {tidy("coalesce(show_id, 'nan')")} AS show_id, {tidy("coalesce(title, 'nan')")} AS title,
+        strftime(cal_date, '%Y%m%d')::BIGINT AS date_key, cal_date
+    FROM (SELECT *, CASE WHEN year(day) > 0 THEN day END AS cal_date FROM days)"""
+
 LOOKUP_KEYS = f"""
-    SELECT show_id,
-        (SELECT min(type_key) FROM mart_type WHERE show_type = titles.show_type) AS type_key,
-        (SELECT min(rating_key) FROM mart_rating WHERE rating = titles.rating) AS rating_key
+    SELECT {present("show_id")} AS show_id,
+        (SELECT min(type_key) FROM mart_type
+            WHERE show_type IS NOT DISTINCT FROM {present("titles.show_type")}) AS type_key,
+        (SELECT min(rating_key) FROM mart_rating
+            WHERE rating IS NOT DISTINCT FROM {present("titles.rating")}) AS rating_key
     FROM ({cleaned("catalog_raw")}) titles"""
 
 LOOKUP_DATE_KEY = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import profiling
 from starmart.operators.cleaning import fill_missing
-from starmart.plans.cleaning.rules import FILL_VALUES, with_gaps_after_filling
+from starmart.plans.cleaning.rules import FILL_VALUES, gaps_after_filling
 from starmart.sources.tables import read_catalog, read_table
 
 # The columns that should follow a format, unlike free text and lists.
@@ -13,7 +13,8 @@ FORMATTED_COLUMNS = ("show_id", "show_type", "date_added", "rating", "duration")
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, gaps and exact variety of every raw column, and the gaps left after filling."""
-    return with_gaps_after_filling(profiling.profile_values(read_catalog(spark, data_dir)))
+    gaps_left = gaps_after_filling(read_table(spark, data_dir, "catalog_raw"))
+    return profiling.profile_values(read_catalog(spark, data_dir)).join(gaps_left, "column_name")
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:

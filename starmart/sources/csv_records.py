@@ -1,44 +1,60 @@
 """Delivered CSV files as a table of records, however large a single file is.
 
 Spark's own reader gives each file with quoted line breaks to one task, because a task that starts in
-the middle of a file cannot know whether it is inside quotes. Here every block of a file is scanned
-for both possibilities. A second scan over one summary row per block then settles which one holds.
+the middle of a file cannot know whether it is inside quotes. Here every line is read once and judged for
+both possibilities. One summary row per block of a file then settles which of them holds.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from starmart.functions.csv_fields import ends_inside_quotes
+from starmart.functions.csv_fields import completes_record, ends_inside_quotes
+from starmart.runtime.scratch import Workspace, materialize
 
-# A block with more lines than this and no end of a record fails the job, before that record fills a task.
-RUNAWAY_LINES = 10_000
+BLOCK = ["file_name", "block"]
 
 
-def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
+def read_records(
+    spark: SparkSession, path: str | list[str], save: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """One stored row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
 
-    Records end at LF or CRLF outside quotes. A quote that is never closed draws the following lines
-    into its record, up to the next quote; they are kept there and end up in quarantine with it.
+    Records end at LF or CRLF outside quotes. A quote reaches over a line end only if it is then closed
+    soundly. Otherwise its line is a bad record by itself, and reading resumes with the next line.
     """
-    lines = _scan_lines(spark, path)
-    lines = lines.join(_block_entries(lines), ["file_name", "block"])
+    with Workspace(spark, "lines") as workspace:
+        lines = _quote_states(workspace.save(_scan_lines(spark, path)), workspace)
+        lines = lines.join(workspace.save(_block_entries(lines)), BLOCK)
+        return save(_assemble(lines))
+
 
+def _assemble(lines: DataFrame) -> DataFrame:
+    """Number the records. Only the lines of those that have several are brought together."""
     ends_record = ~F.when(F.col("entered_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
-    ended = F.count_if(ends_record).over(_up_to_here(["file_name", "block"], "line"))
+    starts_record = F.coalesce(F.lag(ends_record).over(Window.partitionBy(*BLOCK).orderBy("line")), ~F.col("entered_open"))
+    ended = F.count_if(ends_record).over(_up_to_here(BLOCK, "line"))
     record_no = F.col("records_before") + ended - ends_record.cast("long")
-    pieces = lines.withColumn("record_no", record_no)
+    pieces = lines.withColumns({"record_no": record_no, "is_whole": starts_record & ends_record})
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    records = pieces.groupBy("file_name", "record_no").agg(
-        F.min("line").alias("record_id"),
-        F.regexp_replace(F.array_join(in_order["text"], "\n"), r"\r\z", "").alias("csv_text"),
+    parts = pieces.where("NOT is_whole").groupBy("file_name", "record_no")
+    joined = parts.agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
+    return joined.union(pieces.where("is_whole").select(joined.columns)).select(
+        F.col("line").alias("record_id"),
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "record_no",
+        _without_carriage_return(F.col("text")).alias("csv_text"),
     )
-    plain_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return records.select("record_id", plain_path.alias("file_name"), "record_no", "csv_text")
 
 
-def _up_to_here(groups: list[str], order: str) -> WindowSpec:
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _up_to_here(groups: list[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
@@ -62,25 +78,38 @@ def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line, with the quote state after it for both states in which its block may start."""
-    text = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+    """Every line, whether it `opens` a quote, and whether it `closes` an open one well; null if that stays open."""
+    line, has_quote = _without_carriage_return(F.col("value")), F.col("value").contains('"')
+    ends_open_quote = has_quote & ~ends_inside_quotes(F.concat(F.lit('"'), line))
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        ends_inside_quotes(text).alias("open_if_closed"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("open_if_open"),
+        F.col("value").alias("text"),
+        (has_quote & ends_inside_quotes(line)).alias("opens"),
+        F.when(ends_open_quote, completes_record(line)).alias("closes"),
     )
-    return _chain(lines, _up_to_here(["file_name", "block"], "line"))
+
+
+def _quote_states(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """The quote state after each line, for both states in which its block may start."""
+
+    def next_closes(groups: list[str], order: str) -> Column:
+        later = _up_to_here(groups, F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("closes", ignorenulls=True).over(later)
+
+    first_closes = F.min_by("closes", F.when(F.isnotnull("closes"), F.col("line"))).alias("closes")
+    ahead = lines.groupBy(*BLOCK).agg(first_closes).select(*BLOCK, next_closes(["file_name"], "block").alias("beyond"))
+    will_close = F.coalesce(next_closes(BLOCK, "line"), "beyond", F.lit(False))
+    effects = {"open_if_closed": F.col("opens") & will_close, "open_if_open": F.isnull("closes")}
+    return _chain(lines.join(workspace.save(ahead), BLOCK).withColumns(effects), _up_to_here(BLOCK, "line"))
 
 
 def _block_entries(lines: DataFrame) -> DataFrame:
     """For each block: whether it starts inside quotes, and how many records of its file end before it."""
-    blocks = lines.groupBy("file_name", "block").agg(
+    blocks = lines.groupBy(*BLOCK).agg(
         F.count_if(~F.col("open_if_closed")).alias("ends_if_closed"),
         F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
-        F.count("*").alias("n_lines"),
         F.max_by("open_if_closed", "line").alias("open_if_closed"),
         F.max_by("open_if_open", "line").alias("open_if_open"),
     )
@@ -88,8 +117,4 @@ def _block_entries(lines: DataFrame) -> DataFrame:
     entered_open = F.lag("open_if_closed", 1, False).over(Window.partitionBy("file_name").orderBy("block"))
     blocks = _chain(blocks, earlier_blocks).withColumn("entered_open", entered_open)
     ends = F.when(F.col("entered_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    runaway = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
-    is_swallowed = (ends == 0) & (F.col("n_lines") > RUNAWAY_LINES)
-    blocks = blocks.withColumn("ends", F.when(is_swallowed, runaway).otherwise(ends))
-    records_before = F.sum("ends").over(earlier_blocks) - F.col("ends")
-    return blocks.select("file_name", "block", "entered_open", records_before.alias("records_before"))
+    return blocks.select(*BLOCK, "entered_open", (F.sum(ends).over(earlier_blocks) - ends).alias("records_before"))

@@ -27,7 +27,11 @@ _DIALECT = {
 
 
 def write_csv(
-    table: DataFrame, path: str, headers: Mapping[str, str] | None = None, bom: bool = True
+    table: DataFrame,
+    path: str,
+    headers: Mapping[str, str] | None = None,
+    bom: bool = True,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
     """Write a folder of UTF-8 CSV files, replacing an earlier one.
 
@@ -43,7 +47,7 @@ def write_csv(
         return F.when(value, "True").when(~value, "False") if field.dataType == BooleanType() else value
 
     writer = replacing(table.select(*map(cell, table.schema)).toDF(*names), path)
-    writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_csv(
@@ -53,7 +57,7 @@ def read_csv(
     headers: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read trusted CSV files, in which the `missing` texts mean null. A malformed record fails the job.
+    """Read exported CSV files, in which the `missing` texts mean null. A malformed record fails the job.
 
     With a schema, each file's header must match it, as respelt by `headers`. Without one, names come
     from the header and types from `infer_types`. For deliveries that may hold bad records or very large

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.runtime import files
 from starmart.runtime.parallel import spread
-from starmart.sources.csv_tables import read_csv
 from starmart.star import Star
 
 # What the tables of the published star, the mart, are called in a data folder.
@@ -66,14 +65,6 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "catalog_raw"))
 
 
-def open_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """A raw catalogue at any path: CSV if the path ends in `.csv`, otherwise Parquet."""
-    require_paths(spark, {path: path})
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schemas.CATALOG, schemas.CATALOG_HEADERS)
-    return spread(spark.read.schema(schemas.CATALOG).parquet(path))
-
-
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered CSV files, ready for parsing on all cores."""
     return spread(read_table(spark, data_dir, "catalog_csv"))

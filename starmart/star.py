@@ -4,6 +4,7 @@ import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart import schemas
 
@@ -43,6 +44,21 @@ class Star:
         """The same star with some of its tables exchanged."""
         return Star(lambda name: tables[name] if name in tables else self.table(name))
 
+    def counted(self, save: Callable[[DataFrame], DataFrame] | None = None) -> "Star":
+        """The star with a fact of the three keys, `n_rows`, and `n_titles` of those with an id.
+
+        With `save`, rows of equal keys are summed and stored, so that many reports share one scan of the fact.
+        A star that is counted already stays as it is.
+        """
+        if "n_rows" in self.fact.columns:
+            return self
+        keys = [f"{name}_key" for name in schemas.DIMENSIONS]
+        if save:
+            counts = save(self.fact.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count("show_id").alias("n_titles")))
+        else:
+            counts = self.fact.selectExpr(*keys, "1L AS n_rows", "bigint(show_id IS NOT NULL) AS n_titles")
+        return self.with_tables(fact_title=counts)
+
     def denormalized(self, *dimensions: str) -> DataFrame:
         """The fact with the attributes of the named dimensions, null where a key leads nowhere."""
         rows = self.fact

@@ -1,15 +1,18 @@
 """Streams that append: loading deliveries as they arrive, and checking fact rows on their way in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart import schemas
+from starmart.functions.dates import DEFAULT_DATE_FORMATS
 from starmart.operators.reshape import count_side_by_side
 from starmart.plans.audit.checks import ORPHAN_FLAGS, flag_orphans
 from starmart.plans.cleaning.rules import clean
-from starmart.plans.exchange.deliveries import accepted_rows, judge_records, rejected_records
+from starmart.plans.exchange.deliveries import accepted_rows, catalog_layouts, judge_records, rejected_records
 from starmart.plans.model.build import build_bridge
 from starmart.runtime import files
 from starmart.runtime.scratch import Workspace
@@ -23,13 +26,19 @@ QUARANTINED_FACTS = StructType(
 )
 
 
-def _load_records(records: DataFrame, target: str, batch_id: int) -> None:
-    judged = judge_records(records).persist()
+def _load_records(
+    records: DataFrame,
+    target: str,
+    batch_id: int,
+    layouts: DataFrame | None = None,
+    date_formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+) -> None:
+    judged = judge_records(records, layouts).persist()
     try:
         tables = {
-            "titles": clean(accepted_rows(judged)),
+            "titles": clean(accepted_rows(judged), date_formats),
             "rejected": rejected_records(judged),
-            "files": records.select("file_name").distinct(),
+            "files": records.select("file_name").distinct() if layouts is None else layouts,
         }
         titles = append_batch(tables, target, batch_id)["titles"]
     finally:
@@ -46,9 +55,14 @@ def start_csv_load(records: DataFrame, target: str, every: str | None = None) ->
 
 
 def start_folder_load(
-    spark: SparkSession, inbox: str, target: str, every: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    inbox: str,
+    target: str,
+    every: str | None = None,
+    files_per_batch: int = 1000,
+    date_formats: Sequence[str] = DEFAULT_DATE_FORMATS,
 ) -> StreamingQuery:
-    """As `start_csv_load`, for the CSV files that appear in a folder.
+    """As `start_csv_load`, for the CSV files that appear in a folder. Fields are placed by their headers.
 
     The stream carries only the files' names, so that each file can still be read by many tasks.
     """
@@ -58,7 +72,8 @@ def start_folder_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         if names := [files.escape_glob(row.path) for row in batch.collect()]:
             with Workspace(spark, "deliveries") as workspace:
-                _load_records(workspace.save(read_records(spark, names)), target, batch_id)
+                records = read_records(spark, names, workspace.save)
+                _load_records(records, target, batch_id, workspace.save(catalog_layouts(records)), date_formats)
 
     return start_batches(paths, load, target, every)
 

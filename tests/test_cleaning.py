@@ -47,7 +47,7 @@ def test_dates_need_the_exact_shape_unless_other_formats_are_given(spark):
     texts = frame(spark, [("\xa0MARCH 07, 2021",), (" 2021-03-07",), ("Mar 7, 2021",), (None,)], "d string")
     day = dt.date(2021, 3, 7)
     assert [row.d for row in cleaning.parse_dates(texts, "d").collect()] == [day, None, None, None]
-    lenient = cleaning.parse_dates(texts, "d", ["yyyy-MM-dd", "MMM d, yyyy"])
+    lenient = cleaning.parse_dates(texts, "d", ["MMMM d, yyyy", "yyyy-MM-dd", "MMM d, yyyy"])
     assert [row.d for row in lenient.collect()] == [day, day, day, None]
 
 

@@ -1,16 +1,19 @@
 """The command line, from a made-up CSV catalogue to its audit and dashboard."""
 
+import pandas as pd
 import pytest
 
 from starmart import schemas
 from starmart.cli import AUDIT_FAILED, INPUT_MISSING, main
 from starmart.plans.dashboard.sql import KPI_CARDS
+from starmart.plans.model.build import star_of
 from starmart.sources.csv_tables import write_csv
 from starmart.sources.tables import table_path
 from starmart.streaming import monitors
 from starmart.streaming.sinks import read_upserted
 from starmart.streaming.sql import STREAM_GENRE_TREND
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
+from tests.made_up import write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,6 +32,31 @@ def test_ingest_build_export_and_audit(source, tmp_path, capsys):
     assert "Mei Lin-Wu" in capsys.readouterr().out
 
 
+def test_other_date_formats_reach_the_calendar(spark, tmp_path):
+    texts = ["March 7, 2021", " MAR 8, 2021", "2021-03-09", "10/3/2021", "2021-3-11", "30/2/2021", "March 2021"]
+    write_file(tmp_path / "raw.parquet", [{"date_added": text} for text in texts], schemas.CATALOG)
+    formats = ["--date-formats", "MMMM d, yyyy", "MMM d, yyyy", "yyyy-MM-dd", "d/M/yyyy"]
+    assert main(["build", f"{tmp_path}/raw.parquet", f"{tmp_path}/star", *formats]) == 0
+    days = [(20210307,), (20210308,), (20210309,), (20210310,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/star/dim_date").select("date_key")) == days
+    assert rows_of(spark.read.parquet(f"{tmp_path}/star/fact_title").select("date_key")) == days + [(None,)] * 3
+
+
+def test_plain_files_of_another_program_are_audited_once_all_are_there(source, edge_catalog, tmp_path, capsys):
+    def hand_over(names):
+        for name in names:
+            table = pd.DataFrame(star.table(name).collect(), columns=star.table(name).columns)
+            table.rename(columns=schemas.STAR_HEADERS).iloc[:, ::-1].to_csv(tmp_path / f"{name}.csv", index=False)
+
+    star, late = star_of(edge_catalog), ["dim_date", "bridge_actor"]
+    hand_over(set(schemas.STAR) - set(late))
+    assert main(["audit", f"{tmp_path}/absent.csv", str(tmp_path), f"{tmp_path}/report"]) == INPUT_MISSING
+    assert "absent.csv, dim_date, bridge_actor" in capsys.readouterr().err
+    assert main(["handover", str(tmp_path), f"{tmp_path}/report"]) == INPUT_MISSING
+    hand_over(late)
+    assert main(["audit", source, str(tmp_path), f"{tmp_path}/report"]) == 0
+
+
 def test_dashboard_of_a_refreshed_star(spark, source, empty_dir, tmp_path):
     assert main(["refresh", source, table_path(empty_dir, "catalog_changes"), f"{tmp_path}/star"]) == 0
     assert main(["dashboard", f"{tmp_path}/star", str(tmp_path)]) == 0

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 from starmart import schemas
 from starmart.functions.text import MISSING_TOKENS
 from starmart.plans.exchange.deliveries import accepted_rows, judge_records
-from starmart.plans.exchange.load import load_deliveries
+from starmart.plans.exchange.inputs import UnreadableCsvError, open_catalog
+from starmart.plans.exchange.load import ingest_deliveries, load_deliveries
 from starmart.plans.model.build import star_of
 from starmart.sources.csv_records import read_records
 from starmart.sources.csv_tables import read_csv, write_csv
@@ -18,6 +20,7 @@ from starmart.sources.star_files import as_published, export_star, load_export
 from starmart.sources.tables import MissingTablesError
 from tests.compare import in_order, rows_of
 from tests.made_up import EDGE_CATALOG, frame
+from tests.work import recording_plans
 
 HEADER = [schemas.CATALOG_HEADERS.get(name, name) for name in schemas.CATALOG.names]
 TROUBLE = ['"', '"', ",", "\\", "\r", "\n", "\n", " ", "a", "#", "\0", "\t", "\N{ZERO WIDTH NO-BREAK SPACE}", "é"]
@@ -80,11 +83,66 @@ def test_files_cut_into_many_blocks_give_the_same_records(spark, settings, tmp_p
     ]
 
 
-def test_a_quote_that_swallows_whole_blocks_is_reported(spark, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "64k"})
-    (tmp_path / "a.csv").write_text('header\n"' + "x\n" * 100_000)
-    with pytest.raises(Exception, match="never closed in .*a.csv"):
-        read_records(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("block_bytes", ["128m", "2k"])
+def test_a_bad_quote_costs_only_its_own_line(spark, settings, tmp_path, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    bad = 'x,Movie,"never closed,a'
+    styles = {
+        "plain": "s{},Movie,Title",
+        "all quoted": '"s{}","Movie","Title"',
+        "leading comma": 's{},Movie,", Title"',
+        "empty quoted": 's{},"",Title',
+        "line breaks": 's{},Movie,"Two\nlines"',
+    }
+    contents = {name: [bad, *map(style.format, range(300))] for name, style in styles.items()}
+    contents |= {"bad alone": [bad], "sound alone": contents["plain"][1:]}
+    (tmp_path / "in").mkdir()
+    for name, records in contents.items():
+        (tmp_path / "in" / name).write_text("\n".join([as_record(HEADER), *records, ""]))
+
+    stored = ingest_deliveries(spark, str(tmp_path / "in"), str(tmp_path))
+    accepted = Counter(row.file_name.rpartition("/")[2] for row in stored["accepted"].collect())
+    assert accepted == dict.fromkeys([*styles, "sound alone"], 300)
+    assert rows_of(stored["rejected"].select("record_no", "csv_text", "reason")) == [(1, bad, "bad_quoting")] * 6
+
+
+def test_fields_are_placed_by_header_and_foreign_files_are_set_aside(spark, tmp_path):
+    contents = {
+        "reversed": [["note", *HEADER[::-1]], *(["x", *row[::-1]] for row in EDGE_CATALOG)],
+        "short": [HEADER, ["s7", "Movie"]],
+        "foreign": [["a", *HEADER[1:]], ["1", "2"]],
+    }
+    (tmp_path / "in").mkdir()
+    for name, rows in contents.items():
+        (tmp_path / "in" / name).write_text("\r\n".join(map(as_record, rows)), "utf-8-sig", newline="")
+
+    stored = ingest_deliveries(spark, str(tmp_path / "in"), str(tmp_path))
+    assert rows_of(stored["accepted"].drop("file_name")) == [*EDGE_CATALOG, ("s7", "Movie", *[None] * 10)]
+    assert rows_of(stored["rejected"].select("csv_text", "reason")) == [("1,2", "missing_columns")]
+    report = rows_of(stored["files"].select("unknown_columns", "missing_columns"))
+    assert report == [([], []), (["a"], ["show_id"]), (["note"], [])]
+
+
+def test_one_large_catalogue_is_parsed_once_and_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [[HEADER[1], HEADER[0], *HEADER[2:]], *(["Movie", f"s{n}", "Two\nlines"] for n in range(3000))]
+    (tmp_path / "a.csv").write_text("\n".join(map(as_record, rows)))
+    with recording_plans(spark) as plans:
+        raw = open_catalog(spark, str(tmp_path / "a.csv"))
+        assert raw.where("show_type = 'Movie' AND title = 'Two\\nlines'").select("show_id").distinct().count() == 3000
+        assert star_of(raw).bridge("actor").count() == 3000
+    assert "".join(plans).count("FileScan text") == 1
+    assert len(raw.inputFiles()) > 4
+
+
+@pytest.mark.parametrize(
+    ("rows", "complaint"),
+    [([HEADER[1:], ["x"]], "record 1: missing_columns show_id"), ([HEADER, ["a"], "abcdefgh"], "2: bad release_year")],
+)
+def test_a_catalogue_that_cannot_be_loaded_whole_is_reported(spark, tmp_path, rows, complaint):
+    (tmp_path / "a.csv").write_text("\n".join(map(as_record, rows)))
+    with pytest.raises(UnreadableCsvError, match=complaint):
+        open_catalog(spark, str(tmp_path / "a.csv"))
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
@@ -132,7 +190,7 @@ def test_load_job_sets_bad_records_aside_and_replaces_its_output(spark, tmp_path
             "fact_title": 6, "dim_type": 2, "dim_rating": 4, "dim_date": 5,
             "bridge_genre": 8, "bridge_country": 9, "bridge_director": 6, "bridge_actor": 9,
         }
-    assert rows_of(spark.read.parquet(f"{output}/accepted")) == EDGE_CATALOG
+    assert rows_of(spark.read.parquet(f"{output}/accepted").drop("file_name")) == EDGE_CATALOG
     assert rows_of(spark.read.parquet(f"{output}/rejected").select("record_no", "reason")) == [(5, "too_many_fields")]
     gaps = rows_of(spark.read.parquet(f"{output}/missing_values"))
     assert {("duration", 2, 0), ("description", 1, 1)} <= set(gaps)

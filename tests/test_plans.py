@@ -1,6 +1,7 @@
 """The physical plans: what is shuffled, broadcast and split decides whether a job scales."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
@@ -8,12 +9,18 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_skewed
 from starmart.operators.ordering import top_k_per_group
+from starmart.plans.audit.queries import verify_star
 from starmart.plans.cleaning.queries import repair_misplaced_durations
 from starmart.plans.cleaning.rules import clean
+from starmart.plans.exchange.queries import csv_ingest
 from starmart.plans.model.build import star_of
 from starmart.runtime.parallel import spread
 from starmart.runtime.scratch import materialize
-from starmart.sources.tables import read_table
+from starmart.schemas import CHANGES
+from starmart.sources.tables import read_table, stream_table
+from starmart.streaming.cards import read_kpi_cards, start_kpi_cards
+from tests.made_up import write_file
+from tests.work import counting_rows, recording_plans
 
 
 def plan_of(table, mode: str = "simple") -> str:
@@ -46,6 +53,32 @@ def test_filters_reach_the_scan(spark, sample_dir):
     assert "StringContains(rating,min)" in plan_of(repair_misplaced_durations(spark, sample_dir), "formatted")
 
 
+def test_the_audit_scans_the_fact_three_times(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    with recording_plans(spark) as plans:
+        verify_star(spark, sample_dir).collect()
+    assert "".join(plans).count("mart_fact.parquet") == 3
+
+
+def test_ingesting_splits_each_record_once(spark, sample_dir):
+    with recording_plans(spark) as plans:
+        csv_ingest(spark, sample_dir).collect()
+    assert "".join(plans).count("regexp_extract_all") == 1
+
+
+def test_one_change_reads_a_small_part_of_the_cards_state(spark, tmp_path):
+    raw = spark.range(100_000).selectExpr("string(id) AS show_id", "'Movie' AS show_type", "string(id) AS director")
+    time = dt.datetime(2026, 1, 1)
+    change = {"change_id": 1, "change_kind": "delete", "changed_at": time, "received_at": time, "show_id": "7"}
+    for number, changes in enumerate([[], [change]]):
+        write_file(tmp_path / "catalog_changes.parquet" / f"{number}.parquet", changes, CHANGES)
+        with counting_rows(spark) as rows:
+            feed = stream_table(spark, str(tmp_path), "catalog_changes")
+            start_kpi_cards(feed, raw, f"{tmp_path}/cards").awaitTermination()
+    assert read_kpi_cards(spark, f"{tmp_path}/cards").collect() == [(99_999, 99_999, 0, 99_999)]
+    assert rows["read"] < 3000
+
+
 def test_dimensions_are_broadcast_by_their_measured_size_only(raw, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     plan = plan_of(star_of(raw).fact)
