@@ -1,8 +1,9 @@
 """A table from 64-bit hashes to rows of integers, stored as sorted arrays that workers map into memory.
 
-A hash belongs to the shard `hash % n_shards`. A shard's file holds 64-bit numbers: the count of keys, the
-width of a row, the code mask, the sorted keys, and the rows. Few different rows of counts occur, so a shard
-may store each once and keep its number in the low bits of the key. An n-gram then takes eight bytes.
+A hash belongs to the shard `hash % n_shards`. A shard's file holds a header, the rows, a directory and the
+sorted keys. The directory says where the keys with each value of the leading bytes begin, so those bytes are
+not stored and a search takes few steps. Few different rows of counts occur, so a shard may store each once
+and keep its number in the low bits of the key. An n-gram then takes little more than six bytes.
 """
 
 from collections.abc import Sequence
@@ -24,13 +25,21 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
     """Store one shard from its ascending, distinct hashes and their values."""
-    _, examples, codes = np.unique(hash_rows(columns), return_index=True, return_inverse=True)
-    mask = np.uint64(0)
-    if len(examples) < min(MAX_CODED_ROWS, len(hashes)):
-        mask = np.uint64((1 << len(examples).bit_length()) - 1)
-        hashes, columns = hashes & ~mask | codes.astype(np.uint64), [column[examples] for column in columns]
-    parts = [np.array([len(hashes), len(columns), int(mask)]), hashes, np.column_stack(columns)]
-    write_whole(f"{folder}/{shard:06d}.bin", (part.astype("<u8", copy=False).tobytes() for part in parts))
+    row_hashes = hash_rows(columns)
+    distinct, code_mask = np.unique(row_hashes), 0
+    if len(distinct) < min(MAX_CODED_ROWS, len(hashes)):
+        codes, examples = np.searchsorted(distinct, row_hashes), np.empty(len(distinct), int)
+        examples[codes] = np.arange(len(codes))
+        code_mask, columns = (1 << len(distinct).bit_length()) - 1, [column[examples] for column in columns]
+        hashes = hashes & ~np.uint64(code_mask) | codes.astype(np.uint64)
+
+    rows, key_bytes = np.column_stack(columns), 6 if len(hashes) > 1 << 17 else 7
+    rows = rows.astype("<u4" if rows.max(initial=0) < 2**32 else "<u8")
+    header = np.array([len(hashes), key_bytes, code_mask, *rows.shape, rows.itemsize], "<u8")
+    sizes = np.bincount((hashes >> 8 * key_bytes).astype(int), minlength=256 ** (8 - key_bytes))
+    directory = np.append(0, np.cumsum(sizes)).astype("<u4")
+    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+    write_whole(f"{folder}/{shard:06d}.bin", [*(part.tobytes() for part in (header, rows, directory, keys)), bytes(8)])
 
 
 class Shard:
@@ -38,22 +47,31 @@ class Shard:
 
     def __init__(self, path: str):
         with pa.memory_map(path) as mapped:
-            numbers = np.frombuffer(mapped.read_buffer(), "<u8")
-        n_keys, width = numbers[:2].tolist()
-        self._mask, self._keys = numbers[2], numbers[3 : 3 + n_keys]
-        self._rows = numbers[3 + n_keys :].view("<i8").reshape(-1, width)
+            n_keys, key_bytes, code_mask, n_rows, width, value_bytes = np.frombuffer(mapped.read(48), "<u8").tolist()
+            rows = mapped.read_buffer(n_rows * width * value_bytes)
+            self._rows = np.frombuffer(rows, f"<u{value_bytes}").reshape(n_rows, width)
+            self._directory = np.frombuffer(mapped.read_buffer(4 * (256 ** (8 - key_bytes) + 1)), "<u4")
+            # Each number begins with a key and runs on into the next. One more follows the last key.
+            self._keys = np.ndarray(n_keys + 1, "<u8", mapped.read_buffer(), strides=key_bytes)
+        self._key_bits, self._code_mask = 8 * key_bytes, np.uint64(code_mask)
+        self._hash_mask = np.uint64((1 << self._key_bits) - 1 - code_mask)
 
     def column(self, index: int) -> np.ndarray:
         """One value of every key."""
-        return self._rows[self._keys & self._mask, index] if self._mask else self._rows[:, index]
+        values = self._rows[:, index].astype(np.int64)
+        return values[(self._keys[:-1] & self._code_mask).astype(int)] if self._code_mask else values
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes of the hashes that are present, and their rows."""
-        places = np.searchsorted(self._keys, hashes & ~self._mask)
-        inside = np.flatnonzero(places < len(self._keys))
-        present = inside[self._keys[places[inside]] ^ hashes[inside] <= self._mask]
-        places = places[present]
-        return present, self._rows[self._keys[places] & self._mask if self._mask else places]
+        """The indexes of the hashes that are present, and their rows. All binary searches advance together."""
+        leads, wanted = (hashes >> self._key_bits).astype(int), hashes & self._hash_mask
+        places, ends = self._directory[leads].astype(int), self._directory[leads + 1].astype(int)
+        for power in reversed(range(int((ends - places).max()).bit_length())):
+            probes = np.minimum(places + (1 << power), ends)
+            places += (probes - places) * (self._keys[probes - 1] & self._hash_mask < wanted)
+        keys = self._keys[places]
+        present = np.flatnonzero((places < ends) & (keys & self._hash_mask == wanted))
+        numbers = (keys & self._code_mask).astype(int) if self._code_mask else places
+        return present, self._rows.take(numbers[present], axis=0)
 
 
 class HashArrays:
@@ -74,8 +92,11 @@ class HashArrays:
         distinct, inverse = np.unique(hashes, return_inverse=True)
         shards = shard_of(distinct, self._n_shards)
         order = np.argsort(shards, kind="stable")
-        rows = np.zeros((len(distinct), self._width), np.int64)
+        present, rows = [], [np.zeros((1, self._width), np.uint32)]
         for group in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            present, found = self.shard(int(shards[group[0]])).find(distinct[group])
-            rows[group[present]] = found
-        return rows.take(inverse, axis=0)
+            indexes, found = self.shard(int(shards[group[0]])).find(distinct[group])
+            present.append(group[indexes])
+            rows.append(found)
+        present, numbers = np.concatenate(present), np.zeros(len(distinct), int)
+        numbers[present] = np.arange(1, len(present) + 1)
+        return np.concatenate(rows).take(numbers[inverse], axis=0)

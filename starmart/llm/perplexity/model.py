@@ -130,7 +130,7 @@ class _Scorer:
     def __call__(self, texts: list[bytes]) -> pa.Array:
         model, tokens = self._model, Tokens(texts)
         counts, columns = tokens.ngrams(self._tables[0], model.order)
-        add_one = (counts + 1) / (model.n_tokens + model.n_distinct + 1)
+        add_one = (counts + 1.0) / (model.n_tokens + model.n_distinct + 1)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(tokens.predicted, values, 0), tokens.starts)
