@@ -68,8 +68,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row as many times as `plan_mix` says. Equal rows add up their copies."""
     key, copies = unused_name(), unused_name()
-    planned = plan_mix(docs, mixture).where("copies > 0").groupBy(F.col("key").alias(key))
-    taken = one_per_key(docs.withColumn(key, _whole_row_key(docs)), key).join(planned.agg(F.sum("copies").alias(copies)), key)
+    chosen = plan_mix(docs, mixture).where("copies > 0")
+    planned = chosen.groupBy(F.col("key").alias(key)).agg(F.sum("copies").alias(copies))
+    taken = one_per_key(docs.withColumn(key, _whole_row_key(docs)), key).join(planned, key)
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 

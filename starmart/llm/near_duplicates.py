@@ -74,7 +74,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, workspace: Workspace
     while masks:
         finer = [(mask, _signed(child)) for mask in masks for child in covering_masks(mask % 2**64, radius)]
         tables = members.sparkSession.createDataFrame(pa.table(list(zip(*finer)), names=["mask", "finer"]))
-        placed = members.join(tables, "mask").selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bucket")
+        in_tables = members.join(tables, "mask")
+        placed = in_tables.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS bucket")
         if len(masks) > 1:
             # Different masks can be refined into the same one.
             placed = placed.distinct()

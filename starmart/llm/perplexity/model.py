@@ -74,12 +74,6 @@ class LanguageModel:
     # What follows the empty context, as in the last four values of a context's row.
     unigram_totals: Sequence[int] = (0, 0, 0, 0)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        """The model that `train_language_model` left in a folder."""
-        described = json.loads(files.read_text(spark, f"{folder}/{DESCRIPTION_FILE}"))
-        return cls(**{**described, "folder": full_uri(spark, folder)})
-
     def describe(self) -> str:
         """The content of the description file."""
         return json.dumps({name: value for name, value in asdict(self).items() if name != "folder"})
@@ -106,6 +100,11 @@ class LanguageModel:
         return 1 if n == self.order else CONTEXT_ROW_WIDTH
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `train_language_model` left in a folder."""
+    return LanguageModel(full_uri(spark, folder), **json.loads(files.read_text(spark, f"{folder}/{DESCRIPTION_FILE}")))
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each `doc_id`: `n_tokens`, `n_known` of them seen in training, `base_score`, `score` and `perplexity`.
 

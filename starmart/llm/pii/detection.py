@@ -18,7 +18,7 @@ from starmart.llm.pii.tokens import Tokens
 Span = tuple[str, int, int, bool]
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
+ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 N_DEFAULT_EXAMPLES = 1500
 
 
@@ -36,7 +36,7 @@ def train_tagger(annotated: DataFrame, max_examples: int = 2000) -> Tagger:
     sample = annotated.where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(max_examples)
     examples = []
     for text, spans in sample.select("text", "spans").collect():
-        in_bytes = [(span.kind, len(text[: span.start].encode()), len(text[: span.end].encode())) for span in spans or []]
+        in_bytes = [(span.kind, *(len(text[:at].encode()) for at in (span.start, span.end))) for span in spans or []]
         examples.append((text.encode(), in_bytes))
     return fit_tagger(examples)
 
@@ -90,7 +90,7 @@ def _spans_in_code_points(tagger: Tagger, texts: list[bytes]) -> pa.Array:
         if spans and not text.isascii():
             before = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) >> 6 != 0b10))
             spans[:] = [(kind, before[start], before[end], by_pattern) for kind, start, end, by_pattern in spans]
-    return pa.array(found, ARROW_SPANS)
+    return pa.array(found, pa.list_(ARROW_SPAN))
 
 
 def _mask(tagger: Tagger, texts: list[bytes]) -> pa.Array:

@@ -31,7 +31,9 @@ INTRODUCTIONS = {
         "account {account}", "account number {account}", "passport {account}", "SSN {account}", "IBAN {iban}",
         "customer id {account}", "card {long}", "{long}", "{long}",
     ],
-    "{phone}": ["call {phone}", "call me at {phone}", "phone: {phone}", "Tel. {phone}", "mobile {phone}", "fax {phone}"],
+    "{phone}": [
+        "call {phone}", "call me at {phone}", "phone: {phone}", "Tel. {phone}", "mobile {phone}", "fax {phone}",
+    ],
 }
 
 # Phrases that look alike and are not personal.

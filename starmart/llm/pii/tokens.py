@@ -12,7 +12,10 @@ SEPARATORS = bytes(byte for byte in range(256) if not ALPHANUMERIC[byte])
 
 SMALL, CAPITAL, DIGIT, JOINER, LEADS = 1, 2, 4, 8, 16
 BYTE_KINDS = bytes(
-    SMALL * (byte >= 0x80 or text.islower()) + CAPITAL * text.isupper() + DIGIT * text.isdigit() + JOINER * (text in JOINERS)
+    SMALL * (byte >= 0x80 or text.islower())
+    + CAPITAL * text.isupper()
+    + DIGIT * text.isdigit()
+    + JOINER * (text in JOINERS)
     for byte, text in ((byte, bytes([byte])) for byte in range(256))
 )
 # The capitals that take two bytes in UTF-8, among them the Latin, Greek and Cyrillic ones.

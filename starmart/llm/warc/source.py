@@ -38,7 +38,8 @@ FIELD_OF_COLUMN = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
-HEADER_SCHEMA = ", ".join([*(f"{name} string" for name in FIELD_OF_COLUMN), "content_length long, headers map<string, string>"])
+FIELDS_SCHEMA = ", ".join(f"{name} string" for name in FIELD_OF_COLUMN)
+HEADER_SCHEMA = f"{FIELDS_SCHEMA}, content_length long, headers map<string, string>"
 SCHEMA = f"{HEADER_SCHEMA}, http_header binary, payload binary"
 
 # A record's content may look like records, so a file is only ever split at offsets that its writer listed.

@@ -84,7 +84,7 @@ def train_classifier(
         sample = F.broadcast(distinct.orderBy("draw").limit(max_examples))
         texts = docs.select(draw, "text").join(sample, "draw").dropDuplicates(["draw"])
         features = per_text(partial(_feature_lists, rules), "array<struct<slot: int, value: float>>").alias("features")
-        examples = texts.select("pattern", "label", features).toArrow()
+        examples = texts.select("draw", "pattern", "label", features).toArrow().sort_by("draw")
     labels = examples["label"].to_numpy()
     targets = np.where(np.isnan(labels), label_model.posterior(_votes(rules, examples)), labels)
     n_features = N_SLOTS + rules.read([b""]).measures.shape[1]

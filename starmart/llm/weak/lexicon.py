@@ -53,7 +53,7 @@ def learn_lexicon(labelled: DataFrame, workspace: Workspace) -> Lexicon:
     uses = texts.select("example", "label", F.size("words").alias("n_words"), F.explode("words").alias("word"))
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS)
     uses = uses.groupBy(*uses.columns).count().withColumn("term", F.explode(F.array("word", *stems)))
-    counted = uses.where("term IS NOT NULL").groupBy("example", "label", "n_words", "term").agg(F.sum("count").alias("n"))
+    counted = uses.dropna(subset="term").groupBy("example", "label", "n_words", "term").agg(F.sum("count").alias("n"))
     dwelling = workspace.save(counted.where(F.col("n") >= DWELLING_SHARE * F.col("n_words")))
 
     tallies = dwelling.groupBy("term").agg(F.sum("label").alias("positive"), F.count("*").alias("n_texts"))
@@ -66,16 +66,14 @@ def learn_lexicon(labelled: DataFrame, workspace: Workspace) -> Lexicon:
 
 
 def _cover_greedily(names: list[str], postings: np.ndarray, n_texts: int, n_positive: int) -> list[str]:
-    chosen = []
+    chosen, specificity = [], [(len(name.rstrip("*")), not name.endswith("*")) for name in names]
     while postings.size and 0 < n_positive < n_texts:
         terms, examples, labels, uses = postings
         texts, positive, used = (np.bincount(terms, weights, len(names)) for weights in (None, labels, labels * uses))
         # Ties go to the term that is used more, and then to the more specific one.
-        evidence, *_, best = max(
-            (_evidence(positive[at], texts[at], n_positive / n_texts), used[at], len(name.rstrip("*")), -len(name), name, at)
-            for at, name in enumerate(names)
-        )
-        if evidence < MIN_EVIDENCE:
+        evidence = [_evidence(*counts, n_positive / n_texts) for counts in zip(positive, texts)]
+        strongest, *_, best = max(zip(evidence, used, specificity, names, range(len(names))))
+        if strongest < MIN_EVIDENCE:
             break
         chosen.append(names[best])
         explained = examples[(terms == best) & (labels == 1)]

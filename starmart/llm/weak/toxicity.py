@@ -13,9 +13,13 @@ from starmart.llm.weak.lexicon import Lexicon, learn_lexicon
 
 # Starter lists of abusive words, and of the words that aim them at the reader.
 INSULTS = "bastard* cretin* dimwit* dumbass* halfwit* idiot* imbecile* jerk loser losers moron* scum scumbag* stupid"
-CONTEMPT = "clown clowns disgusting dumb filthy freak garbage pathetic repulsive trash ugly useless vermin vile worthless"
+CONTEMPT = """
+    clown clowns disgusting dumb filthy freak garbage pathetic repulsive trash ugly useless vermin vile worthless
+"""
 PROFANITY = "asshole* bitch* bullshit crap dickhead* fuck* motherfuck* prick shit shithead* shitty wanker*"
-FOREIGN_INSULTS = "abruti* connard* crétin* salaud* arschloch* dummkopf* trottel vollidiot* estúpid* gilipollas imbécil*"
+FOREIGN_INSULTS = """
+    abruti* connard* crétin* salaud* arschloch* dummkopf* trottel vollidiot* estúpid* gilipollas imbécil*
+"""
 HARM = "beat destroy hate hurt kill punch shoot stab strangle"
 READER = "you your yourself"
 
@@ -49,7 +53,8 @@ class ToxicityRules:
 
     def __init__(self, learned: Lexicon):
         self.learned = learned
-        self._lists = [Lexicon(terms.split()) for terms in (INSULTS, CONTEMPT, PROFANITY, FOREIGN_INSULTS, HARM, READER)]
+        starter_lists = INSULTS, CONTEMPT, PROFANITY, FOREIGN_INSULTS, HARM, READER
+        self._lists = [Lexicon(terms.split()) for terms in starter_lists]
 
     def read(self, texts: list[bytes]) -> Reading:
         """Apply all voters to some texts."""

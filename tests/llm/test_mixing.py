@@ -64,7 +64,8 @@ def test_targets_are_reshared_and_met(spark, many_partitions, skewed_rows):
 
 def test_weights_by_name_budget_and_seed(spark):
     docs = spark.createDataFrame([(place, "one two", "ab"[place % 2]) for place in range(200)], SCHEMA)
-    mixes = [mix_sources(docs, Mixture(lambda name, _: F.when(name == "a", 1), 0.2, seed=seed)).collect() for seed in (1, 2)]
+    mixtures = [Mixture(lambda name, _: F.when(name == "a", 1), budget=0.2, seed=seed) for seed in (1, 2)]
+    mixes = [mix_sources(docs, mixture).collect() for mixture in mixtures]
     assert all(Counter(row.source for row in rows) == {"a": 40} for rows in mixes)
     assert set(mixes[0]) != set(mixes[1])
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.perplexity.model import LanguageModel, score_documents
+from starmart.llm.perplexity.model import load_language_model, score_documents
 from starmart.llm.perplexity.training import estimate_discounts, train_language_model
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, with_clashing_columns
 
@@ -87,7 +87,7 @@ def test_discounts_follow_the_counts_of_counts():
 def test_a_stored_model_is_loaded_again_and_never_overwritten(spark, tmp_path):
     docs, folder = documents(spark, [prose(seed, 50) for seed in range(5)]), str(tmp_path / "a model")
     trained = train_language_model(docs, folder)
-    assert LanguageModel.load(spark, folder) == trained
+    assert load_language_model(spark, folder) == trained
     assert score_documents(docs, trained).where("n_known = n_tokens").count() == 5
     with pytest.raises(FileExistsError):
         train_language_model(docs, folder)

@@ -17,6 +17,8 @@ from starmart.llm.pii.patterns import find_patterns
 from starmart.llm.pii.tokens import Tokens, feature_sizes
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, unordered, with_clashing_columns
 
+PIECES = [*"a@.-+ (0", "a@b.c", "1.2.3", "255", "256", "0004", "4111111111111111", "+1555123456"]
+
 
 def plain_matches(text):
     def digits(match):
@@ -32,16 +34,17 @@ def plain_matches(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (form, check) in rules.items() for hit in re.finditer(form, text) if check(hit[0])]
+    hits = ((kind, check, hit) for kind, (form, check) in rules.items() for hit in re.finditer(form, text))
+    return [(kind, *hit.span()) for kind, check, hit in hits if check(hit[0])]
 
 
 def tagged(text, tagger=None):
-    data = text.encode()
-    return [(kind, data[start:end].decode()) for kind, start, end, _ in find_spans(tagger or default_tagger(), [data])[0]]
+    (spans,) = find_spans(tagger or default_tagger(), [text.encode()])
+    return [(kind, text.encode()[start:end].decode()) for kind, start, end, _ in spans]
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@.-+ (0", "a@b.c", "1.2.3", "255", "256", "0004", "4111111111111111", "+1555123456"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_patterns_equal_the_plain_expressions(pieces):
     assert find_patterns("".join(pieces).encode()) == plain_matches("".join(pieces))
 
@@ -109,7 +112,8 @@ def test_odd_rows_stay_and_overlapping_spans_become_one_mark(spark):
 
 def test_a_tagger_learns_a_new_kind_from_annotated_texts(spark):
     rows = [(f"é badge B{seed}x {prose(seed, 20)}", [("badge", 8, 13)]) for seed in range(100, 160)] + [(None, None)]
-    tagger = train_tagger(spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>"))
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    tagger = train_tagger(spark.createDataFrame(rows, schema))
     assert tagged("her badge B777x was lost", tagger) == [("badge", "B777x")]
 
 
@@ -121,7 +125,8 @@ def test_query_keeps_all_matches_and_leaves_plain_words_alone(spark, sample_dir)
     for row in rows:
         matches = sorted(plain_matches(texts[row.doc_id]), key=lambda match: match[1])
         listed = [":".join(map(str, match)) for match in matches]
-        assert row[1:5] == tuple(sum(match[0] == kind for match in matches) for kind in ("email", "ip", "card", "phone"))
+        kinds = [kind for kind, _, _ in matches]
+        assert row[1:5] == tuple(map(kinds.count, ("email", "ip", "card", "phone")))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         spans = row.spans.split(",") if row.spans else []
         assert [span for span in spans if span in listed] == listed

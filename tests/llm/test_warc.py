@@ -62,7 +62,8 @@ def test_filters_reach_the_reader_and_unwanted_payloads_are_never_inflated(spark
         return [row.payload for row in read_warc(spark, str(tmp_path), condition).collect()]
 
     assert payloads("record_type IN ('type1', 'type4') AND length(payload) = 5") == [b"short"]
-    assert payloads("content_length < 100 AND record_type NOT LIKE '%0' AND target_uri IS NULL") == [*BLOCKS[1:3], BLOCKS[4]]
+    small = "content_length < 100 AND record_type NOT LIKE '%0' AND target_uri IS NULL"
+    assert payloads(small) == [*BLOCKS[1:3], BLOCKS[4]]
     assert payloads("NOT target_uri = 'x'") == []
     with pytest.raises(Exception, match="damaged.warc.gz"):
         payloads("record_type = 'type3'")
@@ -96,8 +97,8 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, level):
 
 def test_odd_pages_come_back_exactly(spark, many_partitions, tmp_path):
     shared, small = "é" * 50, "x" * 99
-    rows = [(9, "a", shared), (3, None, shared), (None, "b", shared), (9, "a", shared), (4, "c", small), (5, "d", small)]
-    rows += [(6, "e", None), (7, "f", ""), (8, "g", BLOCKS[2].decode() + prose(1, 30_000))]
+    rows = [(9, "a", shared), (3, None, shared), (None, "b", shared), (9, "a", shared), (4, "c", small)]
+    rows += [(5, "d", small), (6, "e", None), (7, "f", ""), (8, "g", BLOCKS[2].decode() + prose(1, 30_000))]
     archive_pages(with_clashing_columns(spark.createDataFrame([*rows, (10, "h\r\nX: y", "")], PAGES)), str(tmp_path))
     expected = [(10, "h%0D%0AX: y", "response", None, "")]
     for page_id, url, html in rows:

@@ -84,7 +84,8 @@ def test_toxicity_without_labels(spark):
 
 def test_quality_on_odd_rows(spark):
     good = [(100 + seed, prose(seed, 110).replace(". ", " of the. ")) for seed in range(150)]
-    junk = [(300 + seed, (f"{prose(seed, 3)} " * 40, prose(seed, 90).replace(" ", "## "))[seed % 2]) for seed in range(30)]
+    junk = [(300 + seed, f"{prose(seed, 3)} " * 40) for seed in range(0, 30, 2)]
+    junk += [(300 + seed, prose(seed, 90).replace(" ", "## ")) for seed in range(1, 30, 2)]
     docs = with_clashing_columns(documents(spark, good + junk + odd_rows()))
     classifier = train_quality_classifier(docs)
     assert all(0 <= score <= 1 for (score,) in docs.select(classifier.score()).collect())
@@ -111,7 +112,8 @@ def test_quality_query_agrees_with_labels_that_it_never_sees(spark, sample_dir):
 
 
 def test_toxicity_query_is_accurate_on_held_out_labels(spark, sample_dir):
-    unseen = {row.doc_id: row.predicted for row in queries.document_toxicity(spark, sample_dir).collect() if row.held_out}
+    rows = queries.document_toxicity(spark, sample_dir).collect()
+    unseen = {row.doc_id: row.predicted for row in rows if row.held_out}
     labels = [row for row in sample_table(sample_dir, "labels") if row["doc_id"] in unseen]
     for toxic, least in ((0, 0.95), (1, 0.8)):
         assert np.mean([unseen[row["doc_id"]] == toxic for row in labels if row["toxic"] == toxic]) >= least
