@@ -31,7 +31,8 @@ def refresh_drillthrough(star: Star, folder: str) -> DataFrame:
             total(F.when(F.col("other") == name, F.col("n"))).alias(f"n_{schemas.PLURALS[name]}")
             for name in schemas.BRIDGES
         )
-        return store(figures.agg(*(total(name).alias(name) for name in TITLE_COUNTS), *per_bridge), folder, "drillthrough")
+        per_type = (total(name).alias(name) for name in TITLE_COUNTS)
+        return store(figures.agg(*per_type, *per_bridge), folder, "drillthrough")
 
 
 def _links_with_facts(star: Star) -> DataFrame:
@@ -58,5 +59,6 @@ def _other_members(links: DataFrame, workspace: Workspace) -> DataFrame:
 
     narrower = join_skewed(reach.drop("n"), widest.drop("n"), [*CLICK, "other"]).where("show_id != widest")
     met = join_skewed(narrower, others, ["show_id", "other"]).drop("show_id").distinct()
-    added = join_skewed(met, others.withColumnRenamed("show_id", "widest"), ["widest", "other", "other_member"], "left_anti")
+    in_widest = others.withColumnRenamed("show_id", "widest")
+    added = join_skewed(met, in_widest, ["widest", "other", "other_member"], "left_anti")
     return union_all([widest.drop("widest"), added.select(*CLICK, "other", F.lit(1).alias("n"))])

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,13 @@ def scratch_root(spark: SparkSession) -> str:
             return configured.rstrip("/")
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-        return context.getCheckpointDir()
+        return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """This process's own folder, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -34,7 +34,8 @@ def read_records(
 def _assemble(lines: DataFrame) -> DataFrame:
     """Number the records. Only the lines of those that have several are brought together."""
     ends_record = ~F.when(F.col("entered_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
-    starts_record = F.coalesce(F.lag(ends_record).over(Window.partitionBy(*BLOCK).orderBy("line")), ~F.col("entered_open"))
+    follows_an_end = F.lag(ends_record).over(Window.partitionBy(*BLOCK).orderBy("line"))
+    starts_record = F.coalesce(follows_an_end, ~F.col("entered_open"))
     ended = F.count_if(ends_record).over(_up_to_here(BLOCK, "line"))
     record_no = F.col("records_before") + ended - ends_record.cast("long")
     pieces = lines.withColumns({"record_no": record_no, "is_whole": starts_record & ends_record})

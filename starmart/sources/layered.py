@@ -109,7 +109,8 @@ class LayeredTables:
         table = self._tables[name]
         if not table.bucketed:
             return rows.select(table.schema.names)
-        return rows.select(*table.schema.names, table.bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        bucketed = rows.select(*table.schema.names, table.bucket())
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
 
     def _manifest(self) -> Manifest:
         latest = files.last_match(self.spark, f"{self._folder}/manifests/*.json")

@@ -54,7 +54,8 @@ class Star:
             return self
         keys = [f"{name}_key" for name in schemas.DIMENSIONS]
         if save:
-            counts = save(self.fact.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count("show_id").alias("n_titles")))
+            sums = F.count("*").alias("n_rows"), F.count("show_id").alias("n_titles")
+            counts = save(self.fact.groupBy(*keys).agg(*sums))
         else:
             counts = self.fact.selectExpr(*keys, "1L AS n_rows", "bigint(show_id IS NOT NULL) AS n_titles")
         return self.with_tables(fact_title=counts)

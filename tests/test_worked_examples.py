@@ -54,7 +54,8 @@ TABLES = {
         {**CATALOG[4], "change_id": 9, "change_kind": "upsert", "changed_at": at(5), "title": "x", "rating": None},
     ],
     "mart_source": named(
-        "show_id date_added", ("a", " december 31, 2020"), ("c ", "soon"), ("c", None), ("e", "January 28, 2021"), ("f", None)
+        "show_id date_added",
+        ("a", " december 31, 2020"), ("c ", "soon"), ("c", None), ("e", "January 28, 2021"), ("f", None),
     ),
     "mart_fact": named(
         "show_id title release_year type_key rating_key date_key",
@@ -73,7 +74,9 @@ TABLES = {
         "date_key cal_date cal_year cal_month day_of_week",
         *((int(f"{day:%Y%m%d}"), day, day.year, day.month, day.isoweekday()) for day in DAYS),
     ),
-    "mart_genre": [("a", "Drama"), ("a", "Fun"), ("b", "drama"), ("b", "drama"), ("d", "Drama"), ("d", None), ("z", "Fun")],
+    "mart_genre": [
+        ("a", "Drama"), ("a", "Fun"), ("b", "drama"), ("b", "drama"), ("d", "Drama"), ("d", None), ("z", "Fun"),
+    ],
     "mart_country": [("a", "Ur"), ("a", "Oz"), ("b", "UR"), ("d", "Ur"), ("c", "Unknown")],
     "mart_director": [("a", "Ann"), ("b", "ANN"), ("d", "Unknown")],
     "mart_actor": [("a", "Cy"), ("b", "Bob")],
@@ -157,7 +160,9 @@ EXPECTED = {
         ("rating", "a", 4, "PG"), ("rating", "9 a", 1, "61 min"), ("rating", "a/a", 1, "N/A"),
         ("duration", "9 a", 4, "2 Seasons"), ("duration", "a", 1, "long"), ("duration", None, 1, None),
     ],
-    "dashboard_reconciliation": [("titles", 8, 8, 0), ("movies", 3, 4, 1), ("series", 3, 3, 0), ("directors", 3, 2, -1)],
+    "dashboard_reconciliation": [
+        ("titles", 8, 8, 0), ("movies", 3, 4, 1), ("series", 3, 3, 0), ("directors", 3, 2, -1),
+    ],
     "member_drillthrough": [
         ("genre", "drama", 4, 4, 0, 1, 2, 2, 2), ("genre", "fun", 1, 1, 0, 1, 2, 1, 1),
         ("country", "ur", 4, 4, 0, 2, 1, 2, 2), ("country", "oz", 1, 1, 0, 2, 1, 1, 1),
@@ -184,16 +189,16 @@ def results(spark, data_dir):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
-    expected = in_order(EXPECTED[name])
-    assert results[name].result() == [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in expected]
+    expected = [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in in_order(EXPECTED[name])]
+    assert results[name].result() == expected
 
 
 def test_no_listing_lacks_a_key_once_the_dimensions_are_extended(spark, data_dir, tmp_path):
     raw, mart = read_table(spark, data_dir, "catalog_raw"), read_mart(spark, data_dir)
     extend_published_dimensions(mart, raw, str(tmp_path))
-    extended = mart.with_tables(**{name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("dim_type", "dim_rating")})
+    extended = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("dim_type", "dim_rating")}
     expected = [("a", 1, 1), ("a", 1, 1), ("b", 2, 3), ("c", 4, 2), ("d", 5, 4), (None, 1, 1)]
-    assert rows_of(published_keys(raw, extended)) == expected
+    assert rows_of(published_keys(raw, mart.with_tables(**extended))) == expected
 
 
 def test_a_fill_that_does_nothing_shows_in_the_profiles(spark, data_dir, monkeypatch):
