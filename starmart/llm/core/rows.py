@@ -12,6 +12,7 @@ from starmart.llm.core.words import CHUNK_BYTES, in_chunks
 from starmart.runtime.scratch import Workspace
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SIEVE_SLOTS = 1 << 23
 
 
 def utf8(column: str = "text") -> Column:
@@ -56,6 +57,18 @@ def one_per_key(docs: DataFrame, key: str) -> DataFrame:
     return numbered.where(F.col(place) == 1).drop(place)
 
 
+def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a one-column table, and those whose key is not, without a shuffle of rows.
+
+    Only the hash slots that the wanted keys occupy are broadcast, so `SIEVE_SLOTS` numbers at most. An exact
+    join must follow on the first part, which is small for as long as the keys are few.
+    """
+    slot = unused_name()
+    occupied = F.broadcast(wanted.select(F.pmod(F.hash(wanted[0]), SIEVE_SLOTS).alias(slot)).distinct())
+    is_occupied = F.pmod(F.hash(key), SIEVE_SLOTS) == F.col(slot)
+    return rows.join(occupied, is_occupied, "left_semi"), rows.join(occupied, is_occupied, "left_anti")
+
+
 @contextmanager
 def stepwise(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A workspace in which each step's shuffle files are freed as soon as its result is stored."""

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.core.rows import row_key, stepwise, unused_name
+from starmart.llm.core.rows import row_key, sieve, stepwise, unused_name
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import materialize
 
@@ -55,10 +55,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         items = workspace.save(_weighted_items(benchmark, matching))
         item_shingles = workspace.save(items.select("size", F.explode("weights.shingle").alias("shingle")).distinct())
         suspects = workspace.save(_possible_windows(texts, item_shingles, matching))
-        windows = workspace.save(_fingerprint_windows(join_skewed(texts, suspects, "key"), matching))
+        suspect_texts = join_skewed(sieve(texts, F.col("key"), suspects.select("key"))[0], suspects, "key")
+        windows = workspace.save(_fingerprint_windows(suspect_texts, matching))
         nearby = within_radius(windows, workspace.save(block_index(items, matching)), matching)
         candidates = join_skewed(nearby, items.withColumnRenamed("fingerprint", "indexed"), ["size", "indexed"])
-        verified = candidates.withColumn("similarity", _similarity()).where(F.col("similarity") >= matching.min_similarity)
+        compared = candidates.withColumn("similarity", _similarity())
+        verified = compared.where(F.col("similarity") >= matching.min_similarity)
         best = F.min(F.struct(-F.col("similarity"), "start", "similarity", "distance")).alias("best")
         leaks = verified.groupBy("key", "item_id").agg(best)
         return materialize(leaks.select("key", "item_id", "best.similarity", "best.distance", "best.start"))
@@ -84,7 +86,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """The rows whose text holds no benchmark item."""
     leaked = unused_name()
     keys = materialize(find_leaks(docs, benchmark, matching).select(F.col("key").alias(leaked)).distinct())
-    return docs.join(keys, row_key() == F.col(leaked), "left_anti")
+    doubtful, clean = sieve(docs, row_key(), keys)
+    return clean.union(doubtful.join(keys, row_key() == F.col(leaked), "left_anti"))
 
 
 def block_index(items: DataFrame, matching: Matching) -> DataFrame:
@@ -96,7 +99,8 @@ def block_index(items: DataFrame, matching: Matching) -> DataFrame:
     flips = [sum(some) for n in range(matching.radius // matching.n_blocks + 1) for some in combinations(bits, n)]
     indexed = items.select("size", F.col("fingerprint").alias("indexed")).distinct()
     blocks = indexed.select("*", F.posexplode(_blocks(F.col("indexed"), matching)).alias("block", "value"))
-    return blocks.withColumn("value", F.explode(F.transform(F.lit(flips), lambda flip: flip.bitwiseXOR(F.col("value")))))
+    close_values = F.transform(F.lit(flips), lambda flip: flip.bitwiseXOR(F.col("value")))
+    return blocks.withColumn("value", F.explode(close_values))
 
 
 def within_radius(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
@@ -162,13 +166,13 @@ def _possible_windows(texts: DataFrame, item_shingles: DataFrame, matching: Matc
         earliest = F.greatest(last_needed - F.col("size") + 1, F.get("places", at - 1) + 1, F.lit(0))
         return F.when(last_needed - place < F.col("size"), F.sequence(earliest, place)).otherwise(F.array())
 
-    starts = hits.select("key", "size", F.explode(F.flatten(F.transform("places", starts_with_first_hit))).alias("start"))
+    starts = hits.withColumn("start", F.explode(F.flatten(F.transform("places", starts_with_first_hit))))
     return starts.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("windows"))
 
 
 def _fingerprint_windows(suspects: DataFrame, matching: Matching) -> DataFrame:
     def cut(shingles: Column) -> Column:
-        return F.transform("windows", lambda at: at.withField("shingles", F.slice(shingles, at["start"] + 1, at["size"])))
+        return F.transform("windows", lambda at: at.withField("shingles", F.slice(shingles, at.start + 1, at.size)))
 
     windows = suspects.select("key", F.inline(_once(_shingles(matching.shingle_words), cut)))
     return windows.withColumn("fingerprint", _simhash("shingles"))
