@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 
 from starmart.llm.core.optimize import minimize
-from starmart.llm.core.words import hash_rows
 from starmart.llm.pii.tokens import Tokens, feature_sizes
 
 # A text with the kind, start and end in bytes of each piece of personal data in it.
@@ -21,8 +20,9 @@ Example = tuple[bytes, list[tuple[str, int, int]]]
 BELIEF_TOLERANCE, MAX_SWEEPS = 0.005, 30
 # Nearly all texts have settled after this many sweeps, and the others go on without them.
 FIRST_SWEEPS = 4
-MIN_TEXTS_PER_WORD = 5
-PENALTY = 0.2
+# A word is a feature if it stands in or just before personal data in this many texts and this share of its uses.
+MIN_TEXTS_PER_CUE, MIN_CUE_SHARE = 5, 0.3
+PENALTY = 0.05
 LOSS_TOLERANCE = 1e-3
 
 
@@ -113,9 +113,7 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
     for number, (_, spans) in enumerate(examples):
         for kind, start, end in spans:
             labels[tokens.overlapping(number, start, end)] = kinds.index(kind) + 1
-    once_per_text = np.unique(hash_rows([tokens.hashes, tokens.text]), return_index=True)[1]
-    words, n_texts = np.unique(tokens.hashes[once_per_text], return_counts=True)
-    vocabulary = words[n_texts >= MIN_TEXTS_PER_WORD]
+    vocabulary = _cue_words(tokens, labels)
 
     graph, n_labels = Graph(tokens, vocabulary), len(kinds) + 1
     sizes = [*feature_sizes(vocabulary), n_labels, n_labels]
@@ -147,5 +145,13 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
     return tagger_of(scale * minimize(objective, len(observed), LOSS_TOLERANCE))
 
 
+def _cue_words(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
+    """Sorted hashes of the telling words. Weights of all others would only fit chance neighbours."""
+    is_near = labels + np.roll(labels, -1) + np.roll(labels, -2) > 0
+    words, numbers, n_uses = np.unique(tokens.hashes, return_inverse=True, return_counts=True)
+    n_texts = np.bincount(np.unique([numbers[is_near], tokens.text[is_near]], axis=1)[0], minlength=len(words))
+    return words[(n_texts >= MIN_TEXTS_PER_CUE) & (n_texts >= MIN_CUE_SHARE * n_uses)]
+
+
 def _normalized(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=0)

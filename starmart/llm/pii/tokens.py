@@ -27,11 +27,12 @@ N_SHAPES = N_FORMS * (LENGTH_CLASSES[-1] + 1)
 MARKS = b" \n.,:=\"'()"
 MARK_CLASSES = np.array([MARKS.find(byte) + 1 for byte in range(256)])
 N_MARKS = len(MARKS) + 1
+N_LOOKS = 4
 
 
 def feature_sizes(vocabulary: np.ndarray) -> list[int]:
     """How many values each feature of `Tokens.features` can take."""
-    return [N_SHAPES, N_FORMS, *[N_FORMS**2] * 2, *[N_MARKS * N_FORMS] * 2, *[len(vocabulary) + 1] * 4]
+    return [N_SHAPES, N_FORMS, *[N_FORMS**2] * 2, *[N_MARKS * N_FORMS] * 2, *[(len(vocabulary) + 1) * N_LOOKS] * 5]
 
 
 class Tokens:
@@ -58,14 +59,16 @@ class Tokens:
     def features(self, vocabulary: np.ndarray) -> list[np.ndarray]:
         """Each token's shape, the forms of its neighbours, the marks before it, and the words around it."""
         words, forms = find_sorted(vocabulary, self.hashes) + 1, self._forms
+        # A cue means different things to a plain word, a number, and a capitalised word after a plain or another one.
+        looks = np.where(forms & DIGIT, 1, self._capitalised * (2 + self._neighbour(self._capitalised, -1)))
         after_previous = self._neighbour(self._bytes[self.ends], -1, outside=ord("\n"))
         return [
             LENGTH_CLASSES[np.minimum(self.ends - self.starts, len(LENGTH_CLASSES) - 1)] * N_FORMS + forms,
             forms,
             *(self._neighbour(forms, step) * N_FORMS + forms for step in (-1, 1)),
             *(MARK_CLASSES[mark] * N_FORMS + forms for mark in (after_previous, self._bytes[self.starts - 1])),
-            *(self._neighbour(words, step) for step in (-2, -1, 1)),
-            words,
+            *(self._neighbour(words, step) * N_LOOKS + looks for step in (-3, -2, -1, 1)),
+            words * N_LOOKS + looks,
         ]
 
     def skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
