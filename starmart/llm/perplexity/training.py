@@ -53,7 +53,7 @@ def train_language_model(docs: DataFrame, folder: str | None = None, order: int
         blocks = texts.mapInArrow(partial(_count_ngrams, model), BLOCKS)
         for n in range(order, 0, -1):
             blocks = _per_shard(blocks, model.ngram_shards, partial(_store_ngrams, model, n), BLOCKS)
-        blocks.collect()
+        blocks.write.format("noop").mode("append").save()
         model = _with_discounts(spark, model)
     files.publish_text(spark, f"{folder}/{DESCRIPTION_FILE}", model.describe())
     return model

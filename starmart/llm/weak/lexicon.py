@@ -12,7 +12,7 @@ from starmart.operators.joins import keep_matching
 from starmart.runtime.scratch import Workspace
 
 WORD = r"[a-zA-Z0-9\P{ASCII}]+"
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 # A text dwells on a term if that makes up this share of its words.
 DWELLING_SHARE = 0.005
