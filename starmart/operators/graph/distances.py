@@ -52,8 +52,8 @@ def _improved(offers: DataFrame, known: DataFrame) -> DataFrame:
 def _chain_shortcuts(memberships: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
     """From the `node` at each end of a chain to every `dst` on it, with the `length` between them.
 
-    Every node of a chain points onwards in both directions. Each round replaces a pointer by its target's
-    pointer, so a chain of n nodes takes log n rounds.
+    Every node of a chain points onwards in both directions. Each step replaces a pointer by its target's
+    pointer, so a chain of n nodes takes log n steps.
     """
     pointers = workspace.save(_chain_steps(memberships, origins, workspace))
     n_arrived, before = pointers.where("onward IS NULL").count(), 0

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from starmart import schemas
 from starmart.functions.text import MISSING_TOKENS
 from starmart.plans.exchange.deliveries import accepted_rows, judge_records
-from starmart.plans.exchange.inputs import UnreadableCsvError, open_catalog
+from starmart.plans.exchange.inputs import UnreadableCsvError, load_csv, open_catalog
 from starmart.plans.exchange.load import ingest_deliveries, load_deliveries
 from starmart.plans.model.build import star_of
 from starmart.sources.csv_records import read_records
@@ -46,6 +46,7 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     rows = [*troublesome_rows(3000), ("a", "b", "c"), ('"' * 100_000, None, None), (None, None, None)]
     write_csv(frame(spark, rows, schema), str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), schema)) == in_order(rows)
+    assert rows_of(load_csv(spark, str(tmp_path), schema, {})) == in_order(rows)
 
 
 def test_records_are_split_as_a_strict_parser_splits_them(spark):

@@ -55,8 +55,9 @@ def test_csv_load_stores_every_record_once(spark, run_with_crash, awkward_dir):
 def test_each_file_that_appears_in_a_folder_is_loaded_once(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "target")
     inbox.mkdir()
-    for name, content in {"a [1].csv": 'header\ns1,Movie,"Two\nlines"\ns2,"x"y\n', "b.csv": "header\n"}.items():
-        (inbox / name).write_text(content)
+    header = ",".join(schemas.CATALOG_HEADERS.get(name, name) for name in schemas.CATALOG.names)
+    for name, content in {"a [1].csv": 's1,Movie,"Two\nlines"\ns2,"x"y\n', "b.csv": ""}.items():
+        (inbox / name).write_text(f"{header}\n{content}")
         loading.start_folder_load(spark, str(inbox), target).awaitTermination()
     assert rows_of(loading.loaded_per_file(spark, target)) == [
         (f"file:{inbox}/a [1].csv", 1, 1, 1, 1, 1, 1, 1),
