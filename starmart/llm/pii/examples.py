@@ -64,7 +64,7 @@ def made_up_examples(count: int, seed: int = 0) -> list[Example]:
 
 def _example(rng: random.Random) -> Example:
     phrases = [*rng.choices(DECOYS, k=rng.randint(1, 3)), "{Thing}", *["{Place}"] * rng.choice([0, 0, 0, 2])]
-    for again in rng.choices(list(INTRODUCTIONS), weights=[5, 2, 2, 1], k=rng.randint(0, 2)):
+    for again in rng.choices(list(INTRODUCTIONS), weights=[5, 2, 2, 2], k=rng.randint(0, 3)):
         phrases += [rng.choice(INTRODUCTIONS[again])]
         phrases += [again] * (rng.randint(0, 3) if again in phrases[-1] else 0)
     rng.shuffle(phrases)

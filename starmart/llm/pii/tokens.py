@@ -27,7 +27,7 @@ N_SHAPES = N_FORMS * (LENGTH_CLASSES[-1] + 1)
 MARKS = b" \n.,:=\"'()"
 MARK_CLASSES = np.array([MARKS.find(byte) + 1 for byte in range(256)])
 N_MARKS = len(MARKS) + 1
-N_LOOKS = 4
+N_LOOKS, LONG_NUMBER = 5, 6
 
 
 def feature_sizes(vocabulary: np.ndarray) -> list[int]:
@@ -59,11 +59,12 @@ class Tokens:
     def features(self, vocabulary: np.ndarray) -> list[np.ndarray]:
         """Each token's shape, the forms of its neighbours, the marks before it, and the words around it."""
         words, forms = find_sorted(vocabulary, self.hashes) + 1, self._forms
-        # A cue means different things to a plain word, a number, and a capitalised word after a plain or another one.
-        looks = np.where(forms & DIGIT, 1, self._capitalised * (2 + self._neighbour(self._capitalised, -1)))
+        # A cue means one thing to a plain word, and others to a first or further capitalised word and to numbers.
+        lengths, capitals = self.ends - self.starts, self._capitalised * (1 + self._neighbour(self._capitalised, -1))
+        looks = np.where(forms & DIGIT, 3 + (lengths >= LONG_NUMBER), capitals)
         after_previous = self._neighbour(self._bytes[self.ends], -1, outside=ord("\n"))
         return [
-            LENGTH_CLASSES[np.minimum(self.ends - self.starts, len(LENGTH_CLASSES) - 1)] * N_FORMS + forms,
+            LENGTH_CLASSES[np.minimum(lengths, len(LENGTH_CLASSES) - 1)] * N_FORMS + forms,
             forms,
             *(self._neighbour(forms, step) * N_FORMS + forms for step in (-1, 1)),
             *(MARK_CLASSES[mark] * N_FORMS + forms for mark in (after_previous, self._bytes[self.starts - 1])),
