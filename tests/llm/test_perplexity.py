@@ -2,9 +2,12 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starmart.llm import queries
+from starmart.llm.perplexity.counts import Counts, add_blocks
+from starmart.llm.perplexity.hash_arrays import HashArrays, write_shard
 from starmart.llm.perplexity.model import load_language_model, score_documents
 from starmart.llm.perplexity.training import estimate_discounts, train_language_model
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, with_clashing_columns
@@ -84,6 +87,24 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([0, 0, 0, 0, 0]) == [0, 0.5, 1, 1.5]
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 1000, 200_000])
+@pytest.mark.parametrize("largest_value", [9, 2**40])
+def test_hash_arrays_give_back_exactly_what_was_stored(tmp_path, n_keys, largest_value):
+    rng = np.random.default_rng(n_keys)
+    stored, absent = np.sort(rng.integers(2**64, size=n_keys, dtype=np.uint64)), np.array([0, 2**64 - 1], np.uint64)
+    absent = np.append(absent, stored ^ np.uint64(1 << 20))
+    rows = rng.integers(1, largest_value, size=(n_keys, 2), dtype=np.uint64)
+    write_shard(tmp_path.as_uri(), 0, stored, list(rows.T))
+    found = HashArrays(str(tmp_path), 1, 2).look_up(np.append(stored, absent))
+    assert np.array_equal(found[:n_keys], rows) and not found[n_keys:].any()
+
+
+def test_blocks_add_up_beyond_the_width_of_their_columns():
+    words, counts = np.array([7, 2**63, 7, 300], np.uint64), np.array([200, 1, 200, 2**31], np.uint32)
+    _, ((summed_words,), (sums,)) = add_blocks(list(Counts([words], [counts]).blocks(2)) * 300, 1, 1, max_rows=10)
+    assert dict(zip(summed_words.tolist(), sums.tolist())) == {7: 120_000, 2**63: 300, 300: 300 * 2**31}
+
+
 def test_a_stored_model_is_loaded_again_and_never_overwritten(spark, tmp_path):
     docs, folder = documents(spark, [prose(seed, 50) for seed in range(5)]), str(tmp_path / "a model")
     trained = train_language_model(docs, folder)
