@@ -22,9 +22,6 @@ ANY = ""
 # Scores are whole millionths, so that predictions do not depend on the order of summing.
 UNIT = 1_000_000
 
-# Smaller gains are left out of the model. This limits the labels for which a very common feature votes.
-MIN_GAIN = 0.01
-
 
 @dataclass(frozen=True)
 class VotingModel:
@@ -50,11 +47,12 @@ class VotingModel:
         )
 
 
-def train(examples: DataFrame, smoothing: float, min_evidence: float) -> VotingModel:
+def train(examples: DataFrame, smoothing: float, min_evidence: float, min_gain: float = 0.01) -> VotingModel:
     """Fit the model from one pass of counting.
 
     A feature's effect is shrunk as if it had been seen on `smoothing` more rows without any effect, and
-    is kept only if it exceeds chance by `min_evidence` standard deviations.
+    is kept only if it exceeds chance by `min_evidence` standard deviations. It must also raise its label's
+    probability by `min_gain`, which limits the labels for which a very common feature votes.
     """
     counts = (
         examples.select("stratum", "labels", _with_any("features").alias("feature"))
@@ -63,10 +61,10 @@ def train(examples: DataFrame, smoothing: float, min_evidence: float) -> VotingM
         .agg(F.count("*").alias("n"))
     )
     with Workspace(examples.sparkSession, "training") as workspace:
-        return _fit(workspace.save(counts), smoothing, min_evidence)
+        return _fit(workspace.save(counts), smoothing, min_evidence, min_gain)
 
 
-def _fit(counts: DataFrame, smoothing: float, min_evidence: float) -> VotingModel:
+def _fit(counts: DataFrame, smoothing: float, min_evidence: float, min_gain: float) -> VotingModel:
     totals = counts.where(F.col("label") == ANY).select("stratum", "feature", F.col("n").alias("n_rows"))
     observed = join_skewed(counts.where(F.col("label") != ANY), totals, ["stratum", "feature"])
 
@@ -84,7 +82,7 @@ def _fit(counts: DataFrame, smoothing: float, min_evidence: float) -> VotingMode
         join_skewed(observed.where(F.col("feature") != ANY), rates.drop("n"), ["stratum", "label"])
         .where(surplus > min_evidence * F.sqrt(expected * (1 - F.col("rate")) + 1))
         .withColumn("gain", surplus / (F.col("n_rows") + smoothing))
-        .where(F.col("gain") >= MIN_GAIN)
+        .where(F.col("gain") >= min_gain)
         .select("stratum", "feature", "label", "rate", "gain")
     )
     always_running = defaults.select("stratum", F.lit(ANY), "label", "rate", F.lit(0.0))
