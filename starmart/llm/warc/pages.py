@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.core.rows import stepwise, utf8
+from starmart.llm.core.rows import sieve, stepwise, utf8
 from starmart.llm.core.shared_files import full_uri
 from starmart.llm.warc.source import HEADER_SCHEMA, read_warc, register
 from starmart.operators.joins import join_skewed
@@ -33,9 +33,11 @@ def archive_pages(pages: DataFrame, folder: str, min_shared_bytes: int = 100) ->
         original = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id"))["record_id"].alias("original")
         payloads = rows.where(F.length("payload") >= min_shared_bytes).groupBy("digest")
         shared = workspace.save(payloads.agg(original, F.count("*").alias("n")).where("n > 1").drop("n"))
+        maybe_shared, alone = sieve(rows, F.col("digest"), shared.select("digest"))
+        marked = join_skewed(maybe_shared, shared, "digest", "left").unionByName(alone, allowMissingColumns=True)
         is_revisit = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
         fields = {PAGE_ID_FIELD: F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE)}
-        records = join_skewed(rows, shared, "digest", "left").select(
+        records = marked.select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
             "record_id",
             F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
