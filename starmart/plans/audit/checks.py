@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.operators import integrity
 from starmart.operators.reshape import count_side_by_side, stack, total, union_all
-from starmart.star import Star
+from starmart.star import DIMENSION_KEYS, Star
 
-DIMENSION_KEYS = [f"{name}_key" for name in schemas.DIMENSIONS]
 ORPHAN_FLAGS = [f"orphan_{name}" for name in schemas.DIMENSIONS]
 
 
@@ -18,7 +17,7 @@ def validate_star(source: DataFrame, star: Star) -> DataFrame:
 
 
 def all_checks(source: DataFrame, star: Star, counted: Star, orphans: DataFrame) -> DataFrame:
-    """As `validate_star`, for a job that has stored the `Star.counted` and the `orphan_dimension_keys`."""
+    """As `validate_star`, for a job that has stored the `Star.key_counts` and the `orphan_dimension_keys`."""
     return union_all(
         [
             integrity.check_row_count(source, star.fact),

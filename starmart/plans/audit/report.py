@@ -14,7 +14,7 @@ from starmart.runtime.parallel import for_each
 from starmart.runtime.scratch import Workspace
 from starmart.sources.star_files import export_star, load_export
 from starmart.sources.tables import MART_TABLES, read_mart, read_table, require_tables
-from starmart.star import Star
+from starmart.star import DIMENSION_KEYS, Star
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,10 @@ def audit_star(source: DataFrame, star: Star, report_dir: str) -> dict[str, Data
     The fact is read three times: for its size, for its ids, and for its dimension keys.
     """
     spark = source.sparkSession
-    uncounted = spellings.bridge_spellings(star)
+    summaries = {**spellings.bridge_spellings(star), "keys": star.key_counts()}
     with Workspace(spark, "audit") as workspace:
-        spelt = for_each(spark, uncounted, lambda name: workspace.save(uncounted[name]))
-        counted = star.counted(workspace.save)
+        spelt = for_each(spark, summaries, lambda name: workspace.save(summaries[name]))
+        counted = star.with_tables(fact_title=spelt.pop("keys"))
         orphans = workspace.save(checks.orphan_dimension_keys(counted))
         sections = {
             "checks": checks.all_checks(source, star, counted, orphans),
@@ -66,6 +66,6 @@ def publish_and_check(
     reloaded = load_export(raw.sparkSession, f"{output_dir}/star")
     with Workspace(raw.sparkSession, "audit") as workspace:
         # CSV cannot skip columns, so the fact is parsed once for all the checks of its keys.
-        keys = workspace.save(reloaded.fact.select("show_id", "type_key", "rating_key", "date_key"))
+        keys = workspace.save(reloaded.fact.select("show_id", *DIMENSION_KEYS))
         results = checks.validate_star(raw, reloaded.with_tables(fact_title=keys))
         return _store_report({"checks": results}, output_dir)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 
+DIMENSION_KEYS = [f"{name}_key" for name in schemas.DIMENSIONS]
+
 
 class Star:
     """The eight tables of `schemas.STAR`, each opened when it is first used.
@@ -44,21 +46,20 @@ class Star:
         """The same star with some of its tables exchanged."""
         return Star(lambda name: tables[name] if name in tables else self.table(name))
 
-    def counted(self, save: Callable[[DataFrame], DataFrame] | None = None) -> "Star":
-        """The star with a fact of the three keys, `n_rows`, and `n_titles` of those with an id.
+    def key_counts(self) -> DataFrame:
+        """Each combination of the fact's three keys, with its `n_rows` and the `n_titles` of them that have an id."""
+        by_keys = self.fact.groupBy(*DIMENSION_KEYS)
+        return by_keys.agg(F.count("*").alias("n_rows"), F.count("show_id").alias("n_titles"))
+
+    def counted(self) -> "Star":
+        """The star with a fact that has the columns of `key_counts`.
 
-        With `save`, rows of equal keys are summed and stored, so that many reports share one scan of the fact.
-        A star that is counted already stays as it is.
+        A job that puts the stored counts in the fact's place lets all reports on this view share one scan.
         """
         if "n_rows" in self.fact.columns:
             return self
-        keys = [f"{name}_key" for name in schemas.DIMENSIONS]
-        if save:
-            sums = F.count("*").alias("n_rows"), F.count("show_id").alias("n_titles")
-            counts = save(self.fact.groupBy(*keys).agg(*sums))
-        else:
-            counts = self.fact.selectExpr(*keys, "1L AS n_rows", "bigint(show_id IS NOT NULL) AS n_titles")
-        return self.with_tables(fact_title=counts)
+        single = self.fact.selectExpr(*DIMENSION_KEYS, "1L AS n_rows", "bigint(show_id IS NOT NULL) AS n_titles")
+        return self.with_tables(fact_title=single)
 
     def denormalized(self, *dimensions: str) -> DataFrame:
         """The fact with the attributes of the named dimensions, null where a key leads nowhere."""
