@@ -15,8 +15,8 @@ from starmart.runtime.scratch import Workspace
 
 def _cast_members(raw: DataFrame, group: Column) -> DataFrame:
     """One row per listing and actor as `node`, with the `group` that stands for the listing's cast."""
-    casts = raw.select("show_id", "cast_list", group.alias("group"))
-    return casts.select("show_id", "group", F.explode(distinct_items("cast_list")).alias("node"))
+    casts = raw.select("cast_list", group.alias("group"))
+    return casts.select("group", F.explode(distinct_items("cast_list")).alias("node"))
 
 
 def costar_components(raw: DataFrame) -> DataFrame:
@@ -30,17 +30,16 @@ def costar_distances(raw: DataFrame) -> DataFrame:
     """Each actor's degrees of separation from the actor with the most titles; null if there is no chain."""
     with Workspace(raw.sparkSession, "casts") as workspace:
         # Equal casts share one group, so that repeated listings do not hide a chain.
-        members = workspace.save(_cast_members(raw, F.unhex(F.md5("cast_list"))))
-        titles = members.groupBy("node").agg(F.count_distinct("show_id").alias("n"))
-        busiest = titles.orderBy(F.desc("n"), "node").limit(1)
-        return hop_counts(workspace.save(members.drop("show_id").distinct()), busiest).toDF("actor", "hops")
+        members = workspace.save(_cast_members(raw.select("cast_list").distinct(), F.monotonically_increasing_id()))
+        titles = _cast_members(raw, F.col("show_id")).groupBy("node").agg(F.count_distinct("group").alias("n"))
+        return hop_counts(members, titles.orderBy(F.desc("n"), "node").limit(1)).toDF("actor", "hops")
 
 
 def troupes(raw: DataFrame) -> DataFrame:
     """Each actor with the smallest name and the size of their troupe, and how much of their work is in it."""
     with Workspace(raw.sparkSession, "casts") as workspace:
         # Equal casts share one group, so a cast that is listed many times is one meeting of its actors.
-        members = workspace.save(_cast_members(raw, F.xxhash64("cast_list")).drop("show_id"))
+        members = workspace.save(_cast_members(raw, F.xxhash64("cast_list")))
         return find_communities(members).toDF("actor", "community", "n_actors", "loyalty")
 
 

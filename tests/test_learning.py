@@ -48,8 +48,7 @@ def test_a_segment_of_one_listing_in_five_hundred_is_found(spark):
     kinds = {"ghost curse": 1500, "puppy picnic": 995, "glacier fjord": 5}
     listings = [{"title": words, "description": words} for words, count in kinds.items() for _ in range(count)]
     segments = content_segments(frame(spark, listings, CATALOG), n_segments=3).where("segment = 3")
-    label = "unknown length | fjord, glacier"
-    assert rows_of(segments.select("title", "segment_label")) == [("glacier fjord", label)] * 5
+    assert rows_of(segments.select("title", "segment_label")) == [("glacier fjord", "fjord, glacier")] * 5
 
 
 def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, query, column):
@@ -98,8 +97,7 @@ def test_a_segment_of_one_listing_in_five_hundred_is_found(spark):
     kinds = {"ghost curse": 1500, "puppy picnic": 995, "glacier fjord": 5}
     listings = [{"title": words, "description": words} for words, count in kinds.items() for _ in range(count)]
     segments = content_segments(frame(spark, listings, CATALOG), n_segments=3).where("segment = 3")
-    label = "unknown length | fjord, glacier"
-    assert rows_of(segments.select("title", "segment_label")) == [("glacier fjord", label)] * 5
+    assert rows_of(segments.select("title", "segment_label")) == [("glacier fjord", "fjord, glacier")] * 5
 
 
 def test_every_odd_listing_gets_a_segment_and_segments_are_numbered_by_size(spark, awkward_dir, awkward_tables):
