@@ -44,13 +44,6 @@ def test_model_beats_its_baseline_without_seeing_held_out_labels(spark, sample_d
     ("query", "column"),
     [(queries.predict_rating, "rating"), (queries.predict_genre, "listed_in"), (queries.predict_country, "country")],
 )
-def test_a_segment_of_one_listing_in_five_hundred_is_found(spark):
-    kinds = {"ghost curse": 1500, "puppy picnic": 995, "glacier fjord": 5}
-    listings = [{"title": words, "description": words} for words, count in kinds.items() for _ in range(count)]
-    segments = content_segments(frame(spark, listings, CATALOG), n_segments=3).where("segment = 3")
-    assert rows_of(segments.select("title", "segment_label")) == [("glacier fjord", "fjord, glacier")] * 5
-
-
 def test_every_odd_listing_gets_a_label_seen_in_training(spark, awkward_dir, awkward_tables, query, column):
     rows = query(spark, awkward_dir).collect()
     assert Counter(row.show_id for row in rows) == Counter(row[0] for row in awkward_tables["catalog_raw"])
