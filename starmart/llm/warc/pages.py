@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.core.rows import sieve, stepwise, utf8
-from starmart.llm.core.shared_files import full_uri
-from starmart.llm.warc.source import HEADER_SCHEMA, read_warc, register
+from starmart.llm.warc.source import HEADER_SCHEMA, read_warc, write_warc
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import materialize
 
@@ -23,13 +22,12 @@ def archive_pages(pages: DataFrame, folder: str, min_shared_bytes: int = 100) ->
     one with the smallest id, null last, is a response; the others revisit it and store no payload. A null id
     or address leaves out its field. Rows that are equal in all three columns give equal records.
     """
-    spark = pages.sparkSession
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("digest", F.sha2("payload", 256))
     identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
     record_id = F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     rows = rows.withColumn("record_id", record_id)
 
-    with stepwise(spark, "archive") as workspace:
+    with stepwise(pages.sparkSession, "archive") as workspace:
         original = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id"))["record_id"].alias("original")
         payloads = rows.where(F.length("payload") >= min_shared_bytes).groupBy("digest")
         shared = workspace.save(payloads.agg(original, F.count("*").alias("n")).where("n > 1").drop("n"))
@@ -49,8 +47,7 @@ def archive_pages(pages: DataFrame, folder: str, min_shared_bytes: int = 100) ->
             F.lit(HTTP_HEADER).alias("http_header"),
             F.when(~is_revisit, F.col("payload")).alias("payload"),
         )
-        register(spark)
-        records.write.format("warc").mode("append").save(full_uri(spark, folder))
+        write_warc(records, folder)
 
 
 def restore_pages(spark: SparkSession, folder: str, **from_payload: Column) -> DataFrame:

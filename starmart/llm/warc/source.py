@@ -1,13 +1,13 @@
 """The `warc` data source.
 
     records = read_warc(spark, "crawl/", where="record_type = 'response'")
-    records.write.format("warc").mode("append").save("copy/")
+    write_warc(records, "copy/")
 
 Reading takes a file, or all `.warc` and `.warc.gz` files below a folder. With a schema that lacks `http_header`
 and `payload`, no content is read at all. A damaged file fails the job, with its name.
 
 Options for reading are `partitionBytes` and `pushFilters`; for writing, `splitBytes` and `compressionLevel`,
-of which 0 gives plain files.
+of which 0 gives plain files. After `register`, the format can also be used directly, with absolute paths or URIs.
 """
 
 import io
@@ -78,6 +78,12 @@ def read_warc(spark: SparkSession, path: str, where: Column | str = "true", sche
     return records.where(where).where(F.spark_partition_id() >= 0)
 
 
+def write_warc(records: DataFrame, folder: str, **options: int) -> None:
+    """Add rows with any of the columns of `SCHEMA` to the archives in a folder. Null fields are left out."""
+    register(records.sparkSession)
+    records.write.format("warc").options(**options).mode("append").save(full_uri(records.sparkSession, folder))
+
+
 class WarcSource(datasource.DataSource):
     """One row per record."""
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import os
 
 import pytest
 from pyspark.sql import datasource
@@ -10,7 +11,7 @@ from pyspark.sql import datasource
 from starmart.llm import queries
 from starmart.llm.warc.format import DamagedArchiveError, Records, encode_record, gzip_member, split_http
 from starmart.llm.warc.pages import archive_pages, restore_pages
-from starmart.llm.warc.source import WarcReader, read_warc, register
+from starmart.llm.warc.source import WarcReader, read_warc, write_warc
 from tests.llm.corpus import prose, sample_table, unordered, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -86,10 +87,9 @@ def test_filters_on_content_are_left_to_spark():
 
 @pytest.mark.parametrize("level", [0, 6])
 def test_a_large_file_is_split_between_records(spark, tmp_path, level):
-    register(spark)
     rows = [(f"<urn:{place}>", BLOCKS[2] * place) for place in range(60)]
-    writer = spark.createDataFrame(rows, "record_id string, payload binary").coalesce(1).write.format("warc")
-    writer.options(compressionLevel=level, splitBytes=1000).mode("append").save(str(tmp_path))
+    table = spark.createDataFrame(rows, "record_id string, payload binary").coalesce(1)
+    write_warc(table, os.path.relpath(tmp_path), compressionLevel=level, splitBytes=1000)
     records = spark.read.format("warc").option("partitionBytes", 1000 if level else 20_000).load(str(tmp_path))
     assert records.rdd.getNumPartitions() > 4
     assert unordered(records.select("record_id", "payload").collect()) == unordered(rows)
