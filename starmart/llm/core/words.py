@@ -7,6 +7,8 @@ import pyarrow as pa
 import xxhash
 
 CHUNK_BYTES = 1 << 19
+# Rows are hashed in runs that stay in the processor's cache through all steps.
+CACHED_ROWS = 1 << 14
 
 # Tables for `bytes.translate` that mark the bytes of which words consist.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -30,16 +32,22 @@ def in_chunks(texts: Iterable[pa.Scalar], size: int = CHUNK_BYTES) -> Iterator[l
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some columns of non-negative integers."""
-    hashes = np.uint64(0x9E3779B97F4A7C15)
-    for column in columns:
-        hashes = mix(hashes + column.astype(np.uint64, copy=False))
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), CACHED_ROWS):
+        rows, running = slice(start, start + CACHED_ROWS), np.uint64(0x9E3779B97F4A7C15)
+        for column in columns:
+            running = mix(running + column[rows].astype(np.uint64, copy=False))
+        hashes[rows] = running
     return hashes
 
 

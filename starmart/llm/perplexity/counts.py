@@ -5,12 +5,14 @@ each in a shuffle; as sorted columns of small numbers they take about four.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+from starmart.llm.core.sorting import sort_with_order, starts_of_equals
 from starmart.llm.core.words import hash_rows
 from starmart.llm.perplexity.hash_arrays import shard_of
 
@@ -25,27 +27,30 @@ class Counts(NamedTuple):
 
     def summed(self) -> tuple[np.ndarray, "Counts"]:
         """The ascending hashes of the distinct items, and one row of sums for each."""
-        hashes = hash_rows(self.keys)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-        examples = order[starts]
-        sums = [narrow(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in self.numbers]
-        return hashes[starts], Counts([column[examples] for column in self.keys], sums)
+        hashes, order = sort_with_order(hash_rows(self.keys))
+        starts = starts_of_equals(hashes)
+        return hashes.take(starts), self._sum_runs(order, starts)
 
     def blocks(self, n_shards: int) -> Iterator[pa.RecordBatch]:
-        """The sums as one block per shard. However frequent an item is, it is sent once."""
-        hashes, (keys, numbers) = self.summed()
+        """Partial sums as one block per shard, so that a frequent item takes no more room than a rare one.
+
+        One sort, by shard, first key and hash, both brings equal items together and orders each block.
+        """
+        hashes = hash_rows(self.keys)
         if not len(hashes):
             return
         shards = shard_of(hashes, n_shards)
-        order = np.argsort(keys[0])
-        order = order[np.argsort(shards[order], kind="stable")]
-        groups = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-        compressor = zstandard.ZstdCompressor(level=1)
-        widths, blocks = zip(*(_pack([column[rows] for column in keys + numbers], compressor) for rows in groups))
-        targets = pa.array([int(shards[rows[0]]) for rows in groups], pa.int32())
-        yield pa.record_batch({"shard": targets, "widths": list(widths), "block": list(blocks)})
+        _, order = sort_with_order(_led_by(shards, _led_by(self.keys[0], hashes)))
+        items = starts_of_equals(hashes.take(order))
+        (keys, numbers), shards = self._sum_runs(order, items), shards.take(order.take(items))
+        starts = starts_of_equals(shards)
+        widths, blocks = zip(*_pack(keys + numbers, starts))
+        yield pa.record_batch({"shard": shards[starts].astype(np.int32), "widths": list(widths), "block": list(blocks)})
+
+    def _sum_runs(self, order: np.ndarray, starts: np.ndarray) -> "Counts":
+        examples, edges = order.take(starts), np.append(starts, len(order))
+        sums = [_sums_between(column.take(order), edges) for column in self.numbers]
+        return Counts([column.take(examples) for column in self.keys], sums)
 
 
 def narrow(column: np.ndarray) -> np.ndarray:
@@ -76,17 +81,43 @@ def add_blocks(
     return stack(parts).summed()
 
 
-def _pack(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-    """The first column ascends and is stored as steps. Bytes of equal significance are compressed together."""
-    columns = [narrow(np.diff(columns[0], prepend=np.uint8(0))), *map(narrow, columns[1:])]
-    stream, pieces = compressor.compressobj(), []
-    for column in columns:
-        for plane in column.view(np.uint8).reshape(len(column), -1).T:
-            pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return bytes(column.itemsize for column in columns), b"".join([*pieces, stream.flush()])
+def _led_by(leading: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Values that sort as the first column does, and then by as many high bits of the second as fit."""
+    bits = int(leading.max()).bit_length()
+    return leading.astype(np.uint64) << 64 - bits | rest >> bits
+
+
+def _sums_between(column: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    running = np.zeros(len(column) + 1, np.min_scalar_type(min(int(column.max(initial=0)) * len(column), 2**63)))
+    running[1:] = column
+    return narrow(np.diff(np.cumsum(running, dtype=running.dtype, out=running).take(edges)))
+
+
+def _pack(columns: list[np.ndarray], starts: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """For the rows from each start to the next: how many bytes each column needs, and those bytes.
+
+    The first column ascends there and is stored as steps. Bytes of equal significance are compressed together.
+    """
+    steps = np.diff(columns[0], prepend=np.uint8(0))
+    steps[starts] = columns[0][starts]
+    columns = [steps, *columns[1:]]
+    planes = [column.view(np.uint8).reshape(len(column), -1).T.copy() for column in columns]
+    maxima = zip(*(np.maximum.reduceat(column, starts).tolist() for column in columns))
+    compressor = zstandard.ZstdCompressor(level=1)
+    for (start, end), largest in zip(pairwise([*starts.tolist(), len(steps)]), maxima):
+        widths = bytes(max((value.bit_length() + 7) // 8, 1) for value in largest)
+        stream, pieces = compressor.compressobj(), []
+        for plane in chain.from_iterable(column[:width, start:end] for column, width in zip(planes, widths)):
+            pieces += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        yield widths, b"".join([*pieces, stream.flush()])
 
 
 def _unpack(widths: bytes, data: bytes) -> list[np.ndarray]:
-    planes = np.split(np.frombuffer(data, np.uint8).reshape(sum(widths), -1), np.cumsum(list(widths))[:-1])
-    steps, *others = (np.frombuffer(part.T.tobytes(), f"u{len(part)}") for part in planes)
-    return [narrow(np.cumsum(steps, dtype=np.uint64)), *others]
+    n_rows = len(data) // sum(widths)
+    planes, columns = iter(np.frombuffer(data, np.uint8).reshape(-1, n_rows)), []
+    for width in widths:
+        column = np.zeros(n_rows, np.min_scalar_type(256**width - 1))
+        for significance in range(width):
+            column.view(np.uint8)[significance :: column.itemsize] = next(planes)
+        columns.append(column)
+    return [narrow(np.cumsum(columns[0], dtype=np.uint64)), *columns[1:]]

@@ -7,11 +7,13 @@ and keep its number in the low bits of the key. An n-gram then takes little more
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from starmart.llm.core.shared_files import write_whole
+from starmart.llm.core.sorting import distinct_with_inverse, starts_of_equals
 from starmart.llm.core.words import hash_rows
 
 # More different rows than this would leave a key fewer than 48 bits of its hash.
@@ -19,8 +21,8 @@ MAX_CODED_ROWS = 1 << 16
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard that holds each hash."""
-    return (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    """The shard that holds each hash. numpy vectorises the division by one number, but not the remainder."""
+    return (hashes - hashes // n_shards * n_shards).astype(np.min_scalar_type(n_shards))
 
 
 def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
@@ -38,7 +40,7 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[n
     header = np.array([len(hashes), key_bytes, code_mask, *rows.shape, rows.itemsize], "<u8")
     sizes = np.bincount((hashes >> 8 * key_bytes).astype(int), minlength=256 ** (8 - key_bytes))
     directory = np.append(0, np.cumsum(sizes)).astype("<u4")
-    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].copy()
     write_whole(f"{folder}/{shard:06d}.bin", [*(part.tobytes() for part in (header, rows, directory, keys)), bytes(8)])
 
 
@@ -63,15 +65,15 @@ class Shard:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the hashes that are present, and their rows. All binary searches advance together."""
-        leads, wanted = (hashes >> self._key_bits).astype(int), hashes & self._hash_mask
-        places, ends = self._directory[leads].astype(int), self._directory[leads + 1].astype(int)
+        leads, wanted = (hashes >> self._key_bits).view(np.int64), hashes & self._hash_mask
+        places, ends = self._directory.take(leads).astype(int), self._directory[1:].take(leads).astype(int)
         for power in reversed(range(int((ends - places).max()).bit_length())):
             probes = np.minimum(places + (1 << power), ends)
             places += (probes - places) * (self._keys[probes - 1] & self._hash_mask < wanted)
         keys = self._keys[places]
         present = np.flatnonzero((places < ends) & (keys & self._hash_mask == wanted))
-        numbers = (keys & self._code_mask).astype(int) if self._code_mask else places
-        return present, self._rows.take(numbers[present], axis=0)
+        numbers = (keys & self._code_mask).view(np.int64) if self._code_mask else places
+        return present, self._rows.take(numbers.take(present), axis=0)
 
 
 class HashArrays:
@@ -89,14 +91,15 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, zeros if it is absent. Every shard is searched once, in ascending order."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
+        distinct, inverse = distinct_with_inverse(hashes)
         shards = shard_of(distinct, self._n_shards)
         order = np.argsort(shards, kind="stable")
+        distinct, shards = distinct.take(order), shards.take(order)
         present, rows = [], [np.zeros((1, self._width), np.uint32)]
-        for group in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            indexes, found = self.shard(int(shards[group[0]])).find(distinct[group])
-            present.append(group[indexes])
+        for start, end in pairwise([*starts_of_equals(shards).tolist(), len(shards)]):
+            indexes, found = self.shard(int(shards[start])).find(distinct[start:end])
+            present.append(indexes + start)
             rows.append(found)
-        present, numbers = np.concatenate(present), np.zeros(len(distinct), int)
-        numbers[present] = np.arange(1, len(present) + 1)
-        return np.concatenate(rows).take(numbers[inverse], axis=0)
+        present, numbers = order.take(np.concatenate(present)), np.zeros(len(distinct), np.int32)
+        numbers[present] = np.arange(1, len(present) + 1, dtype=np.int32)
+        return np.concatenate(rows).take(numbers.take(inverse), axis=0)

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.core.rows import as_struct, per_text
 from starmart.llm.core.shared_files import full_uri
+from starmart.llm.core.sorting import distinct_with_inverse
 from starmart.llm.core.words import Words, hash_rows
 from starmart.llm.perplexity.counts import narrow
 from starmart.llm.perplexity.hash_arrays import HashArrays
 from starmart.runtime import files
 
-START_HASH, END_HASH = 1, 2
+# The marks differ in their high bits, as the hashes of words do, so that one pass sorts them apart.
+START_HASH, END_HASH = 1 << 63, 2
 # An unknown word has the id 0.
 START_ID, FIRST_WORD_ID = 1, 2
 
@@ -48,14 +50,19 @@ class Tokens:
         self.hashes[np.arange(len(words.text)) + 2 * words.text + 1] = words.hashes()
         self.predicted = self.hashes != START_HASH
 
-    def ngrams(self, vocabulary: HashArrays, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each token's training count, and the ids of the n-gram that ends in it, padded with start marks."""
-        counts, ids = vocabulary.look_up(hash_rows([self.hashes])).T
-        columns = [narrow(np.where(self.predicted, ids, START_ID))]
+    def look_up(self, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The training count and the id of each distinct word, and which of these words each token is."""
+        words, word_of = distinct_with_inverse(self.hashes)
+        counts, ids = vocabulary.look_up(hash_rows([words])).T
+        return counts, narrow(np.where(words == START_HASH, START_ID, ids)), word_of
+
+    def ngrams(self, ids: np.ndarray, order: int) -> list[np.ndarray]:
+        """From each token's id, those of the n-gram that ends in it, padded with start marks."""
+        columns = [ids]
         while len(columns) < order:
             columns.insert(0, np.roll(columns[0], 1))
             columns[0][self.starts] = START_ID
-        return counts, columns
+        return columns
 
 
 @dataclass(frozen=True)
@@ -128,27 +135,30 @@ class _Scorer:
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         model, tokens = self._model, Tokens(texts)
-        counts, columns = tokens.ngrams(self._tables[0], model.order)
+        counts, ids, word_of = tokens.look_up(self._tables[0])
         add_one = (counts + 1.0) / (model.n_tokens + model.n_distinct + 1)
+        unigrams = self._tables[1].look_up(hash_rows([ids])).take(word_of, axis=0)
+        probabilities = self._probabilities(unigrams, tokens.ngrams(ids.take(word_of), model.order))
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(tokens.predicted, values, 0), tokens.starts)
 
         return as_struct(
             n_tokens=tokens.sizes - 1,
-            n_known=total(counts > 0),
-            base_score=total(np.log10(add_one)),
-            score=total(np.log10(self._probabilities(columns))),
+            n_known=total((counts > 0).take(word_of)),
+            base_score=total(np.log10(add_one).take(word_of)),
+            score=total(np.log10(probabilities)),
         )
 
-    def _probabilities(self, columns: list[np.ndarray]) -> np.ndarray:
+    def _probabilities(self, unigrams: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
         """Interpolate from the uniform distribution upwards. An unseen context leaves the estimate as it is."""
         estimates = np.full(len(columns[0]), 1 / (self._model.n_distinct + 1))
         contexts = np.array([self._model.unigram_totals])
         for n, discounts in enumerate(map(np.array, self._model.discounts), start=1):
+            freed = sum(contexts[:, count] * discounts[count] for count in (1, 2, 3))
             # A token's context is the shorter n-gram that ends one place earlier.
-            totals, freed = np.roll(contexts[:, 0], 1), np.roll(contexts[:, 1:] @ discounts[1:], 1)
-            rows = self._tables[n].look_up(hash_rows(columns[-n:]))
+            totals, freed = np.roll(contexts[:, 0], 1), np.roll(freed, 1)
+            rows = unigrams if n == 1 else self._tables[n].look_up(hash_rows(columns[-n:]))
             counts, contexts = rows[:, 0], rows[:, 1:]
             mass = counts - discounts[np.minimum(counts, 3)] + freed * estimates
             np.divide(mass, totals, out=estimates, where=totals > 0)

@@ -110,7 +110,8 @@ def _store_words(model: LanguageModel, batches: Batches) -> Batches:
 def _count_ngrams(model: LanguageModel, batches: Batches) -> Batches:
     vocabulary = model.table(0)
     for tokens in _tokenize(batches):
-        ngrams = [column[tokens.predicted] for column in tokens.ngrams(vocabulary, model.order)[1]]
+        _, ids, word_of = tokens.look_up(vocabulary)
+        ngrams = [column[tokens.predicted] for column in tokens.ngrams(ids.take(word_of), model.order)]
         yield from Counts(ngrams, [np.ones(len(ngrams[0]), np.uint8)]).blocks(model.ngram_shards)
 
 
