@@ -1,12 +1,15 @@
 """A table from 64-bit hashes to rows of integers, stored as sorted arrays that workers map into memory.
 
 A hash belongs to the shard `hash % n_shards`. A shard's file holds a header, the rows, a directory and the
-sorted keys. The directory says where the keys with each value of the leading bytes begin, so those bytes are
-not stored and a search takes few steps. Few different rows of counts occur, so a shard may store each once
-and keep its number in the low bits of the key. An n-gram then takes little more than six bytes.
+sorted keys. The directory says where the keys with each value of the leading bits begin, so a large shard does
+not store those bits and a search takes few steps. The keys' high and low halves lie in separate arrays: a
+search stays within a cache line of high halves, and reads a low half only to confirm a match.
+
+Few different rows of counts occur, so a shard may store each once and keep its number in the low bits of the
+key. An n-gram then takes little more than six bytes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,13 +38,14 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[n
         code_mask, columns = (1 << len(distinct).bit_length()) - 1, [column[examples] for column in columns]
         hashes = hashes & ~np.uint64(code_mask) | codes.astype(np.uint64)
 
-    rows, key_bytes = np.column_stack(columns), 6 if len(hashes) > 1 << 17 else 7
+    rows = np.column_stack(columns)
     rows = rows.astype("<u4" if rows.max(initial=0) < 2**32 else "<u8")
-    header = np.array([len(hashes), key_bytes, code_mask, *rows.shape, rows.itemsize], "<u8")
-    sizes = np.bincount((hashes >> 8 * key_bytes).astype(int), minlength=256 ** (8 - key_bytes))
+    lead_bits, high_bytes = (16, 2) if len(hashes) > 1 << 17 else (8, 4)
+    header = np.array([len(hashes), lead_bits, high_bytes, code_mask, *rows.shape, rows.itemsize], "<u8")
+    sizes = np.bincount((hashes >> 64 - lead_bits).astype(int), minlength=1 << lead_bits)
     directory = np.append(0, np.cumsum(sizes)).astype("<u4")
-    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].copy()
-    write_whole(f"{folder}/{shard:06d}.bin", [*(part.tobytes() for part in (header, rows, directory, keys)), bytes(8)])
+    lows, highs = hashes.astype("<u4"), (hashes >> 32).astype(f"<u{high_bytes}")
+    write_whole(f"{folder}/{shard:06d}.bin", [part.tobytes() for part in (header, rows, directory, lows, highs)])
 
 
 class Shard:
@@ -49,31 +53,44 @@ class Shard:
 
     def __init__(self, path: str):
         with pa.memory_map(path) as mapped:
-            n_keys, key_bytes, code_mask, n_rows, width, value_bytes = np.frombuffer(mapped.read(48), "<u8").tolist()
-            rows = mapped.read_buffer(n_rows * width * value_bytes)
-            self._rows = np.frombuffer(rows, f"<u{value_bytes}").reshape(n_rows, width)
-            self._directory = np.frombuffer(mapped.read_buffer(4 * (256 ** (8 - key_bytes) + 1)), "<u4")
-            # Each number begins with a key and runs on into the next. One more follows the last key.
-            self._keys = np.ndarray(n_keys + 1, "<u8", mapped.read_buffer(), strides=key_bytes)
-        self._key_bits, self._code_mask = 8 * key_bytes, np.uint64(code_mask)
-        self._hash_mask = np.uint64((1 << self._key_bits) - 1 - code_mask)
+
+            def next_array(length: int, value_bytes: int) -> np.ndarray:
+                return np.frombuffer(mapped.read_buffer(length * value_bytes), f"<u{value_bytes}")
+
+            n_keys, self._lead_bits, high_bytes, code_mask, n_rows, width, value_bytes = next_array(7, 8).tolist()
+            self._rows = next_array(n_rows * width, value_bytes).reshape(n_rows, width)
+            self._directory = next_array((1 << self._lead_bits) + 1, 4)
+            self._lows, self._highs = next_array(n_keys, 4), next_array(n_keys, high_bytes)
+        self._code_mask = np.uint32(code_mask)
 
     def column(self, index: int) -> np.ndarray:
         """One value of every key."""
         values = self._rows[:, index].astype(np.int64)
-        return values[(self._keys[:-1] & self._code_mask).astype(int)] if self._code_mask else values
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes of the hashes that are present, and their rows. All binary searches advance together."""
-        leads, wanted = (hashes >> self._key_bits).view(np.int64), hashes & self._hash_mask
-        places, ends = self._directory.take(leads).astype(int), self._directory[1:].take(leads).astype(int)
-        for power in reversed(range(int((ends - places).max()).bit_length())):
-            probes = np.minimum(places + (1 << power), ends)
-            places += (probes - places) * (self._keys[probes - 1] & self._hash_mask < wanted)
-        keys = self._keys[places]
-        present = np.flatnonzero((places < ends) & (keys & self._hash_mask == wanted))
-        numbers = (keys & self._code_mask).view(np.int64) if self._code_mask else places
-        return present, self._rows.take(numbers.take(present), axis=0)
+        return values.take(self._lows & self._code_mask) if self._code_mask else values
+
+    def find(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indexes of the hashes that are present, and their rows; in several parts if keys share a high half."""
+        leads, highs = (hashes >> 64 - self._lead_bits).view(np.int64), (hashes >> 32).astype(self._highs.dtype)
+        ends = self._directory[1:].take(leads).astype(int)
+        places = self._first_not_below(highs, self._directory.take(leads).astype(int), ends)
+        wanted = np.flatnonzero(places < ends)
+        while len(wanted := wanted.compress(self._highs.take(places.take(wanted)) == highs.take(wanted))):
+            lows = self._lows.take(places.take(wanted))
+            matches = (lows ^ hashes.take(wanted).astype(np.uint32)) <= self._code_mask
+            numbers = lows & self._code_mask if self._code_mask else places.take(wanted)
+            yield wanted[matches], self._rows.take(numbers[matches], axis=0)
+            wanted = wanted[~matches]
+            places[wanted] += 1
+            wanted = wanted[places[wanted] < ends[wanted]]
+
+    def _first_not_below(self, highs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A binary search for each high half between its start and end. All searches advance together."""
+        last_below, lasts = starts - 1, ends - 1
+        for power in reversed(range(int((ends - starts).max()).bit_length())):
+            steps = np.minimum(lasts - last_below, 1 << power)
+            steps *= self._highs.take(last_below + steps) < highs
+            last_below += steps
+        return last_below + 1
 
 
 class HashArrays:
@@ -95,11 +112,11 @@ class HashArrays:
         shards = shard_of(distinct, self._n_shards)
         order = np.argsort(shards, kind="stable")
         distinct, shards = distinct.take(order), shards.take(order)
-        present, rows = [], [np.zeros((1, self._width), np.uint32)]
+        present, rows = [np.zeros(0, int)], [np.zeros((1, self._width), np.uint32)]
         for start, end in pairwise([*starts_of_equals(shards).tolist(), len(shards)]):
-            indexes, found = self.shard(int(shards[start])).find(distinct[start:end])
-            present.append(indexes + start)
-            rows.append(found)
+            for indexes, found in self.shard(int(shards[start])).find(distinct[start:end]):
+                present.append(indexes + start)
+                rows.append(found)
         present, numbers = order.take(np.concatenate(present)), np.zeros(len(distinct), np.int32)
         numbers[present] = np.arange(1, len(present) + 1, dtype=np.int32)
         return np.concatenate(rows).take(numbers.take(inverse), axis=0)

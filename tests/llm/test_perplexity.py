@@ -99,6 +99,18 @@ def test_hash_arrays_give_back_exactly_what_was_stored(tmp_path, n_keys, largest
     assert np.array_equal(found[:n_keys], rows) and not found[n_keys:].any()
 
 
+@pytest.mark.parametrize("n_highs", [3, 50_000])
+@pytest.mark.parametrize("largest_value", [3, 2**40])
+def test_keys_that_share_their_high_half_are_told_apart(tmp_path, n_highs, largest_value):
+    highs = np.linspace(0, 2**32 - 1, n_highs).astype(np.uint64)
+    hashes = highs[:, None] << 32 | np.arange(7, dtype=np.uint64) << 28
+    stored, absent = hashes[:, 1::2].ravel(), hashes[:, ::2].ravel()
+    values = np.random.default_rng(1).integers(1, largest_value, size=len(stored), dtype=np.uint64)
+    write_shard(tmp_path.as_uri(), 0, stored, [values])
+    table = HashArrays(str(tmp_path), 1, 1)
+    assert np.array_equal(table.look_up(stored)[:, 0], values) and not table.look_up(absent).any()
+
+
 def test_blocks_add_up_beyond_the_width_of_their_columns():
     words, counts = np.array([7, 2**63, 7, 300], np.uint64), np.array([200, 1, 200, 2**31], np.uint32)
     _, ((summed_words,), (sums,)) = add_blocks(list(Counts([words], [counts]).blocks(2)) * 300, 1, 1, max_rows=10)
