@@ -59,7 +59,7 @@ class Records:
     def __init__(self, file: BinaryIO, start: int, end: int):
         file.seek(start)
         self._source = (_Gzipped if file.read(2) == SIZED_MEMBER[:2] else _Plain)(file, start, end)
-        self._ahead, self._unread = b"", 0
+        self._ahead, self._unread, self._header_bytes = b"", 0, 0
 
     def __iter__(self) -> Iterator[dict[str, str]]:
         while header := self._next_header():
@@ -72,6 +72,11 @@ class Records:
             self._source.skip(max(self._unread - len(self._ahead), 0))
             self._ahead = self._ahead[self._unread :]
 
+    def starts(self) -> Iterator[int]:
+        """The offset in the file of each record at which reading could begin."""
+        offsets = (self._source.offset_of_last(self._header_bytes + len(self._ahead)) for _ in self)
+        return (offset for offset in offsets if offset is not None)
+
     def block(self) -> bytes:
         """The content of the current record, once."""
         pieces, self._ahead = [self._ahead[: self._unread]], self._ahead[self._unread :]
@@ -90,6 +95,7 @@ class Records:
         header, end, self._ahead = read.partition(END_OF_HEADER)
         if header and not (end and header.startswith(b"WARC/")):
             raise DamagedArchiveError("a whole record header was expected")
+        self._header_bytes = len(header) + len(end)
         return header
 
 
@@ -109,6 +115,9 @@ class _Plain:
         self._file.seek(size, 1)
         self._left -= size
 
+    def offset_of_last(self, size: int) -> int:
+        return self._file.tell() - size
+
 
 class _Gzipped:
     """The rest of a member that states its length is skipped with a seek; any other must be inflated."""
@@ -116,6 +125,7 @@ class _Gzipped:
     def __init__(self, file: BinaryIO, start: int, end: int):
         self._file, self._at, self._end = file, start, end
         self._inflater, self._member_end, self._member_left = None, 0, -1
+        self._member_start, self._member_read = start, 0
 
     def read(self, size: int) -> bytes:
         while self._inflater or self._at < self._end:
@@ -127,6 +137,7 @@ class _Gzipped:
             data = inflater.decompress(stored, size)
             self._at += len(stored) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
             self._inflater, self._member_left = None if inflater.eof else inflater, self._member_left - len(data)
+            self._member_read += len(data)
             if data:
                 return data
         return b""
@@ -139,8 +150,12 @@ class _Gzipped:
                 raise DamagedArchiveError("the last record is cut short")
             size -= len(data)
 
+    def offset_of_last(self, size: int) -> int | None:
+        """Where the last `size` bytes that were read begin in the file, if they begin a member."""
+        return self._member_start if size == self._member_read else None
+
     def _begin_member(self, stored: bytes):
         is_sized = len(stored) >= 24 and stored[3] == SIZED_MEMBER[3] and stored[12:16] == SIZED_MEMBER[12:]
         stored_size, self._member_left = struct.unpack(TWO_NUMBERS, stored[16:24]) if is_sized else (0, -1)
-        self._member_end = self._at + stored_size
+        self._member_start, self._member_end, self._member_read = self._at, self._at + stored_size, 0
         return zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)

@@ -10,13 +10,11 @@ Options for reading are `partitionBytes` and `pushFilters`; for writing, `splitB
 of which 0 gives plain files. After `register`, the format can also be used directly, with absolute paths or URIs.
 """
 
-import io
 import operator
 import uuid
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.core.shared_files import full_uri
-from starmart.llm.warc.format import END_OF_HEADER, DamagedArchiveError, Records, encode_record, gzip_member, split_http
+from starmart.llm.warc.format import END_OF_HEADER, encode_record, gzip_member, split_http
+from starmart.llm.warc.splits import DEFAULT_PIECE_BYTES, SPLITS_SUFFIX, byte_ranges, open_records, write_offsets
 
 # The header fields that have a column. All others are in the map `headers`, by lower-case name.
 FIELD_OF_COLUMN = {
@@ -42,9 +41,6 @@ FIELDS_SCHEMA = ", ".join(f"{name} string" for name in FIELD_OF_COLUMN)
 HEADER_SCHEMA = f"{FIELDS_SCHEMA}, content_length long, headers map<string, string>"
 SCHEMA = f"{HEADER_SCHEMA}, http_header binary, payload binary"
 
-# A record's content may look like records, so a file is only ever split at offsets that its writer listed.
-SPLITS_SUFFIX = ".splits"
-DEFAULT_PIECE_BYTES = 32 << 20
 BATCH_BYTES, BATCH_ROWS = 8 << 20, 2000
 
 COMPARISONS = {
@@ -119,7 +115,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[datasource.InputPartition]:
         groups, held = [[]], 0
-        for path, start, end in self._ranges():
+        for path, start, end in byte_ranges(self._uri):
             if groups[-1] and held + end - start > self._partition_bytes:
                 groups.append([])
                 held = 0
@@ -138,35 +134,19 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _ranges(self) -> Iterator[tuple[str, int, int]]:
-        store, root = fs.FileSystem.from_uri(self._uri)
-        top = store.get_file_info(root)
-        listing = [top] if top.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
-        sizes = {entry.path: entry.size for entry in listing if entry.is_file}
-        for path in sorted(path for path in sizes if top.is_file or path.endswith((".warc", ".warc.gz"))):
-            offsets = []
-            if path + SPLITS_SUFFIX in sizes:
-                with store.open_input_file(path + SPLITS_SUFFIX) as splits:
-                    offsets = list(map(int, splits.read().split()))
-            yield from ((path, start, end) for start, end in pairwise([0, *offsets, sizes[path]]))
-
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         wants_content = not {"http_header", "payload"}.isdisjoint(self._schema.names)
-        with io.BufferedReader(fs.FileSystem.from_uri(self._uri)[0].open_input_file(path), 1 << 18) as file:
-            records = Records(file, start, end)
-            try:
-                for fields in records:
-                    row = {column: fields.pop(name.lower(), None) for column, name in FIELD_OF_COLUMN.items()}
-                    row |= {"content_length": int(fields.pop("content-length")), "headers": fields}
-                    if not all(_holds(condition, row) for condition in self._filters):
-                        continue
-                    if wants_content:
-                        row["payload"] = records.block()
-                        if row["payload"] and (row["content_type"] or "").startswith("application/http"):
-                            row["http_header"], row["payload"] = split_http(row["payload"])
-                    yield row
-            except (DamagedArchiveError, zlib.error) as error:
-                raise DamagedArchiveError(f"{path}: {error}") from error
+        with open_records(fs.FileSystem.from_uri(self._uri)[0], path, start, end) as records:
+            for fields in records:
+                row = {column: fields.pop(name.lower(), None) for column, name in FIELD_OF_COLUMN.items()}
+                row |= {"content_length": int(fields.pop("content-length")), "headers": fields}
+                if not all(_holds(condition, row) for condition in self._filters):
+                    continue
+                if wants_content:
+                    row["payload"] = records.block()
+                    if row["payload"] and (row["content_type"] or "").startswith("application/http"):
+                        row["http_header"], row["payload"] = split_http(row["payload"])
+                yield row
 
 
 @dataclass
@@ -198,8 +178,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                 file.write(record)
         if len(offsets) == 1:
             return Drafts([path])
-        with store.open_output_stream(f"{path}{SPLITS_SUFFIX}.draft") as file:
-            file.write("\n".join(map(str, offsets[1:])).encode())
+        write_offsets(store, f"{path}{SPLITS_SUFFIX}.draft", offsets[1:])
         return Drafts([path + SPLITS_SUFFIX, path])
 
     def commit(self, messages: list[Drafts | None]) -> None:

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import os
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import datasource
@@ -12,6 +13,7 @@ from starmart.llm import queries
 from starmart.llm.warc.format import DamagedArchiveError, Records, encode_record, gzip_member, split_http
 from starmart.llm.warc.pages import archive_pages, restore_pages
 from starmart.llm.warc.source import WarcReader, read_warc, write_warc
+from starmart.llm.warc.splits import byte_ranges, index_warc
 from tests.llm.corpus import prose, sample_table, unordered, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -22,6 +24,7 @@ LAYOUTS = {
     "sized members": b"".join(gzip_member(record, 1) for record in RECORDS),
     "plain members": b"".join(map(gzip.compress, RECORDS)),
     "one member": gzip.compress(b"".join(RECORDS)),
+    "members across records": b"".join(map(gzip.compress, [RECORDS[0][:9], b"".join(RECORDS[:3])[9:], *RECORDS[3:]])),
 }
 
 
@@ -44,6 +47,15 @@ def test_a_file_that_is_cut_short_is_reported(layout, wanted):
         blocks_of(LAYOUTS[layout][:-500], wanted)
 
 
+@pytest.mark.parametrize(("layout", "n_starts"), list(zip(LAYOUTS, [5, 5, 5, 1, 2], strict=True)))
+def test_reading_can_begin_at_every_reported_start(layout, n_starts):
+    data = LAYOUTS[layout]
+    starts = list(Records(io.BytesIO(data), 0, len(data)).starts())
+    pieces = [data[start:end] for start, end in pairwise([0, *starts, len(data)])]
+    assert len(starts) == n_starts
+    assert [block for piece in pieces for block in blocks_of(piece, range(5))] == BLOCKS
+
+
 def test_sized_members_are_ordinary_gzip():
     assert gzip.decompress(LAYOUTS["sized members"]) == LAYOUTS["plain"]
 
@@ -95,6 +107,22 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, level):
     assert unordered(records.select("record_id", "payload").collect()) == unordered(rows)
 
 
+def test_files_of_other_writers_are_split_once_they_are_indexed(spark, tmp_path):
+    layouts = {"a.warc": "plain", "b.warc.gz": "plain members", "c.warc.gz": "one member"}
+    for name, layout in layouts.items():
+        (tmp_path / name).write_bytes(LAYOUTS[layout])
+
+    def starts_in(name):
+        return [start for _, start, _ in byte_ranges((tmp_path / name).as_uri())]
+
+    assert [starts_in(name) for name in layouts] == [[0]] * 3
+    index_warc(spark, str(tmp_path), split_bytes=1)
+    index_warc(spark, str(tmp_path), split_bytes=1000)
+    assert [len(starts_in(name)) for name in layouts] == [5, 5, 1]
+    assert starts_in("a.warc") == [0, *accumulate(map(len, RECORDS[:-1]))]
+    assert sorted(row.payload for row in read_warc(spark, str(tmp_path)).collect()) == sorted(BLOCKS * 3)
+
+
 def test_odd_pages_come_back_exactly(spark, many_partitions, tmp_path):
     shared, small = "é" * 50, "x" * 99
     rows = [(9, "a", shared), (3, None, shared), (None, "b", shared), (9, "a", shared), (4, "c", small)]
