@@ -18,9 +18,11 @@ from starmart.operators.graph.edges import both_ways
 from starmart.operators.joins import join_skewed
 from starmart.operators.ordering import top_k_per_group
 from starmart.operators.reshape import union_all
+from starmart.runtime.parallel import tasks_for
 from starmart.runtime.scratch import Workspace, materialize
 
 MIN_SHARED = 2
+MEMBERSHIPS_PER_TASK = 500_000
 
 
 def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars: int = 6) -> DataFrame:
@@ -30,7 +32,9 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars:
     settings affect only the speed.
     """
     with Workspace(memberships.sparkSession, "overlaps") as workspace:
-        memberships = workspace.save(memberships.select("owner", "item").distinct())
+        # Memberships and pairs hardly repeat within a task, so they are shuffled first and aggregated afterwards.
+        memberships = workspace.save(memberships.select("owner", "item").repartition("owner", "item").distinct())
+        n_tasks = tasks_for(memberships, MEMBERSHIPS_PER_TASK)
         common_items = workspace.save(memberships.groupBy("item").count().where(F.col("count") > rare_up_to))
         rare = join_skewed(memberships, common_items, "item", "left_anti")
         common = join_skewed(memberships, common_items, "item")
@@ -38,24 +42,25 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars:
         signatures = workspace.save(common.groupBy("owner").agg(set_signature("item").alias("signature")))
         contents = workspace.save(join_skewed(common, signatures, "owner").drop("owner").distinct())
 
-        rare_pairs = workspace.save(_rare_pairs(rare, signatures))
+        rare_pairs = workspace.save(_rare_pairs(rare, signatures, n_tasks))
         matches = [
             _add_common_items(rare_pairs, contents.drop("count")),
-            _best_by_signature(signatures, contents, k + 1, n_stars, workspace),
+            _best_by_signature(signatures, contents, k + 1, n_stars, n_tasks, workspace),
         ]
         # The second kind of match ignores rare items, so the larger count of a pair is the true one.
-        pairs = union_all(matches).where("owner != other").groupBy("owner", "other")
+        pairs = union_all(matches).where("owner != other").repartition(n_tasks, "owner").groupBy("owner", "other")
         counted = pairs.agg(F.max("n_shared").alias("n_shared"))
         return materialize(top_k_per_group(counted, ["owner"], [F.desc("n_shared"), "other"], k))
 
 
-def _rare_pairs(rare: DataFrame, signatures: DataFrame) -> DataFrame:
+def _rare_pairs(rare: DataFrame, signatures: DataFrame, n_tasks: int) -> DataFrame:
     """The pairs that share rare items and may reach the minimum, with the shorter and longer signature."""
     holders = join_skewed(rare, signatures, "owner", "left")
     met = holders.select("item", F.col("owner").alias("src"), F.col("signature").alias("a")).join(
         holders.select("item", F.col("owner").alias("dst"), F.col("signature").alias("b")), "item"
     )
-    pairs = met.where("src < dst").groupBy("src", "dst", "a", "b").agg(F.count("*").alias("n_rare"))
+    met = met.where("src < dst").repartition(n_tasks, "src", "dst")
+    pairs = met.groupBy("src", "dst", "a", "b").agg(F.count("*").alias("n_rare"))
     both_signed = F.col("a").isNotNull() & F.col("b").isNotNull()
     return pairs.where(both_signed | (F.col("n_rare") >= MIN_SHARED)).select(
         "src",
@@ -68,17 +73,20 @@ def _rare_pairs(rare: DataFrame, signatures: DataFrame) -> DataFrame:
 
 def _add_common_items(rare_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Complete each pair's count by looking up the shorter signature's items in the longer one."""
-    wanted = rare_pairs.select("shorter", "longer").dropna().distinct()
+    signed = rare_pairs.where("shorter IS NOT NULL")
+    wanted = signed.select("shorter", "longer").distinct()
     probes = join_skewed(wanted, contents.withColumnRenamed("signature", "shorter"), "shorter")
     hits = join_skewed(probes, contents.withColumnRenamed("signature", "longer"), ["longer", "item"])
     in_common = hits.groupBy("shorter", "longer").agg(F.count("*").alias("n_common"))
-    pairs = join_skewed(rare_pairs, in_common, ["shorter", "longer"], "left")
+    completed = join_skewed(signed, in_common, ["shorter", "longer"], "left")
+    # Most pairs have no signatures. In the join, their null keys would all meet in one task.
+    pairs = union_all([completed, rare_pairs.where("shorter IS NULL")])
     counted = pairs.select("src", "dst", (F.col("n_rare") + F.coalesce("n_common", F.lit(0))).alias("n"))
     return both_ways(counted.where(F.col("n") >= MIN_SHARED)).toDF("owner", "other", "n_shared")
 
 
 def _best_by_signature(
-    signatures: DataFrame, contents: DataFrame, keep: int, n_stars: int, workspace: Workspace
+    signatures: DataFrame, contents: DataFrame, keep: int, n_stars: int, n_tasks: int, workspace: Workspace
 ) -> DataFrame:
     """For each owner, the `keep` best matches by common items alone, possibly including itself."""
     size = F.col("signature.size")
@@ -88,8 +96,9 @@ def _best_by_signature(
 
     stars = workspace.save(top_k_per_group(contents, ["signature"], [F.desc("count"), "item"], n_stars))
     stars, contents = stars.select("signature", "item"), contents.select("signature", "item")
-    matches = [_match_subsets(stars, delegates, keep), _match_items(stars, contents, delegates, workspace)]
-    counted = union_all(matches).groupBy("signature", "other").agg(F.max("n_shared").alias("n_shared"))
+    matches = [_match_subsets(stars, delegates, keep), _match_items(stars, contents, delegates, n_tasks, workspace)]
+    pairs = union_all(matches).repartition(n_tasks, "signature", "other").groupBy("signature", "other")
+    counted = pairs.agg(F.max("n_shared").alias("n_shared"))
     best = top_k_per_group(counted, ["signature"], [F.desc("n_shared"), "other"], keep)
     return join_skewed(signatures, best, "signature").select("owner", "other", "n_shared")
 
@@ -107,17 +116,20 @@ def _match_subsets(stars: DataFrame, delegates: DataFrame, keep: int) -> DataFra
     return matches.select("signature", "other", F.size("subset").cast("long").alias("n_shared"))
 
 
-def _match_items(stars: DataFrame, contents: DataFrame, delegates: DataFrame, workspace: Workspace) -> DataFrame:
+def _match_items(
+    stars: DataFrame, contents: DataFrame, delegates: DataFrame, n_tasks: int, workspace: Workspace
+) -> DataFrame:
     """Match the signatures that share an item which is not a star of both, with their whole overlap."""
     lesser = workspace.save(contents.join(stars, ["signature", "item"], "left_anti")).select("signature", "item")
     with_stars = join_skewed(lesser.toDF("a", "item"), stars.toDF("b", "item"), "item")
     with_lesser = join_skewed(lesser.toDF("a", "item"), lesser.toDF("b", "item"), "item").where("a <= b")
-    met = with_stars.union(with_lesser).groupBy(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-    candidates = workspace.save(met.agg(F.count("*").alias("n")))
+    met = with_stars.union(with_lesser).select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+    candidates = workspace.save(met.repartition(n_tasks, "src", "dst").groupBy("src", "dst").agg(F.count("*").alias("n")))
 
     probes = join_skewed(candidates, stars.toDF("src", "item"), "src")
     shared_stars = join_skewed(probes, stars.toDF("dst", "item"), ["dst", "item"]).withColumn("n", F.lit(1))
-    counted = union_all([candidates, shared_stars]).groupBy("src", "dst").agg(F.sum("n").alias("n_shared"))
+    shared = union_all([candidates, shared_stars]).select("src", "dst", "n").repartition(n_tasks, "src", "dst")
+    counted = shared.groupBy("src", "dst").agg(F.sum("n").alias("n_shared"))
     pairs = both_ways(counted.where(F.col("n_shared") >= MIN_SHARED))
     matches = join_skewed(pairs, delegates.withColumnRenamed("signature", "dst"), "dst")
     return matches.select(F.col("src").alias("signature"), "other", "n_shared")

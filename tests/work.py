@@ -38,3 +38,17 @@ def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     for number in range(first + 1, latest()):
         plans.append(store.execution(number).get().physicalPlanDescription().partition("== Initial Plan")[0])
+
+
+@contextmanager
+def recording_shuffle_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that holds the number of shuffled rows that each task read once the block has ended."""
+    context, reads = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield reads
+    _wait_for_events(spark)
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if stage := spark.sparkContext.statusTracker().getStageInfo(number):
+            tasks = context.statusStore().taskList(number, stage.currentAttemptId, stage.numTasks)
+            metrics = (tasks.apply(place).taskMetrics() for place in range(tasks.size()))
+            reads += [known.get().shuffleReadMetrics().recordsRead() for known in metrics if known.isDefined()]
