@@ -4,16 +4,22 @@ Labels travel from groups to their nodes and back (after Raghavan, Albert and Ku
 is linear in the memberships, not in the pairs. Two additions cure that method's usual faults. A node
 that is spread over many communities gets a weaker voice, so hubs do not flood the graph with their
 label. And fragments of one community, which propagation leaves apart, are merged.
+
+Each membership lies in its node's shard and in its group's, in the same order. Both ends remember what they last
+heard over it, so a pass shuffles only the labels and weights that have changed.
 """
 
 import math
+from functools import partial
+from types import SimpleNamespace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph.components import name_by_smallest
-from starmart.operators.graph.edges import both_ways, redirect
-from starmart.operators.joins import join_skewed
+from starmart.operators.graph.shards import Columns, Parcels, Shards, deal, per_shard, run_starts, stack
 from starmart.runtime.scratch import Workspace
 
 # Weights are whole thousandths, so sums and the ties between them do not depend on the order of rows.
@@ -23,6 +29,11 @@ UNIT = 1000
 FULL_VOICE_LOYALTY = 0.125
 MERGE_SHARE = 0.12
 
+# A task carries its lineage back to the last shuffle, so long runs send all labels afresh now and then.
+UPDATES_PER_RESEND = 32
+
+LABELS = "id long, label long, loyalty double"
+
 
 def find_communities(memberships: DataFrame, merge_share: float = MERGE_SHARE) -> DataFrame:
     """Each `node` of the stored `group`-`node` rows, with its community's smallest node and `n_nodes`.
@@ -30,12 +41,12 @@ def find_communities(memberships: DataFrame, merge_share: float = MERGE_SHARE) -
     A node's `loyalty` is the weighted share of its groups that its own community leads.
 
     A fragment joins a larger one that takes more than `merge_share` of its ties; a lower share gives coarser
-    communities. A node may be in any number of groups, whereas a group, like one cast, has to fit a task.
+    communities. The memberships of one group, and of one node, have to fit a task as arrays of numbers.
     """
     with Workspace(memberships.sparkSession, "communities") as workspace:
         # Two nodes with the same 64-bit hash would merely share a community.
         hashed = memberships.select(F.xxhash64("group").alias("group"), F.xxhash64("node").alias("id"))
-        labels = settle(workspace.save(hashed.distinct()), merge_share, workspace)
+        labels = settle(hashed, merge_share, workspace)
         nodes = memberships.select("node").distinct().withColumn("id", F.xxhash64("node"))
         named = name_by_smallest(workspace.save(nodes.join(labels, "id").drop("id")), "label")
         return named.withColumnRenamed("component", "community")
@@ -47,73 +58,233 @@ def settle(members: DataFrame, merge_share: float, workspace: Workspace) -> Data
     That is when nothing is left to merge, and no node moves except those that only swing back and forth.
     Every merge removes a label, and between merges the moves must get fewer, so the passes always end.
     """
-    own_groups = members.select("id", F.col("group").alias("label"), F.lit(1).alias("support"))
-    labels, fewest_moves = _choose_again(members, workspace.save(_best_supported(own_groups)), workspace), math.inf
-    while True:
-        refined, n_merged = refine(members, labels, merge_share, workspace)
-        n_moved = math.inf if n_merged else refined.join(labels, ["id", "label"], "left_anti").count()
-        if not n_merged and not 0 < n_moved < fewest_moves:
-            return labels
-        labels, fewest_moves = refined, n_moved
+    with Shards(members) as shards:
+        network = _Network(shards, members)
+        labels, fewest_moves = network.choose(network.tally(network.first_labels)), math.inf
+        while True:
+            refined, n_merged = network.refine(labels, merge_share)
+            n_moved = math.inf if n_merged else per_shard(_count_moves, labels, refined).values().sum()
+            if not n_merged and not 0 < n_moved < fewest_moves:
+                return workspace.save(network.table(labels))
+            labels, fewest_moves = refined, n_moved
 
 
 def refine(members: DataFrame, labels: DataFrame, merge_share: float, workspace: Workspace) -> tuple[DataFrame, int]:
     """One pass: merge fragments, then let every node choose again. Also gives the number of merged fragments."""
-    tally = workspace.save(_tally(members, labels))
-    merges = workspace.save(_merges(tally, merge_share))
-    if not (n_merged := merges.count()):
-        return workspace.save(_choose_labels(members, _majorities(tally))), 0
-    # A fragment's target may dissolve too. Merges lead upwards, so doubling the pointers reaches the ends.
-    while not join_skewed(merges, merges.select(F.col("src").alias("dst")), "dst", "left_semi").isEmpty():
-        merges = workspace.save(redirect(merges, "dst", merges))
-    return _choose_again(members, redirect(labels, "label", merges), workspace), n_merged
+    with Shards(members) as shards:
+        network = _Network(shards, members)
+        given = shards.load(labels.select("id", "label", "loyalty"), "id")
+        in_order = per_shard(lambda rows: tuple(column[np.argsort(rows[0])] for column in rows[1:]), given)
+        refined, n_merged = network.refine(shards.cache(in_order), merge_share)
+        return workspace.save(network.table(refined)), n_merged
+
+
+class _Channel:
+    """Carries a label and a weight from each node to its groups, or from each group to its nodes."""
+
+    def __init__(self, shards: Shards, senders: RDD):
+        self._shards, self._senders, self._n_updates = shards, senders, 0
+        self.said = self.heard = None
+
+    def send(self, values: RDD) -> RDD:
+        """What the other end of every membership knows once the senders have these values."""
+        said, heard = ([self.said], [self.heard]) if self._n_updates % UPDATES_PER_RESEND else ([], [])
+        news = self._shards.exchange(_changes, self._senders, self._shards.cache(values), *said)
+        self.said, self.heard = values, self._shards.cache(per_shard(_apply_changes, news, *heard))
+        self._n_updates += 1
+        return self.heard
+
+
+class _Network:
+    """The memberships, by node and by group. Labels are each shard's columns of its nodes' label and loyalty."""
+
+    def __init__(self, shards: Shards, members: DataFrame):
+        self._shards = shards
+        by_node, by_group = (shards.load(members.select("group", "id"), key) for key in ("id", "group"))
+        self._nodes = shards.cache(per_shard(partial(_lay_out, shards.count, 1), by_node))
+        self._groups = shards.cache(per_shard(partial(_lay_out, shards.count, 0), by_group))
+        self._votes, self._offers = _Channel(shards, self._nodes), _Channel(shards, self._groups)
+        self.first_labels = shards.cache(per_shard(_own_groups, by_node))
+
+    def tally(self, labels: RDD) -> RDD:
+        """The votes for each label in each group."""
+        return self._shards.cache(per_shard(_count_heard, self._groups, self._votes.send(per_shard(_voices, labels))))
+
+    def choose(self, tally: RDD) -> RDD:
+        """Each node takes the label that its groups support most."""
+        offers = per_shard(_count_heard, self._nodes, self._offers.send(per_shard(_support, tally)))
+        return self._shards.cache(per_shard(_heaviest, offers))
+
+    def refine(self, labels: RDD, merge_share: float) -> tuple[RDD, int]:
+        """The labels after one pass, and the number of merged fragments."""
+        shards, tally = self._shards, self.tally(labels)
+        volumes = shards.cache(shards.exchange(partial(_volumes, shards.count), self._nodes, labels))
+        merges = shards.cache(_merges(shards, tally, volumes, merge_share))
+        n_merged = merges.values().map(lambda merges: len(merges[0])).sum()
+        remembered = self._votes.said, self._votes.heard, self._offers.said, self._offers.heard
+        shards.release_all_but(self._nodes, self._groups, *remembered, labels, tally, volumes, merges)
+        if n_merged:
+            moves = shards.exchange(_moves_by_holder, volumes, _follow_to_ends(shards, merges))
+            merged = per_shard(lambda labels, moves: (_replaced(labels[0], labels[0], moves), labels[1]), labels, moves)
+            tally = self.tally(shards.cache(merged))
+        return self.choose(tally), n_merged
+
+    def table(self, labels: RDD) -> DataFrame:
+        """The labels as `id`-`label`-`loyalty` rows."""
+        return self._shards.table(per_shard(lambda nodes, labels: (nodes.ids, *labels), self._nodes, labels), LABELS)
+
+
+def _add_up(*columns: np.ndarray) -> Columns:
+    """The sorted, distinct rows of all columns but the last, with the sums of the last."""
+    order = np.lexsort(columns[-2::-1])
+    *keys, weights = (column[order] for column in columns)
+    starts = run_starts(*keys)
+    return *(key[starts] for key in keys), np.add.reduceat(weights.astype(np.int64), starts)
+
+
+def _heaviest(sums: Columns) -> Columns:
+    """Of sorted owner-label-weight rows: each owner's heaviest label, the largest of several, and its share."""
+    owners, labels, weights = sums
+    starts = run_starts(owners)
+    most = np.maximum.reduceat(weights, starts)
+    leads = weights == np.repeat(most, np.diff(starts, append=len(owners)))
+    return labels[np.maximum.reduceat(leads * np.arange(len(owners)), starts)], most / np.add.reduceat(weights, starts)
+
+
+def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> Columns:
+    """Which of the wanted are among the sorted keys, and the values of those."""
+    places = np.searchsorted(keys, wanted)
+    found = places < len(keys)
+    found[found] = keys[places[found]] == wanted[found]
+    return found, values[places[found]]
 
 
-def _choose_again(members: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.save(_choose_labels(members, _majorities(_tally(members, labels))))
+def _replaced(keys: np.ndarray, values: np.ndarray, news: Parcels) -> np.ndarray:
+    """The values, with new ones for the keys that the key-value rows of `news` name, each once."""
+    found, new_values = _look_up(keys, *_add_up(*stack(news, 2)))
+    values = values.copy()
+    values[found] = new_values
+    return values
 
 
-def _heaviest(label: str, weight: str) -> Column:
-    """The label with the largest whole weight. Its own value, scaled to less than one, breaks ties."""
-    return F.max_by(label, F.col(weight) + F.col(label) / 2.0**65)
+def _distinct(members: Columns) -> Columns:
+    return _add_up(*members, np.zeros(len(members[0]), np.int8))[:-1]
 
 
-def _tally(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `votes` for each label in each group, partitioned so that `_majorities` needs no shuffle."""
-    voters = join_skewed(members, labels, "id", "left").repartition("group")
-    voice = F.ceil(UNIT * F.least(F.col("loyalty") / FULL_VOICE_LOYALTY, F.lit(1)))
-    return voters.groupBy("group", "label").agg(F.sum(voice).alias("votes"))
+def _lay_out(n_shards: int, own: int, members: Columns) -> SimpleNamespace:
+    """The `ids` in one column of the memberships, and their places as `links`, by the shard of the other end."""
+    members = _distinct(members)
+    ids, places = np.unique(members[own], return_inverse=True)
+    return SimpleNamespace(ids=ids, links=deal(members[1 - own], n_shards, places.astype(np.int32)))
 
 
-def _majorities(tally: DataFrame) -> DataFrame:
-    """Each group's leading label and the `share` of the group's votes that it has."""
-    share = F.max("votes") / F.sum("votes")
-    return tally.groupBy("group").agg(_heaviest("label", "votes").alias("majority"), share.alias("share"))
+def _own_groups(members: Columns) -> Columns:
+    nodes, groups = _distinct(members[::-1])
+    return _heaviest((nodes, groups, np.ones(len(nodes), np.int64)))
 
 
-def _choose_labels(members: DataFrame, majorities: DataFrame) -> DataFrame:
-    """Each node takes the label that its groups support most. A group counts as much as it is united."""
-    offers = members.join(majorities, "group", "left").groupBy("id", F.col("majority").alias("label"))
-    return _best_supported(offers.agg(F.sum(F.ceil(UNIT * F.col("share"))).alias("support")))
+def _changes(senders: SimpleNamespace, values: Columns, said: Columns | None = None) -> Parcels:
+    """For each shard: a bit per link that tells whether its values have changed, and the new values."""
+    labels, weights = values
+    changed = (labels != said[0]) | (weights != said[1]) if said else np.ones(len(labels), bool)
+    news = {}
+    for to, (places,) in senders.links.items():
+        if (marks := changed[places]).any():
+            news[to] = np.packbits(marks), labels[places[marks]], weights[places[marks]]
+    return news
 
 
-def _best_supported(offers: DataFrame) -> DataFrame:
-    loyalty = F.max("support") / F.sum("support")
-    return offers.groupBy("id").agg(_heaviest("label", "support").alias("label"), loyalty.alias("loyalty"))
+def _apply_changes(news: Parcels, before: Parcels | None = None) -> Parcels:
+    if before is None:
+        return {sender: parcel[1:] for sender, parcel in news.items()}
+    heard = dict(before)
+    for sender, (bits, new_labels, new_weights) in news.items():
+        labels, weights = heard[sender] = tuple(column.copy() for column in before[sender])
+        changed = np.flatnonzero(np.unpackbits(bits))
+        labels[changed], weights[changed] = new_labels, new_weights
+    return heard
 
 
-def _merges(tally: DataFrame, merge_share: float) -> DataFrame:
-    """For each fragment that should dissolve, the larger one to which it is most closely tied."""
-    minorities = tally.join(_majorities(tally), "group").where("label != majority")
-    meetings = minorities.select("label", "majority", F.ceil(F.col("votes") * F.col("share")))
-    ties = both_ways(meetings.toDF("src", "dst", "strength"))
-    ties = ties.groupBy("src", "dst").agg(F.sum("strength").alias("strength"))
+def _count_heard(listeners: SimpleNamespace, heard: Parcels) -> Columns:
+    return _add_up(*stack(listeners.links, 1), *stack(heard, 2))
+
+
+def _count_moves(before: Columns, after: Columns) -> int:
+    return int(np.count_nonzero(before[0] != after[0]))
+
+
+def _voices(labels: Columns) -> Columns:
+    label, loyalty = labels
+    return label, np.ceil(UNIT * np.minimum(loyalty / FULL_VOICE_LOYALTY, 1)).astype(np.int16)
+
+
+def _support(tally: Columns) -> Columns:
+    """Each group's leading label. A group counts as much as it is united."""
+    majority, share = _heaviest(tally)
+    return majority, np.ceil(UNIT * share).astype(np.int16)
+
+
+def _volumes(n_shards: int, nodes: SimpleNamespace, labels: Columns) -> Parcels:
+    """The votes that a shard's nodes give each label in all their groups, for the label's home."""
+    label, voice = _voices(labels)
+    label, volume = _add_up(label, voice * np.bincount(stack(nodes.links, 1)[0]))
+    return deal(label, n_shards, label, volume)
+
+
+def _merges(shards: Shards, tally: RDD, volumes: RDD, merge_share: float) -> RDD:
+    """The sorted fragments that should dissolve, and for each the larger one to which it is most closely tied."""
+    n_shards = shards.count
+
+    def meetings(tally: Columns) -> Parcels:
+        majorities, shares = _heaviest(tally)
+        group, label, votes = (column[tally[1] != majorities[tally[0]]] for column in tally)
+        majority, strength = majorities[group], np.ceil(votes * shares[group])
+        ties = _add_up(np.append(label, majority), np.append(majority, label), np.tile(strength, 2))
+        return deal(ties[0], n_shards, *ties)
+
+    def close(ties: Parcels, totals: Columns) -> Parcels:
+        src, dst, strength = _add_up(*stack(ties, 3))
+        volume = _look_up(src, *totals)[1]
+        kept = strength > merge_share * volume
+        return deal(dst[kept], n_shards, src[kept], dst[kept], strength[kept], volume[kept])
+
+    def upward(ties: Parcels, totals: Columns) -> Parcels:
+        src, dst, strength, src_volume = stack(ties, 4)
+        dst_volume = _look_up(dst, *totals)[1]
+        kept = (dst_volume > src_volume) | ((dst_volume == src_volume) & (dst > src))
+        return deal(src[kept], n_shards, src[kept], dst[kept], strength[kept])
+
+    def closest(ties: Parcels) -> Columns:
+        sums = _add_up(*stack(ties, 3))
+        return sums[0][run_starts(sums[0])], _heaviest(sums)[0]
+
+    totals = shards.cache(per_shard(lambda volumes: _add_up(*stack(volumes, 2)), volumes))
+    close_ties = shards.exchange(close, shards.exchange(meetings, tally), totals)
+    return per_shard(closest, shards.exchange(upward, close_ties, totals))
+
+
+def _follow_to_ends(shards: Shards, merges: RDD) -> RDD:
+    """A fragment's target may dissolve too. Merges lead upwards, so doubling the pointers reaches the ends."""
+    n_shards = shards.count
+
+    def onward(asked: Parcels, merges: Columns) -> Parcels:
+        src, dst = stack(asked, 2)
+        found, further = _look_up(dst, *merges)
+        return deal(src[found], n_shards, src[found], further)
+
+    while True:
+        asked = shards.exchange(lambda merges: deal(merges[1], n_shards, *merges), merges)
+        news = shards.exchange(onward, asked, merges)
+        if not news.values().map(len).sum():
+            return merges
+        merges = shards.cache(per_shard(lambda merges, news: (merges[0], _replaced(*merges, news)), merges, news))
+
 
-    volumes = tally.groupBy("label").agg(F.sum("votes"))
-    close = join_skewed(ties, volumes.toDF("src", "src_volume"), "src").where(
-        F.col("strength") > merge_share * F.col("src_volume")
-    )
-    upward = join_skewed(close, volumes.toDF("dst", "dst_volume"), "dst").where(
-        F.array("dst_volume", "dst") > F.array("src_volume", "src")
-    )
-    return upward.groupBy("src").agg(_heaviest("dst", "strength").alias("dst"))
+def _moves_by_holder(volumes: Parcels, merges: Columns) -> Parcels:
+    """For each shard, the dissolved labels among those that its nodes hold, and their successors."""
+    moves = {}
+    for holder, (labels, _) in volumes.items():
+        found, successors = _look_up(labels, *merges)
+        if found.any():
+            moves[holder] = labels[found], successors
+    return moves
