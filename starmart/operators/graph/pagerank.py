@@ -6,19 +6,27 @@ and Varga, 1961) applies. It needs about a third of the steps of plain power ite
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
+from types import SimpleNamespace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph.edges import both_ways, number_graph
+from starmart.operators.graph.shards import Columns, Parcels, Shards, deal, per_shard, stack
 from starmart.operators.joins import join_skewed
 from starmart.runtime.scratch import Workspace, materialize
 
-# A node's neighbours are dealt into lists of about this size, which spreads a hub over many tasks.
+# A node with more neighbours is a hub. Its edges lie with those neighbours, which spreads it over all shards.
 NEIGHBOURS_PER_SLICE = 2048
 
-# Steps between two written states. Within one such query the neighbour lists are shuffled only once.
-STEPS_PER_SAVE = 5
+STEPS_PER_CHECK = 5
+
+# A task carries its lineage back to the last shuffle, so long runs shuffle the scores themselves now and then.
+CHECKS_PER_SHUFFLE = 5
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -30,38 +38,83 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         raise ValueError("damping must be at least 0 and below 1, and tolerance must be positive.")
     with Workspace(links.sparkSession, "pagerank") as workspace:
         nodes, edges = number_graph(links, workspace)
-        degrees = workspace.save(both_ways(edges).groupBy("src").agg(F.count("*").alias("degree")))
-        slices = workspace.save(_neighbour_slices(edges, degrees))
-
-        guess = 1 - damping + damping * F.col("degree") / degrees.agg(F.avg("degree")).scalar()
-        state = degrees.withColumn("score", guess).withColumn("previous", F.col("score"))
-        weights = _chebyshev_weights(damping)
-        while True:
-            for _ in range(STEPS_PER_SAVE):
-                state = _step(state, slices, damping, next(weights))
-            state = workspace.save(state)
-            if _is_accurate(state, damping, tolerance):
-                break
-
-        scores = state.join(nodes.withColumnRenamed("id", "src"), "src")
-        return materialize(scores.select("node", "degree", "estimate").toDF("node", "n_neighbours", "score"))
+        with Shards(edges) as shards:
+            solved = _solve(shards, shards.load(_hubs_last(edges, workspace), "src"), damping, tolerance)
+            scores = shards.table(solved, "id long, n_neighbours long, score double")
+            return materialize(scores.join(nodes, "id").select("node", "n_neighbours", "score"))
+
+
+def _hubs_last(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """The edges, turned so that a hub, or the larger of two, is the `dst`."""
+    hubs = workspace.save(both_ways(edges).groupBy("src").count().where(F.col("count") > NEIGHBOURS_PER_SLICE))
+    for end in ("src", "dst"):
+        edges = join_skewed(edges, hubs.toDF(end, f"{end}_degree"), end, "left")
+    turned = "coalesce(src_degree, 0) > coalesce(dst_degree, 0)"
+    return edges.selectExpr(f"if({turned}, dst, src) AS src", f"if({turned}, src, dst) AS dst")
+
+
+def _solve(shards: Shards, edges: RDD, damping: float, tolerance: float) -> RDD:
+    """The ids, degrees and scores of the nodes that are at home in each shard."""
+    n_shards = shards.count
+    asked = shards.exchange(lambda edges: deal(far := np.unique(edges[1]), n_shards, far), edges)
+    graph = shards.cache(per_shard(partial(_lay_out, n_shards), edges, asked))
+    ones = per_shard(lambda graph: np.ones(len(graph.ids)), graph)
+    degrees = shards.cache(per_shard(_inflow, graph, shards.exchange(_outflow, graph, ones)))
+    n_ends, n_nodes = degrees.values().map(lambda degree: np.array([degree.sum(), len(degree)])).sum()
+
+    def start(degree: np.ndarray) -> SimpleNamespace:
+        guess = 1 - damping + damping * degree * n_nodes / max(n_ends, 1)
+        return SimpleNamespace(degree=degree, score=guess, previous=guess)
+
+    state, weights = per_shard(start, degrees), _chebyshev_weights(damping)
+    for number in count(1):
+        for _ in range(STEPS_PER_CHECK):
+            mail = shards.exchange(lambda graph, state: _outflow(graph, state.score / state.degree), graph, state)
+            state = shards.cache(per_shard(partial(_step, damping, next(weights)), graph, state, mail))
+        if _is_accurate(state, damping, tolerance):
+            break
+        shards.release_all_but(graph, state)
+        if number % CHECKS_PER_SHUFFLE == 0:
+            state = per_shard(lambda state: state, state.map(tuple).partitionBy(n_shards))
+    return per_shard(lambda graph, state: (graph.ids, state.degree.astype(np.int64), state.estimate), graph, state)
+
+
+def _lay_out(n_shards: int, edges: Columns, asked: Parcels) -> SimpleNamespace:
+    """A shard's `ids`, and its edges from a place among those, `near`, to a place among their `far` ends.
+
+    For each other shard, `wants` lists the far ends at home there and `owes` the ids that are far ends there.
+    """
+    ids = np.union1d(edges[0], stack(asked, 1)[0])
+    far_ids, far = np.unique(edges[1], return_inverse=True)
+    order = np.lexsort((far, edges[0]))
+    return SimpleNamespace(
+        ids=ids,
+        near=np.searchsorted(ids, edges[0][order]).astype(np.int32),
+        far=far[order].astype(np.int32),
+        n_far=len(far_ids),
+        wants={to: places for to, (places,) in deal(far_ids, n_shards, np.arange(len(far_ids), dtype="i4")).items()},
+        owes={to: np.searchsorted(ids, theirs).astype(np.int32) for to, (theirs,) in asked.items()},
+    )
 
 
-def _slice_count() -> Column:
-    return F.ceil(F.col("degree") / NEIGHBOURS_PER_SLICE)
+def _outflow(graph: SimpleNamespace, values: np.ndarray) -> Parcels:
+    """For each shard: the values that its edges need, and the sums that this shard's edges bring to its nodes."""
+    sums = np.bincount(graph.far, values[graph.near], graph.n_far)
+    peers = graph.owes.keys() | graph.wants.keys()
+    return {to: (values[graph.owes.get(to, [])], sums[graph.wants.get(to, [])]) for to in peers}
 
 
-def _neighbour_slices(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each node's neighbours in numbered slices. Slice 0 also names the node, to carry its own state."""
-    to_others = join_skewed(both_ways(edges), degrees, "src", "left").select(
-        "src", F.pmod(F.xxhash64("dst"), _slice_count()).alias("slice"), "dst"
-    )
-    to_itself = degrees.select("src", F.lit(0).cast("long").alias("slice"), F.col("src").alias("dst"))
-    return to_others.union(to_itself).groupBy("src", "slice").agg(F.collect_list("dst").alias("targets"))
+def _inflow(graph: SimpleNamespace, mail: Parcels) -> np.ndarray:
+    """For each of a shard's nodes, the sum of its neighbours' values."""
+    far_values, inflow = np.zeros(graph.n_far), np.zeros(len(graph.ids))
+    for sender, (values, sums) in mail.items():
+        far_values[graph.wants.get(sender, [])] = values
+        inflow[graph.owes.get(sender, [])] += sums
+    return inflow + np.bincount(graph.near, far_values[graph.far], len(graph.ids))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """The weight of each step. At three decimals the weights soon repeat, and Spark reuses its compiled code."""
+    """The weight of each step, rounded up to three decimals."""
     yield 1.0
     weight = 2.0
     while True:
@@ -69,34 +122,26 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield math.ceil(weight * 1000) / 1000
 
 
-def _step(state: DataFrame, slices: DataFrame, damping: float, weight: float) -> DataFrame:
+def _step(
+    damping: float, weight: float, graph: SimpleNamespace, state: SimpleNamespace, mail: Parcels
+) -> SimpleNamespace:
     """Compute the plain next `estimate`, and move `score` to a blend of it and the score before last."""
-    senders = state.withColumn("slice", F.explode(F.sequence(F.lit(0), _slice_count() - 1)))
-    messages = senders.join(slices, ["src", "slice"], "left").withColumn("dst", F.explode("targets"))
-    is_own = F.col("src") == F.col("dst")
-    inflow = F.sum(F.when(~is_own, F.col("score") / F.col("degree")))
-    received = messages.groupBy("dst").agg(
-        (1 - damping + damping * inflow).alias("estimate"),
-        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("degree", "score", "previous")),
-    )
-    return received.select(
-        F.col("dst").alias("src"),
-        "degree",
-        "estimate",
-        (weight * F.col("estimate") + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-    )
+    estimate = 1 - damping + damping * _inflow(graph, mail)
+    score = weight * estimate + (1 - weight) * state.previous
+    return SimpleNamespace(degree=state.degree, estimate=estimate, score=score, previous=state.score)
 
 
-def _is_accurate(state: DataFrame, damping: float, tolerance: float) -> bool:
+def _is_accurate(state: RDD, damping: float, tolerance: float) -> bool:
     """Whether the last step proves every estimate to be within the tolerance.
 
     If the last step moved no score by more than r, no relative error exceeds r * damping / (1 - damping).
     If it moved none by more than r per neighbour, no absolute error exceeds that much per neighbour, which
     is the sharper bound where there are hubs.
     """
-    error = F.abs(F.col("estimate") - F.col("previous")) * damping / (1 - damping)
-    per_neighbour = F.max(error / F.col("degree"))
-    lowest_score = F.min(F.col("estimate") / F.col("degree")) - per_neighbour
-    proven = (F.max(error) <= tolerance) | (per_neighbour <= tolerance * lowest_score)
-    return state.agg(F.coalesce(proven, F.lit(True))).first()[0]
+
+    def extremes(state: SimpleNamespace) -> list[float]:
+        error = np.abs(state.estimate - state.previous) * damping / (1 - damping)
+        return [values.max(initial=-np.inf) for values in (error, error / state.degree, -state.estimate / state.degree)]
+
+    error, per_neighbour, negated_lowest = state.values().map(extremes).reduce(np.maximum)
+    return error <= tolerance or per_neighbour <= tolerance * (-negated_lowest - per_neighbour)
