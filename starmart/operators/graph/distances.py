@@ -8,54 +8,72 @@ from pyspark.sql import functions as F
 from starmart.operators.graph.edges import both_ways
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import union_all
-from starmart.runtime.parallel import for_each
 from starmart.runtime.scratch import Workspace, materialize
 
+# The graph is stored anew once less than this share of its groups is open, so all copies add up to little.
+SHRINK_BELOW = 0.125
+
+# The distances found in this many passes are folded into one table, which keeps the plans of deep searches small.
+PASSES_PER_FOLD = 12
+
 
 def hop_counts(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` of the stored, distinct `group`-`node` rows with its fewest `hops` from an origin, or null.
 
     Nodes of one group are one hop apart, and there is no limit on depth. In each pass the nodes that have just
-    come closer offer their distance to their groups, and along shortcuts to whole chains at once. Groups whose
-    distance is final leave the graph, so a pass costs only as much as is still unexplored.
+    come closer offer their distance to their groups, and along shortcuts to whole chains at once. Only these
+    offers are shuffled; the graph stays cached by node and by group. Groups whose distance is final leave it
+    whenever they have become the great majority, so a pass costs in proportion to what is still unexplored.
     """
-    spark = memberships.sparkSession
-    with Workspace(spark, "distances") as workspace:
-        improvements = [workspace.save(origins.select("node", F.lit(0).cast("long").alias("hops")).distinct())]
-        shortcuts, unexplored = _chain_shortcuts(memberships, improvements[0], workspace), memberships
+    with Workspace(memberships.sparkSession, "distances") as workspace:
+        by_node, by_group = (workspace.cache_by(memberships, key) for key in ("node", "group"))
+        nodes = by_node.select("node").distinct()
+        closer = workspace.save(origins.select("node", F.lit(0).cast("long").alias("hops")).distinct())
+        shortcuts = _chain_shortcuts(by_node, by_group, closer, workspace)
+        improvements, finished = [workspace.cache_by(closer, "node")], []
+        n_groups = n_open = by_group.select("group").distinct().count()
         for number in count(1):
-            closer = improvements[-1]
+            offered = by_node.join(improvements[-1], "node").groupBy("group").agg((F.min("hops") + 1).alias("hops"))
+            reached = workspace.save(offered.join(union_all(finished), "group", "left_anti") if finished else offered)
+            through_groups = by_group.join(reached, "group").select("node", "hops")
+            along_chains = join_skewed(shortcuts, closer, "node").selectExpr("dst AS node", "hops + length AS hops")
+            closer = workspace.save(_improved(through_groups.union(along_chains), improvements))
             if closer.isEmpty():
                 break
-            offered = join_skewed(unexplored, closer, "node").groupBy("group").agg((F.min("hops") + 1).alias("hops"))
-            reached = workspace.save(offered)
-            through_groups = join_skewed(unexplored, reached, "group").select("node", "hops")
-            along_chains = join_skewed(shortcuts, closer, "node").selectExpr("dst AS node", "hops + length AS hops")
-            steps = {
-                "closer": _improved(through_groups.union(along_chains), union_all(improvements)),
-                # After n passes, every distance of up to n hops is final.
-                "unexplored": join_skewed(unexplored, reached.where(F.col("hops") <= number), "group", "left_anti"),
-            }
-            saved = for_each(spark, steps, lambda name: workspace.save(steps[name]))
-            improvements.append(saved["closer"])
-            unexplored = saved["unexplored"]
-        sightings = union_all([memberships.select("node"), *improvements])
-        return materialize(sightings.groupBy("node").agg(F.min("hops").alias("hops")))
+            if len(improvements) == PASSES_PER_FOLD:
+                improvements = [workspace.cache_by(workspace.save(_nearest(union_all(improvements))), "node")]
+            improvements.append(workspace.cache_by(closer, "node"))
+
+            # After n passes, every distance of up to n hops is final.
+            finished.append(reached.where(F.col("hops") <= number).select("group"))
+            n_open -= finished[-1].count()
+            if n_open < SHRINK_BELOW * n_groups:
+                unexplored = workspace.save(by_group.join(union_all(finished), "group", "left_anti"))
+                by_node, by_group = (workspace.cache_by(unexplored, key) for key in ("node", "group"))
+                n_groups, finished = n_open, []
+        return materialize(_nearest(union_all([nodes, *improvements])))
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("hops").alias("hops"))
 
 
-def _improved(offers: DataFrame, known: DataFrame) -> DataFrame:
-    both = union_all([offers, known.withColumnRenamed("hops", "known")]).groupBy("node")
-    best = both.agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
-    return best.where("known IS NULL OR hops < known").drop("known")
+def _improved(offers: DataFrame, improvements: list[DataFrame]) -> DataFrame:
+    """The best offers that beat all earlier ones. Those are joined one by one, as their union would be shuffled."""
+    best = _nearest(offers.dropna(subset="node"))
+    for earlier in improvements:
+        as_good = F.expr("node = known_node AND hops >= known_hops")
+        best = best.join(earlier.toDF("known_node", "known_hops"), as_good, "left_anti")
+    return best
 
 
-def _chain_shortcuts(memberships: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
+def _chain_shortcuts(by_node: DataFrame, by_group: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
     """From the `node` at each end of a chain to every `dst` on it, with the `length` between them.
 
     Every node of a chain points onwards in both directions. Each step replaces a pointer by its target's
     pointer, so a chain of n nodes takes log n steps.
     """
-    pointers = workspace.save(_chain_steps(memberships, origins, workspace))
+    pointers = workspace.save(_chain_steps(by_node, by_group, origins, workspace))
     n_arrived, before = pointers.where("onward IS NULL").count(), 0
     # Only pointers that circle a ring without an end are left once no further one arrives.
     while n_arrived > before:
@@ -67,18 +85,19 @@ def _chain_shortcuts(memberships: DataFrame, origins: DataFrame, workspace: Work
     return pointers.where("onward IS NULL AND length > 1").selectExpr("dst AS node", "src AS dst", "length")
 
 
-def _chain_steps(memberships: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
+def _chain_steps(by_node: DataFrame, by_group: DataFrame, origins: DataFrame, workspace: Workspace) -> DataFrame:
     """Steps from `src` through a `group` to `dst`, with the `onward` group if the chain goes on there.
 
     A node of only one group leads nowhere. A group with two other members is a link, and a chain runs through
     the nodes that are in just two links.
     """
     ends = F.min("group").alias("one"), F.max("group").alias("other")
-    tallies = union_all([memberships, origins]).groupBy("node").agg(F.count("*").alias("n"), *ends)
-    junctions = workspace.save(tallies.where("n > 1"))
-    pairs = join_skewed(memberships, junctions, "node", "left_semi").groupBy("group")
-    pairs = pairs.agg(F.min("node").alias("src"), F.max("node").alias("dst"), F.count("*").alias("n"))
-    steps = both_ways(workspace.save(pairs.where("n = 2").drop("n")))
+    tallies = by_node.groupBy("node").agg(F.count("*").alias("n"), *ends).join(origins, "node", "left")
+    junctions = tallies.withColumn("n", F.col("n") + F.col("hops").isNotNull().cast("long")).where("n > 1")
+    links = by_node.join(junctions.select("node"), "node", "left_semi").groupBy("group").count().where("count = 2")
+    pairs = by_group.join(links, "group", "left_semi").join(junctions.select("node"), "node", "left_semi")
+    pairs = pairs.groupBy("group").agg(F.min("node").alias("src"), F.max("node").alias("dst"))
+    steps = both_ways(workspace.save(pairs))
 
     twice_linked = steps.groupBy(F.col("src").alias("node")).count().where("count = 2")
     inner = junctions.where("n = 2").join(twice_linked, "node").select(F.col("node").alias("dst"), "one", "other")
