@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_skewed
+from starmart.runtime.parallel import tasks_for
 from starmart.runtime.scratch import Workspace, materialize
 
 # Stands for "any feature" and "any label" in the counts.
@@ -22,6 +23,9 @@ ANY = ""
 # Scores are whole millionths, so that predictions do not depend on the order of summing.
 UNIT = 1_000_000
 
+# A task holds a count or a score for every feature and label of its examples.
+EXAMPLES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class VotingModel:
@@ -32,10 +36,14 @@ class VotingModel:
 
     def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add the best `prediction` and, to compare it with, the stratum's commonest label as `baseline`."""
-        # If the model is small enough to be broadcast, all of a row's votes are then added up in place.
-        features = rows.repartition(row_id).select(row_id, "stratum", _with_any("features").alias("feature"))
+        features = rows.select(row_id, "stratum", F.explode("features").alias("feature"))
+        cast = join_skewed(features, self.votes, ["stratum", "feature"]).select(row_id, "label", "base", "vote")
+        # The commonest label runs for every row. As a key of the join above, it would send them all to one task.
+        commonest = self.defaults.select("stratum", "label", _whole("rate").alias("base"), F.lit(0).alias("vote"))
+        always_running = join_skewed(rows.select(row_id, "stratum"), commonest, "stratum").select(cast.columns)
         scores = (
-            join_skewed(features, self.votes, ["stratum", "feature"])
+            cast.union(always_running)
+            .repartition(tasks_for(rows, EXAMPLES_PER_TASK), row_id)
             .groupBy(row_id, "label")
             .agg((F.max("base") + F.sum("vote")).alias("score"))
         )
@@ -55,7 +63,8 @@ def train(examples: DataFrame, smoothing: float, min_evidence: float, min_gain:
     probability by `min_gain`, which limits the labels for which a very common feature votes.
     """
     counts = (
-        examples.select("stratum", "labels", _with_any("features").alias("feature"))
+        examples.repartition(tasks_for(examples, EXAMPLES_PER_TASK), F.monotonically_increasing_id())
+        .select("stratum", "labels", _with_any("features").alias("feature"))
         .withColumn("label", _with_any("labels"))
         .groupBy("stratum", "feature", "label")
         .agg(F.count("*").alias("n"))
@@ -85,17 +94,14 @@ def _fit(counts: DataFrame, smoothing: float, min_evidence: float, min_gain: flo
         .where(F.col("gain") >= min_gain)
         .select("stratum", "feature", "label", "rate", "gain")
     )
-    always_running = defaults.select("stratum", F.lit(ANY), "label", "rate", F.lit(0.0))
-    votes = effects.union(always_running).select(
-        "stratum",
-        "feature",
-        "label",
-        (UNIT * F.col("rate")).cast("long").alias("base"),
-        (UNIT * F.col("gain")).cast("long").alias("vote"),
-    )
+    votes = effects.select("stratum", "feature", "label", _whole("rate").alias("base"), _whole("gain").alias("vote"))
     return VotingModel(materialize(votes), defaults)
 
 
+def _whole(share: str) -> Column:
+    return (UNIT * F.col(share)).cast("long")
+
+
 def _with_any(values: str) -> Column:
     return F.explode(F.array_append(values, ANY))
 
