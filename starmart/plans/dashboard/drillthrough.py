Shuffle each pair of members once in member_drillthrough

Symptom: member_drillthrough shuffled 700 MB to answer from a mart of about 0.01 GB.
Evidence: Every title took the route meant for huge ids: its links were joined again and again, and each pair of members was shuffled in both directions, twice (17 exchanges).
Fix: Form pairs within each title after one shuffle by id, make them distinct once and count them for both members. Only titles with over 10,000 pairs are joined, and a huge id is still counted instead of expanded. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1312 -> 739 s, shuffle 7.87 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.21 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 587 -> 403 MB; at 6 GB of input CPU 5104 -> 2304 s, shuffle 48.08 -> 11.04 GB, spill 1.66 -> 0.00 GB, read 6.67 -> 1.23 GB, longest task 46 -> 11 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 1113 -> 616 s, shuffle 6.95 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.34 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 621 -> 403 MB.

@@ -1,6 +1,16 @@
-"""What the dashboard shows after a click on one member of a bridge, for every possible click at once."""
+"""What the dashboard shows after a click on one member of a bridge, for every possible click at once.
 
-from pyspark.sql import DataFrame
+Two members of different bridges that share a title are a *pair*. Each distinct pair is found once and counts for
+both of its members. A member is also paired with itself, and that pair carries its numbers of fact rows.
+
+A title with very many pairs is *wide*. Of a member's wide titles, the one with most pairs per link is its *home*.
+Members with the same home all meet there, so they are counted instead of paired. An id that holds a large part of
+two bridges is therefore never expanded into their product.
+"""
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -8,12 +18,18 @@ from starmart.functions.text import same_text
 from starmart.operators.joins import join_skewed
 from starmart.operators.reshape import stack, total, union_all
 from starmart.runtime.output import store
+from starmart.runtime.parallel import tasks_for
 from starmart.runtime.scratch import Workspace
 from starmart.star import Star
 
 CLICK = ["bridge", "member"]
+OTHER = ["other", "other_member"]
 TITLE_COUNTS = ["n_titles", "n_movies", "n_series"]
 
+# Both settings affect only the cost.
+WIDE_ABOVE_PAIRS = 10_000
+PAIRS_PER_TASK = 250_000
+
 
 def refresh_drillthrough(star: Star, folder: str) -> DataFrame:
     """Replace the table `drillthrough` in the folder, and return it.
@@ -23,42 +39,81 @@ def refresh_drillthrough(star: Star, folder: str) -> DataFrame:
     keeps only the clicked member.
     """
     with Workspace(star.fact.sparkSession, "drillthrough") as workspace:
-        links = workspace.save(_links_with_facts(star))
-        own = links.groupBy(*CLICK).agg(*(F.sum(name).alias(name) for name in TITLE_COUNTS))
-        own = own.withColumns({"other": F.col("bridge"), "n": F.lit(1)})
-        figures = union_all([own, _other_members(links.drop(*TITLE_COUNTS), workspace)]).groupBy(*CLICK)
+        links, is_wide = _links(star), F.col("n_pairs") > WIDE_ABOVE_PAIRS
+        titles = workspace.save(_titles(star, links))
+        wide_titles = workspace.save(titles.where(is_wide))
+        wide_links = workspace.save(join_skewed(links, wide_titles.where("n_titles > 0"), "show_id").distinct())
+        widest = F.max_by("show_id", F.struct(F.col("n_pairs") / F.col("n_links"), "show_id"))
+        homes = workspace.save(wide_links.groupBy(*CLICK).agg(widest.alias("home")))
+
+        narrow_links = join_skewed(links, wide_titles, "show_id", "left_anti")
+        pairs = union_all([_narrow_pairs(narrow_links, titles.where(~is_wide), homes), _wide_pairs(wide_links, homes)])
+        figures = union_all([_count_pairs(pairs), _count_at_home(homes)]).groupBy(*CLICK)
         per_bridge = (
-            total(F.when(F.col("other") == name, F.col("n"))).alias(f"n_{schemas.PLURALS[name]}")
-            for name in schemas.BRIDGES
+            total(F.when(F.col("other") == number, F.col("n"))).alias(f"n_{schemas.PLURALS[name]}")
+            for number, name in enumerate(schemas.BRIDGES)
         )
-        per_type = (total(name).alias(name) for name in TITLE_COUNTS)
-        return store(figures.agg(*per_type, *per_bridge), folder, "drillthrough")
+        bridge_name = F.lit(list(schemas.BRIDGES))[F.col("bridge")]
+        return store(figures.agg(*_title_sums(), *per_bridge).withColumn("bridge", bridge_name), folder, "drillthrough")
+
+
+def _title_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in TITLE_COUNTS]
+
+
+def _links(star: Star) -> DataFrame:
+    """The rows of all bridges, repeats included. A `bridge` goes by its number, which keeps the pairs short."""
+    members = {name: rows.select("show_id", F.lower(name).alias("member")) for name, rows in star.bridges().items()}
+    number = F.array_position(F.lit(list(schemas.BRIDGES)), F.col("bridge")) - 1
+    return stack(members, "bridge").dropna().withColumn("bridge", number)
 
 
-def _links_with_facts(star: Star) -> DataFrame:
-    titles = star.denormalized("type").groupBy("show_id").agg(
-        F.count("*").alias("n_titles"),
+def _titles(star: Star, links: DataFrame) -> DataFrame:
+    """Each id of the fact or a bridge, with its numbers of fact rows and links, and the most pairs that they form."""
+    widths = [F.count_if(F.col("bridge") == number).cast("double") for number in range(len(schemas.BRIDGES))]
+    rows = union_all([star.denormalized("type").dropna(subset="show_id"), links])
+    return rows.groupBy("show_id").agg(
+        F.count_if(F.isnull("bridge")).alias("n_titles"),
         F.count_if(same_text("show_type", schemas.MOVIE)).alias("n_movies"),
         F.count_if(same_text("show_type", schemas.SERIES)).alias("n_series"),
+        sum(widths).alias("n_links"),
+        (sum(widths) + sum(a * b for a, b in combinations(widths, 2))).alias("n_pairs"),
     )
-    members = {name: rows.select("show_id", F.lower(name).alias("member")) for name, rows in star.bridges().items()}
-    return join_skewed(stack(members, "bridge").dropna().distinct(), titles, "show_id")
 
 
-def _other_members(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """Counts `n` that add up to each click's distinct members of every `other` bridge.
+def _narrow_pairs(links: DataFrame, titles: DataFrame, homes: DataFrame) -> DataFrame:
+    """The pairs without a common home, of titles whose members are few enough to be gathered in one row."""
+    n_tasks = tasks_for(titles, PAIRS_PER_TASK, weight=F.col("n_pairs"))
+    rows = union_all([join_skewed(links, homes, CLICK, "left"), titles]).repartition(n_tasks, "show_id")
+    members = F.collect_set(F.when(F.isnotnull("member"), F.struct(*CLICK, "home"))).alias("members")
+    listed = rows.groupBy("show_id").agg(members, *_title_sums()).where("n_titles > 0")
 
-    A click's widest title gives just its number of members, and its other titles add those that this one lacks.
-    An id that holds a large part of two bridges is therefore never expanded into their product.
-    """
-    others = links.select("show_id", F.col("bridge").alias("other"), F.col("member").alias("other_member"))
-    widths = others.groupBy("show_id", "other").agg(F.count("*").alias("n"))
-    reach = workspace.save(join_skewed(links, widths, "show_id").where("bridge != other"))
-    widest = reach.groupBy(*CLICK, "other").agg(F.max(F.struct("n", F.col("show_id").alias("widest"))).alias("best"))
-    widest = workspace.save(widest.select(*CLICK, "other", "best.*"))
-
-    narrower = join_skewed(reach.drop("n"), widest.drop("n"), [*CLICK, "other"]).where("show_id != widest")
-    met = join_skewed(narrower, others, ["show_id", "other"]).drop("show_id").distinct()
-    in_widest = others.withColumnRenamed("show_id", "widest")
-    added = join_skewed(met, in_widest, ["widest", "other", "other_member"], "left_anti")
-    return union_all([widest.drop("widest"), added.select(*CLICK, "other", F.lit(1).alias("n"))])
+    met = listed.select("*", F.inline("members")).select("*", F.inline("members").alias(*OTHER, "other_home"))
+    is_own = F.expr("bridge = other AND member = other_member")
+    pairs = met.where(is_own | F.expr("bridge < other AND (home = other_home) IS NOT TRUE"))
+    return pairs.select(*CLICK, *OTHER, *(F.when(is_own, F.col(name)).alias(name) for name in TITLE_COUNTS))
+
+
+def _wide_pairs(links: DataFrame, homes: DataFrame) -> DataFrame:
+    """The same for wide titles. A link is joined only with the groups of its title that have another home."""
+    housed = join_skewed(links, homes, CLICK).select("show_id", *CLICK, "home")
+    others = housed.toDF("show_id", *OTHER, "other_home")
+    group = ["show_id", "other", "other_home"]
+    reach = join_skewed(housed, others.select(group).distinct(), "show_id")
+    met = join_skewed(reach.where("bridge < other AND home != other_home"), others, group)
+    own = links.withColumns({"other": F.col("bridge"), "other_member": F.col("member")})
+    return union_all([met, own]).select(*CLICK, *OTHER, *TITLE_COUNTS)
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    """An `n` of 1 for each member of each distinct pair as the click, with the `other` member's bridge."""
+    reverse = F.expr("struct(other AS bridge, other_member AS member, bridge AS other)")
+    sides = F.array(F.struct(*CLICK, "other"), F.when(F.col("bridge") != F.col("other"), reverse))
+    distinct = pairs.groupBy(*CLICK, *OTHER).agg(*_title_sums())
+    return distinct.select(F.inline(sides), *TITLE_COUNTS, F.lit(1).alias("n")).dropna(subset="member")
+
+
+def _count_at_home(homes: DataFrame) -> DataFrame:
+    """For each click with a home, the number `n` of members of each `other` bridge that have the same."""
+    widths = homes.groupBy("home", F.col("bridge").alias("other")).agg(F.count("*").alias("n"))
+    return join_skewed(homes, widths, "home").where("bridge != other")

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.runtime import files
 
@@ -23,12 +24,14 @@ def for_each(spark: SparkSession, names: Iterable[str], job: Callable[[str], Res
         return {name: future.result() for name, future in running.items()}
 
 
-def tasks_for(stored: DataFrame, rows_per_task: int) -> int:
+def tasks_for(stored: DataFrame, rows_per_task: int, weight: Column | None = None) -> int:
     """How many tasks share a stored table so that all cores work and none gets over about `rows_per_task` rows.
 
     Spark sizes tasks by compressed bytes, which says little about rows that are going to be multiplied.
+    With a `weight`, each row counts as that many.
     """
-    return max(stored.sparkSession.sparkContext.defaultParallelism, math.ceil(stored.count() / rows_per_task))
+    n_rows = stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
+    return max(stored.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
 
 
 def spread(scan: DataFrame) -> DataFrame:
