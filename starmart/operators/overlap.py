@@ -7,10 +7,10 @@ Items are *rare* or *common*, and an owner's common items form its *signature*.
 * All other overlaps depend on the two signatures alone. The commonest few items of a signature are its
   *stars*, and nothing is ever paired on them. Since ties go to the smaller owner, only the k + 1 smallest
   owners of each combination of stars can be anybody's best match.
-* Distinct signatures meet on their other items, and these candidates are verified by looking up the stars.
+* Distinct signatures meet on their other items, and these candidates are verified by comparing their stars.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sets import set_signature
@@ -22,6 +22,7 @@ from starmart.runtime.parallel import tasks_for
 from starmart.runtime.scratch import Workspace, materialize
 
 MIN_SHARED = 2
+# Each pair that a rare item forms counts as a further membership.
 MEMBERSHIPS_PER_TASK = 500_000
 
 
@@ -32,17 +33,19 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars:
     settings affect only the speed.
     """
     with Workspace(memberships.sparkSession, "overlaps") as workspace:
-        # Memberships and pairs hardly repeat within a task, so they are shuffled first and aggregated afterwards.
-        memberships = workspace.save(memberships.select("owner", "item").repartition("owner", "item").distinct())
-        n_tasks = tasks_for(memberships, MEMBERSHIPS_PER_TASK)
-        common_items = workspace.save(memberships.groupBy("item").count().where(F.col("count") > rare_up_to))
-        rare = join_skewed(memberships, common_items, "item", "left_anti")
-        common = join_skewed(memberships, common_items, "item")
+        items = workspace.save(_owners_by_item(memberships, rare_up_to))
+        n_owners = F.size("owners").cast("long")
+        n_pairs = F.when(F.col("is_rare"), n_owners * (n_owners - 1) / 2).otherwise(0)
+        n_tasks = tasks_for(items, MEMBERSHIPS_PER_TASK, weight=n_owners + n_pairs)
+        owners = F.explode("owners").alias("owner")
+        rare = items.where("is_rare").select(owners, F.col("item_no").alias("item"))
+        common = workspace.save(items.where("NOT is_rare").select(owners, "item").distinct())
 
         signatures = workspace.save(common.groupBy("owner").agg(set_signature("item").alias("signature")))
-        contents = workspace.save(join_skewed(common, signatures, "owner").drop("owner").distinct())
+        contents = join_skewed(common, signatures, "owner").drop("owner").distinct()
+        contents = workspace.save(join_skewed(contents, common.groupBy("item").count(), "item"))
 
-        rare_pairs = workspace.save(_rare_pairs(rare, signatures, n_tasks))
+        rare_pairs = workspace.save_split(_rare_pairs(rare, signatures, n_tasks), "both_signed")
         matches = [
             _add_common_items(rare_pairs, contents.drop("count")),
             _best_by_signature(signatures, contents, k + 1, n_stars, n_tasks, workspace),
@@ -53,14 +56,35 @@ def top_overlaps(memberships: DataFrame, k: int, rare_up_to: int = 32, n_stars:
         return materialize(top_k_per_group(counted, ["owner"], [F.desc("n_shared"), "other"], k))
 
 
+def _owners_by_item(memberships: DataFrame, rare_up_to: int) -> DataFrame:
+    """Each `item` with its `owners` and whether it `is_rare`. A rare item with a single owner is left out.
+
+    A rare item has one row, so the shorter `item_no` can stand for it. No task gathers a very common item: each input
+    partition adds just enough owners to its row to prove it common, and its surplus owners get a row each.
+    """
+    known = memberships.where("owner IS NOT NULL AND item IS NOT NULL").withColumn("partition", F.spark_partition_id())
+    in_partition = Window.partitionBy("item", "partition").orderBy("owner")
+    surplus = F.when(F.dense_rank().over(in_partition) > rare_up_to + 1, F.col("owner"))
+    is_repeat = F.lag("owner").over(in_partition).eqNullSafe(F.col("owner"))
+    marked = known.withColumns({"surplus": surplus, "is_repeat": is_repeat}).where("NOT is_repeat")
+
+    # A window sorts the many small groups once, whereas an aggregation would sort them twice.
+    in_row = Window.partitionBy("item", "surplus").orderBy("owner")
+    owners = F.collect_set("owner").over(in_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    items = marked.withColumns({"owners": owners, "place": F.row_number().over(in_row)}).where("place = 1")
+    is_rare = F.isnull("surplus") & (F.size("owners") <= rare_up_to)
+    shared = items.select("item", "owners", is_rare.alias("is_rare")).where("NOT is_rare OR size(owners) > 1")
+    return shared.withColumn("item_no", F.monotonically_increasing_id())
+
+
 def _rare_pairs(rare: DataFrame, signatures: DataFrame, n_tasks: int) -> DataFrame:
     """The pairs that share rare items and may reach the minimum, with the shorter and longer signature."""
     holders = join_skewed(rare, signatures, "owner", "left")
-    met = holders.select("item", F.col("owner").alias("src"), F.col("signature").alias("a")).join(
-        holders.select("item", F.col("owner").alias("dst"), F.col("signature").alias("b")), "item"
-    )
-    met = met.where("src < dst").repartition(n_tasks, "src", "dst")
-    pairs = met.groupBy("src", "dst", "a", "b").agg(F.count("*").alias("n_rare"))
+    earlier = Window.partitionBy("item").orderBy("owner").rowsBetween(Window.unboundedPreceding, -1)
+    partners = holders.withColumn("earlier", F.collect_list(F.struct("owner", "signature")).over(earlier))
+    met = partners.select("owner", "signature", F.inline("earlier")).toDF("src", "a", "dst", "b")
+    # Pairs hardly repeat within a task, so they are shuffled first and aggregated afterwards.
+    pairs = met.repartition(n_tasks, "src", "dst").groupBy("src", "dst", "a", "b").agg(F.count("*").alias("n_rare"))
     both_signed = F.col("a").isNotNull() & F.col("b").isNotNull()
     return pairs.where(both_signed | (F.col("n_rare") >= MIN_SHARED)).select(
         "src",
@@ -68,19 +92,20 @@ def _rare_pairs(rare: DataFrame, signatures: DataFrame, n_tasks: int) -> DataFra
         "n_rare",
         F.when(both_signed, F.least("a", "b")).alias("shorter"),
         F.when(both_signed, F.greatest("a", "b")).alias("longer"),
+        both_signed.alias("both_signed"),
     )
 
 
 def _add_common_items(rare_pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Complete each pair's count by looking up the shorter signature's items in the longer one."""
-    signed = rare_pairs.where("shorter IS NOT NULL")
+    signed = rare_pairs.where("both_signed")
     wanted = signed.select("shorter", "longer").distinct()
     probes = join_skewed(wanted, contents.withColumnRenamed("signature", "shorter"), "shorter")
     hits = join_skewed(probes, contents.withColumnRenamed("signature", "longer"), ["longer", "item"])
     in_common = hits.groupBy("shorter", "longer").agg(F.count("*").alias("n_common"))
     completed = join_skewed(signed, in_common, ["shorter", "longer"], "left")
     # Most pairs have no signatures. In the join, their null keys would all meet in one task.
-    pairs = union_all([completed, rare_pairs.where("shorter IS NULL")])
+    pairs = union_all([completed, rare_pairs.where("NOT both_signed")])
     counted = pairs.select("src", "dst", (F.col("n_rare") + F.coalesce("n_common", F.lit(0))).alias("n"))
     return both_ways(counted.where(F.col("n") >= MIN_SHARED)).toDF("owner", "other", "n_shared")
 
@@ -94,22 +119,23 @@ def _best_by_signature(
     smallest = top_k_per_group(signatures.where(size >= MIN_SHARED), ["signature"], ["owner"], keep)
     delegates = smallest.select("signature", F.col("owner").alias("other"))
 
-    stars = workspace.save(top_k_per_group(contents, ["signature"], [F.desc("count"), "item"], n_stars))
-    stars, contents = stars.select("signature", "item"), contents.select("signature", "item")
-    matches = [_match_subsets(stars, delegates, keep), _match_items(stars, contents, delegates, n_tasks, workspace)]
+    commonest = top_k_per_group(contents, ["signature"], [F.desc("count"), "item"], n_stars)
+    stars = workspace.save(commonest.groupBy("signature").agg(F.sort_array(F.collect_list("item")).alias("stars")))
+    matches = [
+        _match_subsets(stars, delegates, keep, workspace),
+        _match_items(stars, contents, delegates, n_tasks, workspace),
+    ]
     pairs = union_all(matches).repartition(n_tasks, "signature", "other").groupBy("signature", "other")
     counted = pairs.agg(F.max("n_shared").alias("n_shared"))
     best = top_k_per_group(counted, ["signature"], [F.desc("n_shared"), "other"], keep)
     return join_skewed(signatures, best, "signature").select("owner", "other", "n_shared")
 
 
-def _match_subsets(stars: DataFrame, delegates: DataFrame, keep: int) -> DataFrame:
+def _match_subsets(stars: DataFrame, delegates: DataFrame, keep: int, workspace: Workspace) -> DataFrame:
     """Match signatures with the smallest owners of each subset of their stars."""
-    listed = stars.groupBy("signature").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    masks = listed.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(items)) - 1)")))
-    subsets = masks.where(F.bit_count("mask") >= MIN_SHARED).select(
-        "signature", F.filter("items", lambda _, place: F.bit_get("mask", place) == 1).alias("subset")
-    )
+    masks = stars.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(stars)) - 1)")))
+    subset = F.filter("stars", lambda _, place: F.bit_get("mask", place) == 1).alias("subset")
+    subsets = workspace.save(masks.where(F.bit_count("mask") >= MIN_SHARED).select("signature", subset))
     holders = join_skewed(subsets, delegates, "signature").select("subset", "other")
     smallest = top_k_per_group(holders, ["subset"], ["other"], keep)
     matches = join_skewed(subsets, smallest, "subset")
@@ -120,16 +146,18 @@ def _match_items(
     stars: DataFrame, contents: DataFrame, delegates: DataFrame, n_tasks: int, workspace: Workspace
 ) -> DataFrame:
     """Match the signatures that share an item which is not a star of both, with their whole overlap."""
-    lesser = workspace.save(contents.join(stars, ["signature", "item"], "left_anti")).select("signature", "item")
-    with_stars = join_skewed(lesser.toDF("a", "item"), stars.toDF("b", "item"), "item")
-    with_lesser = join_skewed(lesser.toDF("a", "item"), lesser.toDF("b", "item"), "item").where("a <= b")
-    met = with_stars.union(with_lesser).select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-    candidates = workspace.save(met.repartition(n_tasks, "src", "dst").groupBy("src", "dst").agg(F.count("*").alias("n")))
-
-    probes = join_skewed(candidates, stars.toDF("src", "item"), "src")
-    shared_stars = join_skewed(probes, stars.toDF("dst", "item"), ["dst", "item"]).withColumn("n", F.lit(1))
-    shared = union_all([candidates, shared_stars]).select("src", "dst", "n").repartition(n_tasks, "src", "dst")
-    counted = shared.groupBy("src", "dst").agg(F.sum("n").alias("n_shared"))
+    is_star = F.coalesce(F.array_contains("stars", F.col("item")), F.lit(False)).alias("is_star")
+    holders = join_skewed(contents, stars, "signature", "left")
+    holders = workspace.save(holders.select("item", "signature", "stars", is_star))
+    lesser = holders.where("NOT is_star").drop("is_star").toDF("item", "a", "a_stars")
+    met = join_skewed(lesser, holders.toDF("item", "b", "b_stars", "is_star"), "item").where("is_star OR a <= b")
+    candidates = met.select(
+        F.least("a", "b").alias("src"),
+        F.greatest("a", "b").alias("dst"),
+        F.coalesce(F.array_size(F.array_intersect("a_stars", "b_stars")), F.lit(0)).alias("shared_stars"),
+    )
+    shared = candidates.repartition(n_tasks, "src", "dst").groupBy("src", "dst")
+    counted = shared.agg((F.count("*") + F.max("shared_stars")).alias("n_shared"))
     pairs = both_ways(counted.where(F.col("n_shared") >= MIN_SHARED))
     matches = join_skewed(pairs, delegates.withColumnRenamed("signature", "dst"), "dst")
     return matches.select(F.col("src").alias("signature"), "other", "n_shared")

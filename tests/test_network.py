@@ -105,6 +105,17 @@ def test_top_overlaps_equal_a_comparison_of_all_pairs(spark, rare_up_to, n_stars
     assert rows_of(top_overlaps(memberships, 5, rare_up_to, n_stars)) == sorted(expected)
 
 
+@pytest.mark.parametrize(("rare_up_to", "n_stars"), [(32, 6), (3, 1), (1, 0)])
+def test_nulls_and_repeats_across_partitions_add_no_overlap(spark, rare_up_to, n_stars):
+    sets = {"": "xy", "a": "xyzw", "b": "xyzw", "c": "xz", "d": "x", "e": "xy", None: "xyzw"}
+    rows = [(owner, item) for owner, items in sets.items() for item in [*items, None]]
+    first, second = (frame(spark, part, "owner string, item string").coalesce(1) for part in (rows * 2, rows[8:]))
+    assert rows_of(top_overlaps(first.union(second), 2, rare_up_to, n_stars)) == [
+        ("", 1, "a", 2), ("", 2, "b", 2), ("a", 1, "b", 4), ("a", 2, "", 2), ("b", 1, "a", 4), ("b", 2, "", 2),
+        ("c", 1, "a", 2), ("c", 2, "b", 2), ("e", 1, "", 2), ("e", 2, "a", 2),
+    ]
+
+
 def test_long_casts_around_stars_cost_in_proportion_to_their_number(spark, many_partitions):
     def shuffled(n_titles):
         dice = random.Random(8)

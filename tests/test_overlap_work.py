@@ -1,7 +1,9 @@
 """How the work of finding overlaps is shared among tasks."""
 
+import pytest
+
 from starmart.operators import overlap
-from tests.work import recording_shuffle_reads
+from tests.work import counting_rows, recording_shuffle_reads
 
 
 def test_pairs_without_common_items_do_not_meet_in_one_task(spark, many_partitions, monkeypatch):
@@ -12,3 +14,22 @@ def test_pairs_without_common_items_do_not_meet_in_one_task(spark, many_partitio
         found = overlap.top_overlaps(memberships, 5)
     assert found.where("n_shared = 2 AND owner DIV 20 = other DIV 20").count() == found.count() == 2000 * 5
     assert max(reads) < n_pairs / 2
+
+
+def test_the_memberships_are_not_read_again_for_each_step(spark):
+    n_memberships = 12_000
+    memberships = spark.range(n_memberships).selectExpr("id DIV 30 AS owner", "30 * (id DIV 120) + id % 30 AS item")
+    with counting_rows(spark) as rows:
+        found = overlap.top_overlaps(memberships, 5)
+    assert found.where("n_shared = 30 AND owner DIV 4 = other DIV 4").count() == found.count() == 400 * 3
+    assert rows["read"] < 2 * n_memberships
+
+
+@pytest.mark.parametrize("owner", ["id", "0L"])
+def test_no_task_gathers_a_hot_item_or_the_copies_of_one_membership(spark, many_partitions, owner):
+    n_memberships = 20_000
+    memberships = spark.range(0, n_memberships, 1, 32).selectExpr(f"{owner} AS owner", "string(id DIV 100000) AS item")
+    with recording_shuffle_reads(spark) as reads:
+        items = overlap._owners_by_item(memberships, 32).collect()
+    assert {one for item in items for one in item.owners} == (set(range(n_memberships)) if owner == "id" else set())
+    assert max(reads) < n_memberships / 3
