@@ -43,7 +43,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType, headers: Mappin
     problem = F.when(reason.isNotNull(), F.concat_ws(" ", place, reason, "missing_columns")).alias("problem")
 
     with Workspace(spark, "csv") as workspace:
-        records = read_records(spark, path, workspace.save)
+        records = read_records(spark, path, workspace)
         layouts = workspace.save(file_layouts(records, schema.names, headers))
         rows = materialize(split_columns(records.where(is_data()), schema.names, layouts).select(*typed, problem))
     n_problems, example = rows.agg(F.count("problem"), F.min("problem")).first()

@@ -24,7 +24,7 @@ def ingest_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> d
     """Run `ingest` on the CSV files of a folder, whatever the order and number of their columns."""
     require_paths(spark, {input_dir: input_dir})
     with Workspace(spark, "deliveries") as workspace:
-        return ingest(read_records(spark, input_dir, workspace.save), output_dir, by_header=True)
+        return ingest(read_records(spark, input_dir, workspace), output_dir, by_header=True)
 
 
 def load_deliveries(

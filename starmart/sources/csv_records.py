@@ -2,53 +2,72 @@
 
 Spark's own reader gives each file with quoted line breaks to one task, because a task that starts in
 the middle of a file cannot know whether it is inside quotes. Here every line is read once and judged for
-both possibilities. One summary row per block of a file then settles which of them holds.
+both possibilities, in columns named `_if_closed` and `_if_open`. The last line of each block of a file sums
+the block up, and these few rows then settle which of them holds.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from starmart.functions.csv_fields import completes_record, ends_inside_quotes
-from starmart.runtime.scratch import Workspace, materialize
+from starmart.runtime.scratch import Workspace
 
-BLOCK = ["file_name", "block"]
+BLOCK = ["task", "file_name", "block"]
 
 
-def read_records(
-    spark: SparkSession, path: str | list[str], save: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """One stored row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
+def read_records(spark: SparkSession, path: str | list[str], workspace: Workspace | None = None) -> DataFrame:
+    """One row per record, with the columns of `schemas.CSV_RECORDS`. Record 0 of a file is its header.
 
     Records end at LF or CRLF outside quotes. A quote reaches over a line end only if it is then closed
     soundly. Otherwise its line is a bad record by itself, and reading resumes with the next line.
+
+    The rows come from tables stored in the workspace, or without one in a scratch folder that stays.
     """
-    with Workspace(spark, "lines") as workspace:
-        lines = _quote_states(workspace.save(_scan_lines(spark, path)), workspace)
-        lines = lines.join(workspace.save(_block_entries(lines)), BLOCK)
-        return save(_assemble(lines))
+    workspace = workspace or Workspace(spark, "records")
+    lines = workspace.save_split(_quote_states(_scan_lines(spark, path)), "is_plain")
+    blocks = workspace.save(_block_entries(lines))
+    return _assemble(lines.join(blocks, "block_id"), workspace)
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
+def _assemble(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Number the records. Only the lines of those that have several are brought together."""
-    ends_record = ~F.when(F.col("entered_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
-    follows_an_end = F.lag(ends_record).over(Window.partitionBy(*BLOCK).orderBy("line"))
-    starts_record = F.coalesce(follows_an_end, ~F.col("entered_open"))
-    ended = F.count_if(ends_record).over(_up_to_here(BLOCK, "line"))
-    record_no = F.col("records_before") + ended - ends_record.cast("long")
+    is_unclosed = _unclosed_lines() > 0
+    ends_record = ~_as_entered("open") | is_unclosed
+    starts_record = ~_as_entered("was_open") | is_unclosed
+    record_no = F.col("records_before") + _records_ended() - ends_record.cast("long")
     pieces = lines.withColumns({"record_no": record_no, "is_whole": starts_record & ends_record})
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    parts = pieces.where("NOT is_whole").groupBy("file_name", "record_no")
-    joined = parts.agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
-    return joined.union(pieces.where("is_whole").select(joined.columns)).select(
+    columns = [
         F.col("line").alias("record_id"),
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "file_name",
         "record_no",
         _without_carriage_return(F.col("text")).alias("csv_text"),
-    )
+    ]
+
+    # Headers are stored with the joined records, so that a search for them does not scan the other lines.
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    parts = pieces.where("NOT is_plain AND (NOT is_whole OR record_no = 0)").groupBy("file_name", "record_no")
+    joined = parts.agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
+    whole = pieces.where("is_whole").select(columns).where("record_no != 0")
+    return workspace.save(joined.select(columns)).union(whole)
+
+
+def _as_entered(name: str) -> Column:
+    """Of a line's two versions of a column, the one for the state in which its block does start."""
+    return F.when(F.col("entered_open"), F.col(f"{name}_if_open")).otherwise(F.col(f"{name}_if_closed"))
+
+
+def _unclosed_lines() -> Column:
+    """How many lines of the block so far waited in vain for a later block to close their quote. Each is a record."""
+    return F.when(F.col("closed_beyond"), 0).otherwise(_as_entered("waiting"))
+
+
+def _records_ended() -> Column:
+    return _as_entered("ends") + _unclosed_lines()
+
+
+def _next_closes(groups: list[str], order: str) -> Column:
+    return F.expr(f"lead(closes) IGNORE NULLS OVER (PARTITION BY {', '.join(groups)} ORDER BY {order})")
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -92,30 +111,53 @@ def _scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def _quote_states(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """The quote state after each line, for both states in which its block may start."""
-
-    def next_closes(groups: list[str], order: str) -> Column:
-        later = _up_to_here(groups, F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("closes", ignorenulls=True).over(later)
+def _quote_states(lines: DataFrame) -> DataFrame:
+    """All that its own block says about each line, for both states in which the block may start.
 
-    first_closes = F.min_by("closes", F.when(F.isnotnull("closes"), F.col("line"))).alias("closes")
-    ahead = lines.groupBy(*BLOCK).agg(first_closes).select(*BLOCK, next_closes(["file_name"], "block").alias("beyond"))
-    will_close = F.coalesce(next_closes(BLOCK, "line"), "beyond", F.lit(False))
-    effects = {"open_if_closed": F.col("opens") & will_close, "open_if_open": F.isnull("closes")}
-    return _chain(lines.join(workspace.save(ahead), BLOCK).withColumns(effects), _up_to_here(BLOCK, "line"))
+    That is whether a quote `was_open` before the line and is `open` after it, how many lines so far are `ends` of
+    records, and how many are `waiting` inside a quote that only a later block could close. A block's last line
+    carries its `summary`. Any other line `is_plain` if it is a whole record in either state.
+    """
+    # Each task of the scan hands its blocks to one task. Hashing them would give some tasks several times as many.
+    n_tasks = max(1, lines.rdd.getNumPartitions())
+    lines = lines.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+    in_block, so_far = Window.partitionBy(*BLOCK).orderBy("line"), _up_to_here(BLOCK, "line")
+
+    may_close = F.coalesce("next_closes", F.lit(True))
+    effects = {"open_if_closed": F.col("opens") & may_close, "open_if_open": F.isnull("closes")}
+    lines = _chain(lines.withColumn("next_closes", _next_closes(BLOCK, "line")).withColumns(effects), so_far)
+
+    first_closes = F.first("closes", ignorenulls=True).over(so_far).alias("closes")
+    columns = {
+        "block_id": F.first("line").over(so_far),
+        "summary": F.when(F.lead("line").over(in_block).isNull(), F.struct("file_name", "block", first_closes)),
+    }
+    for start in ("closed", "open"):
+        is_open = F.col(f"open_if_{start}")
+        columns[f"was_open_if_{start}"] = F.lag(is_open, 1, start == "open").over(in_block)
+        columns[f"ends_if_{start}"] = F.count_if(~is_open).over(so_far)
+        columns[f"waiting_if_{start}"] = F.count_if(is_open & F.isnull("next_closes")).over(so_far)
+    lines = lines.withColumns(columns).drop(*BLOCK, "opens", "closes", "next_closes")
+    may_be_part = F.greatest("was_open_if_closed", "was_open_if_open", "open_if_closed", "open_if_open")
+    return lines.withColumn("is_plain", ~may_be_part & F.isnull("summary"))
 
 
 def _block_entries(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, and how many records of its file end before it."""
-    blocks = lines.groupBy(*BLOCK).agg(
-        F.count_if(~F.col("open_if_closed")).alias("ends_if_closed"),
-        F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
-        F.max_by("open_if_closed", "line").alias("open_if_closed"),
-        F.max_by("open_if_open", "line").alias("open_if_open"),
-    )
+    """For each block: whether it starts inside quotes, and how many records of its file end before it.
+
+    `closed_beyond` says whether a quote that is open at the block's end would be closed soundly by a later one.
+    """
+    blocks = lines.where("NOT is_plain AND summary IS NOT NULL").select("*", "summary.*")
+    blocks = blocks.withColumn("closed_beyond", F.coalesce(_next_closes(["file_name"], "block"), F.lit(False)))
+    effects = {name: F.col(name) & F.col("closed_beyond") for name in ("open_if_closed", "open_if_open")}
     earlier_blocks = _up_to_here(["file_name"], "block")
     entered_open = F.lag("open_if_closed", 1, False).over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = _chain(blocks, earlier_blocks).withColumn("entered_open", entered_open)
-    ends = F.when(F.col("entered_open"), F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    return blocks.select(*BLOCK, "entered_open", (F.sum(ends).over(earlier_blocks) - ends).alias("records_before"))
+    blocks = _chain(blocks.withColumns(effects), earlier_blocks).withColumn("entered_open", entered_open)
+    return blocks.select(
+        "block_id",
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "block",
+        "entered_open",
+        "closed_beyond",
+        (F.sum(_records_ended()).over(earlier_blocks) - _records_ended()).alias("records_before"),
+    )

@@ -72,7 +72,7 @@ def start_folder_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         if names := [files.escape_glob(row.path) for row in batch.collect()]:
             with Workspace(spark, "deliveries") as workspace:
-                records = read_records(spark, names, workspace.save)
+                records = read_records(spark, names, workspace)
                 _load_records(records, target, batch_id, workspace.save(catalog_layouts(records)), date_formats)
 
     return start_batches(paths, load, target, every)

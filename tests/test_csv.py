@@ -20,7 +20,7 @@ from starmart.sources.star_files import as_published, export_star, load_export
 from starmart.sources.tables import MissingTablesError
 from tests.compare import in_order, rows_of
 from tests.made_up import EDGE_CATALOG, frame
-from tests.work import recording_plans
+from tests.work import counting_rows, recording_plans, recording_shuffle_reads
 
 HEADER = [schemas.CATALOG_HEADERS.get(name, name) for name in schemas.CATALOG.names]
 TROUBLE = ['"', '"', ",", "\\", "\r", "\n", "\n", " ", "a", "#", "\0", "\t", "\N{ZERO WIDTH NO-BREAK SPACE}", "é"]
@@ -107,6 +107,43 @@ def test_a_bad_quote_costs_only_its_own_line(spark, settings, tmp_path, block_by
     assert rows_of(stored["rejected"].select("record_no", "csv_text", "reason")) == [(1, bad, "bad_quoting")] * 6
 
 
+@pytest.mark.parametrize("block_bytes", ["128m", "16", "5"])
+def test_empty_repeated_and_unclosed_records_do_not_depend_on_the_blocks(spark, settings, tmp_path, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    contents = {
+        "empty": [],
+        "header alone": ["a,b"],
+        "blank+repeated": ["", "1,2", "1,2", "", ",", '"\n\n"', '"\n\n"'],
+        "long header": ['"a\nvery\nlong\nname",b', '"x\ny","z\nw"', "1,2"],
+        "unclosed": ['"a,b', "1,2", '3,"x', "5,6", "7,8", '"9",0', '1,"y', "", "2,3", "4,5", "6,7", "8,9"],
+    }
+    for name, records in contents.items():
+        (tmp_path / name).write_text("".join(f"{record}\n" for record in records))
+
+    found = read_records(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name.rpartition("/")[2], r.record_no, r.csv_text) for r in found) == sorted(
+        (name, place, text) for name, records in contents.items() for place, text in enumerate(records)
+    )
+
+
+def test_an_empty_folder_loads_as_empty_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    stored = ingest_deliveries(spark, str(tmp_path / "in"), str(tmp_path))
+    assert {name: table.count() for name, table in stored.items()} == {"accepted": 0, "rejected": 0, "files": 0}
+
+
+def test_loading_reads_each_line_three_times_and_shuffles_it_once(spark, tmp_path):
+    n_records = 3000
+    rows = [HEADER, *([f"s{n}", "Movie", "One, line" if n % 100 else "Two\nlines"] for n in range(n_records))]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(map(as_record, rows)))
+    with counting_rows(spark) as counted, recording_shuffle_reads(spark) as shuffle_reads:
+        stored = ingest_deliveries(spark, str(tmp_path / "in"), str(tmp_path))
+    assert stored["accepted"].count() == n_records
+    assert counted["read"] < 3.5 * n_records
+    assert sum(shuffle_reads) < 1.5 * n_records
+
+
 def test_fields_are_placed_by_header_and_foreign_files_are_set_aside(spark, tmp_path):
     contents = {
         "reversed": [["note", *HEADER[::-1]], *(["x", *row[::-1]] for row in EDGE_CATALOG)],
